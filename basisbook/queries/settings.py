@@ -1,0 +1,19 @@
+"""The dates that the queries report on. They never read the clock, so results can be repeated."""
+
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+
+from basisbook.operators.calendar import ReportingWindow
+
+AS_OF = "spark.basisbook.asOf"
+WINDOW_DAYS = "spark.basisbook.windowDays"
+
+DEFAULT_AS_OF = "2025-06-30T12:00:00"
+DEFAULT_WINDOW_DAYS = 365
+
+
+def reporting_window(spark: SparkSession) -> ReportingWindow:
+    """The daily cutoffs up to the session's reporting instant, whose day is today."""
+    as_of = datetime.fromisoformat(spark.conf.get(AS_OF, DEFAULT_AS_OF))
+    return ReportingWindow.ending(as_of, int(spark.conf.get(WINDOW_DAYS, str(DEFAULT_WINDOW_DAYS))))
