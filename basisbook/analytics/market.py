@@ -101,4 +101,5 @@ def _varies(name: str) -> Column:
 
 def _correlation(first: str, second: str) -> Column:
     """Aggregate: Pearson's correlation; null, where `corr` would fail, if a side never varies."""
-    return F.when(_varies(first) & _varies(second), F.corr(first, second))
+    correlation = ratio(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
+    return F.when(_varies(first) & _varies(second), correlation)

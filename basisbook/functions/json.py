@@ -14,7 +14,6 @@ from pyspark.sql.types import (
 
 from basisbook.functions.amounts import AMOUNT
 
-_COMPLETE = "_read_to_the_end"
 _MISFIT = "_misfit"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -33,21 +32,19 @@ def with_document(
     else.
     """
     opening = r"\[" if isinstance(schema, ArrayType) else r"\{"
-    # Spark stops reading after the first value. A field that follows the document is reached only
-    # if the document neither ends early nor has trailing text.
+    # Spark stops reading after the first value. In an envelope, text that ends early or goes on
+    # shows as a syntax error, as a second value, or by hiding the field that follows it.
     envelope = F.when(
         text.rlike(rf"\A\s*{opening}"),
-        F.concat(F.lit('{"document":'), text, F.lit(f',"{_COMPLETE}":true}}')),
+        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
     )
-    syntax_only = StructType().add(_COMPLETE, BooleanType()).add(_MISFIT, StringType())
-    typed = StructType(list(syntax_only)).add("document", schema)
-    rows = _with_computed_once(rows, name, F.from_json(envelope, typed, _STRICT))
+    rows = _with_computed_once(rows, name, _open(envelope, schema))
 
     # The typed reader gives up on an array with one odd element; a variant is slower but does not.
-    well_formed = _is_clean(F.from_json(envelope, syntax_only, _STRICT))
+    well_formed = _is_intact(_open(envelope, StringType()))
     salvaged = F.try_variant_get(F.try_parse_json(text), "$", schema.simpleString())
-    parsed = F.col(name)
-    document = F.when(_is_clean(parsed), parsed["document"]).when(well_formed, salvaged)
+    opened = F.col(name)
+    document = F.when(_is_intact(opened), opened["values"][0]).when(well_formed, salvaged)
     return _with_computed_once(rows, name, document)
 
 
@@ -59,6 +56,9 @@ def read_number(value: Column, number_type: DataType) -> Column:
     text = value.cast("string")
     if isinstance(number_type, IntegralType):
         return F.round(text.try_cast(AMOUNT)).try_cast(number_type)
+    if isinstance(number_type, DoubleType):
+        # A cast to double also accepts Java's literals, such as 1d and 0x1p3.
+        text = F.when(~text.rlike("[dDfFxX]"), text)
     return finite(text.try_cast(number_type), number_type)
 
 
@@ -69,8 +69,18 @@ def finite(number: Column, number_type: DataType) -> Column:
     return number
 
 
-def _is_clean(envelope: Column) -> Column:
-    return envelope[_COMPLETE] & envelope[_MISFIT].isNull()
+def _open(envelope: Column, content: DataType) -> Column:
+    schema = (
+        StructType()
+        .add("values", ArrayType(content))
+        .add("complete", BooleanType())
+        .add(_MISFIT, StringType())
+    )
+    return F.from_json(envelope, schema, _STRICT)
+
+
+def _is_intact(opened: Column) -> Column:
+    return opened["complete"] & opened[_MISFIT].isNull() & (F.array_size(opened["values"]) == 1)
 
 
 def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.text import transaction_type
-from basisbook.sources.scratch import materialize_counted
+from basisbook.sources.scratch import materialize
 
 PROFILE_TYPES = ("buy", "sell", "trade", "send", "receive", "reward", "interest", "airdrop")
 
@@ -25,13 +25,15 @@ def account_profiles(ledger: DataFrame) -> DataFrame:
     )
 
 
-def segment_accounts(ledger: DataFrame, segments: int = 5, starts: int = 6) -> DataFrame:
+def segment_accounts(ledger: DataFrame, segments: int = 5, starts: int = 8) -> DataFrame:
     """Each account's `segment`, and its `distance` from the mean profile of that segment.
 
-    K-means can settle on a poor split, so the best of several `starts` is kept.
+    K-means can settle on a poor split, so the best of several `starts` is kept. There are fewer
+    segments than asked for only if there are fewer different profiles.
     """
-    profiles, accounts = materialize_counted(account_profiles(ledger))
-    if accounts:
+    profiles = materialize(account_profiles(ledger))
+    segments = profiles.select(*PROFILE_TYPES).distinct().limit(segments).count()
+    if segments > 1:
         points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE_TYPES)))
         assigned = _best_model(points, segments, starts).transform(points)
     else:
@@ -47,7 +49,9 @@ def segment_accounts(ledger: DataFrame, segments: int = 5, starts: int = 6) -> D
 
 def _best_model(points: DataFrame, segments: int, starts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(points)
+        # A seeding step per segment finds even rare profiles among masses of equal ones.
+        learner = KMeans(k=segments, initSteps=segments, maxIter=50, predictionCol="segment")
+        return learner.setSeed(seed).fit(points)
 
     with ThreadPoolExecutor(starts) as pool:
         return min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)

@@ -20,6 +20,7 @@ MAX_TYPES = 64
 _TREE_DEPTH = 8
 _SITUATION = ["account_id", "symbol", "shape", "magnitude"]
 _SHAPES = 10
+_NUMBERS = ("dollars", "has_fee", "has_gain", "symbol_rows")
 
 
 @dataclass(frozen=True)
@@ -34,14 +35,17 @@ class TypeModel:
         """Learn from the rows that have a `known_type`."""
         counts = described.where(F.col("known_type").isNotNull()).groupBy("known_type").count()
         frequent = counts.orderBy(F.desc("count"), "known_type").limit(MAX_TYPES)
-        types = [row.known_type for row in frequent.collect()]
+        examples_of = dict(frequent.collect())
+        types = list(examples_of)
         if not types:
             return cls(None, types)
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(types), 2)}}
-        label = double(_number_of("known_type", types) - 1).alias("label", metadata=nominal)
-        examples = described.select(_features(types), label).where(F.col("label") >= 0)
+        label = double(_number_of("known_type", types) - 1)
+        examples = described.select(
+            _features(types).alias("features", metadata=_kinds(types, sum(examples_of.values()))),
+            label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(types)}}),
+        )
         learner = DecisionTreeClassifier(maxDepth=_TREE_DEPTH, maxBins=MAX_TYPES + 1, seed=0)
-        return cls(learner.fit(examples), types)
+        return cls(learner.fit(examples.where(F.col("label") >= 0)), types)
 
     def predict(self, described: DataFrame) -> DataFrame:
         """Add `predicted_type` and `confidence`, both null if there was nothing to learn from."""
@@ -50,7 +54,7 @@ class TypeModel:
             return described.withColumns(
                 {"predicted_type": nothing.cast("string"), "confidence": double(nothing)}
             )
-        return self.tree.transform(described.select("*", _features(self.types))).select(
+        return self.tree.transform(described.withColumn("features", _features(self.types))).select(
             *described.columns,
             F.get(F.lit(self.types), F.col("prediction").cast("int")).alias("predicted_type"),
             F.array_max(vector_to_array("probability")).alias("confidence"),
@@ -127,9 +131,16 @@ def _number_of(name: str, types: list[str]) -> Column:
 
 
 def _features(types: list[str]) -> Column:
-    categories = [(F.col("shape"), _SHAPES), (_number_of("habit", types), len(types) + 1)]
-    numbers = ["dollars", "has_fee", "has_gain", "symbol_rows"]
-    values = [double(value) for value in (*(value for value, _ in categories), *numbers)]
-    nominal = [{"idx": index, "num_vals": size} for index, (_, size) in enumerate(categories)]
-    metadata = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(values)}}
-    return array_to_vector(F.array(*values)).alias("features", metadata=metadata)
+    values = ("shape", _number_of("habit", types), *_NUMBERS)
+    return array_to_vector(F.array(*map(double, values)))
+
+
+def _kinds(types: list[str], examples: int) -> dict:
+    """Metadata that marks the first two `_features` as categories.
+
+    A tree needs an example for each value of a category, so with fewer it takes them as numbers.
+    """
+    sizes = (_SHAPES, len(types) + 1)
+    nominal = [{"idx": n, "num_vals": size} for n, size in enumerate(sizes) if size <= examples]
+    attributes = {"nominal": nominal} if nominal else {}
+    return {"ml_attr": {"attrs": attributes, "num_attrs": len(sizes) + len(_NUMBERS)}}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basisbook.analytics import statements, transfers
 from basisbook.functions.amounts import as_doubles
 from basisbook.operators import holdings
-from basisbook.queries.settings import reporting_window
+from basisbook.queries.inputs import reporting_window
 from basisbook.sources.store import Store
 from basisbook.sources.tables import LEDGER, PRICE_HISTORY
 

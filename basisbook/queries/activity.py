@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basisbook.analytics import activity, co_holding, peers, swaps
 from basisbook.operators.holdings import held_symbols
-from basisbook.queries.settings import reporting_window
+from basisbook.queries.inputs import reporting_window
 from basisbook.sources.store import Store
 from basisbook.sources.tables import LEDGER
 

@@ -6,7 +6,7 @@ from basisbook.functions.amounts import as_doubles
 from basisbook.functions.frames import stack
 from basisbook.operators import constraints, market_data
 from basisbook.plans import market
-from basisbook.queries.settings import reporting_window
+from basisbook.queries.inputs import reporting_window
 from basisbook.sources import feeds, landing, tables
 from basisbook.sources.scratch import scratch_location
 from basisbook.sources.store import Store

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basisbook.analytics import market, price_series
 from basisbook.functions.amounts import as_doubles
 from basisbook.operators.prices import market_ranking
-from basisbook.queries.settings import reporting_window
+from basisbook.queries.inputs import reporting_window
 from basisbook.sources.store import Store
 from basisbook.sources.tables import MARKET_SNAPSHOT, PRICE_HISTORY
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basisbook.models import anomalies, segments, transaction_types, volume
 from basisbook.models.recommendations import Recommender
-from basisbook.queries.settings import reporting_window
+from basisbook.queries.inputs import reporting_window
 from basisbook.sources.scratch import materialize
 from basisbook.sources.store import Store
 from basisbook.sources.tables import LEDGER, PRICE_HISTORY

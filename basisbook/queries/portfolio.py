@@ -9,7 +9,7 @@ from basisbook.operators import holdings, valuation
 from basisbook.operators.calendar import ReportingWindow
 from basisbook.plans import portfolio, tracker
 from basisbook.plans.market import MarketInputs
-from basisbook.queries.settings import reporting_window
+from basisbook.queries.inputs import reporting_window, valuation_inputs
 from basisbook.sources import tables
 from basisbook.sources.store import Store
 
@@ -17,14 +17,6 @@ from basisbook.sources.store import Store
 MONTH_CLOSE = time(18)
 
 
-def valuation_inputs(
-    spark: SparkSession, location: str
-) -> tuple[DataFrame, DataFrame, ReportingWindow]:
-    """The ledger, the daily prices and the reporting window."""
-    source, window = Store(spark, location), reporting_window(spark)
-    return source.read(tables.LEDGER), portfolio.stored_prices(source, window.today), window
-
-
 def net_positions(spark: SparkSession, location: str) -> DataFrame:
     """Per account and currency, all that was received and sent, and whether the rest is held."""
     positions = holdings.net_positions(Store(spark, location).read(tables.LEDGER))

@@ -7,7 +7,7 @@ from basisbook.analytics.money_weighted import money_weighted_returns
 from basisbook.functions.amounts import as_doubles
 from basisbook.operators import valuation
 from basisbook.operators.holdings import holdings_at
-from basisbook.queries.portfolio import valuation_inputs
+from basisbook.queries.inputs import valuation_inputs
 from basisbook.sources.store import Store
 from basisbook.sources.tables import PRICE_HISTORY
 

@@ -8,7 +8,7 @@ from basisbook.operators.lots import average_cost, gains, wash_sales
 from basisbook.operators.lots.dearest_first import dearest_first_pieces
 from basisbook.operators.lots.stock import lot_legs
 from basisbook.plans import tax
-from basisbook.queries.settings import reporting_window
+from basisbook.queries.inputs import reporting_window
 from basisbook.sources import tables
 from basisbook.sources.scratch import scratch_location
 from basisbook.sources.store import Store
