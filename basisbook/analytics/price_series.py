@@ -144,14 +144,32 @@ def changes_and_extremes(history: DataFrame) -> DataFrame:
 
 def rolling_stats(history: DataFrame) -> DataFrame:
     """Per priced day: moving averages, the exponential average and the volatility of returns."""
-    rows = _with_ema(with_day_before(history).withColumn("price", double("price")), EMA_DAYS)
+    sums = {}
+    for days in (0, *MEAN_DAYS):
+        until_then = days_window(Window.unboundedPreceding, -days)
+        sums[f"sum_{days}"] = or_zero(F.sum("price").over(until_then))
+        sums[f"count_{days}"] = F.count("*").over(until_then)
+
+    def mean(days: int) -> Column:
+        """From two exact running sums, where a sliding window would add up all its rows anew."""
+        count = F.col("count_0") - F.col(f"count_{days}")
+        return ratio(subtract("sum_0", f"sum_{days}"), count).alias(f"mean_{days}d")
+
     volatility = F.stddev_samp("log_return").over(days_window(1 - VOLATILITY_DAYS, 0))
-    return rows.select(
+    rows = with_day_before(history).withColumns(sums).select(
+        "symbol",
+        "date",
+        "day",
+        double("price").alias("price"),
+        *map(mean, MEAN_DAYS),
+        volatility.alias("volatility"),
+    )
+    return _with_ema(rows, EMA_DAYS).select(
         "symbol",
         "date",
-        *[F.avg("price").over(days_window(1 - days, 0)).alias(f"mean_{days}d") for days in MEAN_DAYS],
+        *[f"mean_{days}d" for days in MEAN_DAYS],
         F.col("ema").alias(f"ema_{EMA_DAYS}"),
-        volatility.alias(f"volatility_{VOLATILITY_DAYS}d"),
+        F.col("volatility").alias(f"volatility_{VOLATILITY_DAYS}d"),
     )
 
 

@@ -1,10 +1,12 @@
 """Joins and groupings that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import groupby, islice
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -87,27 +89,44 @@ def skew_tolerant(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
-def walk_groups(
+def map_whole_groups(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    walk: Callable[[Iterator[dict]], Iterable[dict]],
+    process: Callable[[pa.Table, list[range]], dict | list[dict]],
     schema: StructType,
 ) -> DataFrame:
-    """Stream each group's rows in order through `walk`, for rules that no window can state.
+    """Run Python on each group's rows in order, for rules that no window can state.
 
-    The result has the keys and the fields of `schema`, which `walk` yields. A group stays in one
-    task, so the caller must have bounded its size.
+    `process` gets a table of many whole groups and the rows that each takes up, which spares
+    millions of tiny groups a call apiece. It returns the columns or the records of `schema`. Keys
+    must not be null, and the caller must have bounded the size of a group.
     """
-    result_schema = StructType([*(rows.schema[key] for key in keys), *schema]).toNullable()
-    arrow_schema = to_arrow_schema(result_schema)
+    schema = schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
-    def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in batch.to_pylist())
-        groups = groupby(records, lambda record: {key: record[key] for key in keys})
-        results = ({**key, **result} for key, group in groups for result in walk(group))
-        while chunk := list(islice(results, 10_000)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+    def process_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, groups in _whole_groups(batches, keys):
+            result = process(table, groups)
+            build = pa.Table.from_pydict if isinstance(result, dict) else pa.Table.from_pylist
+            yield from build(result, arrow_schema).to_batches()
 
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.mapInArrow(walk_partition, result_schema)
+    return ordered.mapInArrow(process_partition, schema)
+
+
+def _whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.Table, list[range]]]:
+    """Move the borders of sorted batches to where the key changes."""
+    unfinished = []
+    for batch in batches:
+        table = pa.Table.from_batches([*unfinished, batch])
+        changes = [pc.not_equal(table[key][1:], table[key][:-1]).to_numpy() for key in keys]
+        starts = [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1)]
+        if len(starts) > 1:
+            yield table[: starts[-1]], [range(*rows) for rows in pairwise(starts)]
+        unfinished = table[starts[-1] :].to_batches()
+    if unfinished:
+        table = pa.Table.from_batches(unfinished)
+        yield table, [range(len(table))]

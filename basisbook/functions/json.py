@@ -48,18 +48,20 @@ def with_document(
     return _with_computed_once(rows, name, document)
 
 
-def read_number(value: Column, number_type: DataType) -> Column:
-    """Read a JSON number, quoted or not; null if it is no finite number or does not fit.
+def number_sql(value: str, number_type: DataType) -> str:
+    """SQL that reads a JSON number, quoted or not; null if it is no finite number or does not fit.
 
-    Whole-number types are rounded half away from zero.
+    Whole-number types are rounded half away from zero. This is text because a feed has dozens of
+    such fields, and building them all as columns takes seconds of calls into the JVM.
     """
-    text = value.cast("string")
+    text, kind = f"CAST({value} AS STRING)", number_type.simpleString()
     if isinstance(number_type, IntegralType):
-        return F.round(text.try_cast(AMOUNT)).try_cast(number_type)
+        return f"try_cast(round(try_cast({text} AS {AMOUNT.simpleString()})) AS {kind})"
+    number = f"try_cast({text} AS {kind})"
     if isinstance(number_type, DoubleType):
-        # A cast to double also accepts Java's literals, such as 1d and 0x1p3.
-        text = F.when(~text.rlike("[dDfFxX]"), text)
-    return finite(text.try_cast(number_type), number_type)
+        # A cast to double also accepts NaN, infinities, and Java's literals such as 1d and 0x1p3.
+        return f"if(abs({number}) < double('inf') AND {text} NOT RLIKE '[dDfFxX]', {number}, NULL)"
+    return number
 
 
 def finite(number: Column, number_type: DataType) -> Column:

@@ -11,42 +11,49 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basisbook.functions.amounts import double, or_zero, ratio
+from basisbook.functions.amounts import double, ratio
 from basisbook.functions.frames import first_per_key, salted_join, skew_tolerant
 from basisbook.functions.text import is_coin, symbol_of
 from basisbook.sources.scratch import materialize
 
+ASPECTS = ("size", "hour", "coin", "fee")
 REVIEW_LENGTH = 10
-# A score of 16 means about nine million times less likely than the account's most usual bins.
+# A surprise is capped, so that it takes two aspects or more to reach the score that flags.
+MAX_SURPRISE = math.log(10_000)
 MIN_SCORE = 16.0
 
 # The habits of all accounts weigh as much as this many of the account's own transactions.
 _PRIOR_TRANSACTIONS = 10
 _HOURS_PER_BIN = 3
-_ASPECTS = ("size", "hour", "coin", "fee")
-# No aspect counts as rarer than this, so that no single one can flag a transaction on its own.
-_MAX_SURPRISE = math.log(10_000)
 
 
 def score_transactions(ledger: DataFrame) -> DataFrame:
-    """Every transaction with its surprise in each aspect, their sum `score`, and the main `reason`.
+    """Every transaction with its surprise per aspect, their sum `score`, and the main `reason`.
 
     A surprise is the logarithm of how much likelier the account's most usual bin is.
     """
-    described = _describe(ledger)
-    observations = described.select("*", F.inline(_bins()))
-    scored = observations.join(_surprises(observations), ["account_id", "aspect", "bin"])
-    by_aspect = [
-        F.max(F.when(F.col("aspect") == index, F.col("surprise"))).alias(f"{aspect}_surprise")
-        for index, aspect in enumerate(_ASPECTS)
-    ]
-    surprises = [F.col(f"{aspect}_surprise") for aspect in _ASPECTS]
-    strongest = F.array_position(F.array(*surprises), F.greatest(*surprises)).cast("int")
-    return (
-        scored.groupBy(described.columns)
-        .agg(*by_aspect)
-        .withColumns({"score": sum(surprises), "reason": F.element_at(F.lit(list(_ASPECTS)), strongest)})
+    described, bins = _describe(ledger), _bins()
+    habits = materialize(_surprises(described, bins))
+    # Sizes, hours and fees have few bins, which fit one map per account. Coins do not.
+    is_coin_bin = F.col("aspect") == "coin"
+    entries = F.collect_list(F.struct("bin", "surprise"))
+    maps = habits.where(~is_coin_bin).groupBy("account_id").agg(F.map_from_entries(entries))
+    coins = habits.where(is_coin_bin).select("account_id", "bin", "surprise")
+    profiles = coins.join(skew_tolerant(maps.toDF("account_id", "surprises")), "account_id")
+
+    surprises = {aspect: F.col("surprises")[bins[aspect]] for aspect in ASPECTS}
+    surprises["coin"] = F.col("surprise")
+    rows = (
+        described.withColumn("bin", bins["coin"])
+        .join(profiles, ["account_id", "bin"])
+        .select(*described.columns, *[surprises[name].alias(f"{name}_surprise") for name in ASPECTS])
     )
+    labelled = [
+        F.struct(F.col(f"{aspect}_surprise").alias("surprise"), F.lit(aspect).alias("aspect"))
+        for aspect in ASPECTS
+    ]
+    score = sum(part["surprise"] for part in labelled)
+    return rows.withColumns({"score": score, "reason": F.greatest(*labelled)["aspect"]})
 
 
 def review_queue(
@@ -70,8 +77,8 @@ def _describe(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _bins() -> Column:
-    """A transaction's `bin` in each `aspect`, the latter as an index into the aspects."""
+def _bins() -> dict[str, Column]:
+    """A transaction's bin in each aspect, hashed so that all have one type and null is a bin."""
 
     def half_decade(name: str) -> Column:
         return F.floor(2 * F.log10(name))
@@ -82,25 +89,20 @@ def _bins() -> Column:
         "coin": F.col("symbol"),
         "fee": half_decade("fee_rate"),
     }
-    # Hashing gives all aspects one type of bin, and a missing value a bin of its own.
-    return F.array(
-        *[
-            F.struct(F.lit(index).alias("aspect"), F.xxhash64(bins[aspect]).alias("bin"))
-            for index, aspect in enumerate(_ASPECTS)
-        ]
-    )
+    return {aspect: F.xxhash64(F.lit(aspect), value) for aspect, value in bins.items()}
 
 
-def _surprises(observations: DataFrame) -> DataFrame:
-    """The `surprise` of each bin that an account has used."""
-    own = materialize(observations.groupBy("account_id", "aspect", "bin").count())
-    transactions = own.select(F.sum("count") / len(_ASPECTS)).scalar()
-    everyone = own.groupBy("aspect", "bin").agg(F.sum("count").alias("overall"))
+def _surprises(described: DataFrame, bins: dict[str, Column]) -> DataFrame:
+    """The `surprise` of each `bin` that an account has used in each `aspect`."""
+    binned = described.withColumns(bins).unpivot("account_id", list(bins), "aspect", "bin")
+    own = materialize(binned.groupBy("account_id", "aspect", "bin").count())
+    transactions = own.select(F.sum("count") / len(bins)).scalar()
+    everyone = own.groupBy("bin").agg(F.sum("count").alias("overall"))
     # Less one, so that a transaction does not vouch for itself.
     weight = F.col("count") - 1 + _PRIOR_TRANSACTIONS * F.col("overall") / transactions
-    weighted = salted_join(own, everyone, ["aspect", "bin"]).withColumn("weight", weight)
+    weighted = salted_join(own, everyone, ["bin"]).withColumn("weight", weight)
     usual = weighted.groupBy("account_id", "aspect").agg(F.max("weight").alias("usual"))
-    surprise = F.least(or_zero(F.log(F.col("usual") / F.col("weight"))), F.lit(_MAX_SURPRISE))
+    surprise = F.least(F.log(F.col("usual") / F.col("weight")), F.lit(MAX_SURPRISE))
     return weighted.join(skew_tolerant(usual), ["account_id", "aspect"]).select(
         "account_id", "aspect", "bin", surprise.alias("surprise")
     )

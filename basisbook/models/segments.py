@@ -1,6 +1,6 @@
 """Behaviour segments of accounts, by k-means on their mix of transaction types."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.text import transaction_type
+from basisbook.session import side_by_side
 from basisbook.sources.scratch import materialize
 
 PROFILE_TYPES = ("buy", "sell", "trade", "send", "receive", "reward", "interest", "airdrop")
@@ -53,5 +54,5 @@ def _best_model(points: DataFrame, segments: int, starts: int) -> KMeansModel:
         learner = KMeans(k=segments, initSteps=segments, maxIter=50, predictionCol="segment")
         return learner.setSeed(seed).fit(points)
 
-    with ThreadPoolExecutor(starts) as pool:
-        return min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    models = side_by_side(points.sparkSession, *[partial(fit, seed) for seed in range(starts)])
+    return min(models, key=lambda model: model.summary.trainingCost)

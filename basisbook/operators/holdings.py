@@ -113,11 +113,14 @@ def _runs(changes: DataFrame, condition: Column, **aggregates: Column) -> DataFr
         .with_columns(inside=condition)
         .before(last_outside=max_of(outside_at))
     )
-    # The rows that share `last_outside` are one run and the row that ends it.
-    runs = timeline.rows.groupBy(*POSITION, "last_outside").agg(
-        F.min(_inside(F.col("date"))).alias("started_at"),
-        F.max(outside_at).alias("ended_at"),
-        F.count_if("inside").alias("transactions"),
-        *[aggregate.alias(name) for name, aggregate in aggregates.items()],
-    )
-    return runs.where(F.col("transactions") > 0).drop("last_outside")
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        # The rows that share `last_outside` are one run and the row that ends it.
+        return rows.groupBy(*POSITION, "last_outside").agg(
+            F.min(_inside(F.col("date"))).alias("started_at"),
+            F.max(outside_at).alias("ended_at"),
+            F.count_if("inside").alias("transactions"),
+            *[aggregate.alias(name) for name, aggregate in aggregates.items()],
+        )
+
+    return timeline.summarize(summarize).where(F.col("transactions") > 0).drop("last_outside")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import add, double, or_zero, ratio, total
+from basisbook.functions.frames import stack
 from basisbook.operators.lots.stock import HOLDING, in_stock, stock_change, with_stock_levels
-from basisbook.operators.timeline import Timeline
+from basisbook.operators.timeline import SLICE, Timeline
 
 
 def average_cost_positions(legs: DataFrame) -> DataFrame:
@@ -17,23 +18,10 @@ def average_cost_positions(legs: DataFrame) -> DataFrame:
     linear effect on the cost, and effects can be chained: first within each slice of a holding,
     then across its slices.
     """
-    timeline = with_stock_levels(Timeline.of(legs, HOLDING, ["date"]), level=stock_change())
-    is_lot, is_sale = F.col("is_lot"), F.col("details.is_sale")
-    remains = F.col("level") > 0
-    stock_before = add("level", "quantity")
-    kept = F.when(is_lot, 1.0).when(remains, ratio("level", stock_before)).otherwise(0.0)
-    sold = F.when(~is_sale, 0.0).when(remains, ratio("quantity", stock_before)).otherwise(1.0)
-    added = or_zero(F.when(is_lot, double("details.dollars")))
-    steps = timeline.rows.select(
-        *timeline.partition,
-        "date",
-        in_stock("level").alias("quantity"),
-        F.when(is_sale, F.col("details.dollars")).alias("proceeds"),
-        _effect(kept, added, sold, F.lit(0.0)).alias("effect"),
-    )
-    pools = _chain(steps, timeline.partition)
-    if timeline.is_sliced:
-        pools = _chain(pools, HOLDING)
+    timeline = with_stock_levels(Timeline.of(legs, HOLDING, ["date"]), {"level": stock_change()})
+    pools = _chain(_steps(timeline.whole), HOLDING)
+    if timeline.sliced is not None:
+        pools = stack(pools, _chain(_chain(_steps(timeline.sliced), (*HOLDING, SLICE)), HOLDING))
     return pools.select(
         *HOLDING,
         "quantity",
@@ -43,6 +31,23 @@ def average_cost_positions(legs: DataFrame) -> DataFrame:
     )
 
 
+def _steps(legs: DataFrame) -> DataFrame:
+    """Give each leg its `effect`, its `proceeds` if it is a sale, and the `quantity` it leaves."""
+    is_lot, is_sale = F.col("is_lot"), F.col("details.is_sale")
+    remains = F.col("level") > 0
+    stock_before = add("level", "quantity")
+    kept = F.when(is_lot, 1.0).when(remains, ratio("level", stock_before)).otherwise(0.0)
+    sold = F.when(~is_sale, 0.0).when(remains, ratio("quantity", stock_before)).otherwise(1.0)
+    added = or_zero(F.when(is_lot, double("details.dollars")))
+    return legs.withColumns(
+        {
+            "effect": _effect(kept, added, sold, F.lit(0.0)),
+            "proceeds": F.when(is_sale, F.col("details.dollars")),
+            "quantity": in_stock("level"),
+        }
+    )
+
+
 def _effect(share_kept: Column, cost_added: Column, share_sold: Column, cost_sold: Column) -> Column:
     """What some legs do to a pool that cost `c` before them.
 

@@ -12,12 +12,14 @@ from collections.abc import Iterator
 from decimal import Decimal, localcontext
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from basisbook.functions.amounts import AMOUNT, amount, subtract
-from basisbook.functions.frames import counted_join, first_per_key, stack, walk_groups
+from basisbook.functions.frames import counted_join, first_per_key, map_whole_groups, stack
 from basisbook.operators.lots.oldest_first import oldest_first_pieces
 from basisbook.operators.lots.stock import HOLDING, shortfall, stock_change, with_stock_levels
 from basisbook.operators.timeline import Timeline
@@ -60,32 +62,46 @@ def dearest_first_pieces(legs: DataFrame) -> DataFrame:
 
 
 def _walk_bands(legs: DataFrame) -> DataFrame:
-    details = legs.schema["details"].dataType
-    piece = StructType().add("quantity", AMOUNT).add("lot", details).add("outflow", details)
-    return walk_groups(legs.drop("date"), _BAND, ["details.date"], _take_dearest_first, piece)
+    legs = legs.drop("date")
+    details = F.col("details")
+    pieces = legs.select(*_BAND, "quantity", details.alias("lot"), details.alias("outflow"))
+    return map_whole_groups(legs, _BAND, ["details.date"], _match_bands, pieces.schema)
 
 
-def _take_dearest_first(legs: Iterator[dict]) -> Iterator[dict]:
-    """The pieces of one band, whose legs come in time order."""
-    held = []
+def _match_bands(legs: pa.Table, bands: list[range]) -> dict:
+    """The columns of the pieces. The walk deals in row numbers, and Arrow copies the details."""
+    details = legs["details"]
+    columns = [legs["is_lot"], legs["quantity"], pc.struct_field(details, "dollars")]
+    values = [column.to_pylist() for column in columns]
     with localcontext(prec=_QUOTIENT_DIGITS):
-        for sequence, leg in enumerate(legs):
-            details, wanted = leg["details"], leg["quantity"]
-            if leg["is_lot"]:
-                heapq.heappush(held, (-details["dollars"] / details["quantity"], sequence, leg))
-                continue
-            while wanted and held:
-                lot = held[0][-1]
-                taken = min(wanted, lot["quantity"])
-                yield {"quantity": taken, "lot": lot["details"], "outflow": details}
-                wanted -= taken
-                lot["quantity"] -= taken
-                if not lot["quantity"]:
-                    heapq.heappop(held)
-            if wanted:
-                yield {"quantity": wanted, "outflow": details}
-    for *_, lot in held:
-        yield {"quantity": lot["quantity"], "lot": lot["details"]}
+        pieces = [piece for band in bands for piece in _take_dearest_first(band, *values)]
+    quantities, lots, outflows = zip(*pieces)
+    lots, outflows = pa.array(lots, pa.int64()), pa.array(outflows, pa.int64())
+    keys = {name: legs[name].take(pc.coalesce(lots, outflows)) for name in _BAND}
+    return keys | {"quantity": quantities, "lot": details.take(lots), "outflow": details.take(outflows)}
+
+
+def _take_dearest_first(
+    band: range, is_lot: list[bool], left: list[Decimal], dollars: list[Decimal]
+) -> Iterator[tuple[Decimal, int | None, int | None]]:
+    """The pieces of one band as (quantity, row of the lot, row of the outflow); uses up `left`."""
+    held = []
+    for leg in band:
+        if is_lot[leg]:
+            heapq.heappush(held, (-dollars[leg] / left[leg], leg))
+            continue
+        while left[leg] and held:
+            _, lot = held[0]
+            taken = min(left[leg], left[lot])
+            yield taken, lot, leg
+            left[leg] -= taken
+            left[lot] -= taken
+            if not left[lot]:
+                heapq.heappop(held)
+        if left[leg]:
+            yield left[leg], None, leg
+    for _, lot in held:
+        yield left[lot], lot, None
 
 
 def _split_into_bands(legs: DataFrame) -> DataFrame:
@@ -103,7 +119,7 @@ def _split_into_bands(legs: DataFrame) -> DataFrame:
         f"through_{band}": F.when(~is_lot | (own_band <= band), stock_change()).otherwise(amount(0))
         for band in range(_BANDS_PER_SPLIT - 1)
     }
-    levels = with_stock_levels(Timeline.of(placed, _BAND, ["date"]), **dearer_stocks)
+    levels = with_stock_levels(Timeline.of(placed, _BAND, ["date"]), dearer_stocks)
     # What a sent leg still wants on reaching each band; the last band also gets what none has.
     wanted = F.array("quantity", *map(shortfall, dearer_stocks), amount(0))
     all_bands = F.sequence(F.lit(0), F.lit(_BANDS_PER_SPLIT - 1))

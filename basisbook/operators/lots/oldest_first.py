@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import amount, or_zero, subtract
+from basisbook.functions.frames import stack
 from basisbook.operators.lots.stock import (
     HOLDING,
     in_stock,
@@ -30,10 +31,10 @@ def oldest_first_pieces(legs: DataFrame, keys: Sequence[str] = HOLDING) -> DataF
     the stock.
     """
     timeline = _on_the_axis(Timeline.of(legs, keys, ["date"]))
-    if timeline.is_sliced:
-        cut = _cut(_split_into_cells(timeline), [*keys, "cell"], or_zero("cell_start"))
-    else:
-        cut = _cut(timeline.rows, keys, amount(0))
+    cut = _cut(timeline.whole, keys, amount(0))
+    if timeline.sliced is not None:
+        cells = _split_into_cells(timeline.sliced, keys)
+        cut = stack(cut, _cut(cells, [*keys, "cell"], or_zero("cell_start")))
     matched = F.struct(
         F.when(F.col("lot").isNotNull(), F.col("length")).alias("quantity"), "lot", "outflow"
     )
@@ -48,9 +49,9 @@ def oldest_first_pieces(legs: DataFrame, keys: Sequence[str] = HOLDING) -> DataF
 def _on_the_axis(timeline: Timeline) -> Timeline:
     """Give each leg the `end` of its stretch, and the `uncovered` quantity that has no stretch."""
     is_lot = F.col("is_lot")
-    timeline = timeline.so_far(acquired=sum_of(or_zero(F.when(is_lot, F.col("quantity")))))
+    acquired = sum_of(or_zero(F.when(is_lot, F.col("quantity"))))
     taken = subtract("acquired", in_stock("level"))
-    return with_stock_levels(timeline, level=stock_change()).with_columns(
+    return with_stock_levels(timeline, {"level": stock_change()}, acquired=acquired).with_columns(
         end=F.when(is_lot, F.col("acquired")).otherwise(taken),
         uncovered=shortfall("level"),
         has_stretch=shortfall("level") < F.col("quantity"),
@@ -78,15 +79,15 @@ def _cut(stretches: DataFrame, partition: Sequence[str], start: Column) -> DataF
     ).withColumn("length", subtract("end", F.coalesce("next_end", start)))
 
 
-def _split_into_cells(timeline: Timeline) -> DataFrame:
+def _split_into_cells(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Divide the axis of each sliced key into cells, and cut the legs at their borders.
 
     The lots of one slice form one long stretch, and so do its outflows. Cutting those gives cells
     that each involve one slice of lots and one of outflows, and therefore fit a task.
     """
-    side = [*timeline.partition, "is_lot"]
+    side = [*keys, SLICE, "is_lot"]
     long_stretches = (
-        timeline.sliced_rows.where("has_stretch")
+        sliced.where("has_stretch")
         .groupBy(*side, "has_stretch")
         .agg(F.max("end").alias("end"))
         .withColumn("details", F.col(SLICE))
@@ -96,16 +97,16 @@ def _split_into_cells(timeline: Timeline) -> DataFrame:
         F.struct(F.col("outflow").alias(SLICE), F.lit(False).alias("is_lot")),
     )
     cells = materialize(
-        _cut(long_stretches, timeline.keys, amount(0))
+        _cut(long_stretches, keys, amount(0))
         .where(F.col("length") > 0)
         .select(
-            *timeline.keys,
+            *keys,
             F.inline(both_sides),
             subtract("end", "length").alias("cell_start"),
             F.col("end").alias("cell_end"),
         )
     )
-    legs = timeline.rows.withColumn("start", subtract("end", subtract("quantity", "uncovered")))
+    legs = sliced.withColumn("start", subtract("end", subtract("quantity", "uncovered")))
     overlap = [
         *[F.col(f"leg.{name}") == F.col(f"cell.{name}") for name in side],
         F.col("has_stretch"),

@@ -1,12 +1,14 @@
 """What all costing methods share: the legs that count, and the stock that they leave."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import amount, or_zero, subtract
 from basisbook.functions.text import is_coin
 from basisbook.operators.legs import RECEIVED, SENT, legs, on_side
-from basisbook.operators.timeline import Timeline, min_of, sum_of
+from basisbook.operators.timeline import Scan, Timeline, min_of, sum_of
 
 HOLDING = ("account_id", "currency")
 
@@ -43,16 +45,17 @@ def stock_change() -> Column:
     return F.when(F.col("is_lot"), F.col("quantity")).otherwise(-F.col("quantity"))
 
 
-def with_stock_levels(timeline: Timeline, **changes: Column) -> Timeline:
+def with_stock_levels(timeline: Timeline, changes: Mapping[str, Column], **also: Scan) -> Timeline:
     """Follow stocks that cannot fall below zero, one for each named column of changes.
 
     The new column is the stock after the row. If it is negative, the row asked for that much more
     than there was: the stock is then empty, and the shortfall is not owed later. This needs no
     loop, as the stock is the running balance less the lowest point that the balance has reached.
+    Scans that are `also` wanted so far share the pass.
     """
     lowest = {name: f"_lowest_{name}" for name in changes}
     return (
-        timeline.so_far(**{name: sum_of(change) for name, change in changes.items()})
+        timeline.so_far(**{name: sum_of(change) for name, change in changes.items()}, **also)
         .before(**{lowest[name]: min_of(name) for name in changes})
         .with_columns(
             **{name: subtract(name, F.least(lowest[name], amount(0))) for name in changes}

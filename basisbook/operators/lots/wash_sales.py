@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from decimal import Decimal, localcontext
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basisbook.functions.amounts import AMOUNT, double, ratio
-from basisbook.functions.frames import stack, walk_groups
+from basisbook.functions.frames import map_whole_groups, stack
 from basisbook.functions.text import is_coin, symbol_of
 from basisbook.functions.times import day_of, holding_term
 from basisbook.operators.lots.gains import dollar_share
@@ -91,7 +92,7 @@ def adjust_for_wash_sales(pieces: DataFrame) -> DataFrame:
         F.sum(dollar_share("lot")).alias("cost_basis"),
     )
     part = (
-        StructType([field for field in blocks.schema if field.name not in HOLDING])
+        StructType(list(blocks.schema))
         .add("held_from", DAY)
         .add("basis_adjustment", DOUBLE)
         .add("disallowed_loss", DOUBLE)
@@ -99,7 +100,7 @@ def adjust_for_wash_sales(pieces: DataFrame) -> DataFrame:
     order = ["acquired_on", F.asc_nulls_last("disposed_on"), "status"]
     is_sold = F.col("status") == SOLD
     gain = F.col("proceeds") - F.col("cost_basis") + F.col("disallowed_loss")
-    return walk_groups(blocks, HOLDING, order, _pass_losses_on, part).select(
+    return map_whole_groups(blocks, HOLDING, order, _adjust_holdings, part).select(
         *HOLDING,
         "acquired_on",
         "disposed_on",
@@ -141,7 +142,12 @@ class _Loss:
         return dollars
 
 
-def _pass_losses_on(blocks: Iterator[dict]) -> Iterator[dict]:
+def _adjust_holdings(blocks: pa.Table, holdings: list[range]) -> list[dict]:
+    records = blocks.to_pylist()
+    return [part for rows in holdings for part in _pass_losses_on(records[rows.start : rows.stop])]
+
+
+def _pass_losses_on(blocks: list[dict]) -> Iterator[dict]:
     """The adjusted parts of one holding's blocks.
 
     Oldest-first matching orders the blocks by acquisition and by disposal at once. A replacement

@@ -16,7 +16,7 @@ from basisbook.sources.feeds import (
     HTTP_THROTTLED,
     array_records,
     chart_points,
-    market_records,
+    typed_market_records,
 )
 from basisbook.sources.tables import COIN_LIST, MARKET_SNAPSHOT, PRICE_HISTORY
 
@@ -38,10 +38,10 @@ def delivered_snapshot(
     parsed: DataFrame, wanted_ids: DataFrame, count: int | None = TOP_COINS
 ) -> DataFrame:
     """The latest valid record of the `count` largest coins among `wanted_ids`."""
-    valid = market_records(parsed).where(is_valid(MARKET_SNAPSHOT))
+    valid = array_records(parsed).where(is_valid(MARKET_SNAPSHOT))
     latest = latest_per_key(valid, MARKET_SNAPSHOT.key, DELIVERY_ORDER)
-    wanted = latest.join(wanted_ids, "id", "left_semi").select(*MARKET_SNAPSHOT.columns)
-    return largest_coins(wanted, count)
+    wanted = latest.join(wanted_ids, "id", "left_semi").drop(*DELIVERY_ORDER)
+    return largest_coins(typed_market_records(wanted), count)
 
 
 def delivered_prices(parsed: DataFrame, user_coins: DataFrame) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basisbook.functions.amounts import or_zero
+from basisbook.functions.amounts import total
 from basisbook.functions.frames import stack
-from basisbook.functions.times import day_of
-from basisbook.operators.timeline import Timeline, max_of
+from basisbook.functions.times import day_of, epoch_micros, floor_to, micros_in
 
 MAX_PAUSE = timedelta(minutes=30)
 
@@ -23,24 +22,15 @@ def session_changes(
     A late transaction can move a session's start or join two. The stored sessions whose start is
     then no longer one are returned as superseded, with just their key.
     """
-    singles = transactions.select(
-        "account_id",
-        F.col("date").alias("started_at"),
-        F.col("date").alias("ended_at"),
-        F.lit(1).alias("transactions"),
-        or_zero("received_cost_basis").alias("turnover"),
-        or_zero("fee_cost_basis").alias("fees"),
-        or_zero("realized_return").alias("realized_return"),
-        F.lit(False).alias("stored"),
-    )
     nearby = _near(sessions, transactions, max_pause).withColumn("stored", F.lit(True))
-    continues = F.col("started_at") <= F.col("reached") + F.lit(max_pause)
-    own_start = F.when(continues, None).otherwise(F.col("started_at"))
+    # Bursts and sessions each take up a pause or more, so the calendar bounds this window.
+    in_order = Window.partitionBy("account_id").orderBy("started_at", "stored")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("started_at") <= reached + F.lit(max_pause)
     parts = (
-        Timeline.of(stack(singles, nearby), ["account_id"], ["started_at", "stored"])
-        .before(reached=max_of("ended_at"))
-        .so_far(session_start=max_of(own_start))
-        .rows
+        stack(_bursts(transactions, max_pause), nearby)
+        .withColumn("own_start", F.when(continues, None).otherwise(F.col("started_at")))
+        .withColumn("session_start", F.max("own_start").over(in_order))
     )
     # A stored part also visits its old key, where it counts only if that is still a start.
     keys = F.array("session_start", F.when(F.col("stored"), F.col("started_at")))
@@ -56,6 +46,19 @@ def session_changes(
     )
 
 
+def _bursts(transactions: DataFrame, max_pause: timedelta) -> DataFrame:
+    """Partial sessions: the transactions in one stretch as long as a pause always share one."""
+    stretch = floor_to(epoch_micros("date"), micros_in(max_pause)).alias("stretch")
+    return transactions.groupBy("account_id", stretch).agg(
+        F.min("date").alias("started_at"),
+        F.max("date").alias("ended_at"),
+        F.count("*").alias("transactions"),
+        total("received_cost_basis").alias("turnover"),
+        total("fee_cost_basis").alias("fees"),
+        total("realized_return").alias("realized_return"),
+    )
+
+
 def _near(sessions: DataFrame, transactions: DataFrame, max_pause: timedelta) -> DataFrame:
     """The sessions that come within a pause of a day on which their account has a transaction."""
     pause = F.lit(max_pause)

@@ -1,9 +1,9 @@
 """Running sums, minima and maxima per key in time order, however many rows a key has.
 
 A plain window sends all rows of a key to one task, and one exchange account can own a third of
-a ledger. A `Timeline` first counts the rows per key. Keys over the session's group limit are cut
-into slices of time that each fit it; the window then runs per slice, and a small table of slice
-totals supplies what came before. Without such keys it is just a plain window.
+a ledger. A `Timeline` therefore first counts the rows per key. Keys within the session's group
+limit get a plain window. The others are set aside and cut into slices of time that each fit the
+limit; their window runs per slice, and a small table of slice totals supplies what came before.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from basisbook.functions import ColumnOrName
 from basisbook.functions.amounts import add
-from basisbook.functions.frames import counted_join
+from basisbook.functions.frames import counted_join, stack
 from basisbook.functions.times import epoch_micros, floor_to
 from basisbook.session import max_group_rows
 from basisbook.sources.scratch import materialize, materialize_counted
 
 SLICE = "_slice"
 
-_UNSLICED = -(2**62)
 # Slices are aimed at a fraction of the limit, so that uneven activity rarely needs a second cut.
 _SLICES_PER_LIMIT = 8
 
@@ -52,12 +51,16 @@ def min_of(value: ColumnOrName) -> Scan:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows ordered in time within each key. Each scan returns a timeline with more columns."""
+    """Rows ordered in time within each key. Each scan returns a timeline with more columns.
+
+    `whole` has the keys that fit one task. `sliced` has the others, if there are any, with a
+    `SLICE` column that grows with time.
+    """
 
-    rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_sliced: bool
+    whole: DataFrame
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
@@ -65,34 +68,35 @@ class Timeline:
 
         Keys and instants must not be null. This runs a job that counts the rows per key.
         """
-        time = order[0]
-        sliced = rows.withColumn(SLICE, F.lit(_UNSLICED))
-        timeline = cls(rows, tuple(keys), tuple(order), is_sliced=False)
-        cuts, crowded = materialize_counted(_plan_cuts(sliced, keys, time))
-        while crowded:
-            start = F.col("_first") + floor_to(epoch_micros(time) - F.col("_first"), F.col("_width"))
-            sliced = (
-                counted_join(sliced, cuts, crowded, [*keys, SLICE], spread_by=[time])
-                .withColumn(SLICE, F.coalesce(start, SLICE))
-                .drop("_first", "_width")
-            )
-            timeline = replace(timeline, rows=sliced, is_sliced=True)
-            cuts, crowded = materialize_counted(_plan_cuts(timeline.sliced_rows, keys, time))
-        return timeline
+        keys, time = tuple(keys), order[0]
+        cuts, crowded = materialize_counted(_plan_cuts(rows, keys, time))
+        if not crowded:
+            return cls(keys, tuple(order), rows)
+        whole = counted_join(rows, cuts, crowded, keys, [time], "left_anti")
+        sliced = materialize(_cut(counted_join(rows, cuts, crowded, keys, [time], "inner"), time))
+        while True:
+            # A burst of activity can leave a slice too large, which is then cut in turn.
+            cuts, crowded = materialize_counted(_plan_cuts(sliced, (*keys, SLICE), time))
+            if not crowded:
+                return cls(keys, tuple(order), whole, sliced)
+            sliced = _cut(counted_join(sliced, cuts, crowded, (*keys, SLICE), [time]), time)
 
     @property
-    def partition(self) -> list[str]:
-        """The columns whose groups fit one task."""
-        return [*self.keys, SLICE] if self.is_sliced else list(self.keys)
+    def rows(self) -> DataFrame:
+        """The rows of all keys."""
+        return self.summarize(lambda rows: rows.drop(SLICE))
 
-    @property
-    def sliced_rows(self) -> DataFrame:
-        """The rows of the keys that were cut, on a timeline that has any."""
-        return self.rows.where(F.col(SLICE) != _UNSLICED)
+    def summarize(self, per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """`per_key(self.rows)` for a function that treats each key on its own.
+
+        The whole keys are passed separately, as grouping them takes no further shuffle.
+        """
+        return stack(*(per_key(part) for part in (self.whole, self.sliced) if part is not None))
 
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add columns that are computed row by row."""
-        return replace(self, rows=self.rows.withColumns(columns))
+        sliced = None if self.sliced is None else self.sliced.withColumns(columns)
+        return replace(self, whole=self.whole.withColumns(columns), sliced=sliced)
 
     def so_far(self, **scans: Scan) -> "Timeline":
         """Aggregate over each row and the key's earlier rows."""
@@ -109,53 +113,55 @@ class Timeline:
     def _scan(
         self, scans: Mapping[str, Scan], direction: Callable[[str], Column], last_offset: int
     ) -> "Timeline":
-        window = (
-            Window.partitionBy(*self.partition)
-            .orderBy(*map(direction, self.order))
-            .rowsBetween(Window.unboundedPreceding, last_offset)
+        def within(*partition: str) -> dict[str, Column]:
+            ordered = Window.partitionBy(*partition).orderBy(*map(direction, self.order))
+            window = ordered.rowsBetween(Window.unboundedPreceding, last_offset)
+            return {name: scan.aggregate(scan.value).over(window) for name, scan in scans.items()}
+
+        whole = self.whole.withColumns(within(*self.keys))
+        if self.sliced is None:
+            return replace(self, whole=whole)
+        sliced = (
+            self.sliced.withColumns(within(*self.keys, SLICE))
+            .join(self._carried_in(scans, direction), [*self.keys, SLICE], "left")
+            .withColumns({name: scan.combine(name, _carried(name)) for name, scan in scans.items()})
+            .drop(*map(_carried, scans))
         )
-        within = {name: scan.aggregate(scan.value).over(window) for name, scan in scans.items()}
-        rows = self.rows.withColumns(within)
-        if self.is_sliced:
-            combined = {name: scan.combine(name, _carried(name)) for name, scan in scans.items()}
-            rows = (
-                rows.join(self._carried_in(scans, direction), self.partition, "left")
-                .withColumns(combined)
-                .drop(*map(_carried, scans))
-            )
-        return replace(self, rows=rows)
+        return replace(self, whole=whole, sliced=sliced)
 
     def _carried_in(
         self, scans: Mapping[str, Scan], direction: Callable[[str], Column]
     ) -> DataFrame:
         """For each slice, the aggregates over the slices that the scan passes before it."""
-        totals = self.sliced_rows.groupBy(*self.partition).agg(
+        totals = self.sliced.groupBy(*self.keys, SLICE).agg(
             *[scan.aggregate(scan.value).alias(name) for name, scan in scans.items()]
         )
-        passed = (
-            Window.partitionBy(*self.keys)
-            .orderBy(direction(SLICE))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        ordered = Window.partitionBy(*self.keys).orderBy(direction(SLICE))
+        passed = ordered.rowsBetween(Window.unboundedPreceding, -1)
         carried = [
             scan.aggregate(name).over(passed).alias(_carried(name)) for name, scan in scans.items()
         ]
-        return materialize(totals.select(*self.partition, *carried))
+        return materialize(totals.select(*self.keys, SLICE, *carried))
 
 
 def _carried(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _plan_cuts(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """The slices over the limit, each with its first instant and the width of its new parts."""
+def _plan_cuts(rows: DataFrame, groups: Sequence[str], time: str) -> DataFrame:
+    """The groups over the limit, each with its first instant and the width of its slices."""
     limit = max_group_rows(rows.sparkSession)
-    extents = rows.groupBy(*keys, SLICE).agg(
+    extents = rows.groupBy(*groups).agg(
         F.count("*").alias("_rows"), F.min(time).alias("_first"), F.max(time).alias("_last")
     )
-    crowded = extents.where((F.col("_rows") > limit) & (F.col("_first") < F.col("_last")))
-    parts = F.col("_rows") / limit * _SLICES_PER_LIMIT
-    width = F.ceil((epoch_micros("_last") - epoch_micros("_first")) / parts)
-    return crowded.select(
-        *keys, SLICE, epoch_micros("_first").alias("_first"), width.alias("_width")
-    )
+    first, slices = epoch_micros("_first"), F.col("_rows") * _SLICES_PER_LIMIT / limit
+    width = F.ceil((epoch_micros("_last") - first) / slices)
+    crowded = extents.where((F.col("_rows") > limit) & (width > 0))
+    return crowded.select(*groups, first.alias("_first"), width.alias("_width"))
+
+
+def _cut(rows: DataFrame, time: str) -> DataFrame:
+    """Put each row that was joined to one of `_plan_cuts` in a slice, named after its start."""
+    start = F.col("_first") + floor_to(epoch_micros(time) - F.col("_first"), F.col("_width"))
+    new_slice = F.coalesce(start, SLICE) if SLICE in rows.columns else start
+    return rows.withColumn(SLICE, new_slice).drop("_first", "_width")

@@ -6,6 +6,7 @@ leaves its table as it was.
 
 import logging
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from basisbook.operators import market_data, symbols
 from basisbook.operators.constraints import failed_responses, feed_violations
 from basisbook.operators.prices import TOP_COINS
 from basisbook.plans.runs import run_stages
+from basisbook.session import side_by_side
 from basisbook.sources import feeds, landing, tables
-from basisbook.sources.scratch import cached
+from basisbook.sources.scratch import cached, materialize
 from basisbook.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -43,18 +45,19 @@ class MarketInputs:
 
 def refresh_market(store: Store, inputs: MarketInputs, run_id: str | None = None) -> None:
     """Run the four loads in order, each on what the earlier ones wrote."""
-    with cached(ledger_symbols(store)) as received:
+    # The ledger is read once, and only if a stage that needs it is still to run.
+    received = cache(lambda: materialize(ledger_symbols(store)))
 
-        def resolved() -> DataFrame:
-            return resolve(store, received, inputs.choices)
+    def mapped() -> DataFrame:
+        return store.read(tables.USER_COINS).join(received(), "symbol", "left_semi")
 
-        stages = {
-            "catalog": lambda: load_catalog(store, inputs.catalog),
-            "mappings": lambda: save_mappings(store, resolved()),
-            "snapshot": lambda: load_snapshot(store, inputs.market, resolved()),
-            "history": lambda: load_price_history(store, inputs.charts),
-        }
-        run_stages(store, stages, run_id)
+    stages = {
+        "catalog": lambda: load_catalog(store, inputs.catalog),
+        "mappings": lambda: save_mappings(store, resolve(store, received(), inputs.choices)),
+        "snapshot": lambda: load_snapshot(store, inputs.market, mapped()),
+        "history": lambda: load_price_history(store, inputs.charts),
+    }
+    run_stages(store, stages, run_id)
 
 
 def ledger_symbols(store: Store) -> DataFrame:
@@ -71,17 +74,19 @@ def resolve(store: Store, received: DataFrame, choices: DataFrame) -> DataFrame:
 def load_catalog(store: Store, responses: DataFrame) -> None:
     """Replace `coin_list` by the catalogue in the responses."""
     with cached(feeds.parse_catalog(responses)) as parsed:
-        set_aside(store, feed_violations(parsed, feeds.CATALOG_FEED, tables.COIN_LIST))
-        _replace_if_usable(store, tables.COIN_LIST, parsed, market_data.delivered_catalog(parsed))
+        catalog = market_data.delivered_catalog(parsed)
+        _replace_from_feed(store, tables.COIN_LIST, catalog, parsed, feeds.CATALOG_FEED)
 
 
 def save_mappings(store: Store, resolved: DataFrame) -> None:
     """Add newly resolved symbols to `user_coins`, and list the rest in `unresolved_symbols`."""
-    status = F.col("status")
-    with cached(resolved.where(status != symbols.CACHED)) as unsaved:
-        is_found = status.isin(symbols.UNIQUE, symbols.CHOSEN)
-        store.table(tables.UNRESOLVED_SYMBOLS).replace(unsaved.where(~is_found))
-        store.table(tables.USER_COINS).upsert(unsaved.where(is_found))
+    unsaved = materialize(resolved.where(F.col("status") != symbols.CACHED))
+    is_found = F.col("status").isin(symbols.UNIQUE, symbols.CHOSEN)
+    side_by_side(
+        store.spark,
+        lambda: store.table(tables.USER_COINS).upsert(unsaved.where(is_found)),
+        lambda: store.table(tables.UNRESOLVED_SYMBOLS).replace(unsaved.where(~is_found)),
+    )
 
 
 def load_snapshot(
@@ -89,23 +94,25 @@ def load_snapshot(
 ) -> None:
     """Replace `market_snapshot` by the `count` largest resolved coins, or all of them for None."""
     with cached(feeds.parse_market(responses)) as parsed:
-        set_aside(store, feed_violations(parsed, feeds.MARKET_FEED, tables.MARKET_SNAPSHOT))
         snapshot = market_data.delivered_snapshot(parsed, resolved.select("id"), count)
-        _replace_if_usable(store, tables.MARKET_SNAPSHOT, parsed, snapshot)
+        _replace_from_feed(store, tables.MARKET_SNAPSHOT, snapshot, parsed, feeds.MARKET_FEED)
 
 
 def load_price_history(store: Store, responses: DataFrame) -> None:
     """Upsert the charts of all mapped coins into `price_history`; days they lack stay."""
     with cached(feeds.parse_charts(responses)) as parsed:
-        set_aside(store, failed_responses(parsed, feeds.CHART_FEED))
         delivered = market_data.delivered_prices(parsed, store.read(tables.USER_COINS))
-        store.table(tables.PRICE_HISTORY).upsert(delivered)
+        side_by_side(
+            store.spark,
+            lambda: store.table(tables.PRICE_HISTORY).upsert(delivered),
+            lambda: set_aside(store, failed_responses(parsed, feeds.CHART_FEED)),
+        )
 
 
 def archive_quotes(store: Store, responses: DataFrame) -> None:
     """Keep every record of the market polls, valid or not, as a typed row of `quote_archive`."""
-    records = feeds.market_records(feeds.parse_market(responses), amount_type=tables.DOUBLE)
-    store.table(tables.QUOTE_ARCHIVE).upsert(records)
+    records = feeds.array_records(feeds.parse_market(responses))
+    store.table(tables.QUOTE_ARCHIVE).upsert(feeds.typed_market_records(records, tables.DOUBLE))
 
 
 def read_catalog_files(store: Store, folder: str) -> DataFrame:
@@ -141,10 +148,16 @@ def set_aside(store: Store, violations: DataFrame) -> None:
     store.table(tables.FEED_REJECTS).upsert(violations)
 
 
-def _replace_if_usable(
-    store: Store, spec: tables.TableSpec, parsed: DataFrame, rows: DataFrame
+def _replace_from_feed(
+    store: Store, spec: tables.TableSpec, rows: DataFrame, parsed: DataFrame, feed: str
 ) -> None:
-    if market_data.usable(parsed).isEmpty():
-        log.warning("No usable response, so %s stays as it was", spec.name)
-    else:
-        store.table(spec).replace(rows)
+    def replace_if_usable() -> None:
+        if market_data.usable(parsed).isEmpty():
+            log.warning("No usable response, so %s stays as it was", spec.name)
+        else:
+            store.table(spec).replace(rows)
+
+    def record_rejects() -> None:
+        set_aside(store, feed_violations(parsed, feed, spec))
+
+    side_by_side(store.spark, replace_if_usable, record_rejects)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from basisbook.operators.prices import daily_prices
 from basisbook.operators.restatement import position_changes, restated_totals
 from basisbook.plans.ledger import import_ledger
 from basisbook.plans.runs import run_stages
+from basisbook.session import side_by_side
 from basisbook.sources import tables
 from basisbook.sources.scratch import materialize
 from basisbook.sources.store import Store
@@ -47,13 +49,12 @@ def rebuild_requested_positions(store: Store, requests: DataFrame, today: date)
 
 
 def update_totals(store: Store, series: Sequence[tables.TableSpec] = TOTALS) -> None:
-    """Upsert the stored positions' daily totals; days that they no longer cover keep their rows.
-
-    Each series reads only its own column of the positions.
-    """
-    totals = valuation.daily_totals(store.read(tables.PORTFOLIO))
-    for spec in series:
-        store.table(spec).upsert(totals.sortWithinPartitions(*spec.key))
+    """Upsert the stored positions' daily totals; days that they no longer cover keep their rows."""
+    totals = valuation.daily_totals(store.read(tables.PORTFOLIO)).drop("positions")
+    totals = totals.sortWithinPartitions(*valuation.ACCOUNT_DAY)
+    if len(series) > 1:
+        totals = materialize(totals)
+    side_by_side(store.spark, *[partial(store.table(spec).upsert, totals) for spec in series])
 
 
 def stored_totals(store: Store) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
-from basisbook.functions.amounts import AMOUNT, or_zero
-from basisbook.functions.json import finite, read_number, with_document
+from basisbook.functions.amounts import AMOUNT
+from basisbook.functions.json import finite, number_sql, with_document
 from basisbook.functions.times import day_of, from_epoch_millis, parse_instant
-from basisbook.sources.tables import COIN_LIST, DOUBLE, INSTANT, MARKET_SNAPSHOT, TEXT
+from basisbook.sources.tables import COIN_LIST, INSTANT, MARKET_SNAPSHOT, TEXT
 
 # Of several records that describe the same thing, the last in this order is the valid one.
 DELIVERY_ORDER = ("fetched_at", "response_id", "position")
@@ -67,15 +67,19 @@ def array_records(parsed: DataFrame) -> DataFrame:
     return elements.select(*source, (F.col("offset") + 1).alias("position"), "record.*")
 
 
-def market_records(parsed: DataFrame, amount_type: DataType = AMOUNT) -> DataFrame:
-    """One typed row per record of each parsed market poll.
+def typed_market_records(records: DataFrame, amount_type: DataType = AMOUNT) -> DataFrame:
+    """Give the `array_records` of market polls the types of the snapshot's columns.
 
     A missing or unreadable number becomes 0, except that the rank stays null, and so does `roi`
     when the record has no such object. A missing or malformed time becomes null.
     """
-    records = array_records(parsed)
-    fields = [name for name in records.columns if MARKET_SNAPSHOT.columns.get(name, TEXT) != TEXT]
-    return records.withColumns({name: _market_field(name, amount_type) for name in fields})
+    kinds = {name: MARKET_SNAPSHOT.columns.get(name, TEXT) for name in records.columns}
+    numbers = [
+        f"{_market_field_sql(name, amount_type if kind == AMOUNT else kind)} AS {name}"
+        for name, kind in kinds.items()
+    ]
+    times = {name: parse_instant(name) for name, kind in kinds.items() if kind == INSTANT}
+    return records.selectExpr(*numbers).withColumns(times)
 
 
 def chart_points(parsed: DataFrame) -> DataFrame:
@@ -120,12 +124,12 @@ def _wire_type(name: str) -> DataType:
     return TEXT
 
 
-def _market_field(name: str, amount_type: DataType) -> Column:
-    value, kind = F.col(name), MARKET_SNAPSHOT.columns[name]
-    if kind == INSTANT:
-        return parse_instant(value)
+def _market_field_sql(name: str, kind: DataType) -> str:
+    if kind in (TEXT, INSTANT):
+        return name
+    if name == "market_cap_rank":
+        return number_sql(name, kind)
     if name == "roi":
-        roi = F.try_variant_get(value, "$", "struct<percentage:string>")
-        return F.when(roi.isNotNull(), or_zero(read_number(roi["percentage"], DOUBLE)))
-    number = read_number(value, amount_type if kind == AMOUNT else kind)
-    return number if name == "market_cap_rank" else or_zero(number)
+        roi = "try_cast(roi AS STRUCT<percentage: STRING>)"
+        return f"nvl2({roi}, coalesce({number_sql(f'{roi}.percentage', kind)}, 0), NULL)"
+    return f"coalesce({number_sql(name, kind)}, 0)"

@@ -13,22 +13,23 @@ one writer at a time. A folder of plain `<table>.parquet` files can be opened as
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType
+from pyspark.sql.types import BooleanType, DataType, LongType
 
 from basisbook.functions.frames import latest_per_key
 from basisbook.sources.files import Folder
 from basisbook.sources.scratch import scratch_location
 from basisbook.sources.tables import TableSpec
 
-MAX_CHANGE_SETS = 16
+MIN_CHANGE_SETS, MAX_CHANGE_SETS = 3, 16
 
 _WRITTEN_IN = "_written_in"
 _DELETED = "_deleted"
+_CHANGE_COLUMNS = {_WRITTEN_IN: LongType(), _DELETED: BooleanType()}
 
 
 class MissingTableError(LookupError):
@@ -50,6 +51,10 @@ class Version:
     upserts: int = 0
     last_batch: int = -1
 
+    def includes(self, batch: int | None) -> bool:
+        """Whether that micro-batch has been applied already."""
+        return batch is not None and batch <= self.last_batch
+
 
 class Store:
     """The tables under one location."""
@@ -107,36 +112,41 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         current = self.version() or Version()
-        self._publish(replace(current, rows=[self._write(self._conform(rows))], changes=[]))
+        self._publish(replace(current, rows=[self._write(rows)], changes=[]))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are distinct and not in the table."""
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows whose keys are distinct and not in the table; see `upsert` for `batch`."""
         current = self.version() or Version()
         if current.changes:
             # An earlier deletion of the same key would hide a plain row.
-            self.upsert(rows)
-        else:
-            self._publish(replace(current, rows=[*current.rows, self._write(self._conform(rows))]))
+            self.upsert(rows, batch=batch)
+        elif not current.includes(batch):
+            self._publish(replace(current, rows=[*current.rows, self._write(rows)]), batch)
 
     def upsert(
         self, rows: DataFrame, delete_where: Column | None = None, batch: int | None = None
     ) -> None:
         """Insert or overwrite by key; `rows` must have distinct keys without nulls.
 
-        Rows that satisfy `delete_where` remove their key instead. `batch` is recorded in the same
-        step, so that a restarted stream can tell whether it was applied.
+        Rows that satisfy `delete_where` remove their key instead. The number of a stream's `batch`
+        is recorded in the same step, and a batch that comes a second time is ignored.
         """
-        current = self._compacted(self.version() or Version())
-        current = replace(current, upserts=current.upserts + 1)
-        if batch is not None:
-            current = replace(current, last_batch=batch)
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        if not current.rows and not current.changes:
-            self._publish(replace(current, rows=[self._write(self._conform(rows.where(~deleted)))]))
+        current = self.version() or Version()
+        if current.includes(batch):
             return
-        written_in = F.lit(current.upserts).cast("long").alias(_WRITTEN_IN)
-        changes = self._write(self._conform(rows, written_in, deleted.alias(_DELETED)))
-        self._publish(replace(current, changes=[*current.changes, changes]))
+        current = replace(self._compacted(current), upserts=current.upserts + 1)
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        if current.rows or current.changes:
+            marks = {_WRITTEN_IN: F.lit(current.upserts), _DELETED: deleted}
+            changes = self._write(rows.withColumns(marks), _CHANGE_COLUMNS)
+            self._publish(replace(current, changes=[*current.changes, changes]), batch)
+        else:
+            self._publish(replace(current, rows=[self._write(rows.where(~deleted))]), batch)
+
+    def compact(self) -> None:
+        """Rewrite the table in few files ordered by key, which speeds reading after many writes."""
+        rows = self.read().repartitionByRange(*self.spec.key)
+        self.replace(rows.sortWithinPartitions(*self.spec.key))
 
     def live_folders(self) -> list[str]:
         """The folders that the current version reads; a retention job may clear the others."""
@@ -158,8 +168,9 @@ class Table:
         if version.rows:
             rows = self._spark.read.schema(self.spec.schema).parquet(*self._locate(version.rows))
         else:
-            nulls = [F.lit(None).alias(name) for name in self.spec.columns]
-            rows = self._conform(self._spark.range(0).select(nulls)).limit(0)
+            columns = self.spec.columns.items()
+            nulls = [f"CAST(NULL AS {kind.simpleString()}) AS {name}" for name, kind in columns]
+            rows = self._spark.range(0).selectExpr(*nulls).limit(0)
         if not version.changes:
             return rows
         changed_keys = self._change_log(version).select(*self.spec.key)
@@ -168,7 +179,7 @@ class Table:
         return untouched.unionByName(upserted).select(*self.spec.columns)
 
     def _change_log(self, version: Version) -> DataFrame:
-        schema = self.spec.schema.add(_WRITTEN_IN, LongType()).add(_DELETED, BooleanType())
+        schema = replace(self.spec, columns={**self.spec.columns, **_CHANGE_COLUMNS}).schema
         return self._spark.read.schema(schema).parquet(*self._locate(version.changes))
 
     def _net_changes(self, version: Version) -> DataFrame:
@@ -183,29 +194,27 @@ class Table:
         The table is rewritten only after as many bytes have changed as it holds, so the cost of
         upserts stays in proportion to their own size.
         """
-        if len(version.changes) < 2:
+        if len(version.changes) < MIN_CHANGE_SETS:
             return version
         if self._size_in_bytes(version.changes) >= self._size_in_bytes(version.rows):
             return replace(version, rows=[self._write(self._rows_of(version))], changes=[])
         if len(version.changes) >= MAX_CHANGE_SETS:
-            return replace(version, changes=[self._write(self._net_changes(version))])
+            folded = self._write(self._net_changes(version), _CHANGE_COLUMNS)
+            return replace(version, changes=[folded])
         return version
 
-    def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
-        typed = [
-            f"CAST(`{name}` AS {kind.simpleString()}) AS `{name}`"
-            for name, kind in self.spec.columns.items()
-        ]
-        return rows.select(*map(F.expr, typed), *extra)
-
-    def _write(self, rows: DataFrame) -> str:
-        name = f"{self.spec.name}/data/{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder.locate(name))
-        return name
+    def _write(self, rows: DataFrame, extra: Mapping[str, DataType] | None = None) -> str:
+        """Write the declared and `extra` columns of the rows to a new folder, and name it."""
+        columns = {**self.spec.columns, **(extra or {})}
+        typed = [f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in columns.items()]
+        folder = f"{self.spec.name}/data/{uuid.uuid4().hex}"
+        rows.selectExpr(*typed).write.parquet(self._folder.locate(folder))
+        return folder
 
-    def _publish(self, version: Version) -> None:
+    def _publish(self, version: Version, batch: int | None = None) -> None:
         """Make the successor of `version` current; fails if another writer got there first."""
-        successor = replace(version, number=version.number + 1)
+        last_batch = version.last_batch if batch is None else batch
+        successor = replace(version, number=version.number + 1, last_batch=last_batch)
         text = json.dumps(asdict(successor), indent=2)
         self._folder.publish_text(self._version_file(successor.number), text)
 

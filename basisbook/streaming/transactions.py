@@ -14,7 +14,7 @@ from basisbook.operators.legs import POSITION, RECEIVED, SENT, legs, on_side, si
 from basisbook.operators.prices import usable_prices
 from basisbook.operators.sessions import session_changes
 from basisbook.sources import tables
-from basisbook.sources.scratch import cached
+from basisbook.sources.scratch import materialize
 from basisbook.sources.store import Store
 from basisbook.streaming.runner import for_each_batch, upsert_each_batch
 
@@ -29,14 +29,14 @@ def import_transactions(store: Store, imports: DataFrame) -> DataStreamWriter:
 
     def judge_batch(store: Store, batch: DataFrame, _: int) -> None:
         ledger, import_log = store.table(tables.LEDGER), store.table(tables.IMPORT_LOG)
-        with cached(batch):
-            logged = import_log.read().join(batch, key, "left_semi")
-            rivals = logged.join(batch, "import_id", "left_anti").select(batch.columns)
-            original = ledger.read().join(added_rows(logged), key, "left_anti")
-            with cached(judge_imports(stack(batch, rivals), original)) as judged:
-                # The log goes first: a repeated batch must see which ledger rows came from imports.
-                import_log.upsert(judged)
-                ledger.upsert(added_rows(judged))
+        batch = materialize(batch)
+        logged = materialize(import_log.read().join(batch, key, "left_semi"))
+        rivals = logged.join(batch, "import_id", "left_anti").select(batch.columns)
+        original = ledger.read().join(added_rows(logged), key, "left_anti")
+        judged = materialize(judge_imports(stack(batch, rivals), original))
+        # The log goes first: a repeated batch must see which ledger rows came from imports.
+        import_log.upsert(judged)
+        ledger.upsert(added_rows(judged))
 
     store.table(tables.IMPORT_LOG).create()
     return for_each_batch(distinct_imports(imports), store, tables.IMPORT_LOG.name, judge_batch)
@@ -87,9 +87,8 @@ def track_sessions(store: Store, transactions: DataFrame) -> DataStreamWriter:
 
     def merge_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
         sessions = store.table(tables.TRADING_SESSIONS)
-        if batch_id > sessions.version().last_batch:
-            changes = session_changes(sessions.read(), batch)
-            sessions.upsert(changes, delete_where=F.col("superseded"), batch=batch_id)
+        changes = session_changes(sessions.read(), batch)
+        sessions.upsert(changes, delete_where=F.col("superseded"), batch=batch_id)
 
     store.table(tables.TRADING_SESSIONS).create()
     return for_each_batch(transactions, store, tables.TRADING_SESSIONS.name, merge_batch)

@@ -60,3 +60,4 @@ def any_group_limit(request, configure):
     """Run a test twice: as usual, and with a limit so low that its keys count as hot."""
     if request.param == "split keys":
         configure(MAX_GROUP_ROWS, 12)
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)

@@ -3,9 +3,16 @@
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
-from basisbook.sources.tables import LEDGER
-from tests.support import transaction, typed
+from basisbook.sources.tables import (
+    LEDGER,
+    LEDGER_IMPORTS,
+    MARKET_SNAPSHOT,
+    PRICE_HISTORY,
+    VALUATION_REQUESTS,
+)
+from tests.support import transaction, typed, write_rows
 
 NOW = datetime(2025, 6, 30, 12)
 
@@ -48,3 +55,41 @@ def odd_ledger(seed: int, size: int = 300, accounts: int = 3) -> list[dict]:
         rows.append(typed(LEDGER, row))
     chance.shuffle(rows)
     return rows
+
+
+def write_odd_tables(folder: Path, seed: int) -> None:
+    """An `odd_ledger` with prices, imports and requests that are just as odd."""
+    chance = random.Random(seed)
+    ledger = odd_ledger(seed, size=400, accounts=8)
+    prices = ["0.00000007", "2.5", "5", "7", "7.1", "11", "13", "0", "-1", None]
+    symbols = ["aaa", "bbb", "écu", "", "AAA"]
+    history = [
+        (symbol, NOW.date() - timedelta(days), *chance.choices(prices, k=3))
+        for symbol in symbols
+        for days in range(-2, 420)
+        if chance.random() < 0.9
+    ]
+    snapshot = [
+        {"id": f"coin-{n}", "symbol": symbol, "current_price": chance.choice(prices[:8])}
+        | {"market_cap": chance.choice([None, 0, 5])}
+        for n, symbol in enumerate([*symbols, *symbols, None])
+    ]
+    offsets = [timedelta(0), *_PAUSES, *(-pause for pause in _PAUSES)]
+    requests = [
+        (n, row["account_id"], row["date"] + chance.choice(offsets))
+        for n, row in enumerate(chance.choices(ledger, k=600))
+    ]
+    incoming = odd_ledger(-seed - 1, size=60, accounts=9) + ledger[:5]
+    imports = [
+        {"import_id": n, "arrived_at": NOW - timedelta(days=n % 3), **row}
+        for n, row in enumerate(chance.choices(incoming, k=80))
+    ]
+    contents = {
+        LEDGER: ledger,
+        PRICE_HISTORY: history,
+        MARKET_SNAPSHOT: snapshot,
+        VALUATION_REQUESTS: requests,
+        LEDGER_IMPORTS: imports + imports[:9],
+    }
+    for spec, rows in contents.items():
+        write_rows(folder / f"{spec.name}.parquet", spec, rows)

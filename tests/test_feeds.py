@@ -42,7 +42,8 @@ def charts(spark, *bodies):
 
 
 def typed_records(spark, body):
-    return records(feeds.market_records(feeds.parse_market(responses(spark, body))))
+    parsed = feeds.parse_market(responses(spark, body))
+    return records(feeds.typed_market_records(feeds.array_records(parsed)))
 
 
 def test_only_a_whole_array_is_usable(spark):

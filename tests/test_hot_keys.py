@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basisbook.functions import frames
 from basisbook.operators.numbering import number_rows
-from basisbook.operators.timeline import Timeline, max_of, min_of, sum_of
+from basisbook.operators.timeline import SLICE, Timeline, max_of, min_of, sum_of
 from basisbook.session import MAX_GROUP_ROWS
 from basisbook.sources.tables import COIN_LIST, LEDGER
 from tests.support import frame, transaction, tuples
@@ -38,13 +38,13 @@ def largest_task(rows):
 def test_no_slice_exceeds_the_limit_even_in_a_burst(bursty, configure):
     configure(MAX_GROUP_ROWS, 10)
     timeline = Timeline.of(bursty, ["account_id"], ["date"])
-    sizes = [size for (size,) in tuples(timeline.rows.groupBy(timeline.partition).count(), "count")]
+    sizes = [size for _, size in tuples(timeline.sliced.groupBy(SLICE).count())]
     assert max(sizes) <= 10
-    assert sum(sizes) == 201
+    assert (sum(sizes), timeline.whole.count()) == (200, 1)
 
 
 def test_small_keys_are_not_sliced(bursty):
-    assert not Timeline.of(bursty, ["account_id"], ["date"]).is_sliced
+    assert Timeline.of(bursty, ["account_id"], ["date"]).sliced is None
 
 
 def test_scans_cross_slices(bursty, any_group_limit):
@@ -67,7 +67,7 @@ def test_slicing_works_without_a_broadcast(bursty, configure, monkeypatch):
     configure(MAX_GROUP_ROWS, 50)
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     timeline = Timeline.of(bursty, ["account_id"], ["date"])
-    assert timeline.is_sliced
+    assert timeline.sliced is not None
     assert timeline.rows.count() == 201
 
 

@@ -1,15 +1,54 @@
-"""Each query against its plain SQL statement, on the sample data."""
+"""Each query against its plain SQL statement."""
 
 import pytest
 
 from basisbook.queries import sql
 from basisbook.queries.catalog import all_queries
+from basisbook.session import MAX_GROUP_ROWS
+from tests.ledgers import write_odd_tables
 from tests.support import assert_same_rows, sql_result
 
+# The queries whose method differs most from the obvious one.
+INTRICATE = [
+    "daily_coin_exposure",
+    "daily_totals_last_known_price",
+    "holding_periods",
+    "monthly_statements",
+    "monthly_value_attribution",
+    "negative_balance_spells",
+    "portfolio_at_cutoffs",
+    "portfolio_concentration",
+    "price_history_gaps",
+    "restate_after_imports",
+    "return_and_drawdown",
+    "rolling_price_stats",
+    "stream_trading_sessions",
+    "unpriced_positions",
+    "value_at_risk",
+    "wash_sale_flags",
+]
 
-@pytest.mark.parametrize("name", sorted(sql.names()))
-def test_query_gives_what_its_sql_gives(spark, data_dir, name):
-    location = data_dir / "sf0.01"
+
+@pytest.fixture(scope="module")
+def odd_tables(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder, seed=2)
+    return folder
+
+
+def assert_agrees_with_sql(spark, name, location):
     expected = sql_result(name, location)
     assert expected
     assert_same_rows(all_queries()[name](spark, str(location)), expected)
+
+
+@pytest.mark.parametrize("name", sorted(sql.names()))
+def test_on_the_sample_data(spark, data_dir, name):
+    assert_agrees_with_sql(spark, name, data_dir / "sf0.01")
+
+
+@pytest.mark.parametrize("name", INTRICATE)
+def test_on_odd_rows_with_hot_keys_and_no_broadcasts(spark, odd_tables, configure, name):
+    configure(MAX_GROUP_ROWS, 20)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_agrees_with_sql(spark, name, odd_tables)
