@@ -30,7 +30,8 @@ def active_accounts(ledger: DataFrame) -> DataFrame:
         .groupBy(symbol_of("coin").alias("symbol"), month_of("date").alias("month"))
         .agg(F.count("*").alias("legs"), F.hll_sketch_agg("account_id", _SKETCH_BITS).alias("seen"))
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
+    periods = F.array(month, year, F.lit("all"))
     return (
         monthly.withColumn("period", F.explode(periods))
         .groupBy("symbol", "period")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import double, or_zero
-from basisbook.functions.frames import salted_join, skew_tolerant
+from basisbook.functions.frames import salted_join, skew_tolerant, spread
 from basisbook.sources.scratch import materialize
 
 TILE_SYMBOLS = 256
@@ -79,14 +79,15 @@ def _weighted_pairs(held: DataFrame) -> DataFrame:
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     )
     part, other = F.col("part"), F.col("other")
-    tiles = placed.groupBy("account_id", "weight", F.least(part, other), F.greatest(part, other)).agg(
+    tile = F.sort_array(F.array(part, other))
+    tiles = placed.groupBy("account_id", "weight", tile).agg(
         F.sort_array(F.collect_list(F.when(part <= other, F.col("symbol")))).alias("firsts"),
         F.sort_array(F.collect_list(F.when(part >= other, F.col("symbol")))).alias("seconds"),
         F.bool_and(part == other).alias("diagonal"),
     )
+    distinct = tiles.groupBy("firsts", "seconds", "diagonal").agg(F.sum("weight").alias("weight"))
     return (
-        tiles.groupBy("firsts", "seconds", "diagonal")
-        .agg(F.sum("weight").alias("weight"))
+        spread(distinct)
         .select(F.explode("firsts").alias("first"), "seconds", "diagonal", "weight")
         .select("first", F.explode("seconds").alias("second"), "diagonal", "weight")
         .where(~F.col("diagonal") | (F.col("first") < F.col("second")))

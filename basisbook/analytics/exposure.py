@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basisbook.functions.amounts import product, ratio
+from basisbook.functions.amounts import product, ratio, significant
 from basisbook.functions.frames import first_per_key
 from basisbook.operators.calendar import ReportingWindow, add_up_spans
 from basisbook.operators.holdings import BALANCE, held_spans
@@ -28,7 +28,7 @@ def portfolio_concentration(
         .agg(
             F.count("*").alias("symbols"),
             F.sum(value).alias("value"),
-            F.min(F.struct(-value, "symbol"))["symbol"].alias("top_symbol"),
+            F.min(F.struct(-significant(value), "symbol"))["symbol"].alias("top_symbol"),
             top_weight.alias("top_weight"),
             # Equal weights make the two equal, and rounding must not lift one above the other.
             F.least(squared_weights, top_weight).alias("concentration"),

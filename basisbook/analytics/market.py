@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from basisbook.analytics.price_series import with_day_before
 from basisbook.functions.amounts import double, ratio
+from basisbook.functions.frames import spread
 from basisbook.operators.prices import TOP_COINS, largest_coins, leading_coins
-from basisbook.session import shuffle_partitions
 from basisbook.sources.scratch import materialize
 
 BASE_LEVEL = 100
@@ -29,13 +29,13 @@ def market_index(history: DataFrame) -> DataFrame:
 
 def coin_betas(history: DataFrame, min_days: int = MIN_SHARED_DAYS) -> DataFrame:
     """Per symbol, the least-squares line of its daily return on that of `market_index`."""
-    # One row per day.
-    market = F.broadcast(_market_days(history).select("date", (F.col("growth") - 1).alias("market")))
+    # One row per day, so it is small enough to broadcast.
+    market = _market_days(history).select("date", (F.col("growth") - 1).alias("market"))
     returns = with_day_before(history).select("symbol", "date", F.col("simple_return").alias("own"))
     beta = F.when(_varies("market"), ratio(F.covar_pop("own", "market"), F.var_pop("market")))
     return (
         returns.dropna()
-        .join(market, "date")
+        .join(F.broadcast(market), "date")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("day_count"),
@@ -69,7 +69,7 @@ def coin_correlations(
     first = returns.toDF("symbol_a", "date", "a")
     second = returns.toDF("symbol_b", "date", "b")
     return (
-        first.repartition(shuffle_partitions(history.sparkSession), "symbol_a")
+        spread(first, "symbol_a")
         .join(second, "date")
         .where(F.col("symbol_a") < F.col("symbol_b"))
         .groupBy("symbol_a", "symbol_b")

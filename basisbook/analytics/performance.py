@@ -41,6 +41,7 @@ def overnight_moves(ledger: DataFrame, prices: DataFrame, window: ReportingWindo
         )
     )
     is_first = F.col("date") == F.col("first_date")
+    earlier_quantity = F.when(is_first, F.col("opening")).otherwise(F.col("quantity"))
     return (
         each_day(spans, _price_pairs(usable_prices(prices)), window)
         .where(F.col("date") > window.first_day)
@@ -48,7 +49,7 @@ def overnight_moves(ledger: DataFrame, prices: DataFrame, window: ReportingWindo
             *ACCOUNT_DAY,
             "quantity",
             "price",
-            F.when(is_first, F.col("opening")).otherwise(F.col("quantity")).alias("earlier_quantity"),
+            earlier_quantity.alias("earlier_quantity"),
             "earlier_price",
             F.when(is_first, F.col("step")).otherwise(0.0).alias("quantity_change"),
         )

@@ -19,7 +19,7 @@ def swaps(ledger: DataFrame) -> DataFrame:
 
 
 def cash_out_routes(ledger: DataFrame) -> DataFrame:
-    """Per symbol, the fewest swaps that are known to lead to cash, and where the first one leads."""
+    """Per symbol, the fewest swaps known to lead to cash, and where the first of them leads."""
     traded = swaps(ledger).where((F.col("sent_quantity") > 0) & (F.col("received_quantity") > 0))
     steps = traded.select("sent_symbol", "received_symbol").distinct().toDF("source", "target")
     cash = ledger.sparkSession.range(1, numPartitions=1).select(F.lit(CASH).alias("node"))

@@ -69,6 +69,12 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(double(numerator), double(denominator))
 
 
+def significant(value: Column, digits: int = 13) -> Column:
+    """A positive double cut to its reliable digits, so that products equal on paper tie."""
+    scale = F.pow(F.lit(10.0), digits - 1 - F.floor(F.log10(value)))
+    return F.rint(value * scale) / scale
+
+
 def compare_product(left: ColumnOrName, right: ColumnOrName, target: ColumnOrName) -> Column:
     """The exact sign (-1, 0 or 1) of `left * right - target`, for factors that are not negative.
 

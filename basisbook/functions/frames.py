@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basisbook.functions import ColumnOrName
+from basisbook.session import shuffle_partitions
 
 SALTS = 8
 MAX_BROADCAST_ROWS = 200_000
@@ -49,6 +50,15 @@ def first_per_key(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out, by `keys` if any, to all of the session's shuffle partitions.
+
+    Adaptive execution merges partitions by their bytes, which undoes a split whose point is the
+    work that follows. It leaves an explicit number of partitions alone.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -111,7 +121,7 @@ def map_whole_groups(
             build = pa.Table.from_pydict if isinstance(result, dict) else pa.Table.from_pylist
             yield from build(result, arrow_schema).to_batches()
 
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    ordered = spread(rows, *keys).sortWithinPartitions(*keys, *order)
     return ordered.mapInArrow(process_partition, schema)
 
 

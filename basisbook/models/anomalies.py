@@ -46,7 +46,7 @@ def score_transactions(ledger: DataFrame) -> DataFrame:
     rows = (
         described.withColumn("bin", bins["coin"])
         .join(profiles, ["account_id", "bin"])
-        .select(*described.columns, *[surprises[name].alias(f"{name}_surprise") for name in ASPECTS])
+        .select(*described.columns, *[surprises[key].alias(f"{key}_surprise") for key in ASPECTS])
     )
     labelled = [
         F.struct(F.col(f"{aspect}_surprise").alias("surprise"), F.lit(aspect).alias("aspect"))

@@ -70,7 +70,8 @@ class Recommender:
             .count()
         )
         ranked = salted_join(together, self._popularity, ["symbol"], spread_by=["favourite"])
-        chance = F.col("count") / (F.col("fans") + _SHRINKAGE)
+        # Decimals add up the same in any order, so equal scores stay ties from run to run.
+        chance = (F.col("count") / (F.col("fans") + _SHRINKAGE)).cast("decimal(16,15)")
         related = (
             first_per_key(ranked, ["favourite"], [F.desc("count"), "rank"], _RELATED_COINS)
             .join(fans, "favourite")

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import double, or_zero
-from basisbook.functions.frames import first_per_key, salted_join, skew_tolerant
+from basisbook.functions.frames import first_per_key, salted_join, skew_tolerant, spread
 from basisbook.functions.text import CASH, symbol_of, transaction_type
 from basisbook.functions.times import instant
-from basisbook.sources.scratch import materialize
+from basisbook.sources.scratch import materialize, materialize_counted
 
 # Types are free text. The model chooses among the most frequent ones, which bounds its size.
 MAX_TYPES = 64
@@ -20,7 +20,7 @@ MAX_TYPES = 64
 _TREE_DEPTH = 8
 _SITUATION = ["account_id", "symbol", "shape", "magnitude"]
 _SHAPES = 10
-_NUMBERS = ("dollars", "has_fee", "has_gain", "symbol_rows")
+_NUMBERS = ("log_cents", "has_fee", "has_gain", "log_symbol_rows")
 
 
 @dataclass(frozen=True)
@@ -32,20 +32,29 @@ class TypeModel:
 
     @classmethod
     def fit(cls, described: DataFrame) -> "TypeModel":
-        """Learn from the rows that have a `known_type`."""
-        counts = described.where(F.col("known_type").isNotNull()).groupBy("known_type").count()
-        frequent = counts.orderBy(F.desc("count"), "known_type").limit(MAX_TYPES)
-        examples_of = dict(frequent.collect())
-        types = list(examples_of)
+        """Learn from the rows that have a `known_type`.
+
+        All facts are coarse, so the ledger reduces to a few thousand distinct, weighted examples.
+        Put in a fixed order, they give the same tree however the ledger was partitioned.
+        """
+        known = described.where(F.col("known_type").isNotNull())
+        by_frequency = known.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
+        types = [row.known_type for row in by_frequency.take(MAX_TYPES)]
         if not types:
             return cls(None, types)
-        label = double(_number_of("known_type", types) - 1)
-        examples = described.select(
-            _features(types).alias("features", metadata=_kinds(types, sum(examples_of.values()))),
-            label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(types)}}),
+        number = _number_of("known_type", types).alias("number")
+        weighted = known.groupBy(_facts(types).alias("facts"), number).count()
+        distinct, count = materialize_counted(weighted.where(F.col("number") > 0))
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(types)}}
+        examples = spread(distinct, "facts").sortWithinPartitions("facts", "number").select(
+            array_to_vector("facts").alias("features", metadata=_kinds(types, count)),
+            double(F.col("number") - 1).alias("label", metadata=classes),
+            "count",
         )
-        learner = DecisionTreeClassifier(maxDepth=_TREE_DEPTH, maxBins=MAX_TYPES + 1, seed=0)
-        return cls(learner.fit(examples.where(F.col("label") >= 0)), types)
+        learner = DecisionTreeClassifier(
+            maxDepth=_TREE_DEPTH, maxBins=MAX_TYPES + 1, weightCol="count", seed=0
+        )
+        return cls(learner.fit(examples), types)
 
     def predict(self, described: DataFrame) -> DataFrame:
         """Add `predicted_type` and `confidence`, both null if there was nothing to learn from."""
@@ -54,7 +63,8 @@ class TypeModel:
             return described.withColumns(
                 {"predicted_type": nothing.cast("string"), "confidence": double(nothing)}
             )
-        return self.tree.transform(described.withColumn("features", _features(self.types))).select(
+        features = array_to_vector(_facts(self.types))
+        return self.tree.transform(described.withColumn("features", features)).select(
             *described.columns,
             F.get(F.lit(self.types), F.col("prediction").cast("int")).alias("predicted_type"),
             F.array_max(vector_to_array("probability")).alias("confidence"),
@@ -90,11 +100,11 @@ def describe_transactions(ledger: DataFrame, holdout_from: datetime) -> DataFram
         symbol_of(F.coalesce("received_currency", "sent_currency", F.lit(""))).alias("symbol"),
         _shape().alias("shape"),
         or_zero(F.floor(F.log10(F.abs(dollars) + 1))).alias("magnitude"),
-        F.coalesce(dollars, F.lit(-1.0)).alias("dollars"),
+        or_zero(F.floor(F.log2(F.abs(dollars) * 100 + 1))).alias("log_cents"),
         F.col("fee_amount").isNotNull().alias("has_fee"),
         F.col("realized_return").isNotNull().alias("has_gain"),
     )
-    usage = rows.groupBy("symbol").agg(F.count("*").alias("symbol_rows"))
+    usage = rows.groupBy("symbol").agg(F.floor(F.log10(F.count("*"))).alias("log_symbol_rows"))
     rows = salted_join(rows, usage, ["symbol"]).join(
         skew_tolerant(_commonest_types(rows)), _SITUATION, "left"
     )
@@ -107,7 +117,7 @@ def describe_transactions(ledger: DataFrame, holdout_from: datetime) -> DataFram
 
 
 def _shape() -> Column:
-    """A number for what is received and sent: nothing, cash or a coin, or the same on both sides."""
+    """A number for what each side moves: nothing, cash or a coin, or the same on both sides."""
 
     def kind(side: str) -> Column:
         is_absent = F.col(f"{side}_currency").isNull() & F.col(f"{side}_quantity").isNull()
@@ -130,13 +140,13 @@ def _number_of(name: str, types: list[str]) -> Column:
     return or_zero(F.array_position(F.lit(types), F.col(name)))
 
 
-def _features(types: list[str]) -> Column:
+def _facts(types: list[str]) -> Column:
     values = ("shape", _number_of("habit", types), *_NUMBERS)
-    return array_to_vector(F.array(*map(double, values)))
+    return F.array(*map(double, values))
 
 
 def _kinds(types: list[str], examples: int) -> dict:
-    """Metadata that marks the first two `_features` as categories.
+    """Metadata that marks the first two `_facts` as categories.
 
     A tree needs an example for each value of a category, so with fewer it takes them as numbers.
     """

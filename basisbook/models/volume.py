@@ -16,6 +16,8 @@ from basisbook.functions.amounts import double, or_zero, ratio
 from basisbook.sources.scratch import materialize_measured
 
 _MEAN_DAYS = (2, 7, 28)
+# Larger daily log returns are mostly bad ticks, which must not steer the fit.
+_MAX_PRICE_MOVE = 0.5
 # Just enough to keep the fit defined when an input never varies.
 _RIDGE = 1e-4
 
@@ -63,9 +65,10 @@ def _examples(history: DataFrame) -> DataFrame:
 
     volume = "actual_log_volume"
     previous = days_ago(volume, 1)
+    price_move = F.abs(F.log(ratio(days_ago("price", 1), days_ago("price", 2))))
     inputs = [
         *[F.avg(volume).over(days_window(-days, -1)) - previous for days in _MEAN_DAYS],
-        F.least(or_zero(F.abs(F.log(ratio(days_ago("price", 1), days_ago("price", 2))))), F.lit(0.5)),
+        F.least(or_zero(price_move), F.lit(_MAX_PRICE_MOVE)),
         *[double(F.weekday("date") == weekday) for weekday in range(6)],
     ]
     return (

@@ -11,9 +11,8 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basisbook.functions.frames import salted_join
+from basisbook.functions.frames import salted_join, spread
 from basisbook.functions.times import day_of, instant
-from basisbook.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -72,12 +71,10 @@ def accumulate(
         .groupBy(*keys, "date")
         .agg(*[F.sum(name).alias(name) for name in measures])
     )
-    # A fixed number of partitions, as adaptive execution cannot know how much spans will expand.
-    daily = daily.repartition(shuffle_partitions(changes.sparkSession), *keys)
     in_order = Window.partitionBy(*keys).orderBy("date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_date = F.coalesce(F.date_sub(F.lead("date").over(in_order), 1), F.lit(window.last_day))
-    return daily.select(
+    return spread(daily, *keys).select(
         *keys,
         F.col("date").alias("first_date"),
         last_date.alias("last_date"),

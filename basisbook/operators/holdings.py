@@ -33,7 +33,7 @@ def up_to(ledger: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def net_positions(ledger: DataFrame) -> DataFrame:
-    """Per account and coin, the totals received and sent, their difference and the gain reported."""
+    """Per account and coin: the totals received and sent, their net, and the gain reported."""
     sides = [
         total(on_side(side, name)).alias(f"{side}_{name}")
         for side in (RECEIVED, SENT)

@@ -48,7 +48,9 @@ def _steps(legs: DataFrame) -> DataFrame:
     )
 
 
-def _effect(share_kept: Column, cost_added: Column, share_sold: Column, cost_sold: Column) -> Column:
+def _effect(
+    share_kept: Column, cost_added: Column, share_sold: Column, cost_sold: Column
+) -> Column:
     """What some legs do to a pool that cost `c` before them.
 
     The pool then costs `share_kept * c + cost_added`, and their sales took a cost of

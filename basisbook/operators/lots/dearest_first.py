@@ -43,7 +43,9 @@ def dearest_first_pieces(legs: DataFrame) -> DataFrame:
     legs = legs.withColumn("band", F.lit(""))
     small, single_lot = [], []
     while True:
-        sizes = legs.groupBy(*_BAND).agg(F.count("*").alias("legs"), F.count_if("is_lot").alias("lots"))
+        sizes = legs.groupBy(*_BAND).agg(
+            F.count("*").alias("legs"), F.count_if("is_lot").alias("lots")
+        )
         crowded, count = materialize_counted(sizes.where(F.col("legs") > limit).drop("legs"))
         if not count:
             small.append(legs)
@@ -78,7 +80,8 @@ def _match_bands(legs: pa.Table, bands: list[range]) -> dict:
     quantities, lots, outflows = zip(*pieces)
     lots, outflows = pa.array(lots, pa.int64()), pa.array(outflows, pa.int64())
     keys = {name: legs[name].take(pc.coalesce(lots, outflows)) for name in _BAND}
-    return keys | {"quantity": quantities, "lot": details.take(lots), "outflow": details.take(outflows)}
+    sides = {"lot": details.take(lots), "outflow": details.take(outflows)}
+    return {**keys, "quantity": quantities, **sides}
 
 
 def _take_dearest_first(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import amount, or_zero, subtract
-from basisbook.functions.frames import stack
+from basisbook.functions.frames import spread, stack
 from basisbook.operators.lots.stock import (
     HOLDING,
     in_stock,
@@ -33,7 +33,7 @@ def oldest_first_pieces(legs: DataFrame, keys: Sequence[str] = HOLDING) -> DataF
     timeline = _on_the_axis(Timeline.of(legs, keys, ["date"]))
     cut = _cut(timeline.whole, keys, amount(0))
     if timeline.sliced is not None:
-        cells = _split_into_cells(timeline.sliced, keys)
+        cells = spread(_split_into_cells(timeline.sliced, keys), *keys, "cell")
         cut = stack(cut, _cut(cells, [*keys, "cell"], or_zero("cell_start")))
     matched = F.struct(
         F.when(F.col("lot").isNotNull(), F.col("length")).alias("quantity"), "lot", "outflow"

@@ -23,6 +23,7 @@ WASH_WINDOW = timedelta(days=30)
 
 SOLD, TRANSFERRED, OPEN = "sold", "transferred", "open"
 
+_DOLLAR_COLUMNS = ("proceeds", "cost_basis", "basis_adjustment", "disallowed_loss")
 # A smaller loss, in dollars, is an artefact of splitting amounts in floating point.
 _LEAST_LOSS = 1e-6
 
@@ -184,7 +185,7 @@ def _add_to_part(
 ) -> None:
     """Put `quantity` of the block into its part that is held from that day."""
     if held_from not in parts:
-        dollars = dict.fromkeys(("proceeds", "cost_basis", "basis_adjustment", "disallowed_loss"), 0.0)
+        dollars = dict.fromkeys(_DOLLAR_COLUMNS, 0.0)
         parts[held_from] = {**block, **dollars, "held_from": held_from, "quantity": Decimal(0)}
     part, share = parts[held_from], float(quantity / block["quantity"])
     part["quantity"] += quantity

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basisbook.functions import ColumnOrName
 from basisbook.functions.amounts import add
-from basisbook.functions.frames import counted_join, stack
+from basisbook.functions.frames import counted_join, spread, stack
 from basisbook.functions.times import epoch_micros, floor_to
 from basisbook.session import max_group_rows
 from basisbook.sources.scratch import materialize, materialize_counted
@@ -78,7 +78,7 @@ class Timeline:
             # A burst of activity can leave a slice too large, which is then cut in turn.
             cuts, crowded = materialize_counted(_plan_cuts(sliced, (*keys, SLICE), time))
             if not crowded:
-                return cls(keys, tuple(order), whole, sliced)
+                return cls(keys, tuple(order), whole, spread(sliced, *keys, SLICE))
             sliced = _cut(counted_join(sliced, cuts, crowded, (*keys, SLICE), [time]), time)
 
     @property

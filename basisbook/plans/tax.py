@@ -41,7 +41,7 @@ def rebuild_open_lots(store: Store, pieces: DataFrame) -> None:
 
 
 def rebuild_loss_candidates(store: Store, now: datetime) -> None:
-    """Replace `loss_candidates` by the lots that are open at `now` and worth less than they cost."""
+    """Replace `loss_candidates` by the lots open at `now` that are worth less than they cost."""
     pieces = oldest_first_pieces(lot_legs(up_to(store.read(tables.LEDGER), now)))
     candidates = gains.loss_candidates(pieces, store.read(tables.MARKET_SNAPSHOT), now)
     store.table(tables.LOSS_CANDIDATES).replace(candidates)

@@ -32,7 +32,8 @@ def load_market_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """The snapshot after replacing it by the latest records of the ledger's 250 largest coins."""
     source = Store(spark, location)
     store = source.branch([tables.MARKET_SNAPSHOT])
-    resolved = market.resolve(source, market.ledger_symbols(source), source.read(tables.COIN_CHOICES))
+    choices = source.read(tables.COIN_CHOICES)
+    resolved = market.resolve(source, market.ledger_symbols(source), choices)
     market.load_snapshot(store, source.read(tables.MARKET_RESPONSES), resolved)
     return as_doubles(store.read(tables.MARKET_SNAPSHOT))
 

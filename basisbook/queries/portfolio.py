@@ -101,7 +101,9 @@ def _valuation_branch(spark: SparkSession, location: str) -> Store:
     return Store(spark, location).branch(needed)
 
 
-def _series_across_builds(spark: SparkSession, location: str, series: tables.TableSpec) -> DataFrame:
+def _series_across_builds(
+    spark: SparkSession, location: str, series: tables.TableSpec
+) -> DataFrame:
     store, current = _valuation_branch(spark, location), reporting_window(spark)
     month_end = current.today.replace(day=1) - timedelta(days=1)
     closing = ReportingWindow(datetime.combine(month_end, MONTH_CLOSE), current.days, current.today)

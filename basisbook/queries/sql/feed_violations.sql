@@ -11,7 +11,8 @@ WITH judged AS (
     FROM $feed_records
 )
 SELECT feed, response_id, position, rule
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (feed, response_id, position)) INTO NAME rule VALUE broken)
+FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (feed, response_id, position))
+      INTO NAME rule VALUE broken)
 WHERE broken
 UNION ALL
 SELECT feed, response_id, 0, if(http_status = 200, 'bad_payload', 'bad_status')

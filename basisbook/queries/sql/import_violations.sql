@@ -13,5 +13,6 @@ WITH judged AS (
     FROM ledger_imports i
 )
 SELECT import_id, rule, account_id, date
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (import_id, account_id, date)) INTO NAME rule VALUE broken)
+FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (import_id, account_id, date))
+      INTO NAME rule VALUE broken)
 WHERE broken

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT date, count(*) AS members, sum(weight::DOUBLE * g.growth) / sum(weight::DOUBLE) AS growth,
+    SELECT date, count(*) AS members,
+           sum(weight::DOUBLE * g.growth) / sum(weight::DOUBLE) AS growth,
            first(symbol ORDER BY weight DESC, symbol) AS top_symbol,
            max(weight)::DOUBLE / sum(weight::DOUBLE) AS dominance
     FROM $price_growth g WHERE weight > 0 GROUP BY date

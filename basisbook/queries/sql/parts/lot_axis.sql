@@ -1,7 +1,8 @@
 -- Each lot, and the covered part of each sent leg, as a stretch of all the units acquired.
 WITH running AS (
     SELECT *, sum(quantity) OVER w AS balance,
-           sum(greatest(quantity, 0)) OVER w AS acquired, sum(greatest(-quantity, 0)) OVER w AS asked
+           sum(greatest(quantity, 0)) OVER w AS acquired,
+           sum(greatest(-quantity, 0)) OVER w AS asked
     FROM $legs
     WHERE received_currency IS DISTINCT FROM sent_currency AND lower(coin) <> 'usd'
       AND sign(quantity) = sign

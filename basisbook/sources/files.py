@@ -1,6 +1,8 @@
 """Small files and listings on any file system that the cluster can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,8 +11,7 @@ class Folder:
     """A folder, addressed through the session's Hadoop configuration (HDFS, S3, local, ...)."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._files.makeQualified(path).toString().rstrip("/")
@@ -49,10 +50,23 @@ class Folder:
 
     def make_temporary(self, prefix: str) -> str:
         """Create a new subfolder that is removed when the Spark application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._path(name))
+        name = self._make_subfolder(prefix)
         self._files.deleteOnExit(self._path(name))
         return self.locate(name)
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a new subfolder that is removed at the end of the block."""
+        name = self._make_subfolder(prefix)
+        try:
+            yield self.locate(name)
+        finally:
+            self._files.delete(self._path(name), True)
+
+    def _make_subfolder(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(name))
+        return name
+
     def _path(self, name: str):
         return self._new_path(self.locate(name))

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +13,27 @@ from basisbook.sources.files import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-_scratch_roots: dict[str | None, str] = {}
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """An unused address in the cluster's shared folder, cleared when the application ends."""
-    shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
-    if shared not in _scratch_roots:
-        parent = Folder(spark, shared or _local_fallback(spark.sparkContext.master))
-        _scratch_roots[shared] = parent.make_temporary("basisbook")
-    return f"{_scratch_roots[shared]}/{purpose}-{uuid.uuid4().hex}"
+    """An unused address in the cluster's shared folder.
+
+    It is cleared at the end of the enclosing `scratch_scope`, or else of the Spark application.
+    """
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Clear the block's intermediate results as it ends, which a long-lived application needs."""
+    with Folder(spark, _application_folder(spark)).temporary("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,6 +70,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    application = context.applicationId
+    if application not in _application_folders:
+        shared = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
+        parent = Folder(spark, shared or _local_fallback(context.master))
+        _application_folders[application] = parent.make_temporary("basisbook")
+    return _application_folders[application]
+
+
 def _local_fallback(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that every executor can reach")

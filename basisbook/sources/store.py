@@ -26,6 +26,7 @@ from basisbook.sources.scratch import scratch_location
 from basisbook.sources.tables import TableSpec
 
 MIN_CHANGE_SETS, MAX_CHANGE_SETS = 3, 16
+MAX_ROW_SETS = 32
 
 _WRITTEN_IN = "_written_in"
 _DELETED = "_deleted"
@@ -121,7 +122,8 @@ class Table:
             # An earlier deletion of the same key would hide a plain row.
             self.upsert(rows, batch=batch)
         elif not current.includes(batch):
-            self._publish(replace(current, rows=[*current.rows, self._write(rows)]), batch)
+            folders = [*self._with_small_ones_merged(current.rows), self._write(rows)]
+            self._publish(replace(current, rows=folders), batch)
 
     def upsert(
         self, rows: DataFrame, delete_where: Column | None = None, batch: int | None = None
@@ -143,11 +145,6 @@ class Table:
         else:
             self._publish(replace(current, rows=[self._write(rows.where(~deleted))]), batch)
 
-    def compact(self) -> None:
-        """Rewrite the table in few files ordered by key, which speeds reading after many writes."""
-        rows = self.read().repartitionByRange(*self.spec.key)
-        self.replace(rows.sortWithinPartitions(*self.spec.key))
-
     def live_folders(self) -> list[str]:
         """The folders that the current version reads; a retention job may clear the others."""
         shared = self._shared_version()
@@ -203,10 +200,17 @@ class Table:
             return replace(version, changes=[folded])
         return version
 
+    def _with_small_ones_merged(self, folders: list[str]) -> list[str]:
+        """Keep appended folders few, by rewriting the smaller half of them when they pile up."""
+        if len(folders) < MAX_ROW_SETS:
+            return folders
+        by_size, half = sorted(folders, key=self._folder.size_in_bytes), len(folders) // 2
+        return [*by_size[half:], self._write(self._rows_of(Version(rows=by_size[:half])))]
+
     def _write(self, rows: DataFrame, extra: Mapping[str, DataType] | None = None) -> str:
         """Write the declared and `extra` columns of the rows to a new folder, and name it."""
         columns = {**self.spec.columns, **(extra or {})}
-        typed = [f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in columns.items()]
+        typed = [f"CAST({name} AS {columns[name].simpleString()}) AS {name}" for name in columns]
         folder = f"{self.spec.name}/data/{uuid.uuid4().hex}"
         rows.selectExpr(*typed).write.parquet(self._folder.locate(folder))
         return folder

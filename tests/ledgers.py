@@ -2,7 +2,6 @@
 
 import random
 from datetime import datetime, timedelta
-from decimal import Decimal
 from pathlib import Path
 
 from basisbook.sources.tables import (
@@ -16,6 +15,7 @@ from tests.support import transaction, typed, write_rows
 
 NOW = datetime(2025, 6, 30, 12)
 
+_TYPES = ["buy", "sell", "trade", " Reward", "INTEREST", "airdrop", "", None]
 _CURRENCIES = ["AAA"] * 8 + ["BBB"] * 3 + ["USD"] * 3 + ["aaa", "AAA ", "usd", "", "ÉCU", None]
 _QUANTITIES = ["1", "2", "2", "3", "5", "0.1", "0.3", "0.000000000000000001", "0", "-1", "9", None]
 _DOLLARS = ["0", "1", "1.000000000000000001", "10", "20", "30", "45.5", "100", "-5", None]
@@ -46,7 +46,7 @@ def odd_ledger(seed: int, size: int = 300, accounts: int = 3) -> list[dict]:
             got=leg(0.85),
             gave=leg(0.65),
             account=chance.choice([1, chance.randint(1, accounts)]),
-            type=chance.choice(["buy", "sell", "trade", " Reward", "INTEREST", "airdrop", "", None]),
+            type=chance.choice(_TYPES),
             fee_amount=chance.choice(["0.5", None]),
             fee_currency=chance.choice(["AAA", None]),
             fee_cost_basis=chance.choice(["0.25", None]),

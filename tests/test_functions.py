@@ -15,7 +15,8 @@ UNIT = Decimal("1e-18")
 
 def evaluate(spark, expression, rows, **columns):
     spec = TableSpec("arguments", columns, key=())
-    return [row["result"] for row in records(frame(spark, spec, rows).withColumn("result", expression))]
+    results = frame(spark, spec, rows).withColumn("result", expression)
+    return [row["result"] for row in records(results)]
 
 
 def test_sums_keep_the_last_decimal_place(spark):

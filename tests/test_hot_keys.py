@@ -28,7 +28,7 @@ def skewed(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 32)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    return spark.range(90_000, numPartitions=8).select(F.col("id").alias("account_id"), key.alias("key"))
+    return spark.range(90_000, numPartitions=8).select("id", key).toDF("account_id", "key")
 
 
 def largest_task(rows):
@@ -96,6 +96,7 @@ def test_adaptive_execution_splits_a_join_to_an_aggregate(skewed, configure):
 def test_row_numbers_continue_across_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     coins = [(f"id{n:03}", "hot" if n % 10 else f"s{n}") for n in range(200)]
-    numbered = tuples(number_rows(frame(spark, COIN_LIST, coins), "symbol", "id", "n"), "symbol", "id", "n")
+    rows = number_rows(frame(spark, COIN_LIST, coins), "symbol", "id", "n")
+    numbered = tuples(rows, "symbol", "id", "n")
     assert [n for symbol, _, n in numbered if symbol == "hot"] == list(range(1, 181))
     assert [n for symbol, _, n in numbered if symbol != "hot"] == [1] * 20

@@ -90,7 +90,8 @@ def pools_by_loop(ledger):
 
 
 def assert_pieces(pieces, expected):
-    found = tuples(pieces, "account_id", "currency", pieces["lot.date"].alias("a"), "outflow.date", "quantity")
+    acquired = pieces["lot.date"].alias("acquired")
+    found = tuples(pieces, "account_id", "currency", acquired, "outflow.date", "quantity")
     assert len(found) == len(expected)
     assert {(*piece[:-1], Fraction(piece[-1])) for piece in found} == expected
 
@@ -106,7 +107,9 @@ def test_a_worked_example(spark):
     ]
     assert tuples(gains.open_lots(pieces)) == [(1, datetime(2022, 6, 1), "AAA", 200, 2, 400)]
     losses = gains.loss_candidates(pieces, snapshot, datetime(2024, 1, 1))
-    assert tuples(losses, "quantity_sold", "proceeds", "cost_basis", "loss") == [(2, 280, 400, -120)]
+    assert tuples(losses, "quantity_sold", "proceeds", "cost_basis", "loss") == [
+        (2, 280, 400, -120)
+    ]
     summary = tuples(valuation.coin_summary(ledger, snapshot))[0]
     assert summary == (1, "AAA", 140, 5, 3, 2, 800, 400, 400, 280, -120, 50)
 
@@ -145,7 +148,8 @@ def test_methods_without_sql_on_the_sample_ledger(spark, data_dir):
     ledger = pq.read_table(location / "ledger.parquet").to_pylist()
     assert_same_rows(tax.average_cost_positions(spark, str(location)), pools_by_loop(ledger))
 
-    sales = {(row["account_id"], row["date"]) for row in ledger if row["received_currency"] is not None}
+    exchanges = [row for row in ledger if row["received_currency"] is not None]
+    sales = {(row["account_id"], row["date"]) for row in exchanges}
     columns = ("account_id", "currency", "date_acquired", "date_sold", "quantity")
     pieces = [dict(zip(columns, piece)) for piece in pieces_by_loop(ledger, dearest)]
     sold = [piece for piece in pieces if (piece["account_id"], piece["date_sold"]) in sales]

@@ -25,15 +25,17 @@ def test_types_are_predicted_well_on_held_out_rows(spark, data_dir):
     assert predictions.where("predicted_type IS NULL OR confidence NOT BETWEEN 0 AND 1").isEmpty()
 
 
-def test_held_out_types_do_not_leak_into_predictions(spark):
-    rows = odd_ledger(10)
-    ledger = frame(spark, LEDGER, rows)
+@pytest.mark.parametrize("source", ["sample", "odd"])
+def test_held_out_types_do_not_leak_into_predictions(spark, data_dir, source):
+    sample = Store(spark, str(data_dir / "sf0.1")).read(LEDGER)
+    ledger = sample if source == "sample" else frame(spark, LEDGER, odd_ledger(10))
+    rows = records(ledger.select("date", "type"))
     relabelled = ledger.withColumn(
         "type", F.when(F.col("date") < instant(NEW_YEAR), F.col("type")).otherwise("gift")
     )
     first, second = (
-        tuples(transaction_types.classify_transactions(source, NEW_YEAR).drop("actual_type"))
-        for source in (ledger, relabelled)
+        tuples(transaction_types.classify_transactions(variant, NEW_YEAR).drop("actual_type"))
+        for variant in (ledger, relabelled.repartition(3))
     )
     assert first == second
     assert len(first) == sum(row["date"] >= NEW_YEAR or not row["type"] for row in rows)
@@ -41,7 +43,8 @@ def test_held_out_types_do_not_leak_into_predictions(spark):
 
 @pytest.mark.parametrize(("known", "expected"), [(None, (None, None)), (" Buy", ("buy", 1))])
 def test_types_with_next_to_nothing_to_learn_from(spark, known, expected):
-    ledger = frame(spark, LEDGER, [transaction("2024-01-01", type=known), transaction("2025-02-01")])
+    rows = [transaction("2024-01-01", type=known), transaction("2025-02-01")]
+    ledger = frame(spark, LEDGER, rows)
     predictions = transaction_types.classify_transactions(ledger, NEW_YEAR)
     assert set(tuples(predictions, "predicted_type", "confidence")) == {expected}
 
@@ -122,8 +125,10 @@ def test_suggestions_follow_taste_and_never_repeat_a_purchase(spark):
     ledger.append(transaction("2025-02-01", got=(1, "LATE"), gave=(1, "USD"), account=0))
     recommender = Recommender(frame(spark, LEDGER, ledger), NEW_YEAR)
     last_two = F.col("account_id") >= 12
-    assert tuples(recommender.suggestions().where(last_two)) == [(12, 1, "b"), (12, 2, "x"), (12, 3, "y")]
-    assert tuples(recommender.baseline().where(last_two)) == [(12, 1, "x"), (12, 2, "y"), (12, 3, "b")]
+    suggested = tuples(recommender.suggestions().where(last_two))
+    assert suggested == [(12, 1, "b"), (12, 2, "x"), (12, 3, "y")]
+    popular = tuples(recommender.baseline().where(last_two))
+    assert popular == [(12, 1, "x"), (12, 2, "y"), (12, 3, "b")]
 
 
 def test_suggestions_beat_popularity_on_held_out_purchases(spark, data_dir):
@@ -131,7 +136,8 @@ def test_suggestions_beat_popularity_on_held_out_purchases(spark, data_dir):
     earlier, later = defaultdict(set), defaultdict(set)
     for row in pq.read_table(location / "ledger.parquet").to_pylist():
         is_swap = None not in (row["received_currency"], row["sent_currency"])
-        if is_swap and (row["received_quantity"] or 0) > 0 and row["received_currency"].lower() != "usd":
+        is_purchase = is_swap and (row["received_quantity"] or 0) > 0
+        if is_purchase and row["received_currency"].lower() != "usd":
             bought = earlier if row["date"] < NEW_YEAR else later
             bought[row["account_id"]].add(row["received_currency"].lower())
     buyers = Counter(symbol for symbols in earlier.values() for symbol in symbols)

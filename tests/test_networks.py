@@ -29,7 +29,8 @@ def symbol_pairs(ledger):
 
 
 def routes_by_search(ledger):
-    traded = [row for row in ledger if min(row["sent_quantity"] or 0, row["received_quantity"] or 0) > 0]
+    quantities = ("sent_quantity", "received_quantity")
+    traded = [row for row in ledger if all((row[name] or 0) > 0 for name in quantities)]
     steps = sorted(set(symbol_pairs(traded)))
     routes, level, hops = {"usd": (0, None)}, {"usd"}, 0
     while level:
@@ -62,11 +63,11 @@ def sample(data_dir):
 
 
 def test_transfers_match_a_search_over_all_receipts(spark, any_group_limit):
-    chance = random.Random(5)
+    chance, sizes = random.Random(5), [1, 1, 2]
     times = [f"2024-01-01 {hour:02}:{minute}" for hour in range(24) for minute in ("00", "30")]
     keys = chance.sample([(when, account) for when in times for account in range(5)], 90)
     ledger = [
-        typed(LEDGER, transaction(when, account=account, **{side: (chance.choice([1, 1, 2]), coin)}))
+        typed(LEDGER, transaction(when, account=account, **{side: (chance.choice(sizes), coin)}))
         for when, account in keys
         for side, coin in [chance.choice([("got", "AAA"), ("gave", "aaa")])]
     ]
@@ -81,12 +82,14 @@ def test_transfers_match_a_search_over_all_receipts(spark, any_group_limit):
         ]
         expected.append((send["account_id"], send["date"], *min(receipts, default=(None, None))))
     matches = transfers.match_transfers(frame(spark, LEDGER, ledger))
-    assert tuples(matches, "account_id", "sent_at", "received_at", "to_account_id") == sorted(expected)
+    found = tuples(matches, "account_id", "sent_at", "received_at", "to_account_id")
+    assert found == sorted(expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(6).sample(range(100), 100)
-    pairs = [*pairwise(chain), *((250, leaf) for leaf in range(200, 240)), *pairwise([701, 702, 703, 701])]
+    star = [(250, leaf) for leaf in range(200, 240)]
+    pairs = [*pairwise(chain), *star, *pairwise([701, 702, 703, 701])]
     found = graphs.connected_components(frame(spark, LINKS, [(max(p), min(p)) for p in pairs]))
     expected = {node: 0 for node in chain} | {node: 200 for node in [*range(200, 240), 250]}
     assert tuples(found) == sorted((expected | dict.fromkeys([701, 702, 703], 701)).items())
@@ -109,7 +112,8 @@ def test_routes_on_the_sample_ledger(spark, sample):
 def test_ranks_converge_with_a_closed_cycle_and_a_dead_end(spark):
     ledger = swap_ledger([("a", "b"), ("b", "a"), ("c", "a"), ("c", "d"), ("c", "d"), ("e", "E")])
     ranks = swaps.currency_flow_rank(frame(spark, LEDGER, ledger))
-    assert dict(tuples(ranks, "symbol", "score")) == pytest.approx(ranks_by_algebra(ledger), rel=1e-4)
+    scores = dict(tuples(ranks, "symbol", "score"))
+    assert scores == pytest.approx(ranks_by_algebra(ledger), rel=1e-4)
     assert tuples(ranks, "symbol", "swaps_out", "swaps_in")[2:] == [("c", 3, 0), ("d", 0, 2)]
 
 
@@ -126,7 +130,7 @@ def test_pairs_are_exact_however_wide_the_portfolios(spark, tile_symbols):
     widths = [chance.randint(1, 8) for _ in range(150)] + [30, 40, 55]
     baskets = [sorted(f"s{n}" for n in chance.sample(range(60), width)) for width in widths]
     baskets += [baskets[0], baskets[-1], ["alone"]]
-    held = frame(spark, HELD, [(n, symbol) for n, basket in enumerate(baskets) for symbol in basket])
+    held = frame(spark, HELD, [(n, coin) for n, basket in enumerate(baskets) for coin in basket])
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     found = co_holding.coins_held_together(held, tile_symbols)
     assert tuples(found, "symbol_a", "symbol_b", "holders_both") == sorted(

@@ -2,6 +2,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from basisbook.analytics.exposure import portfolio_concentration
 from basisbook.operators import valuation
 from basisbook.operators.calendar import ReportingWindow
 from basisbook.operators.cutoffs import portfolio_at_requests
@@ -95,7 +96,8 @@ def test_a_shorter_build_replaces_positions_but_keeps_older_totals(store):
     portfolio.build_portfolio(store, WINDOW)
     portfolio.build_portfolio(store, ReportingWindow.ending(datetime(2024, 1, 5, 14), days=1))
     assert set(by_day(store.read(tables.PORTFOLIO))) == {(5,)}
-    assert by_day(store.read(tables.DAILY_VALUE), "value") == [(2, 270), (3, 480), (4, 585), (5, 1400)]
+    values = by_day(store.read(tables.DAILY_VALUE), "value")
+    assert values == [(2, 270), (3, 480), (4, 585), (5, 1400)]
 
 
 def test_what_a_missing_price_drops_can_be_listed_or_bridged(store):
@@ -148,13 +150,26 @@ def test_restating_gives_the_table_of_a_full_rebuild(spark, store):
     assert_same_rows(store.read(tables.PORTFOLIO), records(rebuilt))
 
 
+def test_equal_values_tie_although_their_doubles_differ(spark):
+    ledger = [
+        transaction("2024-01-01", got=(1, "AAA", 5)),
+        transaction("2024-01-02", got=(1, "BBB", 5)),
+        transaction("2024-01-03", got=(2, "bbb", 5)),
+    ]
+    history = [("aaa", "2024-01-04", "0.3"), ("bbb", "2024-01-04", "0.1")]
+    prices = frame(spark, tables.PRICE_HISTORY, history)
+    days = portfolio_concentration(frame(spark, tables.LEDGER, ledger), prices, WINDOW)
+    assert by_day(days, "symbols", "top_symbol") == [(4, 2, "aaa")]
+
+
 def test_a_window_needs_a_day():
     with pytest.raises(ValueError):
         ReportingWindow.ending(datetime(2024, 1, 5), days=0)
 
 
 def test_the_daily_build_reads_the_ledger_once_and_shuffles_no_daily_rows(spark, data_dir, capsys):
-    valuation.daily_portfolio(*valuation_inputs(spark, str(data_dir / "sf0.001"))).explain("formatted")
+    positions = valuation.daily_portfolio(*valuation_inputs(spark, str(data_dir / "sf0.001")))
+    positions.explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("ledger.parquet") == 1
     assert "LessThanOrEqual(date," in plan

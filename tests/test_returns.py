@@ -31,7 +31,8 @@ def assert_rate_balances_the_flows(position, ledger):
             if row["received_currency"] == position["coin"]:
                 flows.append((age, -float(dollars or 0)))
             if row["sent_currency"] == position["coin"]:
-                flows.append((age, float((row["sent_cost_basis"] if dollars is None else dollars) or 0)))
+                paid_out = row["sent_cost_basis"] if dollars is None else dollars
+                flows.append((age, float(paid_out or 0)))
 
     def balance(rate):
         return position["value"] + sum(dollars * (1 + rate) ** age for age, dollars in flows)
@@ -50,7 +51,8 @@ def test_money_weighted_return_of_a_single_purchase(spark):
         transaction(NOW - timedelta(days=1), got=(1, "BBB", 100)),
     ]
     prices = prices_now(spark, aaa=121, bbb=200)
-    rates = tuples(money_weighted_returns(frame(spark, LEDGER, ledger), prices, NOW), "coin", "annual_rate")
+    positions = money_weighted_returns(frame(spark, LEDGER, ledger), prices, NOW)
+    rates = tuples(positions, "coin", "annual_rate")
     assert rates == [("AAA", pytest.approx(0.1, abs=1e-10)), ("BBB", None)]
 
 

@@ -61,7 +61,8 @@ def test_trade_size_quantiles(spark, dataset):
 
 def test_frequent_pairs(spark, dataset):
     location, ledger = dataset
-    pairs = [(row["sent_currency"].lower(), row["received_currency"].lower()) for row in two_sided(ledger)]
+    swaps = two_sided(ledger)
+    pairs = [(row["sent_currency"].lower(), row["received_currency"].lower()) for row in swaps]
     counts = Counter(pair for pair in pairs if pair[0] != pair[1])
     found = tuples(activity.approx_frequent_pairs(spark, location))
     listed = {row[:2] for row in found}
@@ -81,6 +82,7 @@ def test_estimates_hold_once_the_sketches_overflow(spark):
         .withColumn("received_currency", token.otherwise(number.cast("string")))
         .repartition(4)
     )
-    assert tuples(frequent_pairs(ledger)) == [("usd", "often", pytest.approx(200, abs=100), 100_000)]
+    estimate = pytest.approx(200, abs=100)
+    assert tuples(frequent_pairs(ledger)) == [("usd", "often", estimate, 100_000)]
     cash = active_accounts(ledger).where("symbol = 'usd' AND period = 'all'")
     assert tuples(cash, "accounts") == [(pytest.approx(100_000, rel=0.05),)]

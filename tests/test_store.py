@@ -70,6 +70,16 @@ def test_small_upserts_never_rewrite_a_large_table(spark, store, monkeypatch):
     assert (len(rows), "s0" in rows, rows["s1"], rows["new"]) == (20_000, False, "d", "c")
 
 
+def test_many_appends_leave_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_ROW_SETS", 4)
+    table = store.table(USER_COINS)
+    for batch, symbol in enumerate("abcdefg"):
+        for _ in range(2):
+            table.append(frame(spark, USER_COINS, [(symbol, "x")]), batch)
+    assert len(table.live_folders()) <= 4
+    assert tuples(table.read()) == [(symbol, "x") for symbol in "abcdefg"]
+
+
 def test_an_appended_row_is_not_hidden_by_an_earlier_deletion(spark, store):
     table = store.table(USER_COINS)
     table.replace(frame(spark, USER_COINS, [("a", "first")]))
@@ -180,6 +190,15 @@ def test_a_run_id_cannot_leave_the_store(store):
         run_stages(store, {}, "../elsewhere")
 
 
+def test_a_scope_clears_only_its_own_intermediate_results(spark, store):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = scratch.materialize(outside).inputFiles()[0]
+        assert store.folder.exists(inside)
+    assert not store.folder.exists(inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch._local_fallback("yarn")

@@ -55,5 +55,6 @@ def test_saving_adds_only_new_mappings_and_reports_the_rest(store, inputs):
     store.table(COIN_LIST).replace(coin_list)
     for _ in range(2):
         market.save_mappings(store, market.resolve(store, received, choices))
-        assert tuples(store.read(USER_COINS)) == sorted([*SAVED, ("bbb", "b-coin"), ("ccc", "c-two")])
+        added = [("bbb", "b-coin"), ("ccc", "c-two")]
+        assert tuples(store.read(USER_COINS)) == sorted(SAVED + added)
         assert tuples(store.read(UNRESOLVED_SYMBOLS), "symbol") == [("ddd",), ("eee",), ("usd",)]

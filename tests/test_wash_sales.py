@@ -21,7 +21,8 @@ def sell(day, quantity, dollars, **others):
 
 def adjusted(spark, ledger, *columns):
     parts = adjust_for_wash_sales(oldest_first_pieces(lot_legs(frame(spark, LEDGER, ledger))))
-    return [row[2:] for row in tuples(parts, "acquired_on", parts["held_from"].alias("h"), *columns)]
+    in_order = tuples(parts, "acquired_on", parts["held_from"].alias("tie_breaker"), *columns)
+    return [row[2:] for row in in_order]
 
 
 def test_flags_reach_thirty_calendar_days_either_way(spark):
@@ -71,7 +72,12 @@ def test_each_unit_replaces_once_and_may_be_bought_before_the_sale(spark):
         sell("2024-06-02", 2, 80),
     ]
     parts = adjusted(spark, ledger, "status", "quantity", "basis_adjustment", "disallowed_loss")
-    assert parts == [("sold", 2, 0, 60), ("sold", 2, 0, 100), ("open", 1, 60, 0), ("open", 2, 100, 0)]
+    assert parts == [
+        ("sold", 2, 0, 60),
+        ("sold", 2, 0, 100),
+        ("open", 1, 60, 0),
+        ("open", 2, 100, 0),
+    ]
 
 
 @pytest.mark.parametrize(
