@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import double, or_zero
-from basisbook.functions.frames import salted_join, skew_tolerant, spread
+from basisbook.functions.frames import lookup_join, skew_tolerant, spread
 from basisbook.sources.scratch import materialize
 
 TILE_SYMBOLS = 256
@@ -34,7 +34,7 @@ def coins_held_together(held: DataFrame, tile_symbols: int = TILE_SYMBOLS) -> Da
     )
     is_narrow = F.col("bit").isNull()
     pairable = (
-        salted_join(marked, symbols, ["symbol"])
+        lookup_join(marked, symbols, ["symbol"])
         .where(is_narrow | (F.bit_count("mask") > 1))
         .join(skew_tolerant(widths), "account_id")
         .select(
@@ -47,7 +47,7 @@ def coins_held_together(held: DataFrame, tile_symbols: int = TILE_SYMBOLS) -> Da
     pairs = _weighted_pairs(pairable)
     for side, other in ("ab", "ba"):
         facts = symbols.toDF(*[f"{name}_{side}" for name in symbols.columns])
-        pairs = salted_join(pairs, facts, [f"symbol_{side}"], spread_by=[f"symbol_{other}"])
+        pairs = lookup_join(pairs, facts, [f"symbol_{side}"], spread_by=[f"symbol_{other}"])
 
     both = F.col("weight") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     accounts = widths.select(F.count("*")).scalar()

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import total
-from basisbook.functions.frames import counted_join, skew_tolerant, stack
+from basisbook.functions.frames import lookup_join, skew_tolerant, stack
 from basisbook.sources.scratch import materialize, materialize_counted, materialize_measured
 
-_STEPS_PER_PASS = 6
 _MAX_UNMERGED_LEVELS = 8
 
 
@@ -56,7 +55,7 @@ def shortest_routes(steps: DataFrame, targets: DataFrame) -> DataFrame:
             break
         arrivals = frontier.select(F.col("node").alias("target"))
         frontier, size = materialize_counted(
-            counted_join(steps, arrivals, size, ["target"], ["source"], "left_semi")
+            lookup_join(steps, arrivals, ["target"], spread_by=["source"], dimension_rows=size)
             .groupBy(F.col("source").alias("node"))
             .agg(F.lit(hops).alias("hops"), F.min("target").alias("next_node"))
             .join(stack(*levels), "node", "left_anti")
@@ -86,44 +85,39 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))
 
-    outgoing = nodes.withColumnRenamed("node", "source")
-    followed = counted_join(edges, outgoing, node_count, ["source"], ["target"]).select(
+    followed = _with_source(edges, nodes, node_count).select(
         "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
     # A loop without a share keeps each node in the result and hands it its own previous score.
-    loops = outgoing.select("source", F.col("source").alias("target"), is_dead_end.alias("dead"))
+    loops = nodes.select("node", "node", is_dead_end).toDF("source", "target", "dead")
     transitions = materialize(stack(followed, loops))
 
     # If a step changes no score by more than the share e, then all later steps together change none
-    # by more than e times this; normalizing can double that.
+    # by more than e times this.
     amplification = math.log((1 - damping) / node_count, damping) + 1 / (1 - damping)
     scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
     stranded, change = sizes["dead"] / node_count, math.inf
-    while 2 * change * amplification > tolerance:
+    while change * amplification > tolerance:
         jump = (1 - damping + damping * stranded) / node_count
-        for _ in range(_STEPS_PER_PASS):
-            scores = _walk_one_step(transitions, scores, node_count, jump)
+        stepped = (
+            _with_source(transitions, scores.select("node", "score"), node_count)
+            .groupBy(F.col("target").alias("node"))
+            .agg(
+                (jump + total(F.col("share") * F.col("score"))).alias("score"),
+                F.max(F.when(F.col("share").isNull(), F.col("score"))).alias("previous"),
+                F.max("dead").alias("dead"),
+            )
+        )
         scores, measures = materialize_measured(
-            scores,
-            mass=F.sum("score"),
+            stepped,
             stranded=total(F.when(F.col("dead"), F.col("score"))),
             change=F.max(F.abs(1 - F.col("previous") / F.col("score"))),
         )
-        scores = scores.select("node", (F.col("score") / measures["mass"]).alias("score"))
-        stranded, change = measures["stranded"] / measures["mass"], measures["change"]
-    return nodes.join(scores, "node")
-
-
-def _walk_one_step(
-    transitions: DataFrame, scores: DataFrame, node_count: int, jump: float
-) -> DataFrame:
-    at_source = scores.select(F.col("node").alias("source"), "score")
-    return (
-        counted_join(transitions, at_source, node_count, ["source"], ["target"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (jump + total(F.col("share") * F.col("score"))).alias("score"),
-            F.max(F.when(F.col("share").isNull(), F.col("score"))).alias("previous"),
-            F.max("dead").alias("dead"),
-        )
-    )
+        stranded, change = measures["stranded"], measures["change"]
+    return nodes.join(scores.select("node", "score"), "node")
+
+
+def _with_source(edges: DataFrame, nodes: DataFrame, node_count: int) -> DataFrame:
+    """Give each edge the columns of its source node."""
+    sources = nodes.withColumnRenamed("node", "source")
+    return lookup_join(edges, sources, ["source"], spread_by=["target"], dimension_rows=node_count)

@@ -15,10 +15,10 @@ from basisbook.functions.amounts import (
     total,
 )
 from basisbook.functions.text import symbol_of, transaction_type
-from basisbook.functions.times import day_of, month_of
+from basisbook.functions.times import month_of
 from basisbook.operators.holdings import up_to
 from basisbook.operators.legs import POSITION, RECEIVED, SENT, legs, on_side, signed
-from basisbook.operators.prices import is_priced
+from basisbook.operators.prices import is_priced, with_price_of_the_day
 
 INCOME_TYPES = ("reward", "interest", "airdrop")
 
@@ -87,17 +87,15 @@ def off_market_trades(ledger: DataFrame, history: DataFrame, factor: int = 2) ->
     ).select(
         "account_id",
         "date",
-        day_of("date").alias("day"),
         symbol_of("received_currency").alias("symbol"),
         F.col("received_quantity").alias("quantity"),
         F.col("received_cost_basis").alias("cost_basis"),
     )
-    prices = history.where(is_priced()).select("symbol", F.col("date").alias("day"), "price")
     too_dear = compare_product(multiple("price", factor), "quantity", "cost_basis") < 0
     too_cheap = compare_product("price", "quantity", multiple("cost_basis", factor)) > 0
     market_value = product("price", "quantity")
     return (
-        acquisitions.join(prices, ["symbol", "day"])
+        with_price_of_the_day(acquisitions, history.where(is_priced()))
         .where(too_dear | too_cheap)
         .select(
             "account_id",

@@ -44,7 +44,13 @@ def add(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 def subtract(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The difference of two amounts, as exact as `add`."""
-    return add(left, -as_column(right))
+    left, right = as_column(left), as_column(right)
+    return F.coalesce(_spare_digits(left, 1) - _spare_digits(right, 1), (left - right).cast(AMOUNT))
+
+
+def negate(value: ColumnOrName) -> Column:
+    """The amount with its sign turned; Spark's own minus sign keeps only 34 digits."""
+    return F.coalesce(0 - _spare_digits(as_column(value), 1), -as_column(value))
 
 
 def multiple(value: ColumnOrName, factor: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basisbook.functions import ColumnOrName
-from basisbook.session import shuffle_partitions
+from basisbook.session import fits_broadcast, shuffle_partitions
 
 SALTS = 8
 MAX_BROADCAST_ROWS = 200_000
@@ -59,37 +59,31 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def salted_join(
+def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    *,
     spread_by: Sequence[str] = ("account_id",),
+    dimension_rows: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join to a much smaller table, on keys that may be hot.
 
-    Spark broadcasts the dimension when it finds it small enough. Otherwise the salt deals each
-    key's facts out to several tasks by `spread_by`, and adaptive execution splits those further.
+    The dimension is broadcast only after a check of its size: by `dimension_rows` if the caller
+    has counted its narrow rows, and otherwise by Spark's statistics. A larger one is joined with a
+    salt, which deals each key's facts out to several tasks by `spread_by`. Adaptive execution
+    splits those further where they are still large.
     """
+    counted = dimension_rows is not None
+    is_small = dimension_rows <= MAX_BROADCAST_ROWS if counted else fits_broadcast(dimension)
+    if is_small:
+        return facts.join(F.broadcast(dimension), list(keys), how)
     salted = facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def counted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    dimension_rows: int,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "left",
-) -> DataFrame:
-    """A join to a narrow table of known length: broadcast if it is short, else `salted_join`."""
-    if dimension_rows <= MAX_BROADCAST_ROWS:
-        return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, how, spread_by)
-
-
 def skew_tolerant(aggregated: DataFrame) -> DataFrame:
     """Prepare an aggregate that is too large to salt for a join on its own grouping key.
 

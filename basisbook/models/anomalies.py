@@ -11,8 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basisbook.functions.amounts import double, ratio
-from basisbook.functions.frames import first_per_key, salted_join, skew_tolerant
+from basisbook.functions.amounts import double, or_zero, ratio
+from basisbook.functions.frames import first_per_key, lookup_join, skew_tolerant
 from basisbook.functions.text import is_coin, symbol_of
 from basisbook.sources.scratch import materialize
 
@@ -20,7 +20,9 @@ ASPECTS = ("size", "hour", "coin", "fee")
 REVIEW_LENGTH = 10
 # A surprise is capped, so that it takes two aspects or more to reach the score that flags.
 MAX_SURPRISE = math.log(10_000)
-MIN_SCORE = 16.0
+MIN_SCORE = 10.0
+# Airdropped dust is odd in every aspect, and not worth anybody's time.
+MIN_DOLLARS = 100
 
 # The habits of all accounts weigh as much as this many of the account's own transactions.
 _PRIOR_TRANSACTIONS = 10
@@ -57,10 +59,17 @@ def score_transactions(ledger: DataFrame) -> DataFrame:
 
 
 def review_queue(
-    scored: DataFrame, min_score: float = MIN_SCORE, length: int = REVIEW_LENGTH
+    scored: DataFrame,
+    min_score: float = MIN_SCORE,
+    min_dollars: float = MIN_DOLLARS,
+    length: int = REVIEW_LENGTH,
 ) -> DataFrame:
-    """Each account's `length` most unusual transactions that reach `min_score`, with a `place`."""
-    unusual = scored.where(F.col("score") >= min_score)
+    """Each account's `length` most unusual transactions, with their `place`.
+
+    Only those count that reach `min_score`, and `min_dollars` in size and fee together.
+    """
+    at_stake = F.col("dollars") * (1 + F.abs(or_zero("fee_rate")))
+    unusual = scored.where((F.col("score") >= min_score) & (at_stake >= min_dollars))
     return first_per_key(unusual, ["account_id"], [F.desc("score"), "date"], length)
 
 
@@ -100,7 +109,7 @@ def _surprises(described: DataFrame, bins: dict[str, Column]) -> DataFrame:
     everyone = own.groupBy("bin").agg(F.sum("count").alias("overall"))
     # Less one, so that a transaction does not vouch for itself.
     weight = F.col("count") - 1 + _PRIOR_TRANSACTIONS * F.col("overall") / transactions
-    weighted = salted_join(own, everyone, ["bin"]).withColumn("weight", weight)
+    weighted = lookup_join(own, everyone, ["bin"]).withColumn("weight", weight)
     usual = weighted.groupBy("account_id", "aspect").agg(F.max("weight").alias("usual"))
     surprise = F.least(F.log(F.col("usual") / F.col("weight")), F.lit(MAX_SURPRISE))
     return weighted.join(skew_tolerant(usual), ["account_id", "aspect"]).select(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import total
-from basisbook.functions.frames import first_per_key, salted_join, skew_tolerant, stack
+from basisbook.functions.frames import first_per_key, lookup_join, skew_tolerant, stack
 from basisbook.functions.text import is_coin, symbol_of
 from basisbook.functions.times import instant
 from basisbook.operators.numbering import number_rows
@@ -69,7 +69,7 @@ class Recommender:
             .groupBy("favourite", "symbol")
             .count()
         )
-        ranked = salted_join(together, self._popularity, ["symbol"], spread_by=["favourite"])
+        ranked = lookup_join(together, self._popularity, ["symbol"], spread_by=["favourite"])
         # Decimals add up the same in any order, so equal scores stay ties from run to run.
         chance = (F.col("count") / (F.col("fans") + _SHRINKAGE)).cast("decimal(16,15)")
         related = (
@@ -77,14 +77,14 @@ class Recommender:
             .join(fans, "favourite")
             .select("favourite", "symbol", "rank", chance.alias("chance"))
         )
-        return salted_join(favourites, related, ["favourite"]).drop("favourite")
+        return lookup_join(favourites, related, ["favourite"]).drop("favourite")
 
     def _popular(self, count: int) -> DataFrame:
         """For each account, enough of the most popular coins that `count` of them are new to it."""
         ranks = self._bought.groupBy("account_id").agg(
             F.explode(F.sequence(F.lit(1), F.count("*") + count)).alias("rank")
         )
-        return salted_join(ranks, self._popularity, ["rank"])
+        return lookup_join(ranks, self._popularity, ["rank"])
 
     def _best_new(self, candidates: DataFrame, order: list[Column | str], count: int) -> DataFrame:
         new = candidates.join(self._bought, _ACCOUNT_SYMBOL, "left_anti")

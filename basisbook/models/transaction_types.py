@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import double, or_zero
-from basisbook.functions.frames import first_per_key, salted_join, skew_tolerant, spread
+from basisbook.functions.frames import first_per_key, lookup_join, skew_tolerant, spread
 from basisbook.functions.text import CASH, symbol_of, transaction_type
 from basisbook.functions.times import instant
 from basisbook.sources.scratch import materialize, materialize_counted
@@ -105,7 +105,7 @@ def describe_transactions(ledger: DataFrame, holdout_from: datetime) -> DataFram
         F.col("realized_return").isNotNull().alias("has_gain"),
     )
     usage = rows.groupBy("symbol").agg(F.floor(F.log10(F.count("*"))).alias("log_symbol_rows"))
-    rows = salted_join(rows, usage, ["symbol"]).join(
+    rows = lookup_join(rows, usage, ["symbol"]).join(
         skew_tolerant(_commonest_types(rows)), _SITUATION, "left"
     )
     # A training row must not see its own type, so it takes back its own vote.

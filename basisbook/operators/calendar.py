@@ -11,7 +11,8 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basisbook.functions.frames import salted_join, spread
+from basisbook.functions.amounts import negate
+from basisbook.functions.frames import lookup_join, spread
 from basisbook.functions.times import day_of, instant
 
 
@@ -90,7 +91,7 @@ def add_up_spans(
     edges = spans.withColumn("members", F.explode(F.lit([1, -1]))).withColumns(
         {
             "date": F.when(opens, F.col("first_date")).otherwise(F.date_add("last_date", 1)),
-            **{name: F.when(opens, F.col(name)).otherwise(-F.col(name)) for name in measures},
+            **{name: F.when(opens, F.col(name)).otherwise(negate(name)) for name in measures},
         }
     )
     return accumulate(edges, keys, ["members", *measures], window).where(opens)
@@ -111,7 +112,8 @@ def each_day(
     """
     values = [name for name in daily.columns if name not in ("symbol", "date")]
     how = "left" if keep_unlisted else "inner"
-    joined = salted_join(spans, _calendars(daily, values, window), ["symbol"], how, spread_by)
+    calendars = _calendars(daily, values, window)
+    joined = lookup_join(spans, calendars, ["symbol"], how, spread_by=spread_by)
     start = F.datediff("first_date", F.lit(window.first_day)) + 1
     length = F.datediff("last_date", "first_date") + 1
     stretches = [

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import product
-from basisbook.functions.frames import salted_join, stack
+from basisbook.functions.frames import lookup_join, stack
 from basisbook.functions.text import symbol_of
 from basisbook.functions.times import day_of, epoch_micros, floor_to, micros_in
 from basisbook.operators.holdings import BALANCE, holding_periods
@@ -37,7 +37,7 @@ def portfolio_at_requests(ledger: DataFrame, requests: DataFrame, prices: DataFr
     """The valued positions per account, day and coin, with the `request_id` that gave each."""
     requests = requests.where(F.col("cutoff").isNotNull())
     accounts = requests.select("account_id").distinct()
-    ledger = salted_join(ledger, accounts, ["account_id"], "left_semi", spread_by=["date"])
+    ledger = lookup_join(ledger, accounts, ["account_id"], "left_semi", spread_by=["date"])
     winners = materialize(_winning_requests(materialize(holding_periods(ledger)), requests))
 
     # A transaction has no request_id, so it sorts before a request for the same instant.
@@ -64,7 +64,7 @@ def _winning_requests(periods: DataFrame, requests: DataFrame) -> DataFrame:
     day = day_of("cutoff").alias("day")
     last_of_day = _last_request(requests, "account_id", day).drop("day")
     candidates = stack(
-        salted_join(periods, last_of_day, ["account_id"], spread_by=["coin", "opened_at"]),
+        lookup_join(periods, last_of_day, ["account_id"], spread_by=["coin", "opened_at"]),
         _candidates_near_edges(periods, requests),
     )
     before_close = F.col("closed_at").isNull() | (F.col("cutoff") < F.col("closed_at"))

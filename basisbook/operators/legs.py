@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basisbook.functions.amounts import add, or_zero
+from basisbook.functions.amounts import negate, or_zero, subtract
 
 RECEIVED, SENT, FEE = "received", "sent", "fee"
 
@@ -39,7 +39,7 @@ def on_side(side: str, name: str) -> Column:
 
 def signed(name: str) -> Column:
     """A leg's amount as a change of the balance: negative when sent, 0 when null."""
-    return or_zero(F.when(F.col("leg") == RECEIVED, F.col(name)).otherwise(-F.col(name)))
+    return or_zero(F.when(F.col("leg") == RECEIVED, F.col(name)).otherwise(negate(name)))
 
 
 def movements(ledger: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def movements(ledger: DataFrame) -> DataFrame:
     both_sides = F.col("received_currency").eqNullSafe(F.col("sent_currency"))
 
     def change(name: str) -> Column:
-        netted = add(or_zero(f"received_{name}"), -or_zero(f"sent_{name}"))
+        netted = subtract(or_zero(f"received_{name}"), or_zero(f"sent_{name}"))
         return F.when(both_sides, netted).otherwise(signed(name)).alias(name)
 
     once = legs(ledger).where(~both_sides | (F.col("leg") == RECEIVED))

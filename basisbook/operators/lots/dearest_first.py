@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from basisbook.functions.amounts import AMOUNT, amount, subtract
-from basisbook.functions.frames import counted_join, first_per_key, map_whole_groups, stack
+from basisbook.functions.frames import first_per_key, lookup_join, map_whole_groups, stack
 from basisbook.operators.lots.oldest_first import oldest_first_pieces
 from basisbook.operators.lots.stock import HOLDING, shortfall, stock_change, with_stock_levels
 from basisbook.operators.timeline import Timeline
@@ -50,7 +50,7 @@ def dearest_first_pieces(legs: DataFrame) -> DataFrame:
         if not count:
             small.append(legs)
             break
-        sized = counted_join(legs, crowded, count, _BAND, spread_by=["date"])
+        sized = lookup_join(legs, crowded, _BAND, "left", spread_by=["date"], dimension_rows=count)
         small.append(sized.where(F.col("lots").isNull()).drop("lots"))
         if not crowded.where(F.col("lots") <= 1).isEmpty():
             single_lot.append(sized.where(F.col("lots") <= 1).drop("lots"))
@@ -112,7 +112,7 @@ def _split_into_bands(legs: DataFrame) -> DataFrame:
     rank = F.pandas_udf(_unit_cost_ranks, StringType())("details.dollars", "details.quantity")
     ranked = materialize(legs.withColumn("rank", F.when(F.col("is_lot"), F.struct(rank, "date"))))
     borders, count = materialize_counted(_borders(ranked.where("is_lot")))
-    placed = counted_join(ranked, borders, count, _BAND, spread_by=["date"]).select(
+    placed = lookup_join(ranked, borders, _BAND, spread_by=["date"], dimension_rows=count).select(
         *legs.columns,
         F.array_size(F.filter("borders", lambda border: border < F.col("rank"))).alias("own_band"),
     )

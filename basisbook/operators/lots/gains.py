@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import compare_product, double, or_zero, product, ratio, total
-from basisbook.functions.frames import salted_join
+from basisbook.functions.frames import lookup_join
 from basisbook.functions.text import symbol_of
 from basisbook.functions.times import holding_term, instant
 from basisbook.operators.lots.stock import HOLDING
@@ -42,7 +42,7 @@ def loss_candidates(pieces: DataFrame, snapshot: DataFrame, sold_at: datetime) -
     """The open lots that would realize a loss if they were sold at the snapshot's prices."""
     lots = _still_held(pieces).withColumn("symbol", symbol_of("currency"))
     prices = current_prices(snapshot).where(is_priced())
-    priced = salted_join(lots, prices, ["symbol"], spread_by=["account_id", "lot.date"])
+    priced = lookup_join(lots, prices, ["symbol"], spread_by=["account_id", "lot.date"])
     proceeds, cost_basis = product("price", "quantity"), dollar_share("lot")
     return priced.where(compare_product("price", "lot.quantity", "lot.dollars") < 0).select(
         "account_id",

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basisbook.functions.amounts import amount, or_zero, subtract
+from basisbook.functions.amounts import amount, negate, or_zero, subtract
 from basisbook.functions.text import is_coin
 from basisbook.operators.legs import RECEIVED, SENT, legs, on_side
 from basisbook.operators.timeline import Scan, Timeline, min_of, sum_of
@@ -42,7 +42,7 @@ def lot_legs(ledger: DataFrame) -> DataFrame:
 
 def stock_change() -> Column:
     """What one of the `lot_legs` adds to the stock, or as a negative number asks of it."""
-    return F.when(F.col("is_lot"), F.col("quantity")).otherwise(-F.col("quantity"))
+    return F.when(F.col("is_lot"), F.col("quantity")).otherwise(negate("quantity"))
 
 
 def with_stock_levels(timeline: Timeline, changes: Mapping[str, Column], **also: Scan) -> Timeline:
@@ -70,4 +70,4 @@ def in_stock(level: str) -> Column:
 
 def shortfall(level: str) -> Column:
     """What a row asked for in vain, given its column from `with_stock_levels`."""
-    return F.greatest(-F.col(level), amount(0))
+    return F.when(F.col(level) < 0, negate(level)).otherwise(amount(0))

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import AMOUNT, double, ratio
+from basisbook.functions.frames import lookup_join
+from basisbook.functions.times import day_of
 from basisbook.operators.calendar import ReportingWindow
+from basisbook.sources.tables import LEDGER
 
 # The length of one page of the market feed, and so of the snapshot and the market ranking.
 TOP_COINS = 250
@@ -77,6 +80,13 @@ def usable_prices(prices: DataFrame) -> DataFrame:
     return prices.where(is_priced()).select("symbol", "date", double("price").alias("price"))
 
 
+def with_price_of_the_day(rows: DataFrame, prices: DataFrame, how: str = "inner") -> DataFrame:
+    """Give rows of the ledger the `price` of their `symbol` on the day of their `date`."""
+    by_day = prices.select("symbol", F.col("date").alias("day"), "price")
+    dated = rows.withColumn("day", day_of("date"))
+    return lookup_join(dated, by_day, ["symbol", "day"], how, spread_by=LEDGER.key).drop("day")
+
+
 def last_known_prices(prices: DataFrame, window: ReportingWindow) -> DataFrame:
     """`usable_prices` carried forward over the window's gaps, with their `price_age` in days."""
     next_date = F.lead("date").over(Window.partitionBy("symbol").orderBy("date"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basisbook.functions.amounts import as_doubles
-from basisbook.functions.frames import salted_join, stack
+from basisbook.functions.amounts import as_doubles, negate
+from basisbook.functions.frames import lookup_join, stack
 from basisbook.functions.text import symbol_of
 from basisbook.operators.calendar import ReportingWindow, accumulate, each_day
 from basisbook.operators.holdings import BALANCE, daily_movements, is_held
@@ -27,13 +27,13 @@ def position_changes(
     """
     additions = daily_movements(added, window)
     touched = additions.select(*POSITION).distinct()
-    history = salted_join(
+    history = lookup_join(
         daily_movements(ledger, window), touched, POSITION, "left_semi", spread_by=["date"]
     )
     # The old balance is the new one with the additions taken back.
     changes = stack(
         history.withColumns({f"old_{name}": F.col(name) for name in BALANCE}),
-        additions.withColumns({f"old_{name}": -F.col(name) for name in BALANCE}).drop(*BALANCE),
+        additions.withColumns({f"old_{name}": negate(name) for name in BALANCE}).drop(*BALANCE),
     )
     spans = accumulate(changes, POSITION, [*BALANCE, *_OLD_BALANCE], window).withColumns(
         {
@@ -59,8 +59,9 @@ def restated_totals(changes: DataFrame, portfolio: DataFrame) -> DataFrame:
 
     `portfolio` only supplies the unchanged rows, so it may be the table before or after them.
     """
+    restated_days = changes.select(*ACCOUNT_DAY).distinct()
     unchanged = (
-        portfolio.join(changes.select(*ACCOUNT_DAY).distinct(), list(ACCOUNT_DAY), "left_semi")
+        lookup_join(portfolio, restated_days, ACCOUNT_DAY, "left_semi", spread_by=["coin"])
         .join(changes, list(PORTFOLIO.key), "left_anti")
         .withColumns({"old_value": F.col("value"), "old_cost_basis": F.col("cost_basis")})
     )

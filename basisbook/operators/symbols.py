@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import or_zero
-from basisbook.functions.frames import salted_join
+from basisbook.functions.frames import lookup_join
 from basisbook.functions.text import symbol_of
 from basisbook.operators.numbering import number_rows
 
@@ -59,7 +59,7 @@ def candidate_menu(
     shared = _candidate_counts(coin_list).where(F.col("candidates") > 1)
     in_doubt = symbols.join(user_coins, "symbol", "left_anti").join(shared, "symbol", "left_semi")
     picks = _picks(choices, coin_list).withColumn("picked", F.lit(True))
-    options = salted_join(coin_list, in_doubt, ["symbol"], "left_semi", spread_by=["id"])
+    options = lookup_join(coin_list, in_doubt, ["symbol"], "left_semi", spread_by=["id"])
     numbered = number_rows(options, "symbol", "id", "option_number")
     return numbered.join(picks, ["symbol", "id"], "left").select(
         "symbol",
@@ -76,7 +76,7 @@ def request_lists(ledger: DataFrame, resolved: DataFrame) -> DataFrame:
     received = ledger.select("account_id", _received_symbol()).distinct()
     known = resolved.where(F.col("id") != "").select("symbol", "id")
     return (
-        salted_join(received, known, ["symbol"], "left")
+        lookup_join(received, known, ["symbol"], "left")
         .groupBy("account_id")
         .agg(
             F.count("symbol").alias("symbol_count"),

@@ -8,13 +8,14 @@ limit; their window runs per slice, and a small table of slice totals supplies w
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basisbook.functions import ColumnOrName
 from basisbook.functions.amounts import add
-from basisbook.functions.frames import counted_join, spread, stack
+from basisbook.functions.frames import lookup_join, spread, stack
 from basisbook.functions.times import epoch_micros, floor_to
 from basisbook.session import max_group_rows
 from basisbook.sources.scratch import materialize, materialize_counted
@@ -72,14 +73,15 @@ class Timeline:
         cuts, crowded = materialize_counted(_plan_cuts(rows, keys, time))
         if not crowded:
             return cls(keys, tuple(order), rows)
-        whole = counted_join(rows, cuts, crowded, keys, [time], "left_anti")
-        sliced = materialize(_cut(counted_join(rows, cuts, crowded, keys, [time], "inner"), time))
+        join = partial(lookup_join, spread_by=[time])
+        whole = join(rows, cuts, keys, "left_anti", dimension_rows=crowded)
+        sliced = materialize(_cut(join(rows, cuts, keys, dimension_rows=crowded), time))
         while True:
             # A burst of activity can leave a slice too large, which is then cut in turn.
             cuts, crowded = materialize_counted(_plan_cuts(sliced, (*keys, SLICE), time))
             if not crowded:
                 return cls(keys, tuple(order), whole, spread(sliced, *keys, SLICE))
-            sliced = _cut(counted_join(sliced, cuts, crowded, (*keys, SLICE), [time]), time)
+            sliced = _cut(join(sliced, cuts, (*keys, SLICE), "left", dimension_rows=crowded), time)
 
     @property
     def rows(self) -> DataFrame:

@@ -4,19 +4,25 @@ A holding without a usable price on a day is left out of that day, cost basis in
 not carried forward, except by `totals_at_last_known_prices`.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import as_doubles, double, or_zero, product
-from basisbook.functions.frames import salted_join
+from basisbook.functions.frames import lookup_join
 from basisbook.functions.text import symbol_of
-from basisbook.functions.times import day_of
 from basisbook.operators.calendar import ReportingWindow, each_day
 from basisbook.operators.holdings import held_spans, holdings_at, net_positions
 from basisbook.operators.legs import FEE, POSITION, RECEIVED, SENT, legs
-from basisbook.operators.prices import current_prices, is_priced, last_known_prices, usable_prices
+from basisbook.operators.prices import (
+    current_prices,
+    is_priced,
+    last_known_prices,
+    usable_prices,
+    with_price_of_the_day,
+)
 
 ACCOUNT_DAY = ("account_id", "date")
 
@@ -28,7 +34,7 @@ def prices_on(prices: DataFrame, moment: datetime) -> DataFrame:
 
 def with_value(positions: DataFrame, symbol_prices: DataFrame) -> DataFrame:
     """The positions whose `symbol` has a usable price, with that `price` and their `value`."""
-    priced = salted_join(positions, symbol_prices.where(is_priced()), ["symbol"])
+    priced = lookup_join(positions, symbol_prices.where(is_priced()), ["symbol"])
     return priced.withColumn("value", product("price", "quantity"))
 
 
@@ -38,7 +44,10 @@ def portfolio_as_of(ledger: DataFrame, prices: DataFrame, cutoff: datetime) -> D
 
 
 def valued_days(
-    spans: DataFrame, usable: DataFrame, window: ReportingWindow, spread_by=("account_id",)
+    spans: DataFrame,
+    usable: DataFrame,
+    window: ReportingWindow,
+    spread_by: Sequence[str] = ("account_id",),
 ) -> DataFrame:
     """One row per span and day with one of the `usable` prices, with its `price` and `value`."""
     days = each_day(as_doubles(spans), usable, window, spread_by=spread_by)
@@ -101,10 +110,8 @@ def unpriced_positions(ledger: DataFrame, prices: DataFrame, window: ReportingWi
 
 def value_legs(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     """Every leg, fees included, at the price of its own day; its value is 0 without one."""
-    dated = legs(ledger, (RECEIVED, SENT, FEE)).withColumns(
-        {"symbol": symbol_of("coin"), "day": day_of("date")}
-    )
-    priced = dated.join(prices.withColumnRenamed("date", "day"), ["symbol", "day"], "left")
+    all_legs = legs(ledger, (RECEIVED, SENT, FEE)).withColumn("symbol", symbol_of("coin"))
+    priced = with_price_of_the_day(all_legs, prices, "left")
     value = or_zero(product("price", "quantity")).alias("value")
     return priced.select("account_id", "date", "leg", "coin", "quantity", "price", value)
 
@@ -113,7 +120,7 @@ def coin_summary(ledger: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per account and coin ever moved: what was bought, sold and kept, and the return so far."""
     positions = net_positions(ledger).withColumn("symbol", symbol_of("coin"))
     value = or_zero(product("price", "quantity"))
-    return salted_join(positions, current_prices(snapshot), ["symbol"], "left").select(
+    return lookup_join(positions, current_prices(snapshot), ["symbol"], "left").select(
         *POSITION,
         "price",
         F.col("received_quantity").alias("quantity_bought"),

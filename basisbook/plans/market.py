@@ -110,9 +110,14 @@ def load_price_history(store: Store, responses: DataFrame) -> None:
 
 
 def archive_quotes(store: Store, responses: DataFrame) -> None:
-    """Keep every record of the market polls, valid or not, as a typed row of `quote_archive`."""
-    records = feeds.array_records(feeds.parse_market(responses))
-    store.table(tables.QUOTE_ARCHIVE).upsert(feeds.typed_market_records(records, tables.DOUBLE))
+    """Keep every record of the market polls, valid or not, as a typed row of `quote_archive`.
+
+    Polls that are archived already are not parsed again.
+    """
+    archive = store.table(tables.QUOTE_ARCHIVE).create()
+    archived = archive.read().select("response_id").distinct()
+    parsed = feeds.parse_market(responses.join(archived, "response_id", "left_anti"))
+    archive.append(feeds.typed_market_records(feeds.array_records(parsed), tables.DOUBLE))
 
 
 def read_catalog_files(store: Store, folder: str) -> DataFrame:

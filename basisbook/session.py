@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_GROUP_ROWS = "spark.basisbook.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
@@ -43,6 +43,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark estimates for the rows is within its broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time; return their results once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -25,6 +25,7 @@ from basisbook.sources.files import Folder
 from basisbook.sources.scratch import scratch_location
 from basisbook.sources.tables import TableSpec
 
+# How many folders of changes, or of appended rows, pile up before some are merged.
 MIN_CHANGE_SETS, MAX_CHANGE_SETS = 3, 16
 MAX_ROW_SETS = 32
 

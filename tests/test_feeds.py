@@ -170,6 +170,13 @@ def test_the_snapshot_keeps_the_largest_wanted_coins(spark):
     assert market_data.delivered_snapshot(parsed, wanted, None).count() == 4
 
 
+def test_each_poll_is_archived_once(spark, store):
+    market.archive_quotes(store, responses(spark, [COIN, {}]))
+    market.archive_quotes(store, responses(spark, [COIN, {}], [COIN]))
+    archived = tuples(store.read(tables.QUOTE_ARCHIVE), "response_id", "position", "id")
+    assert archived == [(0, 1, "a-coin"), (0, 2, None), (1, 1, "a-coin")]
+
+
 def test_landed_files_hold_their_payloads_and_corrupt_ones_are_set_aside(spark, store, tmp_path):
     folder = tmp_path / "landing folder"
     bodies = ['[{"id": "é",\r\n "name": " x "}]', "", '[{"id": "cut', None]

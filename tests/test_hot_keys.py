@@ -79,7 +79,7 @@ def test_rows_of_one_instant_end_the_slicing(spark, configure):
 
 def test_a_salted_join_spreads_a_hot_key(skewed, configure):
     configure("spark.sql.adaptive.enabled", False)
-    joined = frames.salted_join(skewed, skewed.select("key").distinct(), ["key"])
+    joined = frames.lookup_join(skewed, skewed.select("key").distinct(), ["key"])
     assert joined.count() == 90_000
     assert largest_task(joined) < 15_000
 

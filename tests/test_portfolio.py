@@ -1,4 +1,5 @@
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -6,6 +7,7 @@ from basisbook.analytics.exposure import portfolio_concentration
 from basisbook.operators import valuation
 from basisbook.operators.calendar import ReportingWindow
 from basisbook.operators.cutoffs import portfolio_at_requests
+from basisbook.operators.holdings import holdings_at
 from basisbook.plans import portfolio
 from basisbook.queries.inputs import valuation_inputs
 from basisbook.sources import tables
@@ -162,6 +164,16 @@ def test_equal_values_tie_although_their_doubles_differ(spark):
     assert by_day(days, "symbols", "top_symbol") == [(4, 2, "aaa")]
 
 
+def test_huge_quantities_net_to_the_last_decimal_place(spark):
+    huge = "1234567890123456789.12345678901234567"
+    rows = [
+        transaction("2024-01-01", got=(f"{huge}8", "AAA", 9)),
+        transaction("2024-01-02", gave=(f"{huge}7", "AAA", 1)),
+    ]
+    held = holdings_at(frame(spark, tables.LEDGER, rows), WINDOW.end)
+    assert tuples(held, "quantity") == [(Decimal("1e-18"),)]
+
+
 def test_a_window_needs_a_day():
     with pytest.raises(ValueError):
         ReportingWindow.ending(datetime(2024, 1, 5), days=0)

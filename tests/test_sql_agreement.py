@@ -1,12 +1,14 @@
 """Each query against its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from basisbook.queries import sql
 from basisbook.queries.catalog import all_queries
 from basisbook.session import MAX_GROUP_ROWS
 from tests.ledgers import write_odd_tables
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, records, sql_result
 
 # The queries whose method differs most from the obvious one.
 INTRICATE = [
@@ -29,26 +31,50 @@ INTRICATE = [
 ]
 
 
+def run_all(spark, names, location):
+    """A future of each query's rows. One small query leaves most cores idle, so several run."""
+    queries = all_queries()
+
+    def rows_of(name):
+        return records(queries[name](spark, str(location)))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(rows_of, name) for name in names}
+
+
+def selected(request, test):
+    """The query names for which `test` is to run."""
+    items = request.session.items
+    return [item.callspec.params["name"] for item in items if item.function is test]
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, data_dir):
+    location = data_dir / "sf0.01"
+    return location, run_all(spark, selected(request, test_on_the_sample_data), location)
+
+
 @pytest.fixture(scope="module")
-def odd_tables(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(folder, seed=2)
-    return folder
+def on_odd_rows(request, spark, tmp_path_factory):
+    """Results in a session in which keys count as hot and no table is small enough to broadcast."""
+    location, session = tmp_path_factory.mktemp("odd"), spark.newSession()
+    write_odd_tables(location, seed=2)
+    session.conf.set(MAX_GROUP_ROWS, 20)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return location, run_all(session, selected(request, test_on_odd_rows), location)
 
 
-def assert_agrees_with_sql(spark, name, location):
+def assert_agrees_with_sql(name, location, results):
     expected = sql_result(name, location)
     assert expected
-    assert_same_rows(all_queries()[name](spark, str(location)), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", sorted(sql.names()))
-def test_on_the_sample_data(spark, data_dir, name):
-    assert_agrees_with_sql(spark, name, data_dir / "sf0.01")
+def test_on_the_sample_data(on_sample, name):
+    assert_agrees_with_sql(name, *on_sample)
 
 
 @pytest.mark.parametrize("name", INTRICATE)
-def test_on_odd_rows_with_hot_keys_and_no_broadcasts(spark, odd_tables, configure, name):
-    configure(MAX_GROUP_ROWS, 20)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_agrees_with_sql(spark, name, odd_tables)
+def test_on_odd_rows(on_odd_rows, name):
+    assert_agrees_with_sql(name, *on_odd_rows)
