@@ -2,21 +2,19 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basisbook.analytics.price_series import with_day_before
 from basisbook.functions.amounts import double, ratio
 from basisbook.functions.frames import spread
+from basisbook.functions.statistics import correlation, slope
 from basisbook.operators.prices import TOP_COINS, largest_coins, leading_coins
 from basisbook.sources.scratch import materialize
 
 BASE_LEVEL = 100
 MIN_SHARED_DAYS = 30
 
-# Returns that differ by less than this differ only by the rounding of doubles.
-_ROUNDING_NOISE = 1e-15
-
 
 def market_index(history: DataFrame) -> DataFrame:
     """Per day, the growth of all coins weighted by the day before's market cap, and its chain."""
@@ -32,7 +30,7 @@ def coin_betas(history: DataFrame, min_days: int = MIN_SHARED_DAYS) -> DataFrame
     # One row per day, so it is small enough to broadcast.
     market = _market_days(history).select("date", (F.col("growth") - 1).alias("market"))
     returns = with_day_before(history).select("symbol", "date", F.col("simple_return").alias("own"))
-    beta = F.when(_varies("market"), ratio(F.covar_pop("own", "market"), F.var_pop("market")))
+    beta = slope("own", "market")
     return (
         returns.dropna()
         .join(F.broadcast(market), "date")
@@ -41,7 +39,7 @@ def coin_betas(history: DataFrame, min_days: int = MIN_SHARED_DAYS) -> DataFrame
             F.count("*").alias("day_count"),
             beta.alias("beta"),
             (F.avg("own") - beta * F.avg("market")).alias("alpha"),
-            F.pow(_correlation("own", "market"), 2).alias("r_squared"),
+            F.pow(correlation("own", "market"), 2).alias("r_squared"),
         )
         .where(F.col("day_count") >= min_days)
     )
@@ -73,7 +71,7 @@ def coin_correlations(
         .join(second, "date")
         .where(F.col("symbol_a") < F.col("symbol_b"))
         .groupBy("symbol_a", "symbol_b")
-        .agg(F.count("*").alias("day_count"), _correlation("a", "b").alias("correlation"))
+        .agg(F.count("*").alias("day_count"), correlation("a", "b").alias("correlation"))
         .where(F.col("day_count") >= min_days)
     )
 
@@ -92,14 +90,3 @@ def _market_days(history: DataFrame) -> DataFrame:
             (F.max(weight) / F.sum(weight)).alias("dominance"),
         )
     )
-
-
-def _varies(name: str) -> Column:
-    """Aggregate: whether the values are not all equal."""
-    return F.max(name) - F.min(name) > _ROUNDING_NOISE * (1 + F.abs(F.max(name)))
-
-
-def _correlation(first: str, second: str) -> Column:
-    """Aggregate: Pearson's correlation; null, where `corr` would fail, if a side never varies."""
-    correlation = ratio(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
-    return F.when(_varies(first) & _varies(second), correlation)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basisbook.analytics.price_series import with_day_before
 from basisbook.functions.amounts import double, or_zero, subtract
 from basisbook.functions.frames import stack
+from basisbook.functions.statistics import slope
 from basisbook.functions.times import month_of
 from basisbook.operators.calendar import ReportingWindow, each_day
 from basisbook.operators.holdings import balance_spans, is_held
@@ -79,18 +80,19 @@ def monthly_value_attribution(moves: DataFrame) -> DataFrame:
     )
 
 
-def return_and_drawdown(moves: DataFrame) -> DataFrame:
-    """Per account: time-weighted return, daily volatility and the deepest fall from a peak.
+def daily_factors(moves: DataFrame) -> DataFrame:
+    """Per account and day, the `factor` by which its holdings of the day before grew.
 
-    Each day revalues the holdings of the day before, so deposits and withdrawals have no effect.
+    Only prices move it, so deposits and withdrawals have no effect.
     """
     quantity = F.col("earlier_quantity")
     factor = F.sum(quantity * F.col("price")) / F.sum(quantity * F.col("earlier_price"))
-    factors = (
-        moves.dropna(subset=["earlier_quantity", "earlier_price", "price"])
-        .groupBy(*ACCOUNT_DAY)
-        .agg(factor.alias("factor"))
-    )
+    priced_twice = moves.dropna(subset=["earlier_quantity", "earlier_price", "price"])
+    return priced_twice.groupBy(*ACCOUNT_DAY).agg(factor.alias("factor"))
+
+
+def return_and_drawdown(factors: DataFrame) -> DataFrame:
+    """Per account: time-weighted return, daily volatility and the deepest fall from a peak."""
     so_far = Window.partitionBy("account_id").orderBy("date")
     return (
         factors.withColumn("level", F.product("factor").over(so_far))
@@ -105,6 +107,19 @@ def return_and_drawdown(moves: DataFrame) -> DataFrame:
     )
 
 
+def returns_against_market(factors: DataFrame, index: DataFrame) -> DataFrame:
+    """Per account, its `daily_factors` beside the `market_index`, over the days that both have."""
+    # The index has one row per day.
+    paired = factors.join(F.broadcast(index.select("date", "growth")), "date")
+    return paired.groupBy("account_id").agg(
+        F.count("*").alias("return_days"),
+        (F.product("factor") - 1).alias("total_return"),
+        (F.product("growth") - 1).alias("market_return"),
+        slope("factor", "growth").alias("beta"),
+        F.stddev_samp(F.col("factor") - F.col("growth")).alias("tracking_error"),
+    )
+
+
 def value_at_risk(
     positions: DataFrame,
     history: DataFrame,

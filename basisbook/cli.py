@@ -39,16 +39,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("basisbook").setLevel(logging.INFO)
-    spark = spark or build_session(f"basisbook {options.command}")
+    spark = spark or build_session(f"basisbook {options.command}", dict(options.conf or ()))
     options.handler(Store(spark, options.store), options)
 
 
 def _init(store: Store, options: argparse.Namespace) -> None:
     """Create the missing tables of a store."""
     if options.adopt:
-        existing = Store(store.spark, options.adopt)
-        present = [spec for spec in tables.BASE_TABLES if existing.table(spec).version()]
-        existing.branch(present, options.store)
+        _share_present(Store(store.spark, options.adopt), tables.BASE_TABLES, options.store)
     setup.init_store(store)
 
 
@@ -101,7 +99,11 @@ def _query(store: Store, options: argparse.Namespace) -> None:
     """Run a query, without changing the store."""
     store.spark.conf.set(AS_OF, options.at.isoformat())
     store.spark.conf.set(WINDOW_DAYS, options.days)
-    _deliver(all_queries()[options.name](store.spark, options.store), options)
+    location = options.store
+    if options.inputs:
+        location = _share_present(store, tables.BASE_TABLES).folder.uri
+        _share_present(_landed(store, options), tables.LANDED_TABLES, location)
+    _deliver(all_queries()[options.name](store.spark, location), options)
 
 
 def _stream(store: Store, options: argparse.Namespace) -> None:
@@ -118,6 +120,12 @@ def _stream(store: Store, options: argparse.Namespace) -> None:
         run_until_caught_up(*writers)
 
 
+def _share_present(
+    source: Store, specs: Sequence[tables.TableSpec], location: str | None = None
+) -> Store:
+    return source.branch([spec for spec in specs if source.table(spec).version()], location)
+
+
 def _landed(store: Store, options: argparse.Namespace) -> Store:
     return Store(store.spark, options.inputs)
 
@@ -133,6 +141,11 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
         rows.show(truncate=False)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _utc_instant(text: str) -> datetime:
     moment = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -140,6 +153,7 @@ def _utc_instant(text: str) -> datetime:
 
 _OPTIONS = {
     "--store": {"required": True, "help": "location of the store"},
+    "--conf": {"type": _setting, "action": "append", "help": "a Spark setting, as KEY=VALUE"},
     "--adopt": {"help": "folder of <table>.parquet files to start from; they stay where they are"},
     "--inputs": {"required": True, "help": "folder in which the inputs have landed"},
     "--at": {"type": _utc_instant, "default": "now", "help": "reporting instant (default: now)"},
@@ -160,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, handler: Handler, *flags: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         subparser.set_defaults(handler=handler)
-        for flag in ("--store", *flags):
+        for flag in ("--store", *flags, "--conf"):
             subparser.add_argument(flag, **_OPTIONS[flag])
         return subparser
 
@@ -176,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     command("tax", _tax, "--at", "--output")
     query = command("query", _query, "--at", "--days", *result)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("--inputs", help="folder of landed inputs, for the queries that read them")
     stream = command("stream", _stream, "--inputs", "--files-per-batch", "--every")
     stream.add_argument("name", choices=STREAMS)
     return parser

@@ -1,6 +1,6 @@
 """Arithmetic on quantities and dollar amounts.
 
-Amounts are DECIMAL(38,18). At that width Spark rounds a sum of two to 17 places and a product
+Amounts are DECIMAL(38,18). At that width Spark cuts a sum of two to 17 places and a product
 to 6, which is enough to leave dust in a closed position or to price a small holding at zero.
 The helpers here keep sums and comparisons exact, and take products and ratios as doubles.
 """

@@ -17,7 +17,7 @@ def distinct_imports(imports: DataFrame) -> DataFrame:
     return imports.groupBy(*LEDGER_IMPORTS.columns).agg(F.count("*").alias("deliveries"))
 
 
-def judge_imports(imports: DataFrame, ledger: DataFrame) -> DataFrame:
+def screen_imports(imports: DataFrame, ledger: DataFrame) -> DataFrame:
     """Give each of the `distinct_imports` its `outcome`, and the `reasons` if it is not added.
 
     Stored rows never change. Of the valid imports that share a new key, the first to have arrived
@@ -43,13 +43,13 @@ def judge_imports(imports: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def added_rows(judged: DataFrame) -> DataFrame:
+def added_rows(screened: DataFrame) -> DataFrame:
     """The ledger rows of the imports that are added."""
-    return judged.where(F.col("outcome") == ADDED).select(*LEDGER.columns)
+    return screened.where(F.col("outcome") == ADDED).select(*LEDGER.columns)
 
 
 def import_violations(imports: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per import and `rule` that it breaks; every rule is judged on its own."""
+    """One row per import and `rule` that it breaks; every rule is checked on its own."""
     facts = _with_key_facts(distinct_imports(imports), ledger, F.count("*").alias("claims"))
     rules = row_rules(LEDGER) | {
         "key_in_ledger": F.col("stored"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basisbook.operators.imports import ADDED, added_rows, distinct_imports, judge_imports
+from basisbook.operators.imports import ADDED, added_rows, distinct_imports, screen_imports
 from basisbook.sources.store import Store
 from basisbook.sources.tables import IMPORT_LOG, LEDGER
 
@@ -11,13 +11,13 @@ from basisbook.sources.tables import IMPORT_LOG, LEDGER
 def import_ledger(store: Store, imports: DataFrame) -> DataFrame:
     """Append the acceptable imports to the ledger, and return the rows that they account for.
 
-    Each import is judged once, and its verdict is in `import_log` before the ledger changes. A
+    Each import is screened once, and its outcome is in `import_log` before the ledger changes. A
     rerun therefore finishes a stopped import, and never takes its own rows for a conflict.
     """
     ledger, import_log = store.table(LEDGER), store.table(IMPORT_LOG).create()
     delivered = distinct_imports(imports)
     unseen = delivered.join(import_log.read(), "import_id", "left_anti")
-    import_log.append(judge_imports(unseen, ledger.read()))
+    import_log.append(screen_imports(unseen, ledger.read()))
 
     key = list(LEDGER.key)
     accepted = added_rows(import_log.read().join(delivered, "import_id", "left_semi"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basisbook.analytics import exposure, performance
+from basisbook.analytics.market import market_index
 from basisbook.analytics.money_weighted import money_weighted_returns
 from basisbook.functions.amounts import as_doubles
 from basisbook.operators import valuation
@@ -38,7 +39,14 @@ def monthly_value_attribution(spark: SparkSession, location: str) -> DataFrame:
 def return_and_drawdown(spark: SparkSession, location: str) -> DataFrame:
     """Each portfolio's time-weighted return, volatility and worst drawdown over the window."""
     moves = performance.overnight_moves(*valuation_inputs(spark, location))
-    return performance.return_and_drawdown(moves)
+    return performance.return_and_drawdown(performance.daily_factors(moves))
+
+
+def returns_against_market(spark: SparkSession, location: str) -> DataFrame:
+    """Each portfolio's return beside the market index's, with its beta and tracking error."""
+    moves = performance.overnight_moves(*valuation_inputs(spark, location))
+    index = market_index(Store(spark, location).read(PRICE_HISTORY))
+    return performance.returns_against_market(performance.daily_factors(moves), index)
 
 
 def value_at_risk(spark: SparkSession, location: str) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH screened AS (
     SELECT feed, response_id, position, id IS NULL AS null_id,
            id IS NOT NULL AND position > min(position) OVER (PARTITION BY feed, response_id, id)
                AS repeated_id,
@@ -11,7 +11,7 @@ WITH judged AS (
     FROM $feed_records
 )
 SELECT feed, response_id, position, rule
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (feed, response_id, position))
+FROM (UNPIVOT screened ON COLUMNS(* EXCLUDE (feed, response_id, position))
       INTO NAME rule VALUE broken)
 WHERE broken
 UNION ALL

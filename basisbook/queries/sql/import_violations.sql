@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH screened AS (
     SELECT DISTINCT import_id, account_id, date,
            account_id IS NULL AS null_account_id, date IS NULL AS null_date,
            length(type) > 80 AS long_type,
@@ -13,6 +13,6 @@ WITH judged AS (
     FROM ledger_imports i
 )
 SELECT import_id, rule, account_id, date
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (import_id, account_id, date))
+FROM (UNPIVOT screened ON COLUMNS(* EXCLUDE (import_id, account_id, date))
       INTO NAME rule VALUE broken)
 WHERE broken

@@ -1,10 +1,6 @@
-WITH factors AS (
-    SELECT account_id, p.date, sum(h.quantity::DOUBLE * p.price::DOUBLE) / sum(h.value) AS factor
-    FROM $priced_days h JOIN $daily_prices p ON p.symbol = h.symbol AND p.date = h.date + 1
-    WHERE p.price > 0 AND p.date <= DATE '2025-06-30'
-    GROUP BY ALL
-), levels AS (
-    SELECT *, product(factor) OVER (PARTITION BY account_id ORDER BY date) AS level FROM factors
+WITH levels AS (
+    SELECT *, product(factor) OVER (PARTITION BY account_id ORDER BY date) AS level
+    FROM $daily_factors
 ), peaks AS (
     SELECT *, greatest(max(level) OVER (PARTITION BY account_id ORDER BY date), 1) AS peak
     FROM levels

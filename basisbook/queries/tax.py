@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basisbook.analytics import statements
 from basisbook.functions.amounts import as_doubles
-from basisbook.operators.lots import average_cost, gains, wash_sales
+from basisbook.operators.lots import average_cost, comparison, gains, wash_sales
 from basisbook.operators.lots.dearest_first import dearest_first_pieces
 from basisbook.operators.lots.stock import lot_legs
 from basisbook.plans import tax
@@ -66,6 +66,11 @@ def average_cost_positions(spark: SparkSession, location: str) -> DataFrame:
     return as_doubles(average_cost.average_cost_positions(legs))
 
 
+def compare_cost_methods(spark: SparkSession, location: str) -> DataFrame:
+    """Each account's realized gain by oldest-first, highest-cost and average-cost matching."""
+    return comparison.gains_by_method(lot_legs(Store(spark, location).read(tables.LEDGER)))
+
+
 def wash_sale_flags(spark: SparkSession, location: str) -> DataFrame:
     """The sales at a loss whose account acquired the same coin within 30 days either way."""
     return as_doubles(wash_sales.wash_sale_flags(Store(spark, location).read(tables.LEDGER)))

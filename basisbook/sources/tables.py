@@ -384,6 +384,14 @@ VALUED_TRADES = TableSpec(
 )
 
 BASE_TABLES = (LEDGER, COIN_LIST, USER_COINS, MARKET_SNAPSHOT, PRICE_HISTORY)
+LANDED_TABLES = (
+    LEDGER_IMPORTS,
+    VALUATION_REQUESTS,
+    COIN_CHOICES,
+    CATALOG_RESPONSES,
+    MARKET_RESPONSES,
+    CHART_RESPONSES,
+)
 COMPUTED_TABLES = (
     PORTFOLIO,
     DAILY_VALUE,

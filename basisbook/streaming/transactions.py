@@ -9,7 +9,7 @@ from basisbook.functions.frames import stack
 from basisbook.functions.text import symbol_of
 from basisbook.functions.times import day_of
 from basisbook.operators.holdings import BALANCE, is_held
-from basisbook.operators.imports import added_rows, distinct_imports, judge_imports
+from basisbook.operators.imports import added_rows, distinct_imports, screen_imports
 from basisbook.operators.legs import POSITION, RECEIVED, SENT, legs, on_side, signed
 from basisbook.operators.prices import usable_prices
 from basisbook.operators.sessions import session_changes
@@ -20,26 +20,26 @@ from basisbook.streaming.runner import for_each_batch, upsert_each_batch
 
 
 def import_transactions(store: Store, imports: DataFrame) -> DataStreamWriter:
-    """Judge arriving imports into `import_log`, and add the accepted ones to `ledger`.
+    """Screen arriving imports into `import_log`, and add the accepted ones to `ledger`.
 
     An import that arrived first wins its key even if the stream delivers it late. It then replaces
     the import that held the key; rows that no import added never change.
     """
     key = list(tables.LEDGER.key)
 
-    def judge_batch(store: Store, batch: DataFrame, _: int) -> None:
+    def screen_batch(store: Store, batch: DataFrame, _: int) -> None:
         ledger, import_log = store.table(tables.LEDGER), store.table(tables.IMPORT_LOG)
         batch = materialize(batch)
         logged = materialize(import_log.read().join(batch, key, "left_semi"))
         rivals = logged.join(batch, "import_id", "left_anti").select(batch.columns)
         original = ledger.read().join(added_rows(logged), key, "left_anti")
-        judged = materialize(judge_imports(stack(batch, rivals), original))
+        screened = materialize(screen_imports(stack(batch, rivals), original))
         # The log goes first: a repeated batch must see which ledger rows came from imports.
-        import_log.upsert(judged)
-        ledger.upsert(added_rows(judged))
+        import_log.upsert(screened)
+        ledger.upsert(added_rows(screened))
 
     store.table(tables.IMPORT_LOG).create()
-    return for_each_batch(distinct_imports(imports), store, tables.IMPORT_LOG.name, judge_batch)
+    return for_each_batch(distinct_imports(imports), store, tables.IMPORT_LOG.name, screen_batch)
 
 
 def track_holdings(store: Store, transactions: DataFrame) -> DataStreamWriter:

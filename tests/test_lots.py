@@ -17,7 +17,7 @@ from basisbook.plans.tax import export_capital_gains
 from basisbook.queries import tax
 from basisbook.sources.tables import LEDGER, MARKET_SNAPSHOT
 from tests.ledgers import odd_ledger
-from tests.support import assert_same_rows, frame, records, transaction, tuples, typed
+from tests.support import assert_same_rows, frame, records, transaction, tuples, typed, write_rows
 
 WORKED_EXAMPLE = [
     transaction("2022-01-10", got=(2, "AAA", 200), gave=(200, "USD", 200)),
@@ -156,6 +156,17 @@ def test_methods_without_sql_on_the_sample_ledger(spark, data_dir):
     assert_same_rows(tax.highest_cost_disposals(spark, str(location)).select(*columns), sold)
 
 
+def test_the_three_methods_side_by_side(spark, tmp_path):
+    saver = transaction("2022-01-01", got=(1, "AAA", None), account=2)
+    overseller = transaction("2022-01-01", got=(7, "USD", 7), gave=(1, "AAA"), account=3)
+    write_rows(tmp_path / "ledger.parquet", LEDGER, [*WORKED_EXAMPLE, saver, overseller])
+    assert tuples(tax.compare_cost_methods(spark, str(tmp_path))) == [
+        pytest.approx((1, 450 - 400, 450 - 600, 450 - 480)),
+        (2, 0, 0, 0),
+        (3, 7, 7, 7),
+    ]
+
+
 def test_a_lot_at_break_even_is_no_loss_candidate(spark):
     lots = [
         transaction("2024-01-01", got=(3, "AAA", "2.1")),
