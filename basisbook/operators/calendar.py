@@ -11,7 +11,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basisbook.functions.amounts import negate
+from basisbook.functions.amounts import negate, or_zero
 from basisbook.functions.frames import lookup_join, spread
 from basisbook.functions.times import day_of, instant
 
@@ -106,45 +106,51 @@ def each_day(
 ) -> DataFrame:
     """One row per span and `date` in it, with what `daily` holds for that `symbol` and date.
 
-    Those columns are null on days that `daily` lacks. Spans of a symbol that it lacks altogether
-    are dropped unless `keep_unlisted`. Each symbol's days are joined as one array, and the rows
-    multiply only afterwards.
+    Those columns are null on days that `daily` lacks. Days before its first or after its last row
+    of the symbol are left out, unless `keep_unlisted`. Each symbol's days are joined as one array,
+    and the rows multiply only afterwards.
     """
     values = [name for name in daily.columns if name not in ("symbol", "date")]
     how = "left" if keep_unlisted else "inner"
     calendars = _calendars(daily, values, window)
     joined = lookup_join(spans, calendars, ["symbol"], how, spread_by=spread_by)
-    start = F.datediff("first_date", F.lit(window.first_day)) + 1
-    length = F.datediff("last_date", "first_date") + 1
-    stretches = [
-        F.coalesce(F.slice(name, start, length), F.array_repeat(F.lit(None), length)).alias(name)
-        for name in values
-    ]
-    days = joined.select(
-        *spans.columns, F.posexplode(F.arrays_zip(*stretches)).alias("_offset", "_day")
-    )
-    return days.select(*spans.columns, F.date_add("first_date", "_offset").alias("date"), "_day.*")
+
+    after_span = F.date_add("last_date", 1)
+    start = F.least(F.greatest("first_date", "_listed_from"), after_span)
+    index = F.greatest(F.datediff(start, "_listed_from"), F.lit(0)) + 1
+    length = F.datediff(after_span, start)
+    stretches = [F.slice(name, index, length) for name in values]
+    if keep_unlisted:
+        before, whole = F.datediff(start, "first_date"), F.datediff(after_span, "first_date")
+        stretches = [
+            F.slice(F.concat(_blanks(before), F.nvl(listed, F.array()), _blanks(length)), 1, whole)
+            for listed in stretches
+        ]
+        start = F.col("first_date")
+    days = F.arrays_zip(*[stretch.alias(name) for stretch, name in zip(stretches, values)])
+    return joined.select(
+        *spans.columns, start.alias("_start"), F.posexplode(days).alias("_offset", "_day")
+    ).select(*spans.columns, F.date_add("_start", "_offset").alias("date"), "_day.*")
 
 
 def _calendars(daily: DataFrame, values: Sequence[str], window: ReportingWindow) -> DataFrame:
-    """Per symbol and value, an array with one element for each day of the window."""
-    entry = F.struct(F.datediff("date", F.lit(window.first_day)).alias("offset"), *values)
+    """Per symbol and value, an array with an element for each day from `_listed_from` on."""
     listed = (
         daily.where(F.col("date").between(window.first_day, window.last_day))
         .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("date", *values))).alias("entries"))
     )
     entries = F.col("entries")
 
-    def blanks(count: Column) -> Column:
-        return F.array_repeat(F.lit(None), count)
-
     def filled(name: str) -> Column:
         def after_its_gap(entry: Column, index: Column) -> Column:
-            previous = F.coalesce(F.get(entries, index - 1)["offset"], F.lit(-1))
-            return F.concat(blanks(entry["offset"] - previous - 1), F.array(entry[name]))
+            gap = F.datediff(entry["date"], F.get(entries, index - 1)["date"]) - 1
+            return F.concat(_blanks(or_zero(gap)), F.array(entry[name]))
+
+        return F.flatten(F.transform(entries, after_its_gap)).alias(name)
+
+    return listed.select("symbol", entries[0]["date"].alias("_listed_from"), *map(filled, values))
 
-        tail = blanks(window.days - 1 - F.element_at(entries, -1)["offset"])
-        return F.concat(F.flatten(F.transform(entries, after_its_gap)), tail).alias(name)
 
-    return listed.select("symbol", *map(filled, values))
+def _blanks(count: Column) -> Column:
+    return F.array_repeat(F.lit(None), count)

@@ -66,7 +66,7 @@ def write_odd_tables(folder: Path, seed: int) -> None:
     history = [
         (symbol, NOW.date() - timedelta(days), *chance.choices(prices, k=3))
         for symbol in symbols
-        for days in range(-2, 420)
+        for days in (range(40, 200) if symbol == "bbb" else range(-2, 420))
         if chance.random() < 0.9
     ]
     snapshot = [
