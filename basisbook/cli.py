@@ -46,7 +46,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _init(store: Store, options: argparse.Namespace) -> None:
     """Create the missing tables of a store."""
     if options.adopt:
-        _share_present(Store(store.spark, options.adopt), tables.BASE_TABLES, options.store)
+        setup.adopt_tables(store, Store(store.spark, options.adopt))
     setup.init_store(store)
 
 

@@ -19,17 +19,28 @@ def init_store(store: Store) -> None:
         store.table(spec).create()
 
 
+def adopt_tables(store: Store, source: Store) -> None:
+    """Let the store start from the base tables that `source` has, without copying them.
+
+    Spark reads an absent column as null, so a table that lacks one is refused.
+    """
+    present = [spec for spec in BASE_TABLES if source.table(spec).version()]
+    for spec in present:
+        if absent := set(spec.columns) - set(source.table(spec).stored_columns()):
+            raise ValueError(f"{spec.name} in {source.folder.uri} lacks {sorted(absent)}")
+    source.branch(present, store.folder.uri)
+
+
 def describe_store(store: Store, specs: Iterable[TableSpec] = STORE_TABLES) -> DataFrame:
     """One row per table, with its numbers of columns and rows."""
-    tables = {spec.name: store.read(spec) for spec in specs}
     return stack(
         *[
-            rows.select(
-                F.lit(name).alias("table_name"),
-                F.lit(len(rows.columns)).alias("column_count"),
+            store.read(spec).select(
+                F.lit(spec.name).alias("table_name"),
+                F.lit(len(store.table(spec).stored_columns())).alias("column_count"),
                 F.count("*").alias("row_count"),
             )
-            for name, rows in tables.items()
+            for spec in specs
         ]
     )
 

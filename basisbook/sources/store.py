@@ -44,7 +44,7 @@ class Version:
 
     `rows` are folders of rows with distinct keys, and `changes` folders of upserts and deletions
     that apply on top, ordered by the running count of `upserts`. `last_batch` is the latest
-    micro-batch that a stream has applied.
+    micro-batch that a stream has applied, and `schema` the columns as they were declared.
     """
 
     number: int = 0
@@ -52,6 +52,7 @@ class Version:
     changes: list[str] = field(default_factory=list)
     upserts: int = 0
     last_batch: int = -1
+    schema: str = ""
 
     def includes(self, batch: int | None) -> bool:
         """Whether that micro-batch has been applied already."""
@@ -105,6 +106,13 @@ class Table:
         """The current rows, with the declared schema."""
         return self._rows_of(self._existing_version())
 
+    def stored_columns(self) -> list[str]:
+        """The columns that the table really has; adopted files need not match the declaration."""
+        version = self._existing_version()
+        if version.rows:
+            return self._spark.read.parquet(self._folder.locate(version.rows[0])).columns
+        return DataType.fromDDL(version.schema).fieldNames()
+
     def create(self, like: "Table | None" = None) -> "Table":
         """Create the table unless it exists: empty, or with the current rows of `like`."""
         if self.version() is None:
@@ -219,9 +227,10 @@ class Table:
     def _publish(self, version: Version, batch: int | None = None) -> None:
         """Make the successor of `version` current; fails if another writer got there first."""
         last_batch = version.last_batch if batch is None else batch
-        successor = replace(version, number=version.number + 1, last_batch=last_batch)
+        number, schema = version.number + 1, self.spec.schema.simpleString()
+        successor = replace(version, number=number, last_batch=last_batch, schema=schema)
         text = json.dumps(asdict(successor), indent=2)
-        self._folder.publish_text(self._version_file(successor.number), text)
+        self._folder.publish_text(self._version_file(number), text)
 
     def _latest_number(self) -> int:
         """Search for the last of the consecutive version files, which may be too many to list."""

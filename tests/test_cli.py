@@ -40,6 +40,18 @@ def test_a_query_at_another_instant_is_written_as_csv(spark, tmp_path, configure
     assert sorted(months) == ["2020-01-01", "2020-02-01"]
 
 
+def test_a_query_can_take_landed_inputs_from_another_folder(spark, tmp_path, configure, capsys):
+    for setting in (AS_OF, WINDOW_DAYS):
+        configure(setting, "")
+    stored = transaction("2020-01-01")
+    write_rows(tmp_path / "ledger.parquet", tables.LEDGER, [stored])
+    arrival = {"import_id": 1, "arrived_at": "2020-01-02", **stored}
+    write_rows(tmp_path / "landed" / "ledger_imports.parquet", tables.LEDGER_IMPORTS, [arrival])
+    folders = ["--store", str(tmp_path), "--inputs", str(tmp_path / "landed")]
+    main(["query", "import_violations", *folders], spark)
+    assert "key_in_ledger" in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_with_its_folder(spark, store, tmp_path):
     rows = [transaction("2020-01-01", got=(1, "AAA", 5))]
     write_rows(tmp_path / "ledger" / "first.parquet", tables.LEDGER, rows)

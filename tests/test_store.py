@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basisbook.plans.runs import run_stages
-from basisbook.plans.setup import STORE_TABLES, check_store, describe_store, init_store
+from basisbook.plans.setup import STORE_TABLES, adopt_tables, check_store, describe_store, init_store
 from basisbook.queries import store as store_queries
 from basisbook.sources import scratch
 from basisbook.sources import store as store_module
@@ -143,6 +143,13 @@ def test_set_up_completes_a_store_and_changes_nothing_the_second_time(spark, tmp
     )
 
 
+def test_a_table_that_lacks_a_column_is_not_adopted(spark, store, tmp_path):
+    frame(spark, LEDGER).drop("account_id").write.parquet(str(tmp_path / "ledger.parquet"))
+    with pytest.raises(ValueError, match="account_id"):
+        adopt_tables(store, Store(spark, str(tmp_path)))
+    assert store.table(LEDGER).version() is None
+
+
 def test_set_up_of_the_sample_store(spark, data_dir):
     location = data_dir / "sf0.001"
     sizes = {name: size for name, *size in tuples(store_queries.init_store(spark, str(location)))}
