@@ -13,7 +13,7 @@ from basisbook.sources.files import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -72,12 +72,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    application = context.applicationId
-    if application not in _application_folders:
-        shared = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
-        parent = Folder(spark, shared or _local_fallback(context.master))
-        _application_folders[application] = parent.make_temporary("basisbook")
-    return _application_folders[application]
+    shared = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
+    parent = shared or _local_fallback(context.master)
+    key = (context.applicationId, parent)
+    if key not in _application_folders:
+        _application_folders[key] = Folder(spark, parent).make_temporary("basisbook")
+    return _application_folders[key]
 
 
 def _local_fallback(master: str) -> str:

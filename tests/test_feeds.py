@@ -1,5 +1,6 @@
 """Parsing and loading the feeds. The payloads, corrupt ones included, are made up for the tests."""
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -53,6 +54,35 @@ def test_only_a_whole_array_is_usable(spark):
     assert feeds.array_records(parsed).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("parse", "body"),
+    [
+        (feeds.parse_catalog, [COIN, {"id": None, "more": {"x": [1, 2.5e-9]}}]),
+        (feeds.parse_market, [COIN | {"ath": 1.5, "roi": {"percentage": -2}, "market_cap": 10}]),
+        (feeds.parse_charts, {"prices": [[10, 1.5], [20, None]], "market_caps": [], "x": "y"}),
+        (feeds.check_charts, {"prices": [[10, 1.5], [20, None]], "x": "y"}),
+    ],
+)
+def test_a_damaged_payload_is_usable_just_if_it_is_still_json(spark, parse, body):
+    text = json.dumps(body)
+    damaged = [
+        text[:at] + inserted + text[at + removed :]
+        for at in range(len(text) + 1)
+        for inserted in ["", *'[]{}",:0e\\\n']
+        for removed in (0, 1, len(text))
+    ]
+
+    def is_usable(payload):
+        try:
+            return isinstance(json.loads(payload), type(body))
+        except ValueError:
+            return False
+
+    usable = market_data.usable(parse(responses(spark, *damaged)))
+    found = {damaged[number] for (number,) in tuples(usable, "response_id")}
+    assert found == set(filter(is_usable, damaged))
+
+
 @pytest.mark.parametrize("status", [None, 429])
 def test_a_good_body_does_not_save_a_bad_status(spark, status):
     parsed = feeds.parse_catalog(responses(spark, [COIN], status=status))

@@ -7,6 +7,8 @@ import pytest
 from basisbook.queries import sql
 from basisbook.queries.catalog import all_queries
 from basisbook.session import MAX_GROUP_ROWS
+from basisbook.sources.store import Store
+from basisbook.sources.tables import BASE_TABLES, LANDED_TABLES
 from tests.ledgers import write_odd_tables
 from tests.support import assert_same_rows, records, sql_result
 
@@ -78,3 +80,11 @@ def test_on_the_sample_data(on_sample, name):
 @pytest.mark.parametrize("name", INTRICATE)
 def test_on_odd_rows(on_odd_rows, name):
     assert_agrees_with_sql(name, *on_odd_rows)
+
+
+def test_every_query_runs_on_empty_tables(spark, tmp_path):
+    for spec in BASE_TABLES + LANDED_TABLES:
+        Store(spark, str(tmp_path)).table(spec).create()
+    results = run_all(spark, all_queries(), tmp_path)
+    with_rows = {name for name, rows in results.items() if rows.result()}
+    assert with_rows == {"init_store", "store_violations"}

@@ -6,7 +6,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basisbook.plans.runs import run_stages
-from basisbook.plans.setup import STORE_TABLES, adopt_tables, check_store, describe_store, init_store
+from basisbook.plans.setup import (
+    STORE_TABLES,
+    adopt_tables,
+    check_store,
+    describe_store,
+    init_store,
+)
 from basisbook.queries import store as store_queries
 from basisbook.sources import scratch
 from basisbook.sources import store as store_module
