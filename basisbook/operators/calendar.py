@@ -67,11 +67,7 @@ def accumulate(
 
     Changes are summed per day first, so a key has at most one row per day when it is sorted.
     """
-    daily = (
-        changes.where(F.col("date") <= window.last_day)
-        .groupBy(*keys, "date")
-        .agg(*[F.sum(name).alias(name) for name in measures])
-    )
+    daily = changes.groupBy(*keys, "date").agg(*[F.sum(name).alias(name) for name in measures])
     in_order = Window.partitionBy(*keys).orderBy("date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_date = F.coalesce(F.date_sub(F.lead("date").over(in_order), 1), F.lit(window.last_day))
@@ -94,7 +90,8 @@ def add_up_spans(
             **{name: F.when(opens, F.col(name)).otherwise(negate(name)) for name in measures},
         }
     )
-    return accumulate(edges, keys, ["members", *measures], window).where(opens)
+    in_window = edges.where(F.col("date") <= window.last_day)
+    return accumulate(in_window, keys, ["members", *measures], window).where(opens)
 
 
 def each_day(

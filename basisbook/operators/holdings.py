@@ -59,8 +59,8 @@ def held_symbols(ledger: DataFrame, cutoff: datetime) -> DataFrame:
 
 def daily_movements(ledger: DataFrame, window: ReportingWindow) -> DataFrame:
     """`movements`, each dated to the first day of the window on which it counts."""
-    counted = movements(up_to(ledger, window.end))
-    return counted.withColumn("date", window.first_day_counting("date"))
+    counted = up_to(ledger, window.end)
+    return movements(counted.withColumn("date", window.first_day_counting("date")))
 
 
 def balance_spans(ledger: DataFrame, window: ReportingWindow) -> DataFrame:
