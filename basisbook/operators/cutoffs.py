@@ -6,6 +6,7 @@ from the periods in which the coin was held, and only winners look up a balance.
 """
 
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from basisbook.operators.holdings import BALANCE, holding_periods
 from basisbook.operators.legs import POSITION, movements
 from basisbook.operators.prices import usable_prices
 from basisbook.operators.timeline import Timeline, sum_of
-from basisbook.sources.scratch import materialize
+from basisbook.sources.scratch import materialize, materialize_counted
 
 # Ever finer buckets of time; each holds at most 100 of the next.
 _BUCKET_WIDTHS = (
@@ -36,12 +37,11 @@ _BUCKET_WIDTHS = (
 def portfolio_at_requests(ledger: DataFrame, requests: DataFrame, prices: DataFrame) -> DataFrame:
     """The valued positions per account, day and coin, with the `request_id` that gave each."""
     requests = requests.where(F.col("cutoff").isNotNull())
-    accounts = requests.select("account_id").distinct()
-    ledger = lookup_join(ledger, accounts, ["account_id"], "left_semi", spread_by=["date"])
-    winners = materialize(_winning_requests(materialize(holding_periods(ledger)), requests))
+    moves = materialize(_relevant_movements(ledger, requests, prices))
+    winners = materialize(_winning_requests(materialize(holding_periods(moves)), requests))
 
     # A transaction has no request_id, so it sorts before a request for the same instant.
-    events = stack(movements(ledger), winners.withColumnRenamed("cutoff", "date"))
+    events = stack(moves, winners.withColumnRenamed("cutoff", "date"))
     balances = Timeline.of(events, POSITION, ["date", "request_id"]).so_far(
         **{name: sum_of(name) for name in BALANCE}
     )
@@ -59,6 +59,16 @@ def portfolio_at_requests(ledger: DataFrame, requests: DataFrame, prices: DataFr
     )
 
 
+def _relevant_movements(ledger: DataFrame, requests: DataFrame, prices: DataFrame) -> DataFrame:
+    """The `movements` of the requesting accounts, without cash and other never priced coins."""
+    accounts = requests.select("account_id").distinct()
+    symbols, count = materialize_counted(usable_prices(prices).select("symbol").distinct())
+    keep = partial(lookup_join, how="left_semi", spread_by=["date"])
+    requested = keep(ledger, accounts, ["account_id"])
+    moves = movements(requested).withColumn("symbol", symbol_of("coin"))
+    return keep(moves, symbols, ["symbol"], dimension_rows=count).drop("symbol")
+
+
 def _winning_requests(periods: DataFrame, requests: DataFrame) -> DataFrame:
     """Per position and day, the last request whose cutoff lies in one of its holding periods."""
     day = day_of("cutoff").alias("day")

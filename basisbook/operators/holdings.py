@@ -74,22 +74,22 @@ def held_spans(ledger: DataFrame, window: ReportingWindow) -> DataFrame:
     return balance_spans(ledger, window).where(is_held())
 
 
-def holding_periods(ledger: DataFrame) -> DataFrame:
-    """Each unbroken run of transactions after which a coin is held.
+def holding_periods(moves: DataFrame) -> DataFrame:
+    """Each unbroken run of `movements` after which a coin is held.
 
     `closed_at` is the transaction that ends the holding, null while it lasts.
     """
-    runs = _runs(movements(ledger), is_held(), peak_quantity=F.max(_inside(F.col("quantity"))))
+    runs = _runs(moves, is_held(), peak_quantity=F.max(_inside(F.col("quantity"))))
     return runs.withColumnsRenamed({"started_at": "opened_at", "ended_at": "closed_at"})
 
 
-def negative_balance_spells(ledger: DataFrame) -> DataFrame:
-    """Each unbroken run of transactions after which more of a coin was sent than received.
+def negative_balance_spells(moves: DataFrame) -> DataFrame:
+    """Each unbroken run of `movements` after which more of a coin was sent than received.
 
     Cash is left out, as purchases are commonly funded from outside the ledger.
     """
     lowest = F.min(_inside(F.struct("quantity", "date")))
-    runs = _runs(movements(ledger).where(is_coin("coin")), F.col("quantity") < 0, lowest=lowest)
+    runs = _runs(moves.where(is_coin("coin")), F.col("quantity") < 0, lowest=lowest)
     return runs.select(
         *POSITION,
         "started_at",

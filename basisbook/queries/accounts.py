@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basisbook.analytics import statements, transfers
 from basisbook.functions.amounts import as_doubles
 from basisbook.operators import holdings
+from basisbook.operators.legs import movements
 from basisbook.queries.inputs import reporting_window
 from basisbook.sources.store import Store
 from basisbook.sources.tables import LEDGER, PRICE_HISTORY
@@ -18,12 +19,14 @@ def monthly_statements(spark: SparkSession, location: str) -> DataFrame:
 
 def holding_periods(spark: SparkSession, location: str) -> DataFrame:
     """Each unbroken period in which an account held a coin, with its peak quantity."""
-    return as_doubles(holdings.holding_periods(Store(spark, location).read(LEDGER)))
+    moves = movements(Store(spark, location).read(LEDGER))
+    return as_doubles(holdings.holding_periods(moves))
 
 
 def negative_balance_spells(spark: SparkSession, location: str) -> DataFrame:
     """Each period in which an account's balance of a coin was negative: a sign of missing rows."""
-    return as_doubles(holdings.negative_balance_spells(Store(spark, location).read(LEDGER)))
+    moves = movements(Store(spark, location).read(LEDGER))
+    return as_doubles(holdings.negative_balance_spells(moves))
 
 
 def off_market_trades(spark: SparkSession, location: str) -> DataFrame:
