@@ -4,8 +4,20 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Hadoop's name for a file system, where Arrow knows it by another.
+_ARROW_SCHEMES = {"s3a": "s3"}
+
+
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for one of Hadoop's addresses, for use inside a task."""
+    if uri.startswith(("file:", "/")):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    scheme, _, rest = uri.partition(":")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
 
 class Folder:
     """A folder, addressed through the session's Hadoop configuration (HDFS, S3, local, ...)."""

@@ -3,19 +3,16 @@
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from basisbook.functions.json import with_document
 from basisbook.sources.feeds import BAD_PAYLOAD, HTTP_OK
-from basisbook.sources.files import Folder
+from basisbook.sources.files import Folder, arrow_location
 from basisbook.sources.tables import COIN_LIST
 
 _FILE_NAME = r"(?:\A|/)(-?\d+)\.json\z"
-# Hadoop's name for a file system, where Arrow knows it by another.
-_ARROW_SCHEMES = {"s3a": "s3"}
 
 
 def land_payloads(responses: DataFrame, location: str) -> None:
@@ -26,12 +23,12 @@ def land_payloads(responses: DataFrame, location: str) -> None:
     uri = Folder(responses.sparkSession, location).uri
 
     def write_files(rows: Iterable[Row]) -> None:
-        files, folder = _open_folder(uri)
+        files, folder = arrow_location(uri)
         for response_id, payload in rows:
             with files.open_output_stream(f"{folder}/{response_id}.json") as stream:
                 stream.write(payload.encode())
 
-    files, folder = _open_folder(uri)
+    files, folder = arrow_location(uri)
     files.create_dir(folder)
     delivered = responses.where((F.col("http_status") == HTTP_OK) & F.col("payload").isNotNull())
     delivered.select("response_id", "payload").foreachPartition(write_files)
@@ -60,10 +57,3 @@ def corrupt_files(parsed: DataFrame) -> DataFrame:
 
 def _response_id(path: str) -> Column:
     return F.regexp_extract(path, _FILE_NAME, 1).try_cast("long").alias("response_id")
-
-
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
