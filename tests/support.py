@@ -75,10 +75,15 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def sql_result(name: str, location: Path) -> list[dict]:
     """What the SQL statement of a query gives on the Parquet files at `location`."""
+    return statement_result(sql.statement(name), location)
+
+
+def statement_result(statement: str, location: Path) -> list[dict]:
+    """What DuckDB makes of a statement, with a view of each Parquet file at `location`."""
     with duckdb.connect() as database:
         for file in Path(location).glob("*.parquet"):
             database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
-        return database.sql(sql.statement(name)).to_arrow_table().to_pylist()
+        return database.sql(statement).to_arrow_table().to_pylist()
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> None:
