@@ -41,7 +41,7 @@ def carry_texts(documents: DataFrame, id_column: str, text_column: str) -> DataF
 def unfold(carried: DataFrame, results: Column) -> DataFrame:
     """The caller's columns, and the fields of `results`, which replace any of the same name."""
     spare = "_" * (1 + max(map(len, carried.schema[ROW].dataType.names)))
-    both = carried.select(f"{ROW}.*", results.alias(spare))
+    both = carried.select(ROW, results.alias(spare)).select(f"{ROW}.*", spare)
     names = both.schema[spare].dataType.names
     return both.drop(*names).select("*", f"{spare}.*").drop(spare)
 

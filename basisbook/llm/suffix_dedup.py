@@ -220,17 +220,21 @@ def _narrow(pieces: DataFrame, length: int, width: int) -> DataFrame:
     their new shard. That depends on a string's bytes alone, so equal strings stay together. At a
     width of 1 the core is the whole string, and a shard has a single distinct piece.
     """
-    lead, band = F.col("lead"), F.col("band")
+    lead, band, skipped = F.col("lead"), F.col("band"), F.col("skipped")
     least_lead = lead - (F.length("piece") - length)
     bands = F.sequence(least_lead - least_lead % width, lead, F.lit(width))
-    farthest, nearest = F.least(band + width - 1, lead), F.greatest(band, least_lead)
+    size = lead - skipped - F.greatest(band, least_lead) + length
     core = F.substring("piece", lead - band + 1, length - width + 1)
-    return pieces.withColumn("band", F.explode(bands)).select(
-        *KEY,
-        F.xxhash64("shard", band, core).alias("shard"),
-        F.substring("piece", lead - farthest + 1, farthest - nearest + length).alias("piece"),
-        farthest.alias("lead"),
-        F.transform("starts", lambda start: start + lead - farthest).alias("starts"),
+    return (
+        pieces.withColumn("band", F.explode(bands))
+        .withColumn("skipped", F.greatest(lead - (band + width - 1), F.lit(0)))
+        .select(
+            *KEY,
+            F.xxhash64("shard", band, core).alias("shard"),
+            F.substring("piece", skipped + 1, size).alias("piece"),
+            (lead - skipped).alias("lead"),
+            F.transform("starts", lambda start: start + skipped).alias("starts"),
+        )
     )
 
 
