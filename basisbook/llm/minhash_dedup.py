@@ -167,7 +167,12 @@ def _groups(texts: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
             connected = components(links, count)
         quota *= _QUOTA_GROWTH
     linked = suspects.join(connected, "vertex").select(*KEY, "component")
-    return name_groups(sketches.drop("tokens", "parity"), linked)
+    # Empty sets are not copies of each other.
+    keys = {
+        name: F.when(F.col("n_shingles") > 0, F.col(name)).otherwise(F.col(document))
+        for name, document in zip(KEY, _DOCUMENT)
+    }
+    return name_groups(sketches.drop("tokens", "parity").withColumns(keys), linked)
 
 
 def _suspects(texts: DataFrame, sketches: DataFrame, forest: Forest) -> DataFrame:
