@@ -14,6 +14,7 @@ QUERIES_AT_ONCE = 256
 
 # An edge is pruned if a chosen neighbour is this many times closer to its end, in squared distance.
 _DETOUR = 1.2**2
+_COMPANIONS = 4
 _PAIRS_AT_ONCE = 1 << 13
 
 
@@ -30,7 +31,7 @@ def build_graph(points: np.ndarray, beam: int) -> np.ndarray:
     while len(waiting):
         batch, waiting = np.split(waiting, [min(size - len(waiting), QUERIES_AT_ONCE)])
         walked = Search(points, graph, points[batch]).walk(start, beam)
-        graph[batch] = _prune(points, batch, walked)
+        graph[batch] = _prune(points, batch, np.hstack([walked, _companions(points, batch)]))
 
         rows, slots = np.nonzero(graph[batch] < size)
         targets, returning = _lists(graph[batch][rows, slots], batch[rows], size)
@@ -101,6 +102,13 @@ class Search:
             frontier = queries[is_within], points[is_within]
 
 
+def _companions(points: np.ndarray, batch: np.ndarray) -> np.ndarray:
+    """Each point's nearest within its own batch, which no walk can see yet."""
+    gaps = 1 - points[batch] @ points[batch].T
+    np.fill_diagonal(gaps, np.inf)
+    return batch[np.argsort(gaps, axis=1)[:, : min(_COMPANIONS, len(batch) - 1)]]
+
+
 def _lists(owners: np.ndarray, items: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct owners, and a padded row of items for each."""
     order = np.argsort(owners, kind="stable")
