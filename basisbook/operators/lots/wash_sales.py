@@ -2,22 +2,25 @@
 
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import date, timedelta
 from decimal import Decimal, localcontext
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from basisbook.functions.amounts import AMOUNT, double, ratio
-from basisbook.functions.frames import map_whole_groups, stack
+from basisbook.functions.amounts import AMOUNT, amount, double, ratio
+from basisbook.functions.frames import lookup_join, spread, stack
 from basisbook.functions.text import is_coin, symbol_of
 from basisbook.functions.times import day_of, holding_term
 from basisbook.operators.lots.gains import dollar_share
 from basisbook.operators.lots.stock import HOLDING
-from basisbook.sources.tables import DAY, DOUBLE
+from basisbook.operators.numbering import number_rows
+from basisbook.session import max_group_rows
+from basisbook.sources.scratch import materialize, materialize_measured, scratch_location
 
 WASH_WINDOW = timedelta(days=30)
 
@@ -26,6 +29,7 @@ SOLD, TRANSFERRED, OPEN = "sold", "transferred", "open"
 _DOLLAR_COLUMNS = ("proceeds", "cost_basis", "basis_adjustment", "disallowed_loss")
 # A smaller loss, in dollars, is an artefact of splitting amounts in floating point.
 _LEAST_LOSS = 1e-6
+_PARTS_PER_BATCH = 10_000
 
 
 def wash_sale_flags(ledger: DataFrame) -> DataFrame:
@@ -71,40 +75,37 @@ def wash_sale_flags(ledger: DataFrame) -> DataFrame:
 def adjust_for_wash_sales(pieces: DataFrame) -> DataFrame:
     """Restate `oldest_first_pieces` with every washed loss moved onto its replacement.
 
-    Coins acquired on one day and disposed of on one day form one block, as on a tax form. That
-    also bounds a holding's blocks by the calendar, so one task can follow chains of any length,
-    in which a replacement is itself sold at a loss and replaced.
+    A replacement is a later lot than the one sold. It is acquired within the window's calendar days
+    of the sale, and still held after it. Earlier losses take earlier replacements, and each unit
+    replaces once. It gets the loss as `basis_adjustment`, and the time that the sold coins were
+    held by way of an earlier `held_from`. If it is sold at a loss in turn, the chain goes on.
 
-    A replacement is acquired within the window, on a later day than the coins sold, and is still
-    held after the day of the sale. Earlier losses take earlier replacements, and each unit replaces
-    once. It gets the loss as `basis_adjustment`, and the time that the sold coins were held by way
-    of an earlier `held_from`. `cost_basis` includes the adjustment, and `gain` leaves out the
+    Each piece gives a row per `held_from`. Its `date_acquired` and `date_sold` are those of the
+    disposals and open lots. `cost_basis` includes the adjustment, and `gain` leaves out the
     `disallowed_loss`.
     """
-    status = F.when(F.col("outflow").isNull(), OPEN).when(F.col("outflow.is_sale"), SOLD)
-    blocks = pieces.groupBy(
-        *HOLDING,
-        day_of("lot.date").alias("acquired_on"),
-        day_of("outflow.date").alias("disposed_on"),
-        status.otherwise(TRANSFERRED).alias("status"),
-    ).agg(
-        F.sum("quantity").alias("quantity"),
-        F.sum(dollar_share("outflow")).alias("proceeds"),
-        F.sum(dollar_share("lot")).alias("cost_basis"),
-    )
-    part = (
-        StructType(list(blocks.schema))
-        .add("held_from", DAY)
-        .add("basis_adjustment", DOUBLE)
-        .add("disallowed_loss", DOUBLE)
-    )
-    order = ["acquired_on", F.asc_nulls_last("disposed_on"), "status"]
+    plain = materialize(_unadjusted(pieces))
     is_sold = F.col("status") == SOLD
+    is_loss = is_sold & (F.col("cost_basis") - F.col("proceeds") > _LEAST_LOSS)
+    first_loss = F.min(F.when(is_loss, F.col("date_acquired"))).alias("first_loss")
+    holdings = plain.groupBy(*HOLDING).agg(first_loss, F.count("*").alias("pieces")).dropna()
+    holdings, sizes = materialize_measured(holdings, rows=F.count("*"), largest=F.max("pieces"))
+    marked = lookup_join(
+        plain, holdings, HOLDING, "left", spread_by=["date_acquired"], dimension_rows=sizes["rows"]
+    )
+
+    # Nothing changes before a holding's first loss, so those pieces never leave the JVM.
+    limit = max_group_rows(pieces.sparkSession)
+    may_change = (F.col("date_acquired") >= F.col("first_loss")).eqNullSafe(True)
+    is_small = F.col("pieces") <= limit
+    parts = [marked.where(~may_change), _walk(marked.where(may_change & is_small))]
+    if (sizes["largest"] or 0) > limit:
+        parts.append(_walk_in_slices(marked.where(may_change & ~is_small), limit))
     gain = F.col("proceeds") - F.col("cost_basis") + F.col("disallowed_loss")
-    return map_whole_groups(blocks, HOLDING, order, _adjust_holdings, part).select(
+    return stack(*parts).select(
         *HOLDING,
-        "acquired_on",
-        "disposed_on",
+        "date_acquired",
+        "date_sold",
         "status",
         "held_from",
         "quantity",
@@ -113,84 +114,138 @@ def adjust_for_wash_sales(pieces: DataFrame) -> DataFrame:
         "basis_adjustment",
         "disallowed_loss",
         F.when(is_sold, gain).alias("gain"),
-        F.when(is_sold, holding_term("held_from", "disposed_on")).alias("term"),
+        F.when(is_sold, holding_term("held_from", "date_sold")).alias("term"),
     )
 
 
-@dataclass
-class _Loss:
-    """A sold part of a block that waits for replacements of its `unreplaced` quantity."""
-
-    part: dict
-    unreplaced: Decimal
-
-    def has_expired_by(self, block: dict) -> bool:
-        return block["acquired_on"] - self.part["disposed_on"] > WASH_WINDOW
-
-    def can_move_to(self, block: dict) -> bool:
-        sold_on = self.part["disposed_on"]
-        return (
-            block["acquired_on"] > self.part["acquired_on"]
-            and sold_on - block["acquired_on"] <= WASH_WINDOW
-            and (block["disposed_on"] is None or block["disposed_on"] > sold_on)
-        )
-
-    def move(self, quantity: Decimal) -> float:
-        """Disallow the loss on `quantity`, and return it."""
-        dollars = _loss_of(self.part) * float(quantity / self.part["quantity"])
-        self.part["disallowed_loss"] += dollars
-        self.unreplaced -= quantity
-        return dollars
+def _unadjusted(pieces: DataFrame) -> DataFrame:
+    """Each piece as one part. A part is a waiting loss while it has an `unreplaced` quantity."""
+    status = F.when(F.col("outflow").isNull(), OPEN).when(F.col("outflow.is_sale"), SOLD)
+    return pieces.select(
+        *HOLDING,
+        F.col("lot.date").alias("date_acquired"),
+        F.col("outflow.date").alias("date_sold"),
+        status.otherwise(TRANSFERRED).alias("status"),
+        day_of("lot.date").alias("held_from"),
+        "quantity",
+        dollar_share("outflow").alias("proceeds"),
+        dollar_share("lot").alias("cost_basis"),
+        F.lit(0.0).alias("basis_adjustment"),
+        F.lit(0.0).alias("disallowed_loss"),
+        amount(0).alias("unreplaced"),
+    )
 
 
-def _adjust_holdings(blocks: pa.Table, holdings: list[range]) -> list[dict]:
-    records = blocks.to_pylist()
-    return [part for rows in holdings for part in _pass_losses_on(records[rows.start : rows.stop])]
+def _turn() -> Column:
+    """Oldest-first matching orders the parts by acquisition and by disposal at once."""
+    return F.struct("date_acquired", F.col("date_sold").isNull(), "date_sold", "held_from")
 
 
-def _pass_losses_on(blocks: list[dict]) -> Iterator[dict]:
-    """The adjusted parts of one holding's blocks.
+def _walk_in_slices(pieces: DataFrame, limit: int) -> DataFrame:
+    """`_walk` for large holdings: `limit` pieces at a time, with the losses that are still waiting.
 
-    Oldest-first matching orders the blocks by acquisition and by disposal at once. A replacement
-    therefore always follows its loss, and waiting losses are settled in the order of a queue.
+    Whether a sale is a loss depends on all before it, so a holding's slices take turns. Each pass
+    reads only its own slice of every such holding.
+    """
+    spark, folder = pieces.sparkSession, scratch_location(pieces.sparkSession, "wash-sales")
+    keyed = pieces.withColumns({"holding": F.struct(*HOLDING), "turn": _turn()})
+    slice_number = F.floor((F.col("number") - 1) / limit).alias("slice")
+    sliced = number_rows(keyed, "holding", "turn", "number").select(*pieces.columns, slice_number)
+    sliced.write.partitionBy("slice").parquet(f"{folder}/pieces")
+    last = spark.read.parquet(f"{folder}/pieces").agg(F.max("slice")).first()[0]
+
+    read, is_waiting = spark.read.schema(pieces.schema).parquet, F.col("unreplaced") > 0
+    waiting = pieces.limit(0)
+    for number in range(last + 1):
+        walked = _walk(stack(read(f"{folder}/pieces/slice={number}"), waiting))
+        walked.write.parquet(f"{folder}/parts/slice={number}")
+        waiting = read(f"{folder}/parts/slice={number}").where(is_waiting)
+    return stack(read(f"{folder}/parts").where(~is_waiting), waiting)
+
+
+def _walk(parts: DataFrame) -> DataFrame:
+    """Pass on the losses of each holding's pieces, after any that are waiting from earlier ones."""
+    schema = parts.schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        holdings = groupby(rows, itemgetter(*HOLDING))
+        adjusted = (part for _, holding in holdings for part in _pass_losses_on(holding))
+        with localcontext(prec=AMOUNT.precision):
+            while batch := [*islice(adjusted, _PARTS_PER_BATCH)]:
+                yield pa.RecordBatch.from_pylist(batch, arrow_schema)
+
+    order = [*HOLDING, F.col("unreplaced") > 0, _turn()]
+    return spread(parts, *HOLDING).sortWithinPartitions(order).mapInArrow(walk_partition, schema)
+
+
+def _pass_losses_on(rows: Iterator[dict]) -> Iterator[dict]:
+    """The adjusted parts of one holding, whose `rows` are its pieces and then the waiting losses.
+
+    A replacement always follows its loss, so losses are settled in the order of a queue. Only the
+    pieces are held in memory; the losses from earlier ones are read as they are needed.
     """
-    waiting: deque[_Loss] = deque()
-    with localcontext(prec=AMOUNT.precision):
-        for block in blocks:
-            parts: dict[date | None, dict] = {}
-            unclaimed = block["quantity"]
-            while waiting and waiting[0].has_expired_by(block):
-                yield waiting.popleft().part
-            while waiting and unclaimed and waiting[0].can_move_to(block):
-                loss = waiting[0]
-                quantity = min(unclaimed, loss.unreplaced)
-                held_for = loss.part["disposed_on"] - loss.part["held_from"]
-                held_from = block["acquired_on"] - min(held_for, block["acquired_on"] - date.min)
-                _add_to_part(parts, block, held_from, quantity, loss.move(quantity))
+    pieces, new_losses = [], deque()
+    while (loss := next(rows, None)) and not loss["unreplaced"]:
+        pieces.append(loss)
+
+    def next_loss() -> dict | None:
+        return next(rows, None) or (new_losses.popleft() if new_losses else None)
+
+    for piece in pieces:
+        parts: dict[date, dict] = {}
+        unclaimed, acquired_on = piece["quantity"], piece["held_from"]
+        while unclaimed and (loss := loss or next_loss()):
+            sold_on = loss["date_sold"].date()
+            if acquired_on - sold_on > WASH_WINDOW:
+                loss["unreplaced"] = Decimal(0)
+            elif sold_on - acquired_on <= WASH_WINDOW and _outlasts(piece, loss):
+                quantity = min(unclaimed, loss["unreplaced"])
+                held_from = acquired_on - min(sold_on - loss["held_from"], acquired_on - date.min)
+                _add_to_part(parts, piece, held_from, quantity, _disallow(loss, quantity))
                 unclaimed -= quantity
-                if not loss.unreplaced:
-                    yield waiting.popleft().part
-            if unclaimed:
-                _add_to_part(parts, block, block["acquired_on"], unclaimed, 0.0)
-            for part in parts.values():
-                if part["status"] == SOLD and part["acquired_on"] and _loss_of(part) > _LEAST_LOSS:
-                    waiting.append(_Loss(part, part["quantity"]))
-                else:
-                    yield part
-    yield from (loss.part for loss in waiting)
+            else:
+                break
+            if not loss["unreplaced"]:
+                yield loss
+                loss = None
+        if unclaimed:
+            _add_to_part(parts, piece, acquired_on, unclaimed, 0.0)
+        for _, part in sorted(parts.items()):
+            if part["status"] == SOLD and _loss_of(part) > _LEAST_LOSS:
+                new_losses.append(part | {"unreplaced": part["quantity"]})
+            else:
+                yield part
+    while loss := loss or next_loss():
+        yield loss
+        loss = None
+
+
+def _outlasts(piece: dict, loss: dict) -> bool:
+    is_still_held = piece["date_sold"] is None or piece["date_sold"] > loss["date_sold"]
+    return is_still_held and piece["date_acquired"] > loss["date_acquired"]
+
+
+def _disallow(loss: dict, quantity: Decimal) -> float:
+    """Disallow the loss on `quantity`, and return it."""
+    dollars = _loss_of(loss) * float(quantity / loss["quantity"])
+    loss["disallowed_loss"] += dollars
+    loss["unreplaced"] -= quantity
+    return dollars
 
 
 def _add_to_part(
-    parts: dict, block: dict, held_from: date | None, quantity: Decimal, adjustment: float
+    parts: dict[date, dict], piece: dict, held_from: date, quantity: Decimal, adjustment: float
 ) -> None:
-    """Put `quantity` of the block into its part that is held from that day."""
+    """Put `quantity` of the piece into its part that is held from that day."""
     if held_from not in parts:
         dollars = dict.fromkeys(_DOLLAR_COLUMNS, 0.0)
-        parts[held_from] = {**block, **dollars, "held_from": held_from, "quantity": Decimal(0)}
-    part, share = parts[held_from], float(quantity / block["quantity"])
+        parts[held_from] = {**piece, **dollars, "held_from": held_from, "quantity": Decimal(0)}
+    part, share = parts[held_from], float(quantity / piece["quantity"])
     part["quantity"] += quantity
-    part["proceeds"] += block["proceeds"] * share
-    part["cost_basis"] += block["cost_basis"] * share + adjustment
+    part["proceeds"] += piece["proceeds"] * share
+    part["cost_basis"] += piece["cost_basis"] * share + adjustment
     part["basis_adjustment"] += adjustment
 
 

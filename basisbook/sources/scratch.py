@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`materialize`, which also returns aggregates of all rows, taken during the same pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]

@@ -1,4 +1,7 @@
-from datetime import date
+import random
+from collections import defaultdict
+from datetime import date, datetime, timedelta
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,8 +24,8 @@ def sell(day, quantity, dollars, **others):
 
 def adjusted(spark, ledger, *columns):
     parts = adjust_for_wash_sales(oldest_first_pieces(lot_legs(frame(spark, LEDGER, ledger))))
-    in_order = tuples(parts, "acquired_on", parts["held_from"].alias("tie_breaker"), *columns)
-    return [row[2:] for row in in_order]
+    order = [parts[name].alias(f"by_{name}") for name in ("date_acquired", "held_from")]
+    return [row[2:] for row in tuples(parts, *order, *columns)]
 
 
 def test_flags_reach_thirty_calendar_days_either_way(spark):
@@ -94,6 +97,66 @@ def test_what_is_no_wash_sale(spark, ledger):
     assert set(adjusted(spark, ledger, "basis_adjustment", "disallowed_loss")) == {(0, 0)}
 
 
+def test_a_wash_sale_within_one_day(spark):
+    day = "2024-01-01"
+    ledger = [buy(f"{day} 09:00", 1, 100), sell(f"{day} 10:00", 1, 60), buy(f"{day} 11:00", 1, 55)]
+    assert adjusted(spark, ledger, "disallowed_loss", "cost_basis") == [(40, 100), (0, 95)]
+
+
+def test_a_gain_on_the_same_days_does_not_hide_a_loss(spark):
+    ledger = [buy("2024-01-01 09:00", 1, 100), buy("2024-01-01 10:00", 1, 20)]
+    ledger += [sell(f"2024-03-01 {hour}:00", 1, 60) for hour in (11, 12)] + [buy("2024-03-05", 1, 9)]
+    assert adjusted(spark, ledger, "disallowed_loss", "gain") == [(40, 0), (0, 40), (0, None)]
+
+
+def unit_by_unit(ledger):
+    """Follow single coins. Those that share a lot, a sale and a holding period share their cost."""
+    units, unsold = [], 0
+    for row in ledger:
+        if row["received_currency"] == "AAA":
+            count, day = row["received_quantity"], row["date"].date()
+            unit = {"bought": row["date"], "sold": None, "from": day, "replaces": False, "washed": 0}
+            units += [unit | {"cost": row["received_cost_basis"] / count} for _ in range(count)]
+        else:
+            for unit in units[unsold : unsold + row["sent_quantity"]]:
+                unit |= {"sold": row["date"], "got": row["received_quantity"] / row["sent_quantity"]}
+                unsold += 1
+
+    def part(unit):
+        return unit["bought"], unit["sold"], unit["from"]
+
+    for piece in sorted({part(unit)[:2] for unit in units[:unsold]}):
+        for unit in sorted((unit for unit in units if part(unit)[:2] == piece), key=part):
+            loss = fmean(other["cost"] for other in units if part(other) == part(unit)) - unit["got"]
+            replacements = (
+                other
+                for other in units
+                if not other["replaces"] and other["bought"] > unit["bought"]
+                if abs((other["bought"].date() - unit["sold"].date()).days) <= 30
+                if not other["sold"] or other["sold"] > unit["sold"]
+            )
+            if loss > 1e-6 and (other := next(replacements, None)):
+                other["from"] -= unit["sold"].date() - unit["from"]
+                other["cost"] += loss
+                other["replaces"], unit["washed"] = True, loss
+    parts = defaultdict(list)
+    for unit in units:
+        parts[part(unit)].append((1, unit["cost"], unit["washed"]))
+    return {key: pytest.approx(tuple(map(sum, zip(*rows)))) for key, rows in parts.items()}
+
+
+def test_a_busy_holding_agrees_with_following_each_coin(spark, any_group_limit):
+    chance, when, ledger = random.Random(21), datetime(2024, 1, 1), []
+    for _ in range(90):
+        when += timedelta(hours=chance.choice([1, 2, 24, 24, 150, 500]))
+        quantity = chance.randint(1, 6)
+        ledger.append(chance.choice([buy, sell])(when, quantity, quantity * chance.randint(5, 15)))
+    columns = ("date_acquired", "date_sold", "held_from", "quantity", "cost_basis")
+    parts = adjusted(spark, ledger, *columns, "disallowed_loss")
+    assert sum(row[-1] > 0 for row in parts) > 20
+    assert {row[:3]: tuple(map(float, row[3:])) for row in parts if row[0]} == unit_by_unit(ledger)
+
+
 def test_adjustments_only_defer_losses_on_the_sample_ledger(spark, data_dir):
     location = str(data_dir / "sf0.001")
     parts = tax.wash_sale_basis_adjustments(spark, location)
