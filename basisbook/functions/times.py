@@ -67,6 +67,11 @@ def month_of(moment: ColumnOrName) -> Column:
     return F.trunc(day_of(moment), "month")
 
 
+def month_number(moment: ColumnOrName) -> Column:
+    """The month of an instant or day as one number, such as 202506."""
+    return F.year(moment) * 100 + F.month(moment)
+
+
 def floor_to(number: Column, width: Column | int) -> Column:
     """The largest multiple of `width` that does not exceed `number`."""
     return number - F.pmod(number, F.lit(width))

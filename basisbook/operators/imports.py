@@ -8,20 +8,21 @@ from basisbook.operators.constraints import broken, is_valid, row_rules
 from basisbook.sources.tables import IMPORT_LOG, LEDGER, LEDGER_IMPORTS
 
 ADDED, INVALID, ALREADY_STORED, DUPLICATE = "added", "invalid", "already_stored", "duplicate"
+BATCH_JOB, STREAM_JOB = "batch", "stream"
 
 _KEY = list(LEDGER.key)
 
 
 def distinct_imports(imports: DataFrame) -> DataFrame:
-    """One row per import, with the number of its identical `deliveries`; works on streams."""
+    """One row per import, with the number of its identical `deliveries`."""
     return imports.groupBy(*LEDGER_IMPORTS.columns).agg(F.count("*").alias("deliveries"))
 
 
-def screen_imports(imports: DataFrame, ledger: DataFrame) -> DataFrame:
+def screen_imports(imports: DataFrame, ledger: DataFrame, job: str) -> DataFrame:
     """Give each of the `distinct_imports` its `outcome`, and the `reasons` if it is not added.
 
     Stored rows never change. Of the valid imports that share a new key, the first to have arrived
-    is added.
+    is added. The `job` is noted as `screened_by`.
     """
     arrival = F.struct("arrived_at", "import_id")
     first_valid = F.min(F.when(is_valid(LEDGER), arrival)).alias("first_valid")
@@ -39,6 +40,7 @@ def screen_imports(imports: DataFrame, ledger: DataFrame) -> DataFrame:
         _with_key_facts(imports, ledger, first_valid)
         .withColumn("outcome", outcome)
         .withColumn("reasons", broken(row_rules(LEDGER) | refusals))
+        .withColumn("screened_by", F.lit(job))
         .select(*IMPORT_LOG.columns)
     )
 

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basisbook.operators.imports import ADDED, added_rows, distinct_imports, screen_imports
+from basisbook.operators.imports import (
+    ADDED,
+    BATCH_JOB,
+    added_rows,
+    distinct_imports,
+    screen_imports,
+)
 from basisbook.sources.store import Store
 from basisbook.sources.tables import IMPORT_LOG, LEDGER
 
@@ -17,7 +23,7 @@ def import_ledger(store: Store, imports: DataFrame) -> DataFrame:
     ledger, import_log = store.table(LEDGER), store.table(IMPORT_LOG).create()
     delivered = distinct_imports(imports)
     unseen = delivered.join(import_log.read(), "import_id", "left_anti")
-    import_log.append(screen_imports(unseen, ledger.read()))
+    import_log.append(screen_imports(unseen, ledger.read(), BATCH_JOB))
 
     key = list(LEDGER.key)
     accepted = added_rows(import_log.read().join(delivered, "import_id", "left_semi"))

@@ -51,7 +51,6 @@ def rebuild_requested_positions(store: Store, requests: DataFrame, today: date)
 def update_totals(store: Store, series: Sequence[tables.TableSpec] = TOTALS) -> None:
     """Upsert the stored positions' daily totals; days that they no longer cover keep their rows."""
     totals = valuation.daily_totals(store.read(tables.PORTFOLIO)).drop("positions")
-    totals = totals.sortWithinPartitions(*valuation.ACCOUNT_DAY)
     if len(series) > 1:
         totals = materialize(totals)
     side_by_side(store.spark, *[partial(store.table(spec).upsert, totals) for spec in series])

@@ -36,9 +36,14 @@ class Folder:
         """Whether a file or folder of that name is there."""
         return self._files.exists(self._path(name))
 
-    def size_in_bytes(self, name: str) -> int:
-        """The size of everything under `name`."""
-        return self._files.getContentSummary(self._path(name)).getLength()
+    def count_files(self, name: str) -> int:
+        """The number of files anywhere under `name`."""
+        return self._files.getContentSummary(self._path(name)).getFileCount()
+
+    def subfolders(self, name: str) -> list[str]:
+        """The names of the folders directly inside `name`."""
+        entries = self._files.listStatus(self._path(name))
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -1,56 +1,61 @@
 """The tracker's tables, kept as Parquet folders that are never changed once written.
 
-Overwriting Parquet in place loses the table if the job dies halfway, and rewrites everything for
-the smallest upsert. So a write goes to a new folder, and only then a small numbered file says
-which folders now make up the table:
+Overwriting Parquet in place loses the table if the job dies halfway. So a write goes to a new
+folder, and only then a small numbered file says which folders now make up each partition:
 
-    <store>/<table>/data/<random name>/part-*.parquet
+    <store>/<table>/data/<random name>/part=<partition>/part-*.parquet
     <store>/<table>/versions/<number>.json
 
-An upsert writes just the changed rows; reading lays them over the older ones. Each table expects
-one writer at a time. A folder of plain `<table>.parquet` files can be opened as a store as it is.
+An upsert rewrites only the partitions that it touches. Each table expects one writer at a time. A
+folder of plain `<table>.parquet` files can be opened as a store as it is.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, LongType
+from pyspark.sql.types import DataType
 
-from basisbook.functions.frames import latest_per_key
+from basisbook.functions import ColumnOrName
+from basisbook.functions.times import month_number
+from basisbook.session import shuffle_partitions
 from basisbook.sources.files import Folder
-from basisbook.sources.scratch import scratch_location
+from basisbook.sources.scratch import materialize_measured, scratch_location
 from basisbook.sources.tables import TableSpec
 
-# How many folders of changes, or of appended rows, pile up before some are merged.
-MIN_CHANGE_SETS, MAX_CHANGE_SETS = 3, 16
-MAX_ROW_SETS = 32
+# A partition is rewritten as one folder once appends have given it this many.
+MAX_FOLDERS = 16
 
-_WRITTEN_IN = "_written_in"
-_DELETED = "_deleted"
-_CHANGE_COLUMNS = {_WRITTEN_IN: LongType(), _DELETED: BooleanType()}
+_PART = "part"
+# The partition of the rows that lie in no single month, and that of plain files from outside.
+_NO_MONTH, _ADOPTED = 0, "adopted"
 
 
 class MissingTableError(LookupError):
     """The store has no table of that name."""
 
 
+def materialize_with_months(rows: DataFrame, *moments: ColumnOrName) -> tuple[DataFrame, set[int]]:
+    """`materialize`, which also returns the months of the rows' `moments`, for `Table.read`."""
+    months = F.concat(*[F.collect_set(month_number(moment)) for moment in moments])
+    rows, measures = materialize_measured(rows, months=months)
+    return rows, set(measures["months"])
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table.
+    """One state of a table: the `folders` of each partition.
 
-    `rows` are folders of rows with distinct keys, and `changes` folders of upserts and deletions
-    that apply on top, ordered by the running count of `upserts`. `last_batch` is the latest
+    `buckets` is the number of partitions if the table is hashed, `last_batch` the latest
     micro-batch that a stream has applied, and `schema` the columns as they were declared.
     """
 
+    buckets: int
+    folders: dict[str, list[str]] = field(default_factory=dict)
     number: int = 0
-    rows: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    upserts: int = 0
     last_batch: int = -1
     schema: str = ""
 
@@ -70,9 +75,9 @@ class Store:
         """A handle on one table, whether or not it exists yet."""
         return Table(self, spec)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """A table's rows as they are now; later writes do not affect the result."""
-        return self.table(spec).read()
+    def read(self, spec: TableSpec, months: Iterable[int] | None = None) -> DataFrame:
+        """See `Table.read`."""
+        return self.table(spec).read(months)
 
     def branch(self, specs: Iterable[TableSpec], location: str | None = None) -> "Store":
         """Another store that starts from these tables, sharing their files instead of copying.
@@ -100,64 +105,86 @@ class Table:
         if number:
             return Version(**json.loads(self._folder.read_text(self._version_file(number))))
         plain = f"{self.spec.name}.parquet"
-        return Version(rows=[plain]) if self._folder.exists(plain) else None
+        if self._folder.exists(plain):
+            return Version(shuffle_partitions(self._spark), {_ADOPTED: [plain]})
+        return None
 
-    def read(self) -> DataFrame:
-        """The current rows, with the declared schema."""
-        return self._rows_of(self._existing_version())
+    def read(self, months: Iterable[int] | None = None) -> DataFrame:
+        """The rows as they are now, with the declared schema; later writes do not affect them.
+
+        With `months`, each a `month_number`, the partitions of all other months are left unread.
+        """
+        version = self._existing_version()
+        if months is None or not self.spec.by_month:
+            return self._rows_of(version, version.folders)
+        return self._rows_of(version, {_ADOPTED, *map(str, [_NO_MONTH, *months])})
 
     def stored_columns(self) -> list[str]:
         """The columns that the table really has; adopted files need not match the declaration."""
         version = self._existing_version()
-        if version.rows:
-            return self._spark.read.parquet(self._folder.locate(version.rows[0])).columns
+        if _ADOPTED in version.folders:
+            return self._spark.read.parquet(*self._locate(version, [_ADOPTED])).columns
         return DataType.fromDDL(version.schema).fieldNames()
 
     def create(self, like: "Table | None" = None) -> "Table":
         """Create the table unless it exists: empty, or with the current rows of `like`."""
         if self.version() is None:
-            self._publish(like._shared_version() if like else Version())
+            self._publish(like._shared_version() if like else self._version_or_empty())
         return self
 
+    def partition_adopted_files(self) -> None:
+        """Rewrite any plain files that the table started from, so that reads can skip some."""
+        current = self._existing_version()
+        if _ADOPTED in current.folders:
+            self._rewrite(current, [_ADOPTED], self._rows_of(current, [_ADOPTED]))
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        current = self.version() or Version()
-        self._publish(replace(current, rows=[self._write(rows)], changes=[]))
+        current = self._version_or_empty()
+        self._rewrite(current, current.folders, self._typed(rows), gather=False)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows whose keys are distinct and not in the table; see `upsert` for `batch`."""
-        current = self.version() or Version()
-        if current.changes:
-            # An earlier deletion of the same key would hide a plain row.
-            self.upsert(rows, batch=batch)
-        elif not current.includes(batch):
-            folders = [*self._with_small_ones_merged(current.rows), self._write(rows)]
-            self._publish(replace(current, rows=folders), batch)
+        current = self._version_or_empty()
+        if not current.includes(batch):
+            full = [name for name, some in current.folders.items() if len(some) >= MAX_FOLDERS]
+            both = self._typed(rows).union(self._rows_of(current, full))
+            self._rewrite(current, full, both, batch)
 
     def upsert(
-        self, rows: DataFrame, delete_where: Column | None = None, batch: int | None = None
+        self,
+        rows: DataFrame,
+        delete_where: Column | None = None,
+        batch: int | None = None,
+        from_months: Iterable[int] | None = None,
     ) -> None:
         """Insert or overwrite by key; `rows` must have distinct keys without nulls.
 
         Rows that satisfy `delete_where` remove their key instead. The number of a stream's `batch`
-        is recorded in the same step, and a batch that comes a second time is ignored.
+        is recorded in the same step, and a batch that comes a second time is ignored. If a key can
+        change its month, `from_months` must be those that its old row was read with.
         """
-        current = self.version() or Version()
+        current = self._version_or_empty()
         if current.includes(batch):
             return
-        current = replace(self._compacted(current), upserts=current.upserts + 1)
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        if current.rows or current.changes:
-            marks = {_WRITTEN_IN: F.lit(current.upserts), _DELETED: deleted}
-            changes = self._write(rows.withColumns(marks), _CHANGE_COLUMNS)
-            self._publish(replace(current, changes=[*current.changes, changes]), batch)
-        else:
-            self._publish(replace(current, rows=[self._write(rows.where(~deleted))]), batch)
+        stays = F.lit(True) if delete_where is None else ~delete_where.eqNullSafe(True)
+        if not current.folders:
+            self._rewrite(current, [], self._typed(rows.where(stays)), batch)
+            return
+        changes, found = materialize_measured(
+            self._typed(rows.withColumn("_stays", stays), "_stays"),
+            partitions=F.collect_set(self._partition(current)),
+        )
+        earlier = [] if from_months is None else [_NO_MONTH, *from_months]
+        touched = found["partitions"] and {_ADOPTED, *map(str, found["partitions"] + earlier)}
+        kept = self._rows_of(current, touched).join(changes, list(self.spec.key), "left_anti")
+        merged = changes.where("_stays").drop("_stays").unionByName(kept)
+        self._rewrite(current, touched, merged, batch)
 
     def live_folders(self) -> list[str]:
         """The folders that the current version reads; a retention job may clear the others."""
-        shared = self._shared_version()
-        return shared.rows + shared.changes
+        version = self._existing_version()
+        return self._locate(version, version.folders)
 
     def _existing_version(self) -> Version:
         version = self.version()
@@ -165,64 +192,56 @@ class Table:
             raise MissingTableError(f"No table {self.spec.name} in {self._folder.uri}")
         return version
 
+    def _version_or_empty(self) -> Version:
+        return self.version() or Version(shuffle_partitions(self._spark))
+
     def _shared_version(self) -> Version:
         version = self._existing_version()
-        rows, changes = self._locate(version.rows), self._locate(version.changes)
-        return Version(rows=rows, changes=changes, upserts=version.upserts)
-
-    def _rows_of(self, version: Version) -> DataFrame:
-        if version.rows:
-            rows = self._spark.read.schema(self.spec.schema).parquet(*self._locate(version.rows))
-        else:
-            columns = self.spec.columns.items()
-            nulls = [f"CAST(NULL AS {kind.simpleString()}) AS {name}" for name, kind in columns]
-            rows = self._spark.range(0).selectExpr(*nulls).limit(0)
-        if not version.changes:
-            return rows
-        changed_keys = self._change_log(version).select(*self.spec.key)
-        upserted = self._net_changes(version).where(~F.col(_DELETED)).drop(_WRITTEN_IN, _DELETED)
-        untouched = rows.join(changed_keys, list(self.spec.key), "left_anti")
-        return untouched.unionByName(upserted).select(*self.spec.columns)
-
-    def _change_log(self, version: Version) -> DataFrame:
-        schema = replace(self.spec, columns={**self.spec.columns, **_CHANGE_COLUMNS}).schema
-        return self._spark.read.schema(schema).parquet(*self._locate(version.changes))
-
-    def _net_changes(self, version: Version) -> DataFrame:
-        log = self._change_log(version)
-        if len(version.changes) == 1:
-            return log
-        return latest_per_key(log, self.spec.key, [_WRITTEN_IN])
-
-    def _compacted(self, version: Version) -> Version:
-        """Fold piled-up changes together, and into the rows once they have outgrown them.
-
-        The table is rewritten only after as many bytes have changed as it holds, so the cost of
-        upserts stays in proportion to their own size.
-        """
-        if len(version.changes) < MIN_CHANGE_SETS:
-            return version
-        if self._size_in_bytes(version.changes) >= self._size_in_bytes(version.rows):
-            return replace(version, rows=[self._write(self._rows_of(version))], changes=[])
-        if len(version.changes) >= MAX_CHANGE_SETS:
-            folded = self._write(self._net_changes(version), _CHANGE_COLUMNS)
-            return replace(version, changes=[folded])
-        return version
+        folders = {name: self._locate(version, [name]) for name in version.folders}
+        return Version(version.buckets, folders)
+
+    def _rows_of(self, version: Version, partitions: Collection[str]) -> DataFrame:
+        if folders := self._locate(version, partitions):
+            return self._spark.read.schema(self.spec.schema).parquet(*folders)
+        columns = self.spec.columns.items()
+        nulls = [f"CAST(NULL AS {kind.simpleString()}) AS {name}" for name, kind in columns]
+        return self._spark.range(0).selectExpr(*nulls).limit(0)
+
+    def _typed(self, rows: DataFrame, *extra: str) -> DataFrame:
+        columns = self.spec.columns.items()
+        casts = [f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in columns]
+        return rows.selectExpr(*casts, *extra)
+
+    def _partition(self, version: Version) -> Column:
+        if self.spec.by_hash:
+            return F.pmod(F.hash(*self.spec.by_hash), F.lit(version.buckets))
+        if not self.spec.by_month:
+            return F.lit(_NO_MONTH)
+        first, last = month_number(self.spec.by_month[0]), month_number(self.spec.by_month[-1])
+        return F.when(first == last, first).otherwise(_NO_MONTH)
+
+    def _rewrite(
+        self,
+        version: Version,
+        dropped: Collection[str],
+        rows: DataFrame,
+        batch: int | None = None,
+        gather: bool = True,
+    ) -> None:
+        """Publish the table without the `dropped` partitions, and with `rows` added to theirs.
 
-    def _with_small_ones_merged(self, folders: list[str]) -> list[str]:
-        """Keep appended folders few, by rewriting the smaller half of them when they pile up."""
-        if len(folders) < MAX_ROW_SETS:
-            return folders
-        by_size, half = sorted(folders, key=self._folder.size_in_bytes), len(folders) // 2
-        return [*by_size[half:], self._write(self._rows_of(Version(rows=by_size[:half])))]
-
-    def _write(self, rows: DataFrame, extra: Mapping[str, DataType] | None = None) -> str:
-        """Write the declared and `extra` columns of the rows to a new folder, and name it."""
-        columns = {**self.spec.columns, **(extra or {})}
-        typed = [f"CAST({name} AS {columns[name].simpleString()}) AS {name}" for name in columns]
+        To `gather` each partition's rows first costs a shuffle, and keeps the files few.
+        """
         folder = f"{self.spec.name}/data/{uuid.uuid4().hex}"
-        rows.selectExpr(*typed).write.parquet(self._folder.locate(folder))
-        return folder
+        placed = rows.withColumn(_PART, self._partition(version))
+        if gather:
+            placed = placed.hint("rebalance", _PART)
+        placed.write.partitionBy(_PART).parquet(self._folder.locate(folder))
+        folders = {name: some for name, some in version.folders.items() if name not in dropped}
+        for subfolder in self._folder.subfolders(folder):
+            name = subfolder.removeprefix(f"{_PART}=")
+            folders[name] = [*folders.get(name, []), f"{folder}/{subfolder}"]
+        self._publish(replace(version, folders=folders), batch)
 
     def _publish(self, version: Version, batch: int | None = None) -> None:
         """Make the successor of `version` current; fails if another writer got there first."""
@@ -248,8 +267,6 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.spec.name}/versions/{number:010d}.json"
 
-    def _locate(self, names: list[str]) -> list[str]:
-        return [self._folder.locate(name) for name in names]
-
-    def _size_in_bytes(self, names: list[str]) -> int:
-        return sum(self._folder.size_in_bytes(name) for name in names)
+    def _locate(self, version: Version, partitions: Collection[str]) -> list[str]:
+        present = sorted(version.folders.keys() & partitions)
+        return [self._folder.locate(folder) for name in present for folder in version.folders[name]]

@@ -1,7 +1,7 @@
 """The columns, keys and constraints of every table."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -28,13 +28,19 @@ TEXT = StringType()
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's name and columns, the key of its rows, and what a valid row must satisfy."""
+    """A table's name and columns, the key of its rows, and what a valid row must satisfy.
+
+    A large table is partitioned: `by_month` of one column, or of the two that begin and end a
+    period, or else `by_hash` of some columns of its key.
+    """
 
     name: str
     columns: Mapping[str, DataType]
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    by_month: tuple[str, ...] = ()
+    by_hash: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -65,6 +71,7 @@ LEDGER = TableSpec(
     key=("account_id", "date"),
     required=("account_id", "date"),
     max_lengths={"type": 80, "received_currency": 80, "sent_currency": 80, "fee_currency": 80},
+    by_month=("date",),
 )
 
 COIN_LIST = TableSpec(
@@ -74,7 +81,13 @@ COIN_LIST = TableSpec(
     required=("id", "symbol", "name"),
 )
 
-USER_COINS = TableSpec("user_coins", {"symbol": TEXT, "id": TEXT}, ("symbol",), ("symbol",))
+USER_COINS = TableSpec(
+    "user_coins",
+    {"symbol": TEXT, "id": TEXT},
+    key=("symbol",),
+    required=("symbol",),
+    max_lengths={"symbol": 80, "id": 80},
+)
 
 # The columns are named as the fields of the market feed's records.
 MARKET_SNAPSHOT = TableSpec(
@@ -124,6 +137,7 @@ PRICE_HISTORY = TableSpec(
     {"symbol": TEXT, "date": DAY, "price": AMOUNT, "market_cap": AMOUNT, "total_volume": AMOUNT},
     key=("symbol", "date"),
     required=("symbol", "date"),
+    by_month=("date",),
 )
 
 # What arrives from outside.
@@ -167,21 +181,24 @@ PORTFOLIO = TableSpec(
         "cost_basis": DOUBLE,
     },
     key=("account_id", "date", "coin"),
+    by_month=("date",),
 )
 
 # The same table in a store that values requested instants instead of a daily window.
-REQUESTED_PORTFOLIO = TableSpec(
-    PORTFOLIO.name, {**PORTFOLIO.columns, "request_id": LONG}, PORTFOLIO.key
-)
+REQUESTED_PORTFOLIO = replace(PORTFOLIO, columns={**PORTFOLIO.columns, "request_id": LONG})
 
 DAILY_VALUE = TableSpec(
-    "daily_value", {"account_id": LONG, "date": DAY, "value": DOUBLE}, ("account_id", "date")
+    "daily_value",
+    {"account_id": LONG, "date": DAY, "value": DOUBLE},
+    key=("account_id", "date"),
+    by_month=("date",),
 )
 
 DAILY_COST_BASIS = TableSpec(
     "daily_cost_basis",
     {"account_id": LONG, "date": DAY, "cost_basis": DOUBLE},
     key=("account_id", "date"),
+    by_month=("date",),
 )
 
 DISPOSALS = TableSpec(
@@ -228,6 +245,21 @@ LOSS_CANDIDATES = TableSpec(
     key=("account_id", "date_acquired"),
 )
 
+CLOSING_LOTS = TableSpec(
+    "closing_lots",
+    {
+        "account_id": LONG,
+        "tax_year": INT,
+        "date_acquired": INSTANT,
+        "currency": TEXT,
+        "closing_day": DAY,
+        "quantity": AMOUNT,
+        "cost_basis": DOUBLE,
+    },
+    key=("account_id", "tax_year", "date_acquired"),
+    by_month=("closing_day",),
+)
+
 COIN_SUMMARY = TableSpec(
     "coin_summary",
     {
@@ -247,6 +279,12 @@ COIN_SUMMARY = TableSpec(
     key=("account_id", "coin"),
 )
 
+MODEL_SCORES = TableSpec(
+    "model_scores",
+    {"model": TEXT, "date": DAY, "measure": TEXT, "value": DOUBLE},
+    key=("model", "date", "measure"),
+)
+
 # What the loads keep on the side.
 
 QUOTE_ARCHIVE = TableSpec(
@@ -261,6 +299,7 @@ QUOTE_ARCHIVE = TableSpec(
         },
     },
     key=("response_id", "position"),
+    by_month=("fetched_at",),
 )
 
 FEED_REJECTS = TableSpec(
@@ -271,8 +310,15 @@ FEED_REJECTS = TableSpec(
 
 IMPORT_LOG = TableSpec(
     "import_log",
-    {**LEDGER_IMPORTS.columns, "deliveries": LONG, "outcome": TEXT, "reasons": ArrayType(TEXT)},
+    {
+        **LEDGER_IMPORTS.columns,
+        "deliveries": LONG,
+        "outcome": TEXT,
+        "reasons": ArrayType(TEXT),
+        "screened_by": TEXT,
+    },
     key=("import_id",),
+    by_month=("date",),
 )
 
 UNRESOLVED_SYMBOLS = TableSpec(
@@ -292,6 +338,7 @@ LIVE_HOLDINGS = TableSpec(
         "last_activity": INSTANT,
     },
     key=("account_id", "coin"),
+    by_hash=("account_id", "coin"),
 )
 
 DAILY_FLOWS = TableSpec(
@@ -305,6 +352,7 @@ DAILY_FLOWS = TableSpec(
         "net_value": DOUBLE,
     },
     key=("symbol", "date"),
+    by_month=("date",),
 )
 
 TRADING_SESSIONS = TableSpec(
@@ -319,10 +367,14 @@ TRADING_SESSIONS = TableSpec(
         "realized_return": AMOUNT,
     },
     key=("account_id", "started_at"),
+    by_month=("started_at", "ended_at"),
 )
 
 PRICE_SOURCES = TableSpec(
-    "price_sources", {"symbol": TEXT, "date": DAY, "response_id": LONG}, ("symbol", "date")
+    "price_sources",
+    {"symbol": TEXT, "date": DAY, "response_id": LONG},
+    key=("symbol", "date"),
+    by_month=("date",),
 )
 
 LATEST_QUOTES = TableSpec(
@@ -353,7 +405,7 @@ PRICE_ALERTS = TableSpec(
 
 _QUOTE = {"id": TEXT, "quoted_at": INSTANT, "price": AMOUNT}
 
-CANDLE_QUOTES = TableSpec("candle_quotes", _QUOTE, ("id", "quoted_at"))
+CANDLE_QUOTES = TableSpec("candle_quotes", _QUOTE, ("id", "quoted_at"), by_month=("quoted_at",))
 
 HOURLY_CANDLES = TableSpec(
     "hourly_candles",
@@ -367,20 +419,23 @@ HOURLY_CANDLES = TableSpec(
         "close_price": AMOUNT,
     },
     key=("id", "hour_start"),
+    by_month=("hour_start",),
 )
 
-TRADE_QUOTES = TableSpec("trade_quotes", _QUOTE, ("id", "quoted_at"))
+TRADE_QUOTES = TableSpec("trade_quotes", _QUOTE, ("id", "quoted_at"), by_month=("quoted_at",))
 
 ACQUISITIONS = TableSpec(
     "acquisitions",
     {"account_id": LONG, "date": INSTANT, "id": TEXT, "quantity": AMOUNT},
     key=("account_id", "date"),
+    by_month=("date",),
 )
 
 VALUED_TRADES = TableSpec(
     "valued_trades",
     {"account_id": LONG, "date": INSTANT, **_QUOTE, "value": DOUBLE},
     key=("account_id", "date"),
+    by_month=("date",),
 )
 
 BASE_TABLES = (LEDGER, COIN_LIST, USER_COINS, MARKET_SNAPSHOT, PRICE_HISTORY)

@@ -9,13 +9,13 @@ from basisbook.functions.frames import stack
 from basisbook.functions.text import symbol_of
 from basisbook.functions.times import day_of
 from basisbook.operators.holdings import BALANCE, is_held
-from basisbook.operators.imports import added_rows, distinct_imports, screen_imports
+from basisbook.operators.imports import STREAM_JOB, added_rows, distinct_imports, screen_imports
 from basisbook.operators.legs import POSITION, RECEIVED, SENT, legs, on_side, signed
 from basisbook.operators.prices import usable_prices
-from basisbook.operators.sessions import session_changes
+from basisbook.operators.sessions import MAX_PAUSE, session_changes
 from basisbook.sources import tables
 from basisbook.sources.scratch import materialize
-from basisbook.sources.store import Store
+from basisbook.sources.store import Store, materialize_with_months
 from basisbook.streaming.runner import for_each_batch, upsert_each_batch
 
 
@@ -23,23 +23,36 @@ def import_transactions(store: Store, imports: DataFrame) -> DataStreamWriter:
     """Screen arriving imports into `import_log`, and add the accepted ones to `ledger`.
 
     An import that arrived first wins its key even if the stream delivers it late. It then replaces
-    the import that held the key; rows that no import added never change.
+    the row that this stream added for the key. All other rows of the ledger never change, nor do
+    the log's entries from batch imports. The log is the stream's only state, and a batch reads just
+    the months of its own transactions.
     """
-    key = list(tables.LEDGER.key)
+    key, is_own = list(tables.LEDGER.key), F.col("screened_by") == STREAM_JOB
 
-    def screen_batch(store: Store, batch: DataFrame, _: int) -> None:
+    def screen_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
         ledger, import_log = store.table(tables.LEDGER), store.table(tables.IMPORT_LOG)
-        batch = materialize(batch)
-        logged = materialize(import_log.read().join(batch, key, "left_semi"))
-        rivals = logged.join(batch, "import_id", "left_anti").select(batch.columns)
-        original = ledger.read().join(added_rows(logged), key, "left_anti")
-        screened = materialize(screen_imports(stack(batch, rivals), original))
-        # The log goes first: a repeated batch must see which ledger rows came from imports.
-        import_log.upsert(screened)
+        batch, months = materialize_with_months(distinct_imports(batch), "date")
+        log = import_log.read(months)
+        related = stack(*(log.join(batch, same, "left_semi") for same in (key, "import_id")))
+        related = materialize(related.dropDuplicates(["import_id"]))
+        own, others = related.where(is_own), related.where(~is_own)
+
+        contenders = (
+            stack(batch.join(others, "import_id", "left_anti"), own)
+            .groupBy(*tables.LEDGER_IMPORTS.columns)
+            .agg(F.sum("deliveries").alias("deliveries"))
+        )
+        stored = ledger.read(months).join(batch, key, "left_semi")
+        settled = stack(stored.join(added_rows(own), key, "left_anti"), added_rows(others))
+        settled = settled.select(key).distinct()
+        screened = materialize(screen_imports(contenders, settled, STREAM_JOB))
+        # The log goes first: a repeated batch must see which ledger rows are the stream's own.
+        import_log.upsert(screened, batch=batch_id)
         ledger.upsert(added_rows(screened))
 
+    store.table(tables.LEDGER).partition_adopted_files()
     store.table(tables.IMPORT_LOG).create()
-    return for_each_batch(distinct_imports(imports), store, tables.IMPORT_LOG.name, screen_batch)
+    return for_each_batch(imports, store, tables.IMPORT_LOG.name, screen_batch)
 
 
 def track_holdings(store: Store, transactions: DataFrame) -> DataStreamWriter:
@@ -69,11 +82,13 @@ def track_daily_flows(store: Store, transactions: DataFrame) -> DataStreamWriter
     )
 
     def value_batch(store: Store, batch: DataFrame, _: int) -> None:
-        prices = usable_prices(store.read(tables.PRICE_HISTORY))
+        batch, months = materialize_with_months(batch, "date")
+        prices = usable_prices(store.read(tables.PRICE_HISTORY, months))
         priced = batch.join(prices, ["symbol", "date"], "left")
         net_value = product(subtract("inflow", "outflow"), "price")
         store.table(tables.DAILY_FLOWS).upsert(priced.withColumn("net_value", net_value))
 
+    store.table(tables.PRICE_HISTORY).partition_adopted_files()
     store.table(tables.DAILY_FLOWS).create()
     return for_each_batch(flows, store, tables.DAILY_FLOWS.name, value_batch)
 
@@ -87,8 +102,10 @@ def track_sessions(store: Store, transactions: DataFrame) -> DataStreamWriter:
 
     def merge_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
         sessions = store.table(tables.TRADING_SESSIONS)
-        changes = session_changes(sessions.read(), batch)
-        sessions.upsert(changes, delete_where=F.col("superseded"), batch=batch_id)
+        reach = [F.col("date") + F.lit(pause) for pause in (-MAX_PAUSE, MAX_PAUSE)]
+        batch, months = materialize_with_months(batch, *reach)
+        changes = session_changes(sessions.read(months), batch)
+        sessions.upsert(changes, F.col("superseded"), batch_id, from_months=months)
 
     store.table(tables.TRADING_SESSIONS).create()
     return for_each_batch(transactions, store, tables.TRADING_SESSIONS.name, merge_batch)

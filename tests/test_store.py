@@ -63,21 +63,32 @@ def test_upserts_and_deletions_behave_as_a_dictionary(spark, tmp_path_factory, b
     assert tuples(store.read(USER_COINS)) == sorted(expected.items())
 
 
-def test_small_upserts_never_rewrite_a_large_table(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 3)
-    table = store.table(USER_COINS)
-    table.replace(frame(spark, USER_COINS, [(f"s{n}", f"id{n}") for n in range(20_000)]))
-    large = table.version().rows
-    for row in [("s0", "gone"), ("s1", "a"), ("s1", "b"), ("new", "c"), ("s1", "d"), ("s2", "e")]:
-        table.upsert(frame(spark, USER_COINS, [row]), delete_where=gone())
-    assert table.version().rows == large
-    assert len(table.version().changes) <= 3
-    rows = mappings(store)
-    assert (len(rows), "s0" in rows, rows["s1"], rows["new"]) == (20_000, False, "d", "c")
+def test_an_upsert_rewrites_only_its_own_months(spark, store):
+    table = store.table(DAILY_VALUE)
+    days = [(1, date(2024, month, day), 1.0) for month in range(1, 13) for day in (1, 28)]
+    table.replace(frame(spark, DAILY_VALUE, days))
+    before = table.version().folders
+    changes = [(1, "2024-03-01", 2.0), (1, "2024-05-01", None), (1, "2024-05-28", None)]
+    table.upsert(frame(spark, DAILY_VALUE, changes), delete_where=F.col("value").isNull())
+    after = table.version().folders
+    assert {month for month in before if before[month] != after.get(month)} == {"202403", "202405"}
+    assert table.read().count() == 22
+    assert tuples(table.read([202403, 202405]), "value") == [(1,), (2,)]
+
+
+def test_adopted_files_are_read_for_any_month_until_an_upsert_partitions_them(spark, tmp_path):
+    days = [(1, "2024-01-01", 1.0), (1, "2024-02-01", 2.0)]
+    write_rows(tmp_path / "daily_value.parquet", DAILY_VALUE, days)
+    table = Store(spark, str(tmp_path)).table(DAILY_VALUE)
+    table.append(frame(spark, DAILY_VALUE, [(2, "2024-01-01", 3.0)]))
+    assert tuples(table.read([202401]), "value") == [(1,), (2,), (3,)]
+    table.upsert(frame(spark, DAILY_VALUE, [(1, "2024-02-01", 4.0)]))
+    assert tuples(table.read([202401]), "value") == [(1,), (3,)]
+    assert tuples(table.read(), "value") == [(1,), (3,), (4,)]
 
 
 def test_many_appends_leave_few_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_ROW_SETS", 4)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
     table = store.table(USER_COINS)
     for batch, symbol in enumerate("abcdefg"):
         for _ in range(2):
@@ -177,6 +188,12 @@ def test_stored_rows_are_checked_against_their_constraints(spark, store):
     assert broken == {"key_repeated": 2, "long_type": 1, "null_date": 1}
 
 
+def test_saved_mappings_have_length_limits(spark, store):
+    store.table(USER_COINS).replace(frame(spark, USER_COINS, [("s" * 80, "i" * 81), ("s" * 81,)]))
+    counts = dict(tuples(check_store(store, [USER_COINS]), "rule", "violations"))
+    assert (counts["long_symbol"], counts["long_id"]) == (1, 1)
+
+
 def test_the_sample_store_breaks_no_key(spark, data_dir):
     found = store_queries.store_violations(spark, str(data_dir / "sf0.001"))
     assert tuples(found.where("rule = 'key_repeated'"), "violations") == [(0,)] * 5
