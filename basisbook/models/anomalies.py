@@ -1,76 +1,71 @@
-"""Transactions that depart from their account's habits in size, hour, coin or fee.
+"""Transactions that depart from their account's habits in size, fee, hour or coin.
 
-Each of the four is cut into bins, and a transaction is as unusual as its bins are rare among the
-account's other transactions (a histogram-based outlier score). Histograms need no assumption about
-shape, and an outlier cannot distort them as it would a mean. An account with little history leans
-on the habits of all accounts.
+Each aspect gives a *surprise*: the logarithm of how much likelier the account's most usual
+transaction is. Size and fee are as surprising as they are far from the account's norm, on a
+logarithmic scale. Hour and coin are as surprising as they are rare. A transaction is left out of
+the habits that it is judged by, and an account with little history leans on those of all accounts.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import double, or_zero, ratio
-from basisbook.functions.frames import first_per_key, lookup_join, skew_tolerant
+from basisbook.functions.frames import lookup_join, skew_tolerant
 from basisbook.functions.text import is_coin, symbol_of
+from basisbook.operators.numbering import number_rows
 from basisbook.sources.scratch import materialize
 
-ASPECTS = ("size", "hour", "coin", "fee")
-REVIEW_LENGTH = 10
-# A surprise is capped, so that it takes two aspects or more to reach the score that flags.
-MAX_SURPRISE = math.log(10_000)
-MIN_SCORE = 10.0
-# Airdropped dust is odd in every aspect, and not worth anybody's time.
-MIN_DOLLARS = 100
+# Any one aspect can reach this score alone.
+FLAG_SCORE = 12.0
 
 # The habits of all accounts weigh as much as this many of the account's own transactions.
-_PRIOR_TRANSACTIONS = 10
+_PRIOR_TRANSACTIONS = 3
 _HOURS_PER_BIN = 3
+# Distances follow Student's t with these degrees of freedom, as amounts have heavy tails.
+_FREEDOM = 8
+# Even an account that always trades the same amount may stray by about this share.
+_LEAST_SPREAD = 0.25
+# Fee rates below this one are all as good as free.
+_FREE_RATE = 1e-4
 
 
 def score_transactions(ledger: DataFrame) -> DataFrame:
     """Every transaction with its surprise per aspect, their sum `score`, and the main `reason`.
 
-    A surprise is the logarithm of how much likelier the account's most usual bin is.
+    A size or fee that a transaction lacks is no surprise.
     """
-    described, bins = _describe(ledger), _bins()
-    habits = materialize(_surprises(described, bins))
-    # Sizes, hours and fees have few bins, which fit one map per account. Coins do not.
+    described, measures, bins = _describe(ledger), _measures(), _bins()
+    rarities = materialize(_rarities(described, bins))
+    norms = materialize(
+        described.groupBy("account_id").agg(
+            *[_moments(value).alias(f"{aspect}_norm") for aspect, value in measures.items()]
+        )
+    )
+    # Hours have few bins, which fit one map per account. Coins do not.
     is_coin_bin = F.col("aspect") == "coin"
-    entries = F.collect_list(F.struct("bin", "surprise"))
-    maps = habits.where(~is_coin_bin).groupBy("account_id").agg(F.map_from_entries(entries))
-    coins = habits.where(is_coin_bin).select("account_id", "bin", "surprise")
-    profiles = coins.join(skew_tolerant(maps.toDF("account_id", "surprises")), "account_id")
-
-    surprises = {aspect: F.col("surprises")[bins[aspect]] for aspect in ASPECTS}
-    surprises["coin"] = F.col("surprise")
-    rows = (
-        described.withColumn("bin", bins["coin"])
-        .join(profiles, ["account_id", "bin"])
-        .select(*described.columns, *[surprises[key].alias(f"{key}_surprise") for key in ASPECTS])
+    by_hour = F.map_from_entries(F.collect_list(F.struct("bin", "surprise"))).alias("by_hour")
+    habits = rarities.where(~is_coin_bin).groupBy("account_id").agg(by_hour)
+    profiles = rarities.where(is_coin_bin).join(
+        skew_tolerant(habits.join(norms, "account_id")), "account_id"
     )
+
+    surprises = {name: _distance(value, f"{name}_norm", norms) for name, value in measures.items()}
+    surprises |= {"hour": F.col("by_hour")[bins["hour"]], "coin": F.col("surprise")}
+    named = [F.round(value, 9).alias(f"{aspect}_surprise") for aspect, value in surprises.items()]
+    rows = described.withColumn("bin", bins["coin"]).join(profiles, ["account_id", "bin"])
     labelled = [
         F.struct(F.col(f"{aspect}_surprise").alias("surprise"), F.lit(aspect).alias("aspect"))
-        for aspect in ASPECTS
+        for aspect in surprises
     ]
-    score = sum(part["surprise"] for part in labelled)
-    return rows.withColumns({"score": score, "reason": F.greatest(*labelled)["aspect"]})
+    score, reason = sum(part["surprise"] for part in labelled), F.greatest(*labelled)["aspect"]
+    return rows.select(*described.columns, *named).withColumns({"score": score, "reason": reason})
 
 
-def review_queue(
-    scored: DataFrame,
-    min_score: float = MIN_SCORE,
-    min_dollars: float = MIN_DOLLARS,
-    length: int = REVIEW_LENGTH,
-) -> DataFrame:
-    """Each account's `length` most unusual transactions, with their `place`.
-
-    Only those count that reach `min_score`, and `min_dollars` in size and fee together.
-    """
-    at_stake = F.col("dollars") * (1 + F.abs(or_zero("fee_rate")))
-    unusual = scored.where((F.col("score") >= min_score) & (at_stake >= min_dollars))
-    return first_per_key(unusual, ["account_id"], [F.desc("score"), "date"], length)
+def rank_for_review(scored: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
+    """Every scored transaction, with its `place` in its account and whether it is `flagged`."""
+    ordered = materialize(scored).withColumn("order", F.struct(-F.col("score"), "date"))
+    ranked = number_rows(ordered, "account_id", "order", "place").drop("order")
+    return ranked.withColumn("flagged", F.col("score") >= flag_score)
 
 
 def _describe(ledger: DataFrame) -> DataFrame:
@@ -86,22 +81,33 @@ def _describe(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _bins() -> dict[str, Column]:
-    """A transaction's bin in each aspect, hashed so that all have one type and null is a bin."""
+def _measures() -> dict[str, Column]:
+    return {"size": F.log1p("dollars"), "fee": F.log(F.abs("fee_rate") + _FREE_RATE)}
 
-    def half_decade(name: str) -> Column:
-        return F.floor(2 * F.log10(name))
 
-    bins = {
-        "size": half_decade("dollars"),
-        "hour": F.floor(F.hour("date") / _HOURS_PER_BIN),
-        "coin": F.col("symbol"),
-        "fee": half_decade("fee_rate"),
-    }
+def _bins() -> dict[str, Column]:
+    """A transaction's bins, hashed so that all have one type and null is a bin."""
+    bins = {"hour": F.floor(F.hour("date") / _HOURS_PER_BIN), "coin": F.col("symbol")}
     return {aspect: F.xxhash64(F.lit(aspect), value) for aspect, value in bins.items()}
 
 
-def _surprises(described: DataFrame, bins: dict[str, Column]) -> DataFrame:
+def _moments(value: Column) -> Column:
+    """Aggregate: the number of values, their sum, and the sum of their squares."""
+    return F.array(double(F.count(value)), F.sum(value), F.sum(value * value))
+
+
+def _distance(value: Column, norm: str, norms: DataFrame) -> Column:
+    """The surprise of a value, given the `_moments` of its account in the column `norm`."""
+    own = [F.col(norm)[power] for power in range(3)]
+    overall = [moment or 0.0 for moment in norms.agg(*map(F.sum, own)).first()]
+    prior = [_PRIOR_TRANSACTIONS * moment / (overall[0] or 1) for moment in overall]
+    count, values, squares = (own[power] - value**power + prior[power] for power in range(3))
+    mean = ratio(values, count)
+    variance = ratio(squares, count) - mean * mean + _LEAST_SPREAD**2
+    return or_zero((_FREEDOM + 1) / 2 * F.log1p((value - mean) ** 2 / variance / _FREEDOM))
+
+
+def _rarities(described: DataFrame, bins: dict[str, Column]) -> DataFrame:
     """The `surprise` of each `bin` that an account has used in each `aspect`."""
     binned = described.withColumns(bins).unpivot("account_id", list(bins), "aspect", "bin")
     own = materialize(binned.groupBy("account_id", "aspect", "bin").count())
@@ -110,8 +116,12 @@ def _surprises(described: DataFrame, bins: dict[str, Column]) -> DataFrame:
     # Less one, so that a transaction does not vouch for itself.
     weight = F.col("count") - 1 + _PRIOR_TRANSACTIONS * F.col("overall") / transactions
     weighted = lookup_join(own, everyone, ["bin"]).withColumn("weight", weight)
-    usual = weighted.groupBy("account_id", "aspect").agg(F.max("weight").alias("usual"))
-    surprise = F.least(F.log(F.col("usual") / F.col("weight")), F.lit(MAX_SURPRISE))
-    return weighted.join(skew_tolerant(usual), ["account_id", "aspect"]).select(
-        "account_id", "aspect", "bin", surprise.alias("surprise")
+    habits = weighted.groupBy("account_id", "aspect").agg(
+        F.max("weight").alias("usual"),
+        ((F.count_if(F.col("count") == 1) - 1) / F.sum("count")).alias("novelty"),
+    )
+    # To an account that often tries something once, the next new thing is less of a surprise.
+    surprise = F.log(F.col("usual") / F.greatest("weight", "novelty"))
+    return weighted.join(skew_tolerant(habits), ["account_id", "aspect"]).select(
+        "account_id", "aspect", "bin", F.greatest(surprise, F.lit(0.0)).alias("surprise")
     )

@@ -1,7 +1,8 @@
-"""Coins that an account may want next: "those who favour your coins also bought".
+"""Coins that an account may want next: those that suit its taste, and to a degree popular ones.
 
-The model is the chance of buying each coin given one of an account's favourites. Conditioning on a
-few favourites, rather than on everything bought, keeps training linear in the purchases.
+The suggestions are exactly the best of all coins, although few are scored for each account. Its
+most popular new coins set a bar first. A score is at most the product of two vectors' lengths, so
+only the coins with a vector long enough to reach that bar are looked at.
 """
 
 from datetime import datetime
@@ -9,20 +10,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basisbook.functions.amounts import total
-from basisbook.functions.frames import first_per_key, lookup_join, skew_tolerant, stack
+from basisbook.functions.frames import first_per_key, lookup_join, stack
 from basisbook.functions.text import is_coin, symbol_of
 from basisbook.functions.times import instant
+from basisbook.models.tastes import dot, fit_tastes
 from basisbook.operators.numbering import number_rows
-from basisbook.sources.scratch import materialize
+from basisbook.sources.scratch import materialize, materialize_counted, materialize_measured
 
 SUGGESTIONS = 5
 
-_FAVOURITES = 16
-_RELATED_COINS = 50
-# Counted as so many more fans who bought nothing else, which discounts rarely favoured coins.
-_SHRINKAGE = 10
+# How much a coin's share of all purchases counts beside its fit to an account's taste.
+_POPULARITY_WEIGHT = 0.25
+# Coins are looked up in tiers of length, this many to each doubling.
+_TIERS_PER_DOUBLING = 4
 _ACCOUNT_SYMBOL = ["account_id", "symbol"]
+_SUGGESTION = ["account_id", "place", "symbol"]
 
 
 class Recommender:
@@ -32,21 +34,42 @@ class Recommender:
         is_earlier = F.col("date") < instant(holdout_from)
         purchases = _purchases(ledger)
         self._later = purchases.where(~is_earlier).select(_ACCOUNT_SYMBOL).distinct()
-        self._bought = materialize(purchases.where(is_earlier).groupBy(_ACCOUNT_SYMBOL).count())
+        earlier = purchases.where(is_earlier).select(_ACCOUNT_SYMBOL).distinct()
+        self._bought, self._purchases = materialize_counted(earlier)
         self._popularity = materialize(_popularity_ranks(self._bought))
 
     def suggestions(self, count: int = SUGGESTIONS) -> DataFrame:
-        """Each account's `count` best coins that it has not bought; popular ones fill any gaps."""
-        candidates = (
-            stack(self._related_to_favourites(), self._popular(count))
-            .groupBy(*_ACCOUNT_SYMBOL, "rank")
-            .agg(total("chance").alias("score"))
+        """Each account's `count` best coins that it has not bought."""
+        # Popularity is one more factor, split between both sides so as to lengthen neither much.
+        unit = max(self._purchases, 1) ** -0.5
+        own_part, coin_part = F.lit(_POPULARITY_WEIGHT * unit), F.col("buyers") * unit
+        fit = F.greatest(dot("taste", "appeal"), F.lit(0.0))
+        # In single precision, scores that are equal on paper tie from run to run.
+        score = (fit + own_part * coin_part).cast("float")
+
+        def tier(length: Column) -> Column:
+            return F.ceil(_TIERS_PER_DOUBLING * F.log2(length))
+
+        accounts, coins = fit_tastes(self._bought)
+        coin_length = F.sqrt(dot("appeal", "appeal") + coin_part**2)
+        coins = coins.join(self._popularity, "symbol").withColumn("tier", tier(coin_length))
+        coins, extent = materialize_measured(coins, rows=F.count("*"), top=F.max("tier"))
+        bars = (
+            lookup_join(self.baseline(count), coins, ["symbol"], dimension_rows=extent["rows"])
+            .join(accounts, "account_id")
+            .groupBy("account_id", "taste")
+            .agg((F.min(score) * (1 - 1e-6)).alias("bar"))
         )
-        return self._best_new(candidates, [F.desc("score"), "rank"], count)
+        lowest = tier(F.col("bar") / F.sqrt(dot("taste", "taste") + own_part**2))
+        probes = bars.withColumn("tier", F.explode(F.sequence(lowest, F.lit(extent["top"] or 0))))
+        candidates = lookup_join(probes, coins, ["tier"], dimension_rows=extent["rows"])
+        scored = candidates.select(*_ACCOUNT_SYMBOL, "rank", "bar", score.alias("score"))
+        contenders = scored.where(F.col("score") >= F.col("bar"))
+        return self._best_new(contenders, [F.desc("score"), "rank"], count).select(_SUGGESTION)
 
     def baseline(self, count: int = SUGGESTIONS) -> DataFrame:
         """Each account's `count` most popular coins that it has not bought."""
-        return self._best_new(self._popular(count), ["rank"], count)
+        return self._best_new(self._popular(count), ["rank"], count).select(_SUGGESTION)
 
     def held_out_hits(self, suggestions: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
         """One row: how many accounts later bought one of their suggestions, and of the baseline."""
@@ -58,27 +81,6 @@ class Recommender:
             *[F.count_distinct(name).alias(name) for name in ("model_hits", "baseline_hits")]
         )
 
-    def _related_to_favourites(self) -> DataFrame:
-        favourites = first_per_key(
-            self._bought, ["account_id"], [F.desc("count"), "symbol"], _FAVOURITES
-        ).select("account_id", F.col("symbol").alias("favourite"))
-        fans = favourites.groupBy("favourite").agg(F.count("*").alias("fans"))
-        together = (
-            self._bought.join(skew_tolerant(favourites), "account_id")
-            .where(F.col("symbol") != F.col("favourite"))
-            .groupBy("favourite", "symbol")
-            .count()
-        )
-        ranked = lookup_join(together, self._popularity, ["symbol"], spread_by=["favourite"])
-        # Decimals add up the same in any order, so equal scores stay ties from run to run.
-        chance = (F.col("count") / (F.col("fans") + _SHRINKAGE)).cast("decimal(16,15)")
-        related = (
-            first_per_key(ranked, ["favourite"], [F.desc("count"), "rank"], _RELATED_COINS)
-            .join(fans, "favourite")
-            .select("favourite", "symbol", "rank", chance.alias("chance"))
-        )
-        return lookup_join(favourites, related, ["favourite"]).drop("favourite")
-
     def _popular(self, count: int) -> DataFrame:
         """For each account, enough of the most popular coins that `count` of them are new to it."""
         ranks = self._bought.groupBy("account_id").agg(
@@ -88,8 +90,7 @@ class Recommender:
 
     def _best_new(self, candidates: DataFrame, order: list[Column | str], count: int) -> DataFrame:
         new = candidates.join(self._bought, _ACCOUNT_SYMBOL, "left_anti")
-        best = first_per_key(new, ["account_id"], order, count)
-        return best.select("account_id", "place", "symbol")
+        return first_per_key(new, ["account_id"], order, count)
 
 
 def _purchases(ledger: DataFrame) -> DataFrame:
@@ -102,7 +103,9 @@ def _purchases(ledger: DataFrame) -> DataFrame:
 
 
 def _popularity_ranks(bought: DataFrame) -> DataFrame:
-    """Each symbol's `rank` by its number of buyers, ties going to the smallest symbol."""
+    """Each symbol's number of `buyers` and its `rank` by them, ties going to the smallest symbol."""
     order = F.struct(-F.count("*"), "symbol").cast("struct<fewer_buyers:long,symbol:string>")
-    symbols = bought.groupBy("symbol").agg(order.alias("order"), F.lit(0).alias("all"))
-    return number_rows(symbols, "all", "order", "rank").select("symbol", "rank")
+    symbols = bought.groupBy("symbol").agg(
+        F.count("*").alias("buyers"), order.alias("order"), F.lit(0).alias("all")
+    )
+    return number_rows(symbols, "all", "order", "rank").select("symbol", "buyers", "rank")

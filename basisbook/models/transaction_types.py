@@ -1,81 +1,43 @@
-"""Telling a transaction's type from its legs and from its account's habits."""
+"""Telling a transaction's type from its legs and from its account's habits.
+
+The model counts the known types in ever coarser *contexts* of facts. Each context votes for its
+most frequent type, and passes on to the next coarser one the more weight the fewer examples it
+has. The counts are a table, so types may be free text in any number.
+"""
 
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import double, or_zero
-from basisbook.functions.frames import first_per_key, lookup_join, skew_tolerant, spread
+from basisbook.functions.frames import first_per_key, latest_per_key, lookup_join, skew_tolerant
 from basisbook.functions.text import CASH, symbol_of, transaction_type
 from basisbook.functions.times import instant
 from basisbook.sources.scratch import materialize, materialize_counted
+from basisbook.sources.tables import LEDGER
 
-# Types are free text. The model chooses among the most frequent ones, which bounds its size.
-MAX_TYPES = 64
-
-_TREE_DEPTH = 8
+# The most telling facts come first. A context is any number of the leading ones, or none.
+_FACTS = ("shape", "habit", "has_gain", "log_symbol_rows", "log_cents", "has_fee")
+# The coarser contexts weigh as much as this many examples of a finer one.
+_BACK_OFF = 3
 _SITUATION = ["account_id", "symbol", "shape", "magnitude"]
 _SHAPES = 10
-_NUMBERS = ("log_cents", "has_fee", "has_gain", "log_symbol_rows")
-
-
-@dataclass(frozen=True)
-class TypeModel:
-    """A decision tree over `describe_transactions`, and the types that it can predict."""
-
-    tree: DecisionTreeClassificationModel | None
-    types: list[str]
-
-    @classmethod
-    def fit(cls, described: DataFrame) -> "TypeModel":
-        """Learn from the rows that have a `known_type`.
-
-        All facts are coarse, so the ledger reduces to a few thousand distinct, weighted examples.
-        Put in a fixed order, they give the same tree however the ledger was partitioned.
-        """
-        known = described.where(F.col("known_type").isNotNull())
-        by_frequency = known.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
-        types = [row.known_type for row in by_frequency.take(MAX_TYPES)]
-        if not types:
-            return cls(None, types)
-        number = _number_of("known_type", types).alias("number")
-        weighted = known.groupBy(_facts(types).alias("facts"), number).count()
-        distinct, count = materialize_counted(weighted.where(F.col("number") > 0))
-        classes = {"ml_attr": {"type": "nominal", "num_vals": len(types)}}
-        examples = spread(distinct, "facts").sortWithinPartitions("facts", "number").select(
-            array_to_vector("facts").alias("features", metadata=_kinds(types, count)),
-            double(F.col("number") - 1).alias("label", metadata=classes),
-            "count",
-        )
-        learner = DecisionTreeClassifier(
-            maxDepth=_TREE_DEPTH, maxBins=MAX_TYPES + 1, weightCol="count", seed=0
-        )
-        return cls(learner.fit(examples), types)
-
-    def predict(self, described: DataFrame) -> DataFrame:
-        """Add `predicted_type` and `confidence`, both null if there was nothing to learn from."""
-        if self.tree is None:
-            nothing = F.lit(None)
-            return described.withColumns(
-                {"predicted_type": nothing.cast("string"), "confidence": double(nothing)}
-            )
-        features = array_to_vector(_facts(self.types))
-        return self.tree.transform(described.withColumn("features", features)).select(
-            *described.columns,
-            F.get(F.lit(self.types), F.col("prediction").cast("int")).alias("predicted_type"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
-        )
 
 
 def classify_transactions(ledger: DataFrame, holdout_from: datetime) -> DataFrame:
-    """Predict the type of every untyped row, and of every row from `holdout_from` on."""
+    """Predict the type of every untyped row, and of every row from `holdout_from` on.
+
+    `predicted_type` and `confidence` are null if there was nothing to learn from.
+    """
     described = materialize(describe_transactions(ledger, holdout_from))
-    predicted = TypeModel.fit(described).predict(described.where(F.col("known_type").isNull()))
-    return predicted.select("account_id", "date", "actual_type", "predicted_type", "confidence")
+    described = described.withColumn("case", _context(len(_FACTS)))
+    examples = materialize(described.groupBy("case", *_FACTS, "known_type").count())
+    verdicts, count = materialize_counted(_verdicts(examples))
+    unknown = described.where(F.col("known_type").isNull())
+    return lookup_join(
+        unknown, verdicts, ["case"], "left", spread_by=LEDGER.key, dimension_rows=count
+    ).select("account_id", "date", "actual_type", "predicted_type", "confidence")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
@@ -135,22 +97,30 @@ def _commonest_types(rows: DataFrame) -> DataFrame:
     return leading.groupBy(_SITUATION).agg(ranked.alias("commonest"))
 
 
-def _number_of(name: str, types: list[str]) -> Column:
-    """The place of a type among `types`, from 1; 0 for any other type and for null."""
-    return or_zero(F.array_position(F.lit(types), F.col(name)))
-
-
-def _facts(types: list[str]) -> Column:
-    values = ("shape", _number_of("habit", types), *_NUMBERS)
-    return F.array(*map(double, values))
-
-
-def _kinds(types: list[str], examples: int) -> dict:
-    """Metadata that marks the first two `_facts` as categories.
-
-    A tree needs an example for each value of a category, so with fewer it takes them as numbers.
-    """
-    sizes = (_SHAPES, len(types) + 1)
-    nominal = [{"idx": n, "num_vals": size} for n, size in enumerate(sizes) if size <= examples]
-    attributes = {"nominal": nominal} if nominal else {}
-    return {"ml_attr": {"attrs": attributes, "num_attrs": len(sizes) + len(_NUMBERS)}}
+def _context(facts: int) -> Column:
+    return F.to_json(F.struct(F.lit(facts).alias("facts"), *_FACTS[:facts]))
+
+
+def _verdicts(examples: DataFrame) -> DataFrame:
+    """The `predicted_type` and its `confidence` for each `case` with rows of unknown type."""
+    contexts = F.array(*map(_context, range(len(_FACTS) + 1)))
+    placed = examples.select("*", F.posexplode(contexts).alias("depth", "context"))
+    is_known = F.col("known_type").isNotNull()
+    counts = placed.where(is_known).groupBy("context", "known_type").agg(F.sum("count").alias("n"))
+    rules = latest_per_key(counts, ["context"], ["n", "known_type"], examples=F.sum("n"))
+
+    reserve = F.when(F.col("depth") > 0, _BACK_OFF).otherwise(0)
+    evidence = F.col("examples") + reserve
+    finer = Window.partitionBy("case").orderBy("depth").rowsBetween(1, Window.unboundedFollowing)
+    weight = F.coalesce(F.product(reserve / evidence).over(finer), F.lit(1.0))
+    # Decimals add up the same in any order, so ties stay ties from run to run.
+    vote = (weight * F.col("n") / evidence).cast("decimal(16,15)")
+    votes = (
+        placed.where(~is_known)
+        .select("case", "depth", "context")
+        .join(skew_tolerant(rules), "context")
+        .withColumn("vote", vote)
+        .groupBy("case", F.col("known_type").alias("predicted_type"))
+        .agg(double(F.round(F.sum("vote"), 12)).alias("confidence"))
+    )
+    return latest_per_key(votes, ["case"], ["confidence", "predicted_type"])

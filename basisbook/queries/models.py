@@ -1,26 +1,19 @@
-"""The learned models. Those with held-out data log how well they did on it."""
+"""The learned models, and how well they do on held-out data."""
 
-import logging
-from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basisbook.models import anomalies, segments, transaction_types, volume
-from basisbook.models.recommendations import Recommender
+from basisbook.models import anomalies, segments
+from basisbook.plans import models
 from basisbook.queries.inputs import reporting_window
-from basisbook.sources.scratch import materialize
 from basisbook.sources.store import Store
-from basisbook.sources.tables import LEDGER, PRICE_HISTORY
-
-log = logging.getLogger(__name__)
+from basisbook.sources.tables import LEDGER, PRICE_HISTORY, TableSpec
 
 
 def classify_transaction_types(spark: SparkSession, location: str) -> DataFrame:
     """A predicted type for untyped rows and for this year's, learned from earlier years."""
-    ledger = Store(spark, location).read(LEDGER)
-    predictions = transaction_types.classify_transactions(ledger, _start_of_year(spark))
-    return _evaluated("Transaction types", predictions, transaction_types.held_out_accuracy)
+    return models.classify_transactions(*_inputs(spark, location, LEDGER))
 
 
 def segment_accounts(spark: SparkSession, location: str) -> DataFrame:
@@ -30,31 +23,24 @@ def segment_accounts(spark: SparkSession, location: str) -> DataFrame:
 
 def forecast_trading_volume(spark: SparkSession, location: str) -> DataFrame:
     """Next-day volume forecasts for this month and the last, learned from the time before."""
-    last_month = reporting_window(spark).today.replace(day=1) - timedelta(days=1)
-    history = Store(spark, location).read(PRICE_HISTORY)
-    forecasts = volume.forecast_volume(history, last_month.replace(day=1))
-    return _evaluated("Volume forecasts", forecasts, volume.held_out_error)
+    return models.forecast_volume(*_inputs(spark, location, PRICE_HISTORY))
 
 
 def recommend_coins(spark: SparkSession, location: str) -> DataFrame:
     """Five new coins for each account, learned from the purchases before this year."""
-    recommender = Recommender(Store(spark, location).read(LEDGER), _start_of_year(spark))
-    return _evaluated("Recommendations", recommender.suggestions(), recommender.held_out_hits)
+    return models.recommend_coins(*_inputs(spark, location, LEDGER))
 
 
-def flag_unusual_transactions(spark: SparkSession, location: str) -> DataFrame:
-    """Each account's most unusual transactions for review, ranked and with the reason."""
-    ledger = Store(spark, location).read(LEDGER)
-    return anomalies.review_queue(anomalies.score_transactions(ledger))
+def model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """How the classifier, the forecast and the recommender do on held-out data."""
+    return models.evaluate_models(*_inputs(spark, location, LEDGER, PRICE_HISTORY))
 
 
-def _start_of_year(spark: SparkSession) -> datetime:
-    return datetime(reporting_window(spark).today.year, 1, 1)
+def flag_unusual_transactions(spark: SparkSession, location: str) -> DataFrame:
+    """Every transaction, ranked within its account by how unusual it is, with reason and flag."""
+    ledger = Store(spark, location).read(LEDGER)
+    return anomalies.rank_for_review(anomalies.score_transactions(ledger))
 
 
-def _evaluated(
-    title: str, results: DataFrame, evaluate: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    stored = materialize(results)
-    log.info("%s on held-out data: %s", title, evaluate(stored).first().asDict())
-    return stored
+def _inputs(spark: SparkSession, location: str, *specs: TableSpec) -> tuple[Store, date]:
+    return Store(spark, location).branch(specs), reporting_window(spark).last_day

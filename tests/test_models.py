@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from basisbook.functions.times import instant
 from basisbook.models import anomalies, segments, transaction_types, volume
 from basisbook.models.recommendations import Recommender
+from basisbook.plans.models import evaluate_models
 from basisbook.queries import models
 from basisbook.sources.store import Store
-from basisbook.sources.tables import LEDGER, PRICE_HISTORY
+from basisbook.sources.tables import LEDGER, MODEL_SCORES, PRICE_HISTORY
 from tests.ledgers import odd_ledger
 from tests.support import assert_same_rows, frame, records, transaction, tuples
 
@@ -49,6 +50,17 @@ def test_types_with_next_to_nothing_to_learn_from(spark, known, expected):
     assert set(tuples(predictions, "predicted_type", "confidence")) == {expected}
 
 
+def test_the_rarest_of_many_types_is_learned_too(spark):
+    rows = [
+        transaction("2024-01-01", got=(1, "AAA", 5), account=n, type=f"kind {n % 100}")
+        for n in range(300)
+    ]
+    rows.append(transaction("2024-02-01", gave=(1, "AAA", 5), type="burn"))
+    rows.append(transaction("2025-02-01", gave=(7, "BBB", 900), account=999))
+    predictions = transaction_types.classify_transactions(frame(spark, LEDGER, rows), NEW_YEAR)
+    assert tuples(predictions, "predicted_type") == [("burn",)]
+
+
 def lowest_cost_found(points, clusters, tries=200):
     chance, lowest = np.random.default_rng(0), np.inf
     for _ in range(tries):
@@ -131,6 +143,18 @@ def test_suggestions_follow_taste_and_never_repeat_a_purchase(spark):
     assert popular == [(12, 1, "x"), (12, 2, "y"), (12, 3, "b")]
 
 
+def test_even_the_least_bought_of_many_coins_affects_the_suggestions(spark):
+    usual = [f"c{n}" for n in range(20)] * 2
+    baskets = [[*usual, "x"], [*usual, "y"], *[["x", "near x"], ["y", "near y"]] * 5]
+    ledger = [
+        transaction(NEW_YEAR - timedelta(1 + n), got=(1, symbol), gave=(1, "USD"), account=account)
+        for account, basket in enumerate(baskets)
+        for n, symbol in enumerate(basket)
+    ]
+    best = Recommender(frame(spark, LEDGER, ledger), NEW_YEAR).suggestions(1)
+    assert tuples(best)[:2] == [(0, 1, "near x"), (1, 1, "near y")]
+
+
 def test_suggestions_beat_popularity_on_held_out_purchases(spark, data_dir):
     location = data_dir / "sf0.1"
     earlier, later = defaultdict(set), defaultdict(set)
@@ -155,28 +179,50 @@ def test_suggestions_beat_popularity_on_held_out_purchases(spark, data_dir):
     assert hits >= 1.1 * baseline_hits > 100
 
 
-def test_a_planted_oddity_heads_the_review_queue(spark):
-    chance = random.Random(11)
-    habitual = [
-        transaction(
-            datetime(2024, 1, 1, hour) + timedelta(days=n),
-            got=(1, coin, chance.randint(dollars, 2 * dollars)),
-            account=account,
-            fee_cost_basis=dollars / 100,
-        )
-        for account, hour, coin, dollars in [(1, 10, "AAA", 100), (2, 3, "BBB", 50_000)]
-        for n in range(300)
+def test_a_row_that_is_odd_in_any_one_aspect_heads_its_account(spark):
+    chance, odd_day = random.Random(11), datetime(2024, 6, 1, 0, 30)
+
+    def purchase(account, day, hour=10, coin="AAA", dollars=None, fee_rate=0.01):
+        dollars, when = dollars or chance.randint(100, 200), day + timedelta(hours=hour)
+        fee = round(dollars * fee_rate, 2)
+        return transaction(when, got=(1, coin, dollars), account=account, fee_cost_basis=fee)
+
+    oddities = {
+        "size": {"dollars": 150_000_000},
+        "hour": {"hour": 3},
+        "coin": {"coin": "BBB"},
+        "fee": {"fee_rate": 0.4},
+    }
+    days = [datetime(2024, 1, 1) + timedelta(days=n) for n in range(300)]
+    ledger = [purchase(account, day) for account in range(4) for day in days]
+    # That hour and that coin are routine for another account.
+    ledger += [purchase(4, day, 3, "BBB", 50_000) for day in days]
+    ledger += [purchase(account, odd_day, **odd) for account, odd in enumerate(oddities.values())]
+    ledger.append(transaction("2024-01-01", account=5))
+    ranked = records(
+        anomalies.rank_for_review(anomalies.score_transactions(frame(spark, LEDGER, ledger)))
+    )
+    assert len({(row["account_id"], row["place"]) for row in ranked}) == len(ledger)
+    assert all(row["score"] >= 0 for row in ranked)
+    heads = {row["account_id"]: row for row in ranked if row["place"] == 1}
+    assert [(heads[n]["date"].minute, heads[n]["reason"]) for n in range(4)] == [
+        (30, aspect) for aspect in oddities
     ]
-    # Routine for the second account, but made by the first.
-    planted = transaction("2024-06-01 03:30", got=(1, "BBB", 60_000), fee_cost_basis=9000)
-    ledger = frame(spark, LEDGER, [*habitual, planted, transaction("2024-01-01", account=3)])
-    scored = anomalies.score_transactions(ledger)
-    assert scored.where("score >= 0").count() == 602
-    queue = tuples(anomalies.review_queue(scored), "account_id", "date", "place")
-    assert queue == [(1, datetime(2024, 6, 1, 3, 30), 1)]
+    assert heads[0]["flagged"]
+    assert {row["date"].minute for row in ranked if row["flagged"]} == {30}
 
 
-def test_few_sample_transactions_are_flagged(spark, data_dir):
+def test_all_sample_transactions_are_ranked_and_few_are_flagged(spark, data_dir):
     location = str(data_dir / "sf0.01")
-    flagged = models.flag_unusual_transactions(spark, location).count()
-    assert 0 < flagged < 0.03 * Store(spark, location).read(LEDGER).count()
+    ranked = models.flag_unusual_transactions(spark, location)
+    rows, flagged = ranked.agg(F.count("score"), F.count_if("flagged")).first()
+    assert rows == Store(spark, location).read(LEDGER).count()
+    assert 0 < flagged < 0.03 * rows
+
+
+def test_held_out_scores_are_stored(spark, store, data_dir):
+    Store(spark, str(data_dir / "sf0.001")).branch([LEDGER, PRICE_HISTORY], store.folder.uri)
+    evaluate_models(store, date(2025, 6, 30))
+    scores = dict(tuples(store.read(MODEL_SCORES), "measure", "value"))
+    assert {"model_hits", "baseline_hits", "model_rmse", "baseline_rmse"} < set(scores)
+    assert 0.8 < scores["accuracy"] <= 1
