@@ -30,6 +30,11 @@ def oldest_first_pieces(legs: DataFrame, keys: Sequence[str] = HOLDING) -> DataF
     that took it. There is no outflow for what is still held, and no lot for what was sent beyond
     the stock.
     """
+    return pieces_on_the_axis(legs, keys).drop("end")
+
+
+def pieces_on_the_axis(legs: DataFrame, keys: Sequence[str] = HOLDING) -> DataFrame:
+    """`oldest_first_pieces`, with the `end` on the axis of each one that has a lot."""
     timeline = _on_the_axis(Timeline.of(legs, keys, ["date"]))
     cut = _cut(timeline.whole, keys, amount(0))
     if timeline.sliced is not None:
@@ -43,7 +48,8 @@ def oldest_first_pieces(legs: DataFrame, keys: Sequence[str] = HOLDING) -> DataF
         F.lit(None).alias("lot"),
         F.col("details").alias("outflow"),
     )
-    return cut.select(*keys, F.inline(F.array(matched, uncovered))).where(F.col("quantity") > 0)
+    pieces = cut.select(*keys, F.inline(F.array(matched, uncovered)), "end")
+    return pieces.where(F.col("quantity") > 0)
 
 
 def _on_the_axis(timeline: Timeline) -> Timeline:

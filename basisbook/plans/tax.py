@@ -1,18 +1,24 @@
 """The tables and reports for tax returns, all by first in, first out."""
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import as_doubles
+from basisbook.functions.frames import lookup_join, stack
 from basisbook.operators import valuation
 from basisbook.operators.holdings import up_to
-from basisbook.operators.lots import gains
+from basisbook.operators.lots import gains, tax_years
 from basisbook.operators.lots.oldest_first import oldest_first_pieces
 from basisbook.operators.lots.stock import lot_legs
+from basisbook.plans.ledger import import_ledger
+from basisbook.plans.portfolio import stored_prices
+from basisbook.plans.runs import run_stages
+from basisbook.session import side_by_side
 from basisbook.sources import tables
-from basisbook.sources.scratch import materialize
+from basisbook.sources.scratch import materialize, materialize_counted
 from basisbook.sources.store import Store
 
 
@@ -42,9 +48,8 @@ def rebuild_open_lots(store: Store, pieces: DataFrame) -> None:
 
 def rebuild_loss_candidates(store: Store, now: datetime) -> None:
     """Replace `loss_candidates` by the lots open at `now` that are worth less than they cost."""
-    pieces = oldest_first_pieces(lot_legs(up_to(store.read(tables.LEDGER), now)))
-    candidates = gains.loss_candidates(pieces, store.read(tables.MARKET_SNAPSHOT), now)
-    store.table(tables.LOSS_CANDIDATES).replace(candidates)
+    ledger, snapshot = store.read(tables.LEDGER), store.read(tables.MARKET_SNAPSHOT)
+    store.table(tables.LOSS_CANDIDATES).replace(_loss_candidates(ledger, snapshot, now))
 
 
 def rebuild_coin_summary(store: Store) -> None:
@@ -53,6 +58,54 @@ def rebuild_coin_summary(store: Store) -> None:
     store.table(tables.COIN_SUMMARY).replace(summary)
 
 
+def amend_tax_reports(
+    store: Store, imports: DataFrame, now: datetime, run_id: str | None = None
+) -> DataFrame:
+    """Build the four tax tables, import transactions, update the tables, and list what changed.
+
+    Only the accounts that gained a transaction are matched again. Their old disposals are those of
+    the ledger without the imported rows, so a restart at any point gives the same report.
+    """
+    run_stages(store, {"tax-tables": lambda: rebuild_tax_tables(store, now)}, run_id)
+    added = materialize(import_ledger(store, imports).select(*tables.LEDGER.key))
+    accounts, count = materialize_counted(added.select("account_id").distinct())
+
+    def rows_of(spec: tables.TableSpec, how: str) -> DataFrame:
+        sizes = {"spread_by": spec.key, "dimension_rows": count}
+        return lookup_join(store.read(spec), accounts, ["account_id"], how, **sizes)
+
+    def update(spec: tables.TableSpec, rows: DataFrame) -> None:
+        store.table(spec).replace(stack(rows_of(spec, "left_anti"), as_doubles(rows)))
+
+    ledger = materialize(rows_of(tables.LEDGER, "left_semi"))
+    snapshot = store.read(tables.MARKET_SNAPSHOT)
+    pieces = materialize(oldest_first_pieces(lot_legs(ledger)))
+    updates = {
+        tables.DISPOSALS: gains.disposals(pieces),
+        tables.OPEN_LOTS: gains.open_lots(pieces),
+        tables.LOSS_CANDIDATES: _loss_candidates(ledger, snapshot, now),
+        tables.COIN_SUMMARY: valuation.coin_summary(ledger, snapshot),
+    }
+    side_by_side(store.spark, *[partial(update, *change) for change in updates.items()])
+
+    old_ledger = ledger.join(added, list(tables.LEDGER.key), "left_anti")
+    old_lines = gains.disposals(oldest_first_pieces(lot_legs(old_ledger)))
+    return tax_years.amendments(old_lines, updates[tables.DISPOSALS])
+
+
+def close_tax_years(store: Store, last_close: datetime, today: date) -> DataFrame:
+    """Replace `closing_lots`, and return each holding's cost rolled forward from year to year.
+
+    Earlier years close as they end, and the last one at `last_close`. A close is priced from the
+    snapshot only if it falls on `today`.
+    """
+    ledger = up_to(store.read(tables.LEDGER), last_close)
+    pieces = materialize(oldest_first_pieces(lot_legs(ledger)))
+    lots, last_day = store.table(tables.CLOSING_LOTS), last_close.date()
+    lots.replace(tax_years.closing_lots(pieces, last_day))
+    return tax_years.roll_forward(pieces, lots.read(), stored_prices(store, today), last_day)
+
+
 def export_capital_gains(disposals: DataFrame, location: str) -> DataFrame:
     """Write a report to the new folder `location`, and return its totals as read back.
 
@@ -68,3 +121,7 @@ def export_capital_gains(disposals: DataFrame, location: str) -> DataFrame:
 
     lines = write_section(gains.with_tax_year(as_doubles(disposals)), "lines", "errorifexists")
     return write_section(gains.yearly_gains(lines), "totals", "append")
+
+
+def _loss_candidates(ledger: DataFrame, snapshot: DataFrame, now: datetime) -> DataFrame:
+    return gains.loss_candidates(oldest_first_pieces(lot_legs(up_to(ledger, now))), snapshot, now)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basisbook.analytics import statements
+from basisbook.analytics import statements, transfers
 from basisbook.functions.amounts import as_doubles
-from basisbook.operators.lots import average_cost, comparison, gains, wash_sales
+from basisbook.operators.lots import average_cost, comparison, gains, origins, wash_sales
 from basisbook.operators.lots.dearest_first import dearest_first_pieces
+from basisbook.operators.lots.oldest_first import pieces_on_the_axis
 from basisbook.operators.lots.stock import lot_legs
 from basisbook.plans import tax
 from basisbook.queries.inputs import reporting_window
@@ -13,6 +14,8 @@ from basisbook.sources import tables
 from basisbook.sources.scratch import scratch_location
 from basisbook.sources.store import Store
 
+_LEDGER_AND_SNAPSHOT = (tables.LEDGER, tables.MARKET_SNAPSHOT)
+
 
 def fifo_disposals(spark: SparkSession, location: str) -> DataFrame:
     """Each sale matched to the oldest lots, with proceeds, cost basis, gain and holding term."""
@@ -30,14 +33,14 @@ def open_lots(spark: SparkSession, location: str) -> DataFrame:
 
 def tax_loss_candidates(spark: SparkSession, location: str) -> DataFrame:
     """The open lots that would realize a loss if sold at the reporting instant."""
-    store = Store(spark, location).branch([tables.LEDGER, tables.MARKET_SNAPSHOT])
+    store = Store(spark, location).branch(_LEDGER_AND_SNAPSHOT)
     tax.rebuild_loss_candidates(store, reporting_window(spark).end)
     return store.read(tables.LOSS_CANDIDATES)
 
 
 def coin_summary(spark: SparkSession, location: str) -> DataFrame:
     """Per account and coin: bought, sold and current amounts, value and returns."""
-    store = Store(spark, location).branch([tables.LEDGER, tables.MARKET_SNAPSHOT])
+    store = Store(spark, location).branch(_LEDGER_AND_SNAPSHOT)
     tax.rebuild_coin_summary(store)
     return store.read(tables.COIN_SUMMARY)
 
@@ -48,6 +51,27 @@ def yearly_capital_gains(spark: SparkSession, location: str) -> DataFrame:
     return tax.export_capital_gains(disposals, scratch_location(spark, "capital-gains"))
 
 
+def close_tax_years(spark: SparkSession, location: str) -> DataFrame:
+    """Each coin's cost rolled forward from year to year, and its value at each year's close."""
+    store = Store(spark, location).branch([*_LEDGER_AND_SNAPSHOT, tables.PRICE_HISTORY])
+    window = reporting_window(spark)
+    return as_doubles(tax.close_tax_years(store, window.end, window.today))
+
+
+def amend_tax_reports(spark: SparkSession, location: str) -> DataFrame:
+    """The tax years whose disposals change when the imports are merged into the tax tables."""
+    source = Store(spark, location)
+    store, imports = source.branch(_LEDGER_AND_SNAPSHOT), source.read(tables.LEDGER_IMPORTS)
+    return tax.amend_tax_reports(store, imports, reporting_window(spark).end)
+
+
+def carry_basis_across_transfers(spark: SparkSession, location: str) -> DataFrame:
+    """Disposals and open lots with the cost and date of the purchase behind any transfers."""
+    ledger = Store(spark, location).read(tables.LEDGER)
+    pieces = pieces_on_the_axis(lot_legs(ledger))
+    return as_doubles(origins.carry_basis(pieces, transfers.match_transfers(ledger)))
+
+
 def reconcile_realized_returns(spark: SparkSession, location: str) -> DataFrame:
     """The ledger's reported gains beside those by oldest-first lots, per account, coin and year."""
     comparison = gains.reconcile_reported_gains(tax.matched_lots(Store(spark, location)))
