@@ -1,8 +1,10 @@
 """Portfolios at irregular, requested instants.
 
 Per account, day and coin, the last request that finds the coin held wins. Trying every request on
-every coin or transaction is quadratic for a busy account. So the winning request is found first,
-from the periods in which the coin was held, and only winners look up a balance.
+every coin or transaction is quadratic for a busy account. So one pass over the ledger gives the
+stretches of time in which a position is held unchanged, and each meets only the request days of its
+own months. The few that begin or end among a day's requests then look their request up in ever
+finer buckets of time.
 """
 
 from datetime import timedelta
@@ -13,14 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import product
-from basisbook.functions.frames import lookup_join, stack
+from basisbook.functions.frames import latest_per_key, lookup_join, stack
 from basisbook.functions.text import symbol_of
-from basisbook.functions.times import day_of, epoch_micros, floor_to, micros_in
-from basisbook.operators.holdings import BALANCE, holding_periods
+from basisbook.functions.times import day_of, epoch_micros, floor_to, micros_in, month_number
+from basisbook.operators.holdings import BALANCE, is_held
 from basisbook.operators.legs import POSITION, movements
 from basisbook.operators.prices import usable_prices
-from basisbook.operators.timeline import Timeline, sum_of
-from basisbook.sources.scratch import materialize, materialize_counted
+from basisbook.operators.timeline import Timeline, min_of, sum_of
+from basisbook.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # Ever finer buckets of time; each holds at most 100 of the next.
 _BUCKET_WIDTHS = (
@@ -37,18 +39,16 @@ _BUCKET_WIDTHS = (
 def portfolio_at_requests(ledger: DataFrame, requests: DataFrame, prices: DataFrame) -> DataFrame:
     """The valued positions per account, day and coin, with the `request_id` that gave each."""
     requests = requests.where(F.col("cutoff").isNotNull())
-    moves = materialize(_relevant_movements(ledger, requests, prices))
-    winners = materialize(_winning_requests(materialize(holding_periods(moves)), requests))
-
-    # A transaction has no request_id, so it sorts before a request for the same instant.
-    events = stack(moves, winners.withColumnRenamed("cutoff", "date"))
-    balances = Timeline.of(events, POSITION, ["date", "request_id"]).so_far(
-        **{name: sum_of(name) for name in BALANCE}
-    )
-    positions = balances.rows.where(F.col("request_id").isNotNull()).withColumns(
-        {"date": day_of("date"), "symbol": symbol_of("coin")}
-    )
-    return positions.join(usable_prices(prices), ["symbol", "date"]).select(
+    days, seen = materialize_measured(_request_days(requests), months=F.collect_set("month"))
+    stretches = _held_stretches(_relevant_movements(ledger, days, prices))
+    visits = _on_request_days(stretches, days, seen["months"])
+    visits = visits.withColumn("symbol", symbol_of("coin"))
+    visits = materialize(visits.join(usable_prices(prices), ["symbol", "date"]))
+
+    sees_it = _overlaps("cutoff", "cutoff") & (day_of("cutoff") == F.col("date"))
+    missed_by_last = visits.where(~sees_it).drop("request_id", "cutoff")
+    candidates = stack(visits, _candidates_near_edges(missed_by_last, requests)).where(sees_it)
+    return latest_per_key(candidates, [*POSITION, "date"], ["request_id"]).select(
         "account_id",
         "date",
         "coin",
@@ -59,9 +59,17 @@ def portfolio_at_requests(ledger: DataFrame, requests: DataFrame, prices: DataFr
     )
 
 
-def _relevant_movements(ledger: DataFrame, requests: DataFrame, prices: DataFrame) -> DataFrame:
+def _request_days(requests: DataFrame) -> DataFrame:
+    """Per account and `date`: the last request, and the `earliest` and `latest` cutoff."""
+    days = requests.groupBy("account_id", day_of("cutoff").alias("date")).agg(
+        *_last_request(), F.min("cutoff").alias("earliest"), F.max("cutoff").alias("latest")
+    )
+    return days.withColumn("month", month_number("date"))
+
+
+def _relevant_movements(ledger: DataFrame, days: DataFrame, prices: DataFrame) -> DataFrame:
     """The `movements` of the requesting accounts, without cash and other never priced coins."""
-    accounts = requests.select("account_id").distinct()
+    accounts = days.select("account_id").distinct()
     symbols, count = materialize_counted(usable_prices(prices).select("symbol").distinct())
     keep = partial(lookup_join, how="left_semi", spread_by=["date"])
     requested = keep(ledger, accounts, ["account_id"])
@@ -69,21 +77,37 @@ def _relevant_movements(ledger: DataFrame, requests: DataFrame, prices: DataFram
     return keep(moves, symbols, ["symbol"], dimension_rows=count).drop("symbol")
 
 
-def _winning_requests(periods: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per position and day, the last request whose cutoff lies in one of its holding periods."""
-    day = day_of("cutoff").alias("day")
-    last_of_day = _last_request(requests, "account_id", day).drop("day")
-    candidates = stack(
-        lookup_join(periods, last_of_day, ["account_id"], spread_by=["coin", "opened_at"]),
-        _candidates_near_edges(periods, requests),
+def _held_stretches(moves: DataFrame) -> DataFrame:
+    """Each balance that counts as held, from `opened_at` until any next movement's `closed_at`."""
+    timeline = (
+        Timeline.of(moves, POSITION, ["date"])
+        .so_far(**{name: sum_of(name) for name in BALANCE})
+        .after(closed_at=min_of("date"))
     )
-    before_close = F.col("closed_at").isNull() | (F.col("cutoff") < F.col("closed_at"))
-    inside = candidates.where((F.col("cutoff") >= F.col("opened_at")) & before_close)
-    return _last_request(inside, *POSITION, day).drop("day")
+    return timeline.rows.where(is_held()).withColumnRenamed("date", "opened_at")
+
 
+def _overlaps(first: str, last: str) -> Column:
+    """Whether a stretch includes any instant from `first` to `last`."""
+    is_still_open = F.col("closed_at").isNull() | (F.col("closed_at") > F.col(first))
+    return (F.col("opened_at") <= F.col(last)) & is_still_open
 
-def _candidates_near_edges(periods: DataFrame, requests: DataFrame) -> DataFrame:
-    """Candidates for the days on which a period opens or closes, which it covers only in part.
+
+def _on_request_days(stretches: DataFrame, days: DataFrame, months: list[int]) -> DataFrame:
+    """Each stretch with the `_request_days` whose cutoffs it overlaps; those lie in `months`."""
+
+    def is_touched(month: Column) -> Column:
+        last = F.coalesce(month_number("closed_at"), month)
+        return month.between(month_number("opened_at"), last)
+
+    touched = F.filter(F.lit(months).cast("array<int>"), is_touched)
+    monthly = stretches.withColumn("month", F.explode(touched))
+    joined = lookup_join(monthly, days, ["account_id", "month"], spread_by=["coin", "opened_at"])
+    return joined.where(_overlaps("earliest", "latest")).drop("month", "earliest", "latest")
+
+
+def _candidates_near_edges(stretches: DataFrame, requests: DataFrame) -> DataFrame:
+    """Candidates for the days on which a stretch opens or closes, which it covers only in part.
 
     That part is a union of whole buckets, each lying in the same coarser bucket as one of the two
     edges. So the last request of each such bucket will do, however many requests there are.
@@ -98,22 +122,21 @@ def _candidates_near_edges(periods: DataFrame, requests: DataFrame) -> DataFrame
     def bucket(moment: str, width: str) -> Column:
         return floor_to(epoch_micros(moment), F.col(width))
 
-    last_of_bucket = _last_request(
-        requests.select("*", F.inline(levels)),
-        "account_id",
-        "coarse",
-        bucket("cutoff", "coarse").alias("around"),
-        bucket("cutoff", "fine").alias("bucket"),
+    around, fine = bucket("cutoff", "coarse").alias("around"), bucket("cutoff", "fine")
+    last_of_bucket = (
+        requests.select("*", F.inline(levels))
+        .groupBy("account_id", "coarse", around, fine.alias("bucket"))
+        .agg(*_last_request())
     )
     edges = F.array(bucket("opened_at", "coarse"), bucket("closed_at", "coarse"))
-    probes = periods.select("*", F.inline(levels)).withColumn(
+    probes = stretches.select("*", F.inline(levels)).withColumn(
         "around", F.explode(F.array_distinct(edges))
     )
     candidates = probes.join(last_of_bucket, ["account_id", "coarse", "around"])
-    return candidates.select(*periods.columns, "request_id", "cutoff")
+    return candidates.select(*stretches.columns, "request_id", "cutoff")
 
 
-def _last_request(requests: DataFrame, *groups: Column | str) -> DataFrame:
-    return requests.groupBy(*groups).agg(
-        F.max("request_id").alias("request_id"), F.max_by("cutoff", "request_id").alias("cutoff")
-    )
+def _last_request() -> list[Column]:
+    """Aggregates: the `request_id` and `cutoff` of the request that was made last."""
+    cutoff = F.max_by("cutoff", "request_id")
+    return [F.max("request_id").alias("request_id"), cutoff.alias("cutoff")]
