@@ -8,9 +8,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from basisbook.operators.calendar import ReportingWindow
-from basisbook.plans import ledger, market, portfolio, setup, tax, tracker
+from basisbook.plans import ledger, market, models, portfolio, setup, tax, tracker
 from basisbook.queries.catalog import all_queries
-from basisbook.queries.inputs import AS_OF, DEFAULT_WINDOW_DAYS, WINDOW_DAYS
+from basisbook.queries.inputs import AS_OF, DEFAULT_WINDOW_DAYS, TODAY, WINDOW_DAYS
 from basisbook.session import build_session
 from basisbook.sources import tables
 from basisbook.sources.store import Store
@@ -70,6 +70,11 @@ def _build(store: Store, options: argparse.Namespace) -> None:
     portfolio.build_portfolio(store, _window(options), options.run_id)
 
 
+def _totals(store: Store, options: argparse.Namespace) -> None:
+    """Update the daily totals from the positions as they are stored."""
+    portfolio.update_totals(store)
+
+
 def _run(store: Store, options: argparse.Namespace) -> None:
     """Do init, refresh and build in one go."""
     inputs = market.MarketInputs.read(_landed(store, options))
@@ -95,9 +100,26 @@ def _tax(store: Store, options: argparse.Namespace) -> None:
         tax.export_capital_gains(store.read(tables.DISPOSALS), options.output)
 
 
+def _amend(store: Store, options: argparse.Namespace) -> None:
+    """Import transactions, bring the tax tables up to date, and report the years to amend."""
+    imports = _landed(store, options).read(tables.LEDGER_IMPORTS)
+    _deliver(tax.amend_tax_reports(store, imports, options.at, options.run_id), options)
+
+
+def _close(store: Store, options: argparse.Namespace) -> None:
+    """Keep the lots held at the close of each tax year, and report each year's cost and value."""
+    _deliver(tax.close_tax_years(store, options.at, options.today), options)
+
+
+def _evaluate(store: Store, options: argparse.Namespace) -> None:
+    """Score the models on held-out data, and keep the scores."""
+    _deliver(models.evaluate_models(store, options.at.date()), options)
+
+
 def _query(store: Store, options: argparse.Namespace) -> None:
     """Run a query, without changing the store."""
     store.spark.conf.set(AS_OF, options.at.isoformat())
+    store.spark.conf.set(TODAY, options.today.isoformat())
     store.spark.conf.set(WINDOW_DAYS, options.days)
     location = options.store
     if options.inputs:
@@ -131,7 +153,7 @@ def _landed(store: Store, options: argparse.Namespace) -> Store:
 
 
 def _window(options: argparse.Namespace) -> ReportingWindow:
-    return ReportingWindow(options.at, options.days, options.today or options.at.date())
+    return ReportingWindow(options.at, options.days, options.today)
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -151,6 +173,10 @@ def _utc_instant(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def _utc_day(text: str) -> date:
+    return _utc_instant(text).date()
+
+
 _OPTIONS = {
     "--store": {"required": True, "help": "location of the store"},
     "--conf": {"type": _setting, "action": "append", "help": "a Spark setting, as KEY=VALUE"},
@@ -158,7 +184,7 @@ _OPTIONS = {
     "--inputs": {"required": True, "help": "folder in which the inputs have landed"},
     "--at": {"type": _utc_instant, "default": "now", "help": "reporting instant (default: now)"},
     "--days": {"type": int, "default": DEFAULT_WINDOW_DAYS, "help": "number of daily cutoffs"},
-    "--today": {"type": date.fromisoformat, "help": "day of the snapshot (default: that of --at)"},
+    "--today": {"type": _utc_day, "default": "now", "help": "day of the snapshot (default: now)"},
     "--run-id": {"help": "name under which a stopped run can be resumed"},
     "--output": {"help": "new folder for the result (default: print its first rows)"},
     "--format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
@@ -184,11 +210,15 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, "--inputs", "--run-id")
     command("archive", _archive, "--inputs")
     command("build", _build, *window, "--run-id")
+    command("totals", _totals)
     command("run", _run, "--inputs", *window, "--run-id")
     command("restate", _restate, "--inputs", *window, *result)
     command("value-requests", _value_requests, "--inputs", *window)
     command("tax", _tax, "--at", "--output")
-    query = command("query", _query, "--at", "--days", *result)
+    command("amend", _amend, "--inputs", "--at", "--run-id", *result)
+    command("close", _close, "--at", "--today", *result)
+    command("evaluate", _evaluate, "--at", *result)
+    query = command("query", _query, *window, *result)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--inputs", help="folder of landed inputs, for the queries that read them")
     stream = command("stream", _stream, "--inputs", "--files-per-batch", "--every")

@@ -28,8 +28,8 @@ class ReportingWindow:
     today: date
 
     def __post_init__(self):
-        if self.days < 1:
-            raise ValueError(f"A reporting window needs at least one day, not {self.days}")
+        if self.days < 0:
+            raise ValueError(f"A reporting window cannot have {self.days} days")
         if self.end.tzinfo is not None:
             raise ValueError("The end of a reporting window is a naive datetime, meant as UTC")
 
@@ -67,6 +67,8 @@ def accumulate(
 
     Changes are summed per day first, so a key has at most one row per day when it is sorted.
     """
+    if not window.days:
+        changes = changes.limit(0)
     daily = changes.groupBy(*keys, "date").agg(*[F.sum(name).alias(name) for name in measures])
     in_order = Window.partitionBy(*keys).orderBy("date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

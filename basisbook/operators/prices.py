@@ -71,7 +71,9 @@ def current_prices(snapshot: DataFrame) -> DataFrame:
 
 def daily_prices(history: DataFrame, snapshot: DataFrame, today: date) -> DataFrame:
     """The `price` per `symbol` and `date`: today's from the snapshot alone, others from history."""
-    past = history.where(F.col("date") != today).select("symbol", "date", "price")
+    # Unlike `!=`, this lets Spark see that a filter on today leaves nothing of the history to read.
+    is_another_day = (F.col("date") < today) | (F.col("date") > today)
+    past = history.where(is_another_day).select("symbol", "date", "price")
     return past.unionByName(current_prices(snapshot).withColumn("date", F.lit(today)))
 
 

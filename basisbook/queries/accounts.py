@@ -14,7 +14,7 @@ from basisbook.sources.tables import LEDGER, PRICE_HISTORY
 def monthly_statements(spark: SparkSession, location: str) -> DataFrame:
     """Opening balance, received, sent and closing balance per account, currency and month."""
     ledger = Store(spark, location).read(LEDGER)
-    return as_doubles(statements.monthly_statements(ledger, reporting_window(spark).today))
+    return as_doubles(statements.monthly_statements(ledger, reporting_window(spark).last_day))
 
 
 def holding_periods(spark: SparkSession, location: str) -> DataFrame:

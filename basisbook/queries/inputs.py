@@ -1,6 +1,6 @@
 """What several queries start from. None of them reads the clock, so results can be repeated."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +10,19 @@ from basisbook.sources.store import Store
 from basisbook.sources.tables import LEDGER
 
 AS_OF = "spark.basisbook.asOf"
+TODAY = "spark.basisbook.today"
 WINDOW_DAYS = "spark.basisbook.windowDays"
 
 DEFAULT_AS_OF = "2025-06-30T12:00:00"
+DEFAULT_TODAY = "2025-06-30"
 DEFAULT_WINDOW_DAYS = 365
 
 
 def reporting_window(spark: SparkSession) -> ReportingWindow:
-    """The daily cutoffs up to the session's reporting instant, whose day is today."""
+    """The daily cutoffs up to the session's reporting instant, which may lie before today."""
     as_of = datetime.fromisoformat(spark.conf.get(AS_OF, DEFAULT_AS_OF))
-    return ReportingWindow.ending(as_of, int(spark.conf.get(WINDOW_DAYS, str(DEFAULT_WINDOW_DAYS))))
+    days = int(spark.conf.get(WINDOW_DAYS, str(DEFAULT_WINDOW_DAYS)))
+    return ReportingWindow(as_of, days, date.fromisoformat(spark.conf.get(TODAY, DEFAULT_TODAY)))
 
 
 def valuation_inputs(

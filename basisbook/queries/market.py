@@ -64,5 +64,5 @@ def coin_correlations(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _yesterday(spark: SparkSession) -> date:
-    """The last day whose price is final."""
-    return reporting_window(spark).today - timedelta(days=1)
+    """The last day whose price was final at the reporting instant."""
+    return reporting_window(spark).last_day - timedelta(days=1)

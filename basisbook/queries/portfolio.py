@@ -49,7 +49,8 @@ def daily_totals(spark: SparkSession, location: str) -> DataFrame:
     """Each account's total value and cost basis per day, in date order, after a whole build."""
     store = _valuation_branch(spark, location)
     portfolio.build_portfolio(store, reporting_window(spark))
-    return portfolio.stored_totals(store).orderBy(*valuation.ACCOUNT_DAY)
+    by_account = portfolio.stored_totals(store).repartition("account_id")
+    return by_account.sortWithinPartitions(*valuation.ACCOUNT_DAY)
 
 
 def upsert_daily_value(spark: SparkSession, location: str) -> DataFrame:
@@ -105,7 +106,7 @@ def _series_across_builds(
     spark: SparkSession, location: str, series: tables.TableSpec
 ) -> DataFrame:
     store, current = _valuation_branch(spark, location), reporting_window(spark)
-    month_end = current.today.replace(day=1) - timedelta(days=1)
+    month_end = current.last_day.replace(day=1) - timedelta(days=1)
     closing = ReportingWindow(datetime.combine(month_end, MONTH_CLOSE), current.days, current.today)
     for window in (closing, current):
         portfolio.rebuild_positions(store, window)

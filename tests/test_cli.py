@@ -1,8 +1,9 @@
 import csv
 
 from basisbook.cli import main
-from basisbook.queries.inputs import AS_OF, WINDOW_DAYS
+from basisbook.queries.inputs import AS_OF, TODAY, WINDOW_DAYS
 from basisbook.sources import tables
+from basisbook.sources.store import Store
 from tests.support import assert_same_rows, sql_result, transaction, tuples, write_rows
 
 NOON = "2025-06-30T14:00+02:00"
@@ -15,7 +16,7 @@ def test_a_day_in_the_life_of_a_store(spark, store, data_dir, tmp_path):
         main([command, "--store", store.folder.uri, *map(str, options)], spark)
 
     run("init", "--adopt", sample)
-    run("run", "--inputs", sample, "--at", NOON, "--run-id", "monday")
+    run("run", "--inputs", sample, "--at", NOON, "--today", "2025-06-30", "--run-id", "monday")
     totals = sql_result("refresh_and_revalue", sample)
     values = [{name: row[name] for name in tables.DAILY_VALUE.columns} for row in totals]
     assert_same_rows(store.read(tables.DAILY_VALUE), values)
@@ -29,7 +30,7 @@ def test_a_day_in_the_life_of_a_store(spark, store, data_dir, tmp_path):
 
 
 def test_a_query_at_another_instant_is_written_as_csv(spark, tmp_path, configure):
-    for setting in (AS_OF, WINDOW_DAYS):
+    for setting in (AS_OF, TODAY, WINDOW_DAYS):
         configure(setting, "")
     rows = [transaction("2020-01-01", got=(1, "AAA")), transaction("2020-03-01", got=(2, "AAA"))]
     write_rows(tmp_path / "ledger.parquet", tables.LEDGER, rows)
@@ -40,8 +41,25 @@ def test_a_query_at_another_instant_is_written_as_csv(spark, tmp_path, configure
     assert sorted(months) == ["2020-01-01", "2020-02-01"]
 
 
+def test_a_past_build_is_priced_from_history_and_totals_can_be_updated_alone(spark, tmp_path):
+    snapshot = [{"id": "a-coin", "symbol": "aaa", "current_price": 100}]
+    for spec, rows in {
+        tables.LEDGER: [transaction("2020-01-01", got=(2, "AAA", 5))],
+        tables.PRICE_HISTORY: [("aaa", "2020-01-15", 10)],
+        tables.MARKET_SNAPSHOT: snapshot,
+    }.items():
+        write_rows(tmp_path / f"{spec.name}.parquet", spec, rows)
+    store = Store(spark, str(tmp_path))
+    main(["build", "--store", str(tmp_path), "--at", "2020-01-15T12:00"], spark)
+    assert tuples(store.read(tables.DAILY_VALUE), "value") == [(20,)]
+
+    store.table(tables.PORTFOLIO).replace(store.read(tables.PORTFOLIO).replace(20, 30, "value"))
+    main(["totals", "--store", str(tmp_path)], spark)
+    assert tuples(store.read(tables.DAILY_VALUE), "value") == [(30,)]
+
+
 def test_a_query_can_take_landed_inputs_from_another_folder(spark, tmp_path, configure, capsys):
-    for setting in (AS_OF, WINDOW_DAYS):
+    for setting in (AS_OF, TODAY, WINDOW_DAYS):
         configure(setting, "")
     stored = transaction("2020-01-01")
     write_rows(tmp_path / "ledger.parquet", tables.LEDGER, [stored])

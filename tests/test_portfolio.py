@@ -1,5 +1,8 @@
+import random
+from bisect import bisect_right
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -9,7 +12,8 @@ from basisbook.operators.calendar import ReportingWindow
 from basisbook.operators.cutoffs import portfolio_at_requests
 from basisbook.operators.holdings import holdings_at
 from basisbook.plans import portfolio
-from basisbook.queries.inputs import valuation_inputs
+from basisbook.queries.inputs import AS_OF, TODAY, valuation_inputs
+from basisbook.queries.portfolio import portfolio_as_of
 from basisbook.sources import tables
 from basisbook.sources.store import Store
 from tests.support import assert_same_rows, frame, records, transaction, tuples, write_rows
@@ -130,6 +134,29 @@ def test_the_last_request_that_finds_a_coin_held_wins_its_day(spark, store):
     ]
 
 
+def test_an_account_with_many_holding_periods_and_request_days(spark, any_group_limit):
+    chance, start = random.Random(22), datetime(2024, 1, 1)
+
+    def instants(count):
+        return [start + timedelta(hours=hours) for hours in chance.sample(range(4_000), count)]
+
+    times = sorted(instants(400))
+    quantities = [n // 2 + 1 for n in range(len(times))]
+    ledger = [
+        transaction(when, **{"gave" if n % 2 else "got": (quantities[n], "AAA", 5)})
+        for n, when in enumerate(times)
+    ]
+    requests = [(n, 1, cutoff) for n, cutoff in enumerate(instants(700))]
+    expected = {}
+    for request_id, _, cutoff in requests:
+        if (seen := bisect_right(times, cutoff)) % 2:
+            expected[cutoff.date()] = (cutoff.date(), quantities[seen - 1], request_id)
+    prices = [("aaa", start.date() + timedelta(days), 1) for days in range(170)]
+    specs = (tables.LEDGER, tables.VALUATION_REQUESTS, tables.PRICE_HISTORY)
+    rows = portfolio_at_requests(*map(partial(frame, spark), specs, (ledger, requests, prices)))
+    assert tuples(rows, "date", "quantity", "request_id") == sorted(expected.values())
+
+
 def test_restating_gives_the_table_of_a_full_rebuild(spark, store):
     late = [
         transaction("2024-01-04 01:00", gave=(1, "aaa", 90)),
@@ -174,9 +201,23 @@ def test_huge_quantities_net_to_the_last_decimal_place(spark):
     assert tuples(held, "quantity") == [(Decimal("1e-18"),)]
 
 
-def test_a_window_needs_a_day():
+def test_a_window_may_be_empty_but_not_negative(store):
+    portfolio.build_portfolio(store, ReportingWindow.ending(WINDOW.end, days=0))
+    assert tuples(store.read(tables.PORTFOLIO)) == tuples(store.read(tables.DAILY_VALUE)) == []
     with pytest.raises(ValueError):
-        ReportingWindow.ending(datetime(2024, 1, 5), days=0)
+        ReportingWindow.ending(WINDOW.end, days=-1)
+
+
+@pytest.mark.parametrize(
+    ("as_of", "value", "unread"),
+    [("2024-01-04T12:00", 130, "market_snapshot"), ("2024-01-05T12:00", 140, "price_history")],
+)
+def test_only_today_is_priced_from_the_snapshot(spark, store, configure, as_of, value, unread):
+    configure(TODAY, "2024-01-05")
+    configure(AS_OF, as_of)
+    positions = portfolio_as_of(spark, store.folder.uri)
+    assert tuples(positions.where("coin = 'aaa'"), "value") == [(value,)]
+    assert not any(unread in file for file in positions.inputFiles())
 
 
 def test_the_daily_build_reads_the_ledger_once_and_shuffles_no_daily_rows(spark, data_dir, capsys):
