@@ -1,19 +1,14 @@
 """JSON documents and the numbers in them: strict on syntax, forgiving on content."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    IntegralType,
-    StringType,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, StringType, StructType
 
 from basisbook.functions.amounts import AMOUNT
 
+_END_MARKER = uuid.uuid4().hex
 _MISFIT = "_misfit"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -32,19 +27,18 @@ def with_document(
     else.
     """
     opening = r"\[" if isinstance(schema, ArrayType) else r"\{"
-    # Spark stops reading after the first value. In an envelope, text that ends early or goes on
-    # shows as a syntax error, as a second value, or by hiding the field that follows it.
-    envelope = F.when(
-        text.rlike(rf"\A\s*{opening}"),
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-    )
-    rows = _with_computed_once(rows, name, _open(envelope, schema))
+    # Spark stops reading after the first value. So the text is put in a list, before a marker that
+    # it cannot know: if it ends early or goes on, the marker is not the list's second value.
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
+    after_first = F.slice(F.from_json(marked, ArrayType(StringType()), _STRICT), 2, 2)
+    is_one_value = after_first == F.array(F.lit(_END_MARKER))
+    well_formed = F.when(text.rlike(rf"\A\s*{opening}") & is_one_value, text)
+    rows = _with_computed_once(rows, name, _open(well_formed, schema))
 
     # The typed reader gives up on an array with one odd element; a variant is slower but does not.
-    well_formed = _is_intact(_open(envelope, StringType()))
     salvaged = F.try_variant_get(F.try_parse_json(text), "$", schema.simpleString())
     opened = F.col(name)
-    document = F.when(_is_intact(opened), opened["values"][0]).when(well_formed, salvaged)
+    document = F.when(opened[_MISFIT].isNull(), opened["values"][0]).otherwise(salvaged)
     return _with_computed_once(rows, name, document)
 
 
@@ -71,18 +65,10 @@ def finite(number: Column, number_type: DataType) -> Column:
     return number
 
 
-def _open(envelope: Column, content: DataType) -> Column:
-    schema = (
-        StructType()
-        .add("values", ArrayType(content))
-        .add("complete", BooleanType())
-        .add(_MISFIT, StringType())
-    )
-    return F.from_json(envelope, schema, _STRICT)
-
-
-def _is_intact(opened: Column) -> Column:
-    return opened["complete"] & opened[_MISFIT].isNull() & (F.array_size(opened["values"]) == 1)
+def _open(values: Column, content: DataType) -> Column:
+    """Comma-separated JSON values as the list `values`, and the text as a misfit if any is one."""
+    schema = StructType().add("values", ArrayType(content)).add(_MISFIT, StringType())
+    return F.from_json(F.concat(F.lit('{"values":['), values, F.lit("]}")), schema, _STRICT)
 
 
 def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

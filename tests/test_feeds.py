@@ -28,6 +28,9 @@ NOT_ARRAYS = [
     '[{"id": "a"}]}',
     '[{"id": "a"}], [{"id": "b"}]',
     '[{"id": "a"}], "more": 1',
+    '[]],"x":[[]',
+    '[]],"values":[[]',
+    '[], "end"]',
     "[{'id': 'a'}]",
     '[{"id": "a", "extra": NaN}]',
     '[{"id": "a", "name": tru}, {"id": "b"}]',
