@@ -1,23 +1,20 @@
-"""Trading activity over all accounts, from sketches whose size does not grow with the ledger."""
-
-import math
+"""Trading activity over all accounts, from sketches and counts that tasks reduce before shuffling."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.analytics.swaps import swaps
-from basisbook.functions.amounts import double
+from basisbook.functions.amounts import double, total
 from basisbook.functions.text import symbol_of
 from basisbook.functions.times import month_of
 from basisbook.operators.legs import legs
+from basisbook.sources.scratch import materialize_measured
 
 # 2^13 buckets count distinct values with a standard error of about 1.2%.
 _SKETCH_BITS = 13
 # A quantile's rank is off by at most one in this many.
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# With this many counters, a pair's count is off by about 0.02% of all swaps at most.
-_PAIR_COUNTERS = 10_000
 
 
 def active_accounts(ledger: DataFrame) -> DataFrame:
@@ -59,19 +56,11 @@ def trade_size_quantiles(ledger: DataFrame) -> DataFrame:
 
 
 def frequent_pairs(ledger: DataFrame, min_share: float = 0.0015) -> DataFrame:
-    """The directed currency pairs whose estimated count is at least `min_share` of all swaps.
+    """The directed currency pairs that make up at least `min_share` of all swaps.
 
-    Each task keeps a frequent-items sketch, so the long tail of rare pairs is never shuffled.
+    Tasks count their own pairs before the shuffle, so the counts are exact at little cost.
     """
-    pairs = swaps(ledger).select(F.struct("sent_symbol", "received_symbol").alias("pair"))
-    most_possible = min(math.ceil(2 / min_share), _PAIR_COUNTERS)
-    top = F.call_function(
-        "approx_top_k", F.to_json("pair"), F.lit(most_possible), F.lit(_PAIR_COUNTERS)
-    )
-    return (
-        pairs.agg(top.alias("top"), F.count("*").alias("total_swaps"))
-        .select(F.inline("top").alias("pair", "swaps"), "total_swaps")
-        .where(F.col("swaps") >= min_share * F.col("total_swaps"))
-        .withColumn("pair", F.from_json("pair", pairs.schema["pair"].dataType))
-        .select("pair.*", "swaps", "total_swaps")
-    )
+    pairs = swaps(ledger).groupBy("sent_symbol", "received_symbol").agg(F.count("*").alias("swaps"))
+    pairs, measures = materialize_measured(pairs, swaps=total("swaps"))
+    frequent = pairs.where(F.col("swaps") >= min_share * measures["swaps"])
+    return frequent.withColumn("total_swaps", F.lit(measures["swaps"]).cast("long"))

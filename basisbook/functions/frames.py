@@ -1,5 +1,6 @@
 """Joins and groupings that hold up when one key owns a large share of the rows."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
@@ -15,7 +16,6 @@ from pyspark.sql.types import StructType
 from basisbook.functions import ColumnOrName
 from basisbook.session import fits_broadcast, shuffle_partitions
 
-SALTS = 8
 MAX_BROADCAST_ROWS = 200_000
 
 _SALT = "_salt"
@@ -79,8 +79,9 @@ def lookup_join(
     is_small = dimension_rows <= MAX_BROADCAST_ROWS if counted else fits_broadcast(dimension)
     if is_small:
         return facts.join(F.broadcast(dimension), list(keys), how)
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = _salts(shuffle_partitions(facts.sparkSession))
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(salts)))
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -119,6 +120,11 @@ def map_whole_groups(
     return ordered.mapInArrow(process_partition, schema)
 
 
+def _salts(partitions: int) -> int:
+    """More salts split a hot key further but copy the dimension more often; a root weighs both."""
+    return min(partitions, math.ceil(4 * math.sqrt(partitions)))
+
+
 def _whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.Table, list[range]]]:

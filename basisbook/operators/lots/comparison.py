@@ -9,10 +9,12 @@ from basisbook.operators.lots.average_cost import average_cost_positions
 from basisbook.operators.lots.dearest_first import dearest_first_pieces
 from basisbook.operators.lots.gains import disposals
 from basisbook.operators.lots.oldest_first import oldest_first_pieces
+from basisbook.sources.scratch import materialize
 
 
 def gains_by_method(legs: DataFrame) -> DataFrame:
     """Per account with any of the `lot_legs`, the gain of all its sales under each method."""
+    legs = materialize(legs)
     gains = {
         "oldest_first_gain": (disposals(oldest_first_pieces(legs)), "gain"),
         "highest_cost_gain": (disposals(dearest_first_pieces(legs)), "gain"),

@@ -110,7 +110,8 @@ def _take_dearest_first(
 def _split_into_bands(legs: DataFrame) -> DataFrame:
     """Put each lot into a narrower band, and divide each sent leg among the bands that serve it."""
     rank = F.pandas_udf(_unit_cost_ranks, StringType())("details.dollars", "details.quantity")
-    ranked = materialize(legs.withColumn("rank", F.when(F.col("is_lot"), F.struct(rank, "date"))))
+    lots = legs.where("is_lot").withColumn("rank", F.struct(rank, "date"))
+    ranked = materialize(stack(lots, legs.where(~F.col("is_lot"))))
     borders, count = materialize_counted(_borders(ranked.where("is_lot")))
     placed = lookup_join(ranked, borders, _BAND, spread_by=["date"], dimension_rows=count).select(
         *legs.columns,

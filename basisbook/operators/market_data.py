@@ -39,17 +39,19 @@ def delivered_snapshot(
 ) -> DataFrame:
     """The latest valid record of the `count` largest coins among `wanted_ids`."""
     valid = array_records(parsed).where(is_valid(MARKET_SNAPSHOT))
-    latest = latest_per_key(valid, MARKET_SNAPSHOT.key, DELIVERY_ORDER)
-    wanted = latest.join(wanted_ids, "id", "left_semi").drop(*DELIVERY_ORDER)
-    return largest_coins(typed_market_records(wanted), count)
+    wanted = valid.join(wanted_ids, "id", "left_semi")
+    latest = latest_per_key(wanted, MARKET_SNAPSHOT.key, DELIVERY_ORDER).drop(*DELIVERY_ORDER)
+    return largest_coins(typed_market_records(latest), count)
 
 
 def delivered_prices(parsed: DataFrame, user_coins: DataFrame) -> DataFrame:
     """The last point delivered for each mapped symbol and day, with its `response_id`.
 
-    Points are reduced per coin before they are paired with its symbols. Works on streams.
+    Only the charts of mapped coins are taken apart, and their points are reduced per coin before
+    they are paired with its symbols. Works on streams.
     """
-    dated = chart_points(parsed).where(F.col("date").isNotNull()).drop("point_time")
+    mapped = parsed.join(user_coins, "id", "left_semi")
+    dated = chart_points(mapped).where(F.col("date").isNotNull()).drop("point_time")
     latest = latest_per_key(dated, ["id", "date"], DELIVERY_ORDER)
     return latest.join(user_coins, "id").select(*PRICE_HISTORY.columns, "response_id")
 

@@ -122,8 +122,8 @@ def archive_quotes(store: Store, responses: DataFrame) -> None:
 
 def read_catalog_files(store: Store, folder: str) -> DataFrame:
     """The records of a landing folder of catalogue files; corrupt files are set aside."""
-    parsed = landing.parse_catalog_files(store.spark, folder)
-    set_aside(store, failed_responses(landing.corrupt_files(parsed), feeds.CATALOG_FEED))
+    parsed = materialize(landing.parse_catalog_files(store.spark, folder))
+    set_aside(store, failed_responses(landing.corrupt_files(parsed, folder), feeds.CATALOG_FEED))
     return feeds.array_records(parsed)
 
 

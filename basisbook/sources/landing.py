@@ -1,8 +1,9 @@
 """Landing folders that hold one JSON file per response, named `<response_id>.json`."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -44,14 +45,23 @@ def parse_catalog_files(spark: SparkSession, location: str) -> DataFrame:
     return with_document(named, "body", F.col("value"), ArrayType(COIN_LIST.schema)).drop("value")
 
 
-def corrupt_files(parsed: DataFrame) -> DataFrame:
+def corrupt_files(parsed: DataFrame, location: str) -> DataFrame:
     """The `response_id` and `failure` of every file that `parse_catalog_files` got no body from.
 
-    Spark skips empty files when it reads, so its listing of the folder is the starting point.
+    Spark skips empty files when it reads, so a task looks for those in the folder's listing.
     """
-    paths = pa.table({"path": pa.array(parsed.inputFiles(), pa.string())})
-    listed = parsed.sparkSession.createDataFrame(paths).select(_response_id("path")).dropna()
-    corrupt = listed.join(parsed.where(F.col("body").isNotNull()), "response_id", "left_anti")
+    spark = parsed.sparkSession
+    uri = Folder(spark, location).uri
+
+    def find_empty_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = arrow_location(uri)
+        listing = files.get_file_info(fs.FileSelector(folder))
+        names = [file.base_name for file in listing if file.size == 0]
+        yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+    empty = spark.range(1, numPartitions=1).mapInArrow(find_empty_files, "name string")
+    unreadable = parsed.where(F.col("body").isNull()).select("response_id")
+    corrupt = unreadable.union(empty.select(_response_id("name"))).dropna()
     return corrupt.withColumn("failure", F.lit(BAD_PAYLOAD))
 
 

@@ -82,6 +82,8 @@ def test_a_salted_join_spreads_a_hot_key(skewed, configure):
     joined = frames.lookup_join(skewed, skewed.select("key").distinct(), ["key"])
     assert joined.count() == 90_000
     assert largest_task(joined) < 15_000
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.min("key").alias("smallest_key"))
+    assert tuples(tasks, "smallest_key").count((0,)) > 8
 
 
 def test_adaptive_execution_splits_a_join_to_an_aggregate(skewed, configure):
