@@ -47,7 +47,7 @@ _SHARD = [*_SCOPE, "cluster"]
 _CENTRES = 8
 _LLOYD_STEPS = 8
 _OVERLAP = 3
-_BEAM = 16
+_BEAM = proximity_graph.DEGREE
 _ATTEMPTS = 4
 # A search goes on through points up to this many times the linking gap away.
 _REACH = 2.0
