@@ -94,7 +94,8 @@ def _mark_shared(records: np.ndarray, across_keys: bool) -> tuple[np.ndarray, np
     records = records.take(np.argsort(records[:, _PRINT]), axis=0)
     starts = run_starts(records[:, _PRINT])
     tied = np.flatnonzero(~(starts & np.roll(starts, -1)))
-    records[tied] = records[tied[np.lexsort(records[tied].T)]]
+    high, place, *prints = records[tied].T
+    records[tied] = records[tied[np.lexsort([place, high, *reversed(prints)])]]
 
     is_first = run_starts(*records[:, _PRINT:].T)
     new_key = run_starts(records[:, _HIGH], records[:, _PLACE] >> 32)

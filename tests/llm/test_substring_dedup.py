@@ -45,6 +45,14 @@ def test_a_single_window_is_found_at_every_alignment_and_a_shorter_match_at_none
     assert sum(row["n_removed"] == 35 for row in found) >= 2 * 21 * 21 - 10
 
 
+def test_passages_with_any_number_of_overlapping_excerpts(spark):
+    chance = random.Random(24)
+    book = corpora.invented_words(chance, 3_000)
+    excerpts = [book[at : at + chance.randint(20, 70)] for at in chance.sample(range(3_000), 300)]
+    texts = [" ".join([corpora.prose(chance, n % 30), *words]) for n, words in enumerate(excerpts)]
+    check(spark, [*enumerate(texts)], 35)
+
+
 def test_odd_documents(spark):
     documents = [*corpora.odd_documents(random.Random(2), 120_000), (1, "la " * 36), (2, "x " * 35)]
     spans = {row["doc_id"]: row["removed_spans"] for row in check(spark, documents, 35)}
