@@ -1,4 +1,4 @@
-"""Trading activity over all accounts, from sketches and counts that tasks reduce before shuffling."""
+"""Trading activity over all accounts, from sketches and counts that tasks reduce first."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -103,7 +103,7 @@ def _purchases(ledger: DataFrame) -> DataFrame:
 
 
 def _popularity_ranks(bought: DataFrame) -> DataFrame:
-    """Each symbol's number of `buyers` and its `rank` by them, ties going to the smallest symbol."""
+    """Each symbol's number of `buyers` and its `rank` by them, ties going to the smallest."""
     order = F.struct(-F.count("*"), "symbol").cast("struct<fewer_buyers:long,symbol:string>")
     symbols = bought.groupBy("symbol").agg(
         F.count("*").alias("buyers"), order.alias("order"), F.lit(0).alias("all")

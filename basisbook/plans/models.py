@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 def classify_transactions(store: Store, day: date) -> DataFrame:
     """Types for untyped rows and for those of the day's year, learned from earlier years."""
     predictions = transaction_types.classify_transactions(store.read(LEDGER), _new_year(day))
-    return _scored(store, "transaction_types", day, predictions, transaction_types.held_out_accuracy)
+    return _scored(store, "types", day, predictions, transaction_types.held_out_accuracy)
 
 
 def forecast_volume(store: Store, day: date) -> DataFrame:

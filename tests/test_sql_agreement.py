@@ -14,6 +14,8 @@ from tests.support import assert_same_rows, records, sql_result
 
 # The queries whose method differs most from the obvious one.
 INTRICATE = [
+    "carry_basis_across_transfers",
+    "close_tax_years",
     "daily_coin_exposure",
     "daily_totals_last_known_price",
     "holding_periods",
@@ -87,4 +89,4 @@ def test_every_query_runs_on_empty_tables(spark, tmp_path):
         Store(spark, str(tmp_path)).table(spec).create()
     results = run_all(spark, all_queries(), tmp_path)
     with_rows = {name for name, rows in results.items() if rows.result()}
-    assert with_rows == {"init_store", "store_violations"}
+    assert with_rows == {"init_store", "store_violations", "model_scores"}

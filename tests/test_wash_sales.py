@@ -105,7 +105,8 @@ def test_a_wash_sale_within_one_day(spark):
 
 def test_a_gain_on_the_same_days_does_not_hide_a_loss(spark):
     ledger = [buy("2024-01-01 09:00", 1, 100), buy("2024-01-01 10:00", 1, 20)]
-    ledger += [sell(f"2024-03-01 {hour}:00", 1, 60) for hour in (11, 12)] + [buy("2024-03-05", 1, 9)]
+    ledger += [sell(f"2024-03-01 {hour}:00", 1, 60) for hour in (11, 12)]
+    ledger.append(buy("2024-03-05", 1, 9))
     assert adjusted(spark, ledger, "disallowed_loss", "gain") == [(40, 0), (0, 40), (0, None)]
 
 
@@ -115,11 +116,12 @@ def unit_by_unit(ledger):
     for row in ledger:
         if row["received_currency"] == "AAA":
             count, day = row["received_quantity"], row["date"].date()
-            unit = {"bought": row["date"], "sold": None, "from": day, "replaces": False, "washed": 0}
+            unit = {"bought": row["date"], "sold": None, "from": day, "used": False, "washed": 0}
             units += [unit | {"cost": row["received_cost_basis"] / count} for _ in range(count)]
         else:
             for unit in units[unsold : unsold + row["sent_quantity"]]:
-                unit |= {"sold": row["date"], "got": row["received_quantity"] / row["sent_quantity"]}
+                price = row["received_quantity"] / row["sent_quantity"]
+                unit |= {"sold": row["date"], "got": price}
                 unsold += 1
 
     def part(unit):
@@ -127,18 +129,19 @@ def unit_by_unit(ledger):
 
     for piece in sorted({part(unit)[:2] for unit in units[:unsold]}):
         for unit in sorted((unit for unit in units if part(unit)[:2] == piece), key=part):
-            loss = fmean(other["cost"] for other in units if part(other) == part(unit)) - unit["got"]
+            cost = fmean(other["cost"] for other in units if part(other) == part(unit))
+            loss = cost - unit["got"]
             replacements = (
                 other
                 for other in units
-                if not other["replaces"] and other["bought"] > unit["bought"]
+                if not other["used"] and other["bought"] > unit["bought"]
                 if abs((other["bought"].date() - unit["sold"].date()).days) <= 30
                 if not other["sold"] or other["sold"] > unit["sold"]
             )
             if loss > 1e-6 and (other := next(replacements, None)):
                 other["from"] -= unit["sold"].date() - unit["from"]
                 other["cost"] += loss
-                other["replaces"], unit["washed"] = True, loss
+                other["used"], unit["washed"] = True, loss
     parts = defaultdict(list)
     for unit in units:
         parts[part(unit)].append((1, unit["cost"], unit["washed"]))

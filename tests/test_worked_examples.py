@@ -39,8 +39,8 @@ def june(day):
     return date(2025, 6, day)
 
 
-def quote(symbol, price, market_cap=None, coin=None):
-    return {"id": coin or symbol, "symbol": symbol, "current_price": price, "market_cap": market_cap}
+def quote(symbol, price, cap=None, coin=None):
+    return {"id": coin or symbol, "symbol": symbol, "current_price": price, "market_cap": cap}
 
 
 def test_net_positions_are_exact_at_both_thresholds(check):
@@ -132,8 +132,8 @@ def test_a_balance_of_exactly_zero_ends_a_negative_spell(check):
         transaction(jan(4), got=("0.3", "AAA")),
         transaction(jan(5), gave=(TINY, "AAA")),
     ]
-    spells = [(1, "AAA", jan(1), jan(4), 3, -0.3, jan(1)), (1, "AAA", jan(5), None, 1, -1e-18, jan(5))]
-    check(accounts.negative_balance_spells, spells, ledger=ledger)
+    spells = [(jan(1), jan(4), 3, -0.3, jan(1)), (jan(5), None, 1, -1e-18, jan(5))]
+    check(accounts.negative_balance_spells, [(1, "AAA", *spell) for spell in spells], ledger=ledger)
 
 
 def test_exactly_twice_or_half_the_market_value_is_not_off_market(check):
@@ -225,8 +225,9 @@ def test_the_index_weighs_by_the_day_before_and_skips_days_without_members(check
 def test_candles_skip_unpriced_days_and_weigh_by_positive_volumes(check):
     days = [(1, 0, 99), (2, 4, 1), (3, 9, -5), (4, 2, None), (30, 8, 3)]
     history = [("a", june(day), price, None, volume) for day, price, volume in days]
-    expected = [("a", june(1), 4, 4, 9, 2, 8, 4, 7), ("a", date(2025, 7, 1), 1, 5, 5, 5, 5, 0, None)]
-    check(market.monthly_candles, expected, price_history=[*history, ("a", "2025-07-01", 5)])
+    july = date(2025, 7, 1)
+    expected = [("a", june(1), 4, 4, 9, 2, 8, 4, 7), ("a", july, 1, 5, 5, 5, 5, 0, None)]
+    check(market.monthly_candles, expected, price_history=[*history, ("a", july, 5)])
 
 
 def test_the_251st_coin_counts_towards_the_market_but_is_not_listed(check):
@@ -255,6 +256,8 @@ def test_only_stored_days_with_other_values_are_revisions(check):
     days = [JAN_1 + n * 86_400_000 for n in range(4)]
     prices = ", ".join(f"[{day}, {price}]" for day, price in zip(days, ["15e-1", "null", 3, 4]))
     caps = ", ".join(f"[{day}, {cap}]" for day, cap in zip(days, ["null", "null", TINY]))
+    chart = f'{{"prices": [{prices}], "market_caps": [{caps}]}}'
+    stored = [("a", "2024-01-01", "1.5"), ("a", "2024-01-02", 2), ("a", "2024-01-03", 3, 0)]
     check(
         feeds.price_revisions,
         [
@@ -262,8 +265,8 @@ def test_only_stored_days_with_other_values_are_revisions(check):
             ("a", date(2024, 1, 3), 3, 3, False, True, False),
         ],
         user_coins=[("a", "coin")],
-        price_history=[("a", "2024-01-01", "1.5"), ("a", "2024-01-02", 2), ("a", "2024-01-03", 3, 0)],
-        chart_responses=[response(1, f'{{"prices": [{prices}], "market_caps": [{caps}]}}', id="coin")],
+        price_history=stored,
+        chart_responses=[response(1, chart, id="coin")],
     )
 
 
@@ -271,7 +274,9 @@ def test_the_reason_to_refetch_is_that_of_todays_last_attempt(check):
     # Made-up responses, some of them broken on purpose.
     attempts = [("done", "{}", 200), ("done", "", 429), ("slow", "{}", 502), ("slow", "{}", 429)]
     attempts += [("cut", "", 429), ("cut", '{"prices": [', 200), ("lost", None, None)]
-    charts = [response(n, body, status=code, id=coin) for n, (coin, body, code) in enumerate(attempts)]
+    charts = [
+        response(n, body, status=code, id=coin) for n, (coin, body, code) in enumerate(attempts)
+    ]
     check(
         feeds.charts_to_refetch,
         [
