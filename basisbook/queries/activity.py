@@ -42,5 +42,5 @@ def approx_trade_size_quantiles(spark: SparkSession, location: str) -> DataFrame
 
 
 def approx_frequent_pairs(spark: SparkSession, location: str) -> DataFrame:
-    """The most traded currency pairs, with approximate counts."""
+    """The most traded currency pairs, with their counts."""
     return activity.frequent_pairs(Store(spark, location).read(LEDGER))
