@@ -1,24 +1,31 @@
 """Finding which of very many fingerprints occur more than once.
 
 A corpus has many fingerprints per document, too many to shuffle as a row each. They travel as
-packed records instead, in one row per task and bucket. A task first settles what repeats among its
-own records and sends on only one witness of each fingerprint. So a fingerprint that a third of the
-corpus shares costs its bucket one record per million that a task reads.
+packed records instead, in one row per task and bucket: first by fingerprint, and those that are
+shared then back by key. A task settles what repeats among its own records, and sends only one
+witness to each fingerprint's bucket. So a fingerprint that a third of the corpus shares costs that
+bucket one record per million that a task reads.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from basisbook.functions.frames import spread
 from basisbook.llm.common.arrays import cut_bytes, matrix_of, nest, run_starts
 from basisbook.llm.common.frames import KEY, text_slices
 from basisbook.session import shuffle_partitions
 
 # For each fingerprint of a batch: its row, its position in that row, and its 64-bit parts.
 Fingerprints = tuple[np.ndarray, np.ndarray, Sequence[np.ndarray]]
+_Batches = Iterator[pa.RecordBatch]
+
+_PACKED = "bucket long, records binary"
+_POSITIONS = "key_high long, key_low int, positions array<int>"
 
 _BUCKET_RECORDS = 400_000
 _TASK_RECORDS = 1_000_000
@@ -44,44 +51,44 @@ def shared_positions(
     number of fingerprints, sizes the buckets and has no bearing on the result.
     """
     partitions = shuffle_partitions(texts.sparkSession)
-    buckets = max(partitions * _BUCKETS_PER_PARTITION, expected // _BUCKET_RECORDS)
+    key_buckets = max(partitions, expected // _BUCKET_RECORDS)
+    buckets = max(partitions * _BUCKETS_PER_PARTITION, key_buckets)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _gather(batches, fingerprint):
+    def deal(batches: _Batches) -> _Batches:
+        slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+        for records in _gather(_records(texts, fingerprint(texts)) for texts in slices):
             records, is_witness = _mark_shared(records, across_keys)
-            bucket = np.where(is_witness, records[:, _PRINT], records[:, _HIGH]) % buckets
-            order = np.argsort(bucket)
-            bucket = bucket[order].astype(np.int64)
-            starts = np.flatnonzero(run_starts(bucket))
-            offsets = np.append(starts, len(bucket)) * records[0].nbytes
-            packed = cut_bytes(records.take(order, axis=0), offsets)
-            yield pa.record_batch({"bucket": bucket[starts], "records": packed})
-
-    def settle(bucket: pa.Table) -> pa.Table:
-        records = matrix_of(bucket["records"].combine_chunks(), np.uint64, _PRINT + parts)
-        records, _ = _mark_shared(records, across_keys)
-        return _by_key(records[records[:, _PLACE] & 1 == 1])
+            yield _pack(records, np.where(is_witness, *records.T[[_PRINT, _HIGH]]) % buckets)
+
+    def settle(batches: _Batches) -> _Batches:
+        marked = (_mark_shared(bucket, across_keys)[0] for bucket in _unpack(batches, parts))
+        for shared in _gather(records[records[:, _PLACE] & 1 == 1, :_PRINT] for records in marked):
+            yield _pack(shared, shared[:, _HIGH] % key_buckets)
+
+    def list_by_key(batches: _Batches) -> _Batches:
+        return map(_by_key, _unpack(batches, 0))
+
+    def by_bucket(packed: DataFrame) -> DataFrame:
+        return spread(packed, "bucket").sortWithinPartitions("bucket")
 
     # In a fixed order, a task that is run again sends every record to the same bucket as before.
-    dealt = texts.sortWithinPartitions(*KEY).mapInArrow(deal, "bucket long, records binary")
-    found = dealt.groupBy("bucket").applyInArrow(
-        settle, "key_high long, key_low int, positions array<int>"
-    )
-    positions = F.array_distinct(F.flatten(F.collect_list("positions")))
-    return found.groupBy(*KEY).agg(positions.alias("positions"))
-
-
-def _gather(
-    batches: Iterator[pa.RecordBatch], fingerprint: Callable[[pa.RecordBatch], Fingerprints]
-) -> Iterator[np.ndarray]:
-    """The records of all batches, about `_TASK_RECORDS` at a time."""
+    dealt = texts.sortWithinPartitions(*KEY).mapInArrow(deal, _PACKED)
+    settled = by_bucket(dealt).mapInArrow(settle, _PACKED)
+    return by_bucket(settled).mapInArrow(list_by_key, _POSITIONS)
+
+
+def _records(texts: pa.RecordBatch, fingerprints: Fingerprints) -> np.ndarray:
+    rows, positions, prints = fingerprints
+    high, low = (texts[name].to_numpy().astype(np.uint64)[rows] for name in KEY)
+    return np.column_stack([high, low << 32 | positions.astype(np.uint64) << 1, *prints])
+
+
+def _gather(portions: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The records of all portions, about `_TASK_RECORDS` at a time."""
     gathered, count = [], 0
-    for texts in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-        rows, positions, prints = fingerprint(texts)
-        high, low = (texts[name].to_numpy().astype(np.uint64)[rows] for name in KEY)
-        place = low << 32 | positions.astype(np.uint64) << 1
-        gathered.append(np.column_stack([high, place, *prints]))
-        count += len(rows)
+    for records in portions:
+        gathered.append(records)
+        count += len(records)
         if count >= _TASK_RECORDS:
             yield np.concatenate(gathered)
             gathered, count = [], 0
@@ -89,6 +96,23 @@ def _gather(
         yield np.concatenate(gathered)
 
 
+def _pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(buckets)
+    buckets = buckets[order].astype(np.int64)
+    starts = np.flatnonzero(run_starts(buckets))
+    offsets = np.append(starts, len(buckets)) * records[0].nbytes
+    packed = cut_bytes(records.take(order, axis=0), offsets)
+    return pa.record_batch({"bucket": buckets[starts], "records": packed})
+
+
+def _unpack(batches: _Batches, parts: int) -> Iterator[np.ndarray]:
+    """The records of one bucket after another, from rows that are sorted by bucket."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for _, bucket in groupby(rows, itemgetter(0)):
+        packed = b"".join(records for _, records in bucket)
+        yield np.frombuffer(packed, np.uint64).reshape(-1, _PRINT + parts)
+
+
 def _mark_shared(records: np.ndarray, across_keys: bool) -> tuple[np.ndarray, np.ndarray]:
     """The distinct records with their "shared" bit set, and which is each fingerprint's first."""
     records = records.take(np.argsort(records[:, _PRINT]), axis=0)
@@ -107,10 +131,11 @@ def _mark_shared(records: np.ndarray, across_keys: bool) -> tuple[np.ndarray, np
     return records.compress(distinct, axis=0), is_first[distinct]
 
 
-def _by_key(records: np.ndarray) -> pa.Table:
-    records = records[np.argsort(records[:, _HIGH])]
-    high, low = records[:, _HIGH].astype(np.int64), (records[:, _PLACE] >> 32).astype(np.int32)
+def _by_key(records: np.ndarray) -> pa.RecordBatch:
+    records = records[np.lexsort([records[:, _PLACE], records[:, _HIGH]])]
+    high, place = records[run_starts(*records.T)].T
+    high, low = high.astype(np.int64), (place >> 32).astype(np.int32)
     starts = run_starts(high, low)
-    positions = (records[:, _PLACE].astype(np.uint32) >> 1).astype(np.int32)
+    positions = (place.astype(np.uint32) >> 1).astype(np.int32)
     lists = nest(np.cumsum(starts) - 1, positions, starts.sum())
-    return pa.table([high[starts], low[starts], lists], [*KEY, "positions"])
+    return pa.record_batch([high[starts], low[starts], lists], [*KEY, "positions"])
