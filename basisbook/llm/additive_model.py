@@ -34,7 +34,7 @@ class AdditiveModel:
     def fit(
         cls, features: np.ndarray, labels: np.ndarray, *, cycles: int = 40, pairs: int = 8
     ) -> "AdditiveModel":
-        """Learn from a row of features for each label of 0 or 1. Without rows, all scores are ½."""
+        """Learn from a row of features for each label of 0 or 1. Without rows, scores are ½."""
         edges = [_bin_edges(column) for column in features.T]
         intercept = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
         booster = _Booster(_binned(features, edges), labels, np.full(len(labels), intercept))
@@ -86,7 +86,7 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _bin_edges(values: np.ndarray) -> np.ndarray:
-    """Half of the edges are quantiles; the others are evenly spaced, to tell rare extremes apart."""
+    """Half of the edges are quantiles; the rest are evenly spaced, to tell extremes apart."""
     if not len(values):
         return values
     steps = np.linspace(0, 1, _BINS // 2 + 1)[1:-1]

@@ -103,7 +103,7 @@ def _lines(carried: DataFrame) -> DataFrame:
 
 
 def _keepers(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """For each line that may have to go somewhere, the one place where it stays, if there is one."""
+    """For each line that may have to go somewhere, the one place where it stays, if any."""
     distinct = lines.groupBy(*KEY).agg(
         F.min("place").alias("place"), F.count("*").alias("copies"), F.first("text").alias("text")
     )

@@ -87,7 +87,7 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's number of pieces, with digests of their ids and of the text they decode to."""
+    """Each document's number of pieces, with digests of their ids and of their decoded text."""
     model = load_piece_model()
     coded = decode_pieces(encode_pieces(_texts(spark, location), model), model)
     return coded.select(

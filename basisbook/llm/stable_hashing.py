@@ -23,7 +23,7 @@ class StableHashes:
     width: float
 
     def buckets(self, vectors: Vectors, probes: int = 1) -> np.ndarray:
-        """For each vector and table its own bucket, and up to `probes` - 1 more, likeliest first."""
+        """Per vector and table, its own bucket, and up to `probes` - 1 more, likeliest first."""
         shape, size = (self.tables, self.projections), self.tables * self.projections
         # Drawn row by row, so that a direction's leading parts do not depend on the batch's width.
         directions = np.random.default_rng(1).standard_normal((vectors.values.shape[1], size))
@@ -37,7 +37,8 @@ class StableHashes:
         own = (slots.astype(np.int64) * factors).sum(axis=2) + salts.astype(np.int64)
         by_closeness = np.argsort(np.minimum(within, 1 - within), axis=2)
         steps = np.take_along_axis(np.where(within < 0.5, -factors, factors), by_closeness, 2)
-        return mix(own[..., None] + steps @ probe_order(self.projections, probes).T).astype(np.int64)
+        shifted = own[..., None] + steps @ probe_order(self.projections, probes).T
+        return mix(shifted).astype(np.int64)
 
 
 def probe_order(projections: int, probes: int) -> np.ndarray:

@@ -100,7 +100,7 @@ def _mean(rows: np.ndarray, values: np.ndarray, counts: np.ndarray) -> np.ndarra
 
 
 def _variety(rows: np.ndarray, items: np.ndarray, row_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's number of distinct items, by 40 of their bits, and its most frequent one's count."""
+    """Each row's number of distinct items, by 40 of their bits, and the commonest one's count."""
     cells = np.sort(rows << 40 | items.astype(np.int64) & (1 << 40) - 1)
     starts = np.flatnonzero(run_starts(cells))
     owners, top = cells[starts] >> 40, np.zeros(row_count, np.int64)

@@ -58,7 +58,8 @@ def words_of(text: str | None) -> list[str]:
 
 def invented_words(chance: random.Random, count: int) -> list[str]:
     """Words that seldom repeat, some with characters of several bytes."""
-    return ["".join(chance.choices("abcdeilmnorstué猫", k=chance.randint(2, 7))) for _ in range(count)]
+    letters = "abcdeilmnorstué猫"
+    return ["".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(count)]
 
 
 def prose(chance: random.Random, count: int) -> str:

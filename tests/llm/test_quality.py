@@ -69,7 +69,8 @@ def test_odd_documents_and_labels(spark):
     model = fit_quality_model(rows, labels_of(spark, labels), max_examples=50)
     found = records(score_quality(rows, model))
     assert corpora.passed_through(found) and len(found) == len(documents)
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in found)
+    assert all(0 <= row["score"] <= 1 for row in found)
+    assert all(row["predicted"] == (row["score"] >= 0.3) for row in found)
     verdicts = {row["doc_id"]: (row["predicted"], row["score"]) for row in found}
     assert [verdicts[n][0] for n in range(60, 80)] == [0, 1] * 10
     assert verdicts[900] == verdicts[901]

@@ -73,4 +73,5 @@ def test_a_model_of_another_type_is_refused(piece_model_file, tmp_path):
 
 
 def test_no_documents(spark, model):
-    assert records(decode_pieces(encode_pieces(corpora.documents_of(spark, []), model), model)) == []
+    encoded = encode_pieces(corpora.documents_of(spark, []), model)
+    assert records(decode_pieces(encoded, model)) == []
