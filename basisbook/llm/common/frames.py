@@ -114,6 +114,15 @@ def save(rows: DataFrame) -> DataFrame:
     return save_counted(rows)[0]
 
 
+def sample_by_hash(rows: DataFrame, size: int, *identity: str) -> DataFrame:
+    """The `size` rows whose `identity` hashes lowest, in that order.
+
+    A filter leaves about twice as many first, or each partition would send that many to one task.
+    """
+    rank, share = F.xxhash64(*identity), (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(rank / 2.0**64 + 0.5 <= share).orderBy(rank).limit(size)
+
+
 def sum_before(rows: DataFrame, keys: Sequence[str], order: str, value: Column) -> DataFrame:
     """Add `before`, the sum of `value` over the earlier rows of each key, however many it has.
 

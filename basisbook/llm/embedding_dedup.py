@@ -33,6 +33,7 @@ from basisbook.llm.common.frames import (
     carry,
     key_of,
     map_batches,
+    sample_by_hash,
     save,
     save_counted,
 )
@@ -91,7 +92,7 @@ def near_duplicate_vectors(
         .agg(*[F.first(name).alias(name) for name in ("label", "vector")], F.count("*").alias("n"))
         .withColumns({"width": F.size("vector"), "vertex": F.monotonically_increasing_id()})
     )
-    sample = points.orderBy(*KEY).limit(max(sample_points, audit_points)).toArrow()
+    sample = sample_by_hash(points, max(sample_points, audit_points), *KEY).toArrow()
     truth = _true_links(points, sample[:audit_points], min_cosine)
 
     for attempt in range(_ATTEMPTS):

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from basisbook.functions.frames import first_per_key, map_whole_groups, stack
 from basisbook.llm.common.arrays import nest, place_in_run, run_starts, unnest
-from basisbook.llm.common.frames import ROW, carry, map_batches, save, save_counted
+from basisbook.llm.common.frames import ROW, carry, map_batches, sample_by_hash, save, save_counted
 from basisbook.llm.common.tiles import TILE, tile
 from basisbook.llm.common.vectors import Vectors, has_direction
 from basisbook.llm.stable_hashing import StableHashes
@@ -64,7 +64,7 @@ def nearest_neighbours(
         raise ValueError("k must be positive, and min_recall at most target_recall and 1")
     queries, points = (_usable(rows, id_column, vector_column) for rows in (queries, embeddings))
     count = points.count()
-    sample = queries.orderBy(F.xxhash64("id", "vector")).limit(2 * sample_queries).toArrow()
+    sample = sample_by_hash(queries, 2 * sample_queries, "id", "vector").toArrow()
     truth = _true_neighbours(sample, points, k)
     hashes, probes = _fit(sample[:sample_queries], truth.toArrow(), count, tables, target_recall)
     audited = sample["id"][sample_queries:].to_pylist() or sample["id"].to_pylist()

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from basisbook.functions.frames import lookup_join
 from basisbook.llm.additive_model import AdditiveModel
 from basisbook.llm.common.arrays import nest, struct_of
-from basisbook.llm.common.frames import carry, carry_texts, save_counted, text_function, unfold
+from basisbook.llm.common.frames import (
+    carry,
+    carry_texts,
+    sample_by_hash,
+    save,
+    save_counted,
+    text_function,
+    unfold,
+)
 from basisbook.llm.text_features import FEATURES, text_features
 
 
@@ -35,11 +43,11 @@ def fit_quality_model(
         .where(F.col("label").isin(0, 1))
     )
     texts = carry_texts(documents, id_column, text_column)
-    known = agreed.join(texts.select("id").distinct(), "id")
-    picked, count = save_counted(known.orderBy(F.xxhash64("id")).limit(max_examples))
+    known = save(agreed.join(texts.select("id").distinct(), "id"))
+    picked, count = save_counted(sample_by_hash(known, max_examples, "id"))
     labelled = lookup_join(texts, picked, ["id"], spread_by=["key_high"], dimension_rows=count)
     measure = text_function(_feature_lists, "array<double>")
-    measured, _ = save_counted(labelled.select("key_high", "label", measure("text").alias("x")))
+    measured = save(labelled.select("key_high", "label", measure("text").alias("x")))
     examples = measured.orderBy("key_high").limit(max_examples).toArrow()
     features = examples["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return AdditiveModel.fit(features, examples["label"].to_numpy())
