@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basisbook.llm import queries
-from basisbook.llm.common.frames import save
 from basisbook.llm.line_dedup import remove_repeated_lines
 from basisbook.llm.minhash_dedup import drop_near_duplicates
 from basisbook.llm.mixing import repeat_copies
 from basisbook.llm.sentence_pieces import decode_pieces, encode_pieces
+from basisbook.sources.scratch import scratch_location, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +71,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. No documents give no rows."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = save(stage(spark, docs, sf_dir))
+    for name, stage in STAGES[:-1]:
+        location = scratch_location(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(location)
+        docs = spark.read.parquet(location)
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
