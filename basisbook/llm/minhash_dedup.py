@@ -7,13 +7,16 @@ quickly. Small nodes are compared exhaustively, crowded ones branch on, and ther
 independent trees as the wanted recall takes. Every link is confirmed on the whole shingle sets.
 
 Only groups are wanted, so documents that are already connected are never compared. Equal sets are
-one vertex. Each vertex is first tried against the most central one that it meets, which joins up a
-large family of near copies in linear time. After that a node is as large as its *outsiders*, those
-beyond its largest connected group.
+one vertex, and each vertex is first tried against the most central one that it meets. A node is
+then as large as its *outsiders*, those beyond its largest connected group. Where that group is a
+large family of near copies, which no branching would part, the outsiders are first compared with a
+random tile of it each. So a family is joined up in linear time.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +44,14 @@ from basisbook.llm.common.tiles import TILE, meetings, tile
 from basisbook.session import max_group_rows
 
 _DOCUMENT = ["document_high", "document_low"]
-_MEMBERS = "node long, vertex long"
+_MEMBERS = StructType().add("node", "long").add("vertex", "long")
 
 # A task branches this many levels before nodes are counted, and that is done this many times.
 _LEVELS_PER_STEP = 3
 _STEPS = 3
 _MAX_TREES = 1_000
-_SMALL_NODE = 256
-_TILE_SETS = 1_024
+# Up to this many outsiders, comparing sketches costs less than the shuffles of another step.
+_SMALL_NODE = 1_024
 _PAIRS_AT_ONCE = 1 << 14
 _FIRST_QUOTA = 4
 _QUOTA_GROWTH = 32
@@ -137,6 +140,45 @@ class Forest:
         return self.branch(sketches, *np.divmod(np.arange(len(sketches) * self.trees), self.trees))
 
 
+class _Links:
+    """The links confirmed so far, and the `component` of each vertex that they have `connected`."""
+
+    def __init__(self, suspects: DataFrame, shingle_words: int, similarity: float):
+        self._suspects, self._similarity = suspects, similarity
+        is_link = text_function(partial(shingles.are_similar, shingle_words, similarity), "boolean")
+        # Otherwise Spark would try to make it a condition of the join that brings the texts.
+        self._is_link = is_link.asNondeterministic()
+        self._links: list[DataFrame] = []
+        self._count = 0
+        self.connected = suspects.select("vertex", "vertex").toDF("vertex", "component").limit(0)
+
+    def propose(self, tiles: DataFrame, quota: int) -> DataFrame:
+        """Each tile's unconnected pairs whose sketches allow a link, `quota` for each outsider."""
+        sketches = self.label(self._suspects.select("vertex", "n_shingles", "tokens", "parity"))
+        members = tiles.select("tile", F.inline("members")).join(sketches, "vertex")
+        compare = partial(_compare, self._similarity, quota)
+        schema = StructType.fromDDL("tile binary, one long, other long, is_over_quota boolean")
+        return map_whole_groups(members, ["tile"], ["vertex"], compare, schema)
+
+    def confirm(self, pairs: DataFrame) -> None:
+        """Link the pairs of `one` and `other` whose whole sets are similar."""
+        pairs = pairs.select("one", "other").distinct()
+        for end in pairs.columns:
+            texts = self._suspects.select("vertex", "text").toDF(end, f"{end}_text")
+            pairs = pairs.join(texts, end)
+        judged = pairs.withColumn("is_link", self._is_link("one_text", "other_text"))
+        links, found = save_counted(judged.where("is_link").select("one", "other"))
+        if found:
+            self._links.append(links)
+            self._count += found
+            self.connected = components(stack(*self._links), self._count)
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add a `label` that vertices share if they are known to be connected."""
+        joined = rows.join(self.connected, "vertex", "left")
+        return joined.withColumn("label", F.coalesce("component", "vertex")).drop("component")
+
+
 def _carry(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """`carry_texts`, with the key renamed: here `KEY` belongs to a shingle set."""
     carried = carry_texts(documents, id_column, text_column)
@@ -147,26 +189,23 @@ def _groups(texts: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     sketch = text_function(partial(shingles.sketch, shingle_words), shingles.SKETCH)
     sketches = save(texts.withColumn("sketch", sketch("text")).select("id", *_DOCUMENT, "sketch.*"))
     suspects = _suspects(texts, sketches.where(F.col("n_shingles") > 0), forest)
-    confirm = partial(_confirm, suspects, shingle_words, forest.similarity)
-
     entering = suspects.select("vertex", "tokens", "positions")
-    members = save(map_batches(entering, partial(_enter, forest), StructType.fromDDL(_MEMBERS)))
-    links, count = confirm(_central_pairs(members))
-    connected = components(links, count)
-    tiles = _leaf_tiles(members, suspects, connected, forest)
+    members = save(map_batches(entering, partial(_enter, forest), _MEMBERS))
+    links = _Links(suspects, shingle_words, forest.similarity)
+    links.confirm(_central_pairs(members))
+    tiles = _leaf_tiles(members, suspects, links, forest)
 
     # Each set tries only its likeliest partners at first. Those that this connects it with need no
-    # comparison, and the quota grows until it has turned no pair away.
-    quota, turned_away = _FIRST_QUOTA, True
-    while turned_away:
-        pairs = _candidate_pairs(tiles, suspects, connected, forest.similarity, quota)
-        pairs, turned_away = save_measured(pairs, F.count_if("is_over_quota"))
-        new_links, new_count = confirm(pairs)
-        if new_count:
-            links, count = stack(links, new_links), count + new_count
-            connected = components(links, count)
+    # comparison, and the quota grows until no tile has turned a pair away.
+    quota = _FIRST_QUOTA
+    while True:
+        pairs, turned_away = save_measured(links.propose(tiles, quota), F.count_if("is_over_quota"))
+        links.confirm(pairs)
+        if not turned_away:
+            break
+        tiles = save(tiles.join(pairs.where("is_over_quota"), "tile", "left_semi"))
         quota *= _QUOTA_GROWTH
-    linked = suspects.join(connected, "vertex").select(*KEY, "component")
+    linked = suspects.join(links.connected, "vertex").select(*KEY, "component")
     # Empty sets are not copies of each other.
     keys = {
         name: F.when(F.col("n_shingles") > 0, F.col(name)).otherwise(F.col(document))
@@ -203,22 +242,12 @@ def _enter(forest: Forest, batch: pa.RecordBatch) -> dict:
 
 
 def _descend(forest: Forest, batch: pa.RecordBatch) -> dict:
-    rows, nodes = forest.branch(batch["tokens"], np.arange(len(batch)), batch["node"].to_numpy())
+    """Each set as a member of the nodes one step below its `nodes`."""
+    rows, parents = unnest(batch["nodes"])
+    rows, nodes = forest.branch(batch["tokens"], rows, parents.to_numpy())
     return {"node": nodes.astype(np.int64), "vertex": batch["vertex"].take(rows)}
 
 
-def _confirm(
-    suspects: DataFrame, shingle_words: int, similarity: float, pairs: DataFrame
-) -> tuple[DataFrame, int]:
-    """The pairs of `one` and `other` whose whole sets are similar, and their number."""
-    for end in ("one", "other"):
-        pairs = pairs.join(suspects.select("vertex", "text").toDF(end, f"{end}_text"), end)
-    is_link = text_function(partial(shingles.are_similar, shingle_words, similarity), "boolean")
-    # Unlike a plain filter, this cannot be pushed into the join as its condition.
-    judged = pairs.select("one", "other", is_link.asNondeterministic()("one_text", "other_text"))
-    return save_counted(judged.toDF("one", "other", "is_link").where("is_link").drop("is_link"))
-
-
 def _central_pairs(members: DataFrame) -> DataFrame:
     """Each vertex with the one that is most often the centre of its nodes.
 
@@ -242,73 +271,76 @@ def _central_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _labelled(rows: DataFrame, connected: DataFrame) -> DataFrame:
-    """Add a `label` that vertices share if they are known to be connected."""
-    joined = rows.join(connected, "vertex", "left")
-    return joined.withColumn("label", F.coalesce("component", "vertex")).drop("component")
-
-
 def _leaf_tiles(
-    members: DataFrame, suspects: DataFrame, connected: DataFrame, forest: Forest
+    members: DataFrame, suspects: DataFrame, links: _Links, forest: Forest
 ) -> DataFrame:
-    """Branch crowded nodes on, and tile the leaves so that all members meet all outsiders."""
-    is_crowded = F.col("outsiders") > min(_SMALL_NODE, max_group_rows(members.sparkSession))
+    """Branch crowded nodes on, and tile the leaves so that all outsiders meet all members."""
     leaves = []
     for step in range(1, _STEPS + 1):
-        labelled = _labelled(members, connected)
-        nodes = (
-            labelled.groupBy("node", "label")
-            .count()
-            .groupBy("node")
-            .agg(
-                F.max_by("label", F.struct("count", "label")).alias("main_label"),
-                (F.sum("count") - F.max("count")).alias("outsiders"),
-            )
-        )
-        mixed = labelled.join(skew_tolerant(nodes.where(F.col("outsiders") > 0)), "node")
-        mixed, crowded = save_measured(mixed, F.count_if(is_crowded))
-        if not crowded or step == _STEPS:
-            leaves.append(mixed)
+        nodes, any_crowded = _open_nodes(members, links)
+        if not any_crowded or step == _STEPS:
+            leaves.append(nodes)
             break
-        leaves.append(mixed.where(~is_crowded))
-        parents = mixed.where(is_crowded).join(suspects.select("vertex", "tokens"), "vertex")
-        members = map_batches(parents, partial(_descend, forest), StructType.fromDDL(_MEMBERS))
-    roles = {"stored": F.col("label") != F.col("main_label"), "probing": F.lit(True)}
-    members = stack(*leaves).withColumns(roles).select("node", "vertex", *roles)
-    return tile(members, ["node"], ["vertex"], _TILE_SETS)
-
+        leaves.append(nodes.where(~F.col("is_crowded")))
+        parents = (
+            nodes.where("is_crowded")
+            .groupBy("vertex")
+            .agg(F.collect_list("node").alias("nodes"))
+            .join(suspects.select("vertex", "tokens"), "vertex")
+        )
+        members = save(map_batches(parents, partial(_descend, forest), _MEMBERS))
+    members = stack(*leaves).select("node", "vertex", "stored", "probing")
+    return save(_distinct_tiles(tile(members, ["node"], ["vertex"], _SMALL_NODE), TILE))
 
-def _candidate_pairs(
-    tiles: DataFrame, suspects: DataFrame, connected: DataFrame, similarity: float, quota: int
-) -> DataFrame:
-    """The unconnected pairs of all tiles whose sketches allow a link, up to `quota` for each set.
 
-    The same few sets tend to form a leaf of many trees, so equal tiles are compared once.
-    """
-    member = F.struct("vertex", "stored", "probing")
-    distinct = (
-        tiles.groupBy("node", *TILE)
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+def _distinct_tiles(members: DataFrame, parts: list[str]) -> DataFrame:
+    """Each `tile` with its `members`, once: the same few sets tend to form a leaf of many trees."""
+    return (
+        members.groupBy("node", *parts)
+        .agg(F.sort_array(F.collect_list(F.struct("vertex", "stored", "probing"))).alias("members"))
         .select("members")
         .distinct()
-        .withColumns(key_of("members"))
-        .select(*KEY, F.inline("members"))
+        .withColumn("tile", F.unhex(F.md5(F.to_json("members"))))
     )
-    sketches = _labelled(suspects.select("vertex", "n_shingles", "tokens", "parity"), connected)
-    compare = partial(_compare, similarity, shingles.least_agreement(similarity), quota)
-    schema = StructType.fromDDL("one long, other long, is_over_quota boolean")
-    pairs = map_whole_groups(distinct.join(sketches, "vertex"), KEY, ["vertex"], compare, schema)
-    return pairs.groupBy("one", "other").agg(F.bool_or("is_over_quota").alias("is_over_quota"))
 
 
-def _compare(
-    similarity: float, least_agreement: int, quota: int, table: pa.Table, tiles: list[range]
-) -> dict:
+def _open_nodes(members: DataFrame, links: _Links) -> tuple[DataFrame, bool]:
+    """The members of the nodes with outsiders, who are `probing`, and whether any node is crowded.
+
+    The outsiders of large families meet random tiles of them for as long as that halves them.
+    """
+    small = min(_SMALL_NODE, max_group_rows(members.sparkSession))
+    is_family, strays_before = F.col("is_crowded") & (F.col("main.count") > small), math.inf
+    outsiders = F.col("size") - F.col("main.count")
+    roles = {"stored": F.lit(True), "probing": F.col("label") != F.col("main.label")}
+    for attempt in count():
+        labelled = links.label(members.select("node", "vertex"))
+        nodes = (
+            labelled.groupBy("node", "label")
+            .count()
+            .groupBy("node")
+            .agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("size"))
+            .where(outsiders > 0)
+            .withColumn("is_crowded", outsiders > small)
+        )
+        members, (crowded, strays) = save_measured(
+            labelled.join(skew_tolerant(nodes), "node").withColumns(roles),
+            F.array(F.count_if("is_crowded"), F.count_if(is_family & F.col("probing"))),
+        )
+        if not 0 < strays <= strays_before / 2:
+            return members, crowded > 0
+        part = F.pmod(F.xxhash64(F.lit(attempt), "node", "vertex"), F.ceil(F.col("size") / small))
+        trials = _distinct_tiles(members.where(is_family).withColumn("part", part), ["part"])
+        links.confirm(links.propose(trials, quota=0))
+        strays_before = strays
+
+
+def _compare(similarity: float, quota: int, table: pa.Table, tiles: list[range]) -> dict:
     """Each set's closest candidates. One more than the quota is returned, as a sign of the rest."""
     vertices, labels, sizes = (table[name].to_numpy() for name in ("vertex", "label", "n_shingles"))
     parity = matrix_of(table["parity"].combine_chunks(), np.uint64, shingles.PARITY_WORDS)
     tokens = matrix_of(table["tokens"].combine_chunks(), np.uint16, shingles.TOKENS)
-    found = [np.zeros((3, 0), np.int64)]
+    least_agreement, found = shingles.least_agreement(similarity), [np.zeros((3, 0), np.int64)]
     for pairs in map(np.array, meetings(table, tiles, _PAIRS_AT_ONCE)):
         pairs = pairs[:, np.not_equal(*labels[pairs])]
         differing = np.bitwise_count(np.bitwise_xor(*parity[pairs])).sum(axis=1, dtype=np.int64)
@@ -319,6 +351,8 @@ def _compare(
         order = np.lexsort([-agreement, pairs[0]])
         pairs = pairs[:, order[agreement[order] >= least_agreement]]
         places = place_in_run(pairs[0])
-        found.append(np.vstack([np.sort(vertices[pairs], axis=0), places])[:, places <= quota])
-    one, other, places = np.hstack(found)
-    return {"one": one, "other": other, "is_over_quota": places == quota}
+        found.append(np.vstack([pairs, places])[:, places <= quota])
+    probing, stored, places = np.hstack(found)
+    one, other = np.sort([vertices[probing], vertices[stored]], axis=0)
+    names = table["tile"].take(probing)
+    return {"tile": names, "one": one, "other": other, "is_over_quota": places == quota}
