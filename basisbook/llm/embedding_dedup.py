@@ -1,7 +1,7 @@
 """Groups of near-duplicate embeddings, by searching a proximity graph.
 
-1. Equal vectors become one point. Each label's points are clustered into shards, and every point
-   joins several of the nearest, so that close points share one.
+1. Equal vectors become one point. Each label's points are clustered into shards. A point near a
+   border also joins the shard beyond it, so that close points share one.
 2. Each shard builds a robustly pruned graph, and the lists of all shards are united per point.
 3. Every point searches its shards greedily from their medoids, and widens its beam for as long as
    it finds more within range. What it finds is verified in double precision. Tasks count links and
@@ -13,6 +13,7 @@ A shard that a dense group makes too large is cut into parts, and its points sea
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -48,6 +49,8 @@ _SHARD = [*_SCOPE, "cluster"]
 _CENTRES = 8
 _LLOYD_STEPS = 8
 _OVERLAP = 3
+# How near a border a point must be to cross it, in typical extents of a link along one direction.
+_MARGIN = 2.0
 _BEAM = proximity_graph.DEGREE
 _ATTEMPTS = 4
 # A search goes on through points up to this many times the linking gap away.
@@ -76,9 +79,9 @@ def near_duplicate_vectors(
     those of `audit_points` that have any; a `RuntimeError` tells if `min_recall` is out of reach.
 
     Every row gets one, and no rows give no rows. A vector links with nothing if its label is null,
-    or if it is null or zero or has a null or non-finite part. Rows that repeat a vector or an id are
-    separate, and link with each other like any. A null id names no group; a group of only those has
-    a null name and is kept. Other columns are ignored.
+    or if it is null or zero or has a null or non-finite part. Rows that repeat a vector or an id
+    are separate, and link with each other like any. A null id names no group; a group of only those
+    has a null name and is kept. Other columns are ignored.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError(f"A cosine lies between -1 and 1, unlike {min_cosine}")
@@ -99,7 +102,9 @@ def near_duplicate_vectors(
         overlap, beam = _OVERLAP << attempt, _BEAM << attempt
         depth = math.ceil(math.log(max(1, count * overlap / shard_points), _CENTRES))
         clusters = Clusters.fit(Vectors.of(sample["vector"][:sample_points]), depth)
-        found = _search_shards(_shard(points, clusters, overlap, shard_points), beam, min_cosine)
+        margin = _MARGIN * 2**attempt * math.sqrt(2 - 2 * min_cosine)
+        tiles = _shard(points, partial(clusters.nearest, overlap, margin), overlap, shard_points)
+        found = _search_shards(tiles, beam, min_cosine)
         degrees = found.groupBy("vertex").agg(F.sum("links").alias("links"))
         shares = F.coalesce("links", F.lit(0)) / F.col("true_links")
         audit = truth.join(degrees, "vertex", "left").agg(F.coalesce(F.avg(shares), F.lit(1.0)))
@@ -145,8 +150,12 @@ class Clusters:
             rests = rests - centres[nearest]
         return cls(levels)
 
-    def nearest(self, count: int, vectors: pa.Array, depths: pa.Array) -> pa.Array:
-        """Each vector's `count` nearest clusters of its depth, by a beam search down the levels."""
+    def nearest(self, count: int, margin: float, vectors: pa.Array, depths: pa.Array) -> pa.Array:
+        """Each vector's `count` nearest clusters of its depth, by a beam search down the levels.
+
+        A cluster whose border is further off than a step of `margin` goes in a typical direction
+        is replaced by the nearest.
+        """
         given, width = Vectors.of(vectors).directions(), self.levels.shape[2]
         points = np.pad(given, [(0, 0), (0, max(0, width - given.shape[1]))])[:, :width]
         depths, found = depths.to_numpy(), [None] * len(points)
@@ -159,30 +168,33 @@ class Clusters:
                 parents, picks = np.divmod(np.argsort(costs, axis=1)[:, : 2 * count], _CENTRES)
                 rests = np.take_along_axis(rests, parents[..., None], 1) - centres[picks]
                 names = np.take_along_axis(names, parents, 1) * _CENTRES + picks
+            excess = (rests**2).sum(axis=2) - (rests[:, :1] ** 2).sum(axis=2)
+            apart = np.linalg.norm(rests - rests[:, :1], axis=2)
+            names = np.where(excess <= 2 * apart * margin / math.sqrt(width), names, names[:, :1])
             for row, clusters in zip(rows.tolist(), names[:, :count].tolist()):
                 found[row] = clusters
         return pa.array(found, pa.list_(pa.int64()))
 
 
-def _shard(points: DataFrame, clusters: Clusters, overlap: int, shard_points: int) -> DataFrame:
+def _shard(points: DataFrame, assign: Callable, overlap: int, shard_points: int) -> DataFrame:
     """Each point in the tiles of all its `clusters`. A label gets as many levels as it needs."""
     size = F.col("count")
     levels = F.ceil(F.log(float(_CENTRES), size * overlap / shard_points))
     depth = F.when(size > shard_points, levels).otherwise(0).alias("depth")
     depths, scopes = save_counted(points.groupBy(*_SCOPE).count().select(*_SCOPE, depth))
-    nearest = array_function(partial(clusters.nearest, overlap), "array<long>")
+    nearest = array_function(assign, "array<long>")
     placed = save(
         lookup_join(points, depths, _SCOPE, spread_by=["vertex"], dimension_rows=scopes).select(
             *_SCOPE, "vertex", "n", "vector", nearest("vector", "depth").alias("clusters")
         )
     )
-    members = placed.withColumn("cluster", F.explode("clusters"))
+    members = placed.withColumn("cluster", F.explode(F.array_distinct("clusters")))
     members = members.withColumns(dict.fromkeys(["stored", "probing"], F.lit(True)))
     return tile(members, _SHARD, ["vertex"], 2 * shard_points)
 
 
 def _search_shards(tiles: DataFrame, beam: int, min_cosine: float) -> DataFrame:
-    """Per tile, each linked `vertex` with its number of `links` there and the `root` of its star."""
+    """Per tile, each linked `vertex` with its number of `links` and the `root` of its star."""
     parts = tiles.where(F.col("stored") & (F.col(TILE[1]) == 0))
     lists = map_whole_groups(
         parts.select(*_SHARD, TILE[0], "vertex", "vector"),

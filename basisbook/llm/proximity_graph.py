@@ -65,7 +65,7 @@ class Search:
             self.gaps[asked, seen] = 1 - cosines
 
     def walk(self, start: int, beam: int) -> np.ndarray:
-        """Visit the nearest unvisited of each query's `beam` nearest; return all that it visited."""
+        """Visit the nearest unvisited of each query's `beam` nearest; return all those visited."""
         count, none = len(self._queries), len(self._points)
         active = np.arange(count)
         nearest = np.full((count, beam), none)
@@ -90,16 +90,15 @@ class Search:
 
     def widen(self, reach: float) -> None:
         """Let the beam grow without limit: go on from every point found within `reach`."""
-        frontier = np.nonzero(self.gaps <= reach)
-        while len(frontier[0]):
-            is_next = np.zeros(self.gaps.shape, bool)
-            for start in range(0, len(frontier[0]), _PAIRS_AT_ONCE):
-                queries, points = (ends[start : start + _PAIRS_AT_ONCE] for ends in frontier)
-                is_next[queries[:, None], self._graph[points]] = True
-            queries, points = np.nonzero((is_next & np.isinf(self.gaps))[:, :-1])
-            self.measure(queries, points)
-            is_within = self.gaps[queries, points] <= reach
-            frontier = queries[is_within], points[is_within]
+        visited = np.zeros(self.gaps.shape, bool)
+        while (frontier := (self.gaps <= reach) & ~visited).any():
+            visited |= frontier
+            # In a dense group all queries visit the same points, so a product follows their edges.
+            sources = np.flatnonzero(frontier.any(axis=0))
+            edges = np.zeros((len(sources), self.gaps.shape[1]), np.float32)
+            np.put_along_axis(edges, self._graph[sources], 1, axis=1)
+            is_next = frontier[:, sources].astype(np.float32) @ edges > 0
+            self.measure(*np.nonzero((is_next & np.isinf(self.gaps))[:, :-1]))
 
 
 def _companions(points: np.ndarray, batch: np.ndarray) -> np.ndarray:
@@ -119,7 +118,7 @@ def _lists(owners: np.ndarray, items: np.ndarray, padding: int) -> tuple[np.ndar
 
 
 def _prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Pick each owner's nearest candidate, drop those that this one is much closer to, and repeat."""
+    """Pick each owner's nearest candidate, drop those that it is much closer to, and repeat."""
     none, rows = len(points), np.arange(len(owners))
     vectors = points.take(candidates, axis=0, mode="clip")
     gaps = np.where(candidates < none, 1 - np.einsum("ncd,nd->nc", vectors, points[owners]), np.inf)
