@@ -34,6 +34,7 @@ from basisbook.llm.common.arrays import (
     nest,
     offsets_of,
     run_starts,
+    slices_of,
     struct_of,
     unnest,
 )
@@ -57,6 +58,7 @@ _PIECES = "key_high long, key_low int, shard long, piece binary, lead int, start
 _SHARD_PIECES = 2_000
 _SPLIT_WAYS = 4
 _SCAN_BYTES = 1 << 15
+_SORT_BYTES = 1 << 16
 
 
 def remove_repeated_strings(
@@ -238,10 +240,20 @@ def _narrow(pieces: DataFrame, length: int, width: int) -> DataFrame:
     )
 
 
-def _sort_shards(length: int, table: pa.Table, _shards: list[range]) -> dict:
-    """The repeated spans of each piece that has any. Shards share no string, so they sort as one."""
+def _sort_shards(length: int, table: pa.Table, shards: list[range]) -> dict:
+    """The repeated spans of each piece that has any.
+
+    Shards share no string, so small ones are sorted together, as many as fit a processor's cache.
+    """
     data, offsets = bytes_of(table["piece"].combine_chunks())
-    starts = repeated_suffixes(data, offsets, table["n"].to_numpy(), length)
+    copies, found = table["n"].to_numpy(), []
+    borders = np.array([*(rows.start for rows in shards), len(table)])
+    for some in slices_of(np.diff(offsets[borders]), _SORT_BYTES):
+        first, last = borders[some.start], borders[some.stop]
+        origin, bounds = offsets[first], offsets[first : last + 1]
+        pieces = data[origin : bounds[-1]], bounds - origin, copies[first:last]
+        found.append(origin + repeated_suffixes(*pieces, length))
+    starts = np.concatenate(found)
     spans = Spans.covering(offsets, starts, starts + length)
     rows = np.unique(spans.rows)
     return {"digest": table["digest"].take(rows), "spans": spans.by_text().take(rows)}
