@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from basisbook.functions.frames import spread
-from basisbook.llm.common.arrays import cut_bytes, matrix_of, nest, run_starts
+from basisbook.llm.common.arrays import cut_bytes, nest, run_starts
 from basisbook.llm.common.frames import KEY, text_slices
 from basisbook.session import shuffle_partitions
 

@@ -31,7 +31,6 @@ from basisbook.llm.common.frames import (
     KEY,
     ROW,
     carry_texts,
-    key_of,
     map_batches,
     save,
     save_counted,
