@@ -68,9 +68,9 @@ def remove_repeated_passages(
     anchors = shared_positions(
         texts, partial(_anchors, window, period), int(size / _TYPICAL_WORD_BYTES / spacing)
     )
-    anchors, count = save_measured(anchors, F.sum(F.size("positions")))
+    suspects, count = save_measured(texts.join(save(anchors), KEY), F.sum(F.size("positions")))
     windows = shared_positions(
-        texts.join(anchors, KEY), partial(_extend, window, period), int(count * spacing), parts=2
+        suspects, partial(_extend, window, period), int(count * spacing), parts=2
     )
     remove = text_function(partial(_remove, window), _RESULT)
     return unfold(carried.join(save(windows), KEY, "left"), remove("text", "positions"))
