@@ -246,9 +246,10 @@ def _link_tile(beam: int, min_cosine: float, rows: pa.Table) -> np.ndarray:
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for queries in np.split(probing, range(QUERIES_AT_ONCE, len(probing), QUERIES_AT_ONCE)):
         search = Search(points, graph, directions[queries])
-        search.walk(start, beam)
-        # A query that is itself in the graph also widens from there, wherever its walk ended.
-        search.measure(*np.intersect1d(queries, stored, return_indices=True)[1:])
+        # A query that is itself in the graph also widens from there, so it can start out narrow.
+        inside, *own_places = np.intersect1d(queries, stored, return_indices=True)
+        search.walk(start, beam if len(inside) < len(queries) else beam // 4)
+        search.measure(*own_places)
         search.widen(_REACH * gap)
         for query, gaps in zip(queries, search.gaps):
             near = stored[np.flatnonzero(gaps <= gap)]
