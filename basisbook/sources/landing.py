@@ -1,6 +1,10 @@
-"""Landing folders that hold one JSON file per response, named `<response_id>.json`."""
+"""Landing folders that hold one JSON file per response, named `<response_id>.json`.
+
+The files may lie in subfolders of any depth, which are listed side by side.
+"""
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -8,25 +12,32 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from basisbook.functions.frames import spread, stack
 from basisbook.functions.json import with_document
 from basisbook.sources.feeds import BAD_PAYLOAD, HTTP_OK
 from basisbook.sources.files import Folder, arrow_location
+from basisbook.sources.scratch import materialize_measured
 from basisbook.sources.tables import COIN_LIST
 
 _FILE_NAME = r"(?:\A|/)(-?\d+)\.json\z"
+# Spark's readers pass over names that begin like this.
+_HIDDEN = ("_", ".")
 
 
-def land_payloads(responses: DataFrame, location: str) -> None:
+def land_payloads(responses: DataFrame, location: str, subfolders: int = 32) -> None:
     """Write the payload of every successful response, unchanged, to a file of its own.
 
-    The executors write the files. A retried task writes the same bytes under the same names.
+    The executors write the files, dealt by id to so many `subfolders`. A retried task writes the
+    same bytes under the same names.
     """
     uri = Folder(responses.sparkSession, location).uri
 
     def write_files(rows: Iterable[Row]) -> None:
         files, folder = arrow_location(uri)
+        create_once = cache(files.create_dir)
         for response_id, payload in rows:
-            with files.open_output_stream(f"{folder}/{response_id}.json") as stream:
+            create_once(subfolder := f"{folder}/{response_id % subfolders}")
+            with files.open_output_stream(f"{subfolder}/{response_id}.json") as stream:
                 stream.write(payload.encode())
 
     files, folder = arrow_location(uri)
@@ -40,7 +51,9 @@ def parse_catalog_files(spark: SparkSession, location: str) -> DataFrame:
 
     The body is null unless the file is a well-formed JSON array.
     """
-    files = spark.read.text(str(location), wholetext=True, pathGlobFilter="*.json")
+    files = spark.read.text(
+        str(location), wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+    )
     named = files.select(_response_id("_metadata.file_name"), "value")
     return with_document(named, "body", F.col("value"), ArrayType(COIN_LIST.schema)).drop("value")
 
@@ -48,21 +61,37 @@ def parse_catalog_files(spark: SparkSession, location: str) -> DataFrame:
 def corrupt_files(parsed: DataFrame, location: str) -> DataFrame:
     """The `response_id` and `failure` of every file that `parse_catalog_files` got no body from.
 
-    Spark skips empty files when it reads, so a task looks for those in the folder's listing.
+    Spark skips empty files when it reads, so tasks look for those in the folders' listings.
     """
-    spark = parsed.sparkSession
-    uri = Folder(spark, location).uri
+    empty = _empty_files(parsed.sparkSession, location).select(_response_id("path"))
+    unreadable = parsed.where(F.col("body").isNull()).select("response_id")
+    return unreadable.union(empty).dropna().withColumn("failure", F.lit(BAD_PAYLOAD))
 
-    def find_empty_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = arrow_location(uri)
-        listing = files.get_file_info(fs.FileSelector(folder))
-        names = [file.base_name for file in listing if file.size == 0]
-        yield pa.record_batch({"name": pa.array(names, pa.string())})
 
-    empty = spark.range(1, numPartitions=1).mapInArrow(find_empty_files, "name string")
-    unreadable = parsed.where(F.col("body").isNull()).select("response_id")
-    corrupt = unreadable.union(empty.select(_response_id("name"))).dropna()
-    return corrupt.withColumn("failure", F.lit(BAD_PAYLOAD))
+def _empty_files(spark: SparkSession, location: str) -> DataFrame:
+    """The `path` of every empty file, from a pass for each level of folders."""
+    uri = Folder(spark, location).uri
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, _ = arrow_location(uri)
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = [
+                {"path": entry.path, "is_folder": not entry.is_file}
+                for entry in files.get_file_info(fs.FileSelector(folder))
+                if not entry.size and not entry.base_name.startswith(_HIDDEN)
+            ]
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries)
+
+    folders = spark.range(1, numPartitions=1).select(F.lit(arrow_location(uri)[1]).alias("path"))
+    empty = []
+    while True:
+        listed = folders.mapInArrow(list_folders, "path string, is_folder boolean")
+        listed, found = materialize_measured(listed, folders=F.count_if("is_folder"))
+        empty.append(listed.where(~F.col("is_folder")))
+        if not found["folders"]:
+            return stack(*empty)
+        folders = spread(listed.where("is_folder"), "path")
 
 
 def _response_id(path: str) -> Column:

@@ -214,12 +214,23 @@ def test_landed_files_hold_their_payloads_and_corrupt_ones_are_set_aside(spark,
     folder = tmp_path / "landing folder"
     bodies = ['[{"id": "é",\r\n "name": " x "}]', "", '[{"id": "cut', None]
     landing.land_payloads(responses(spark, *bodies), str(folder))
-    written = {file.name: file.read_bytes().decode() for file in folder.iterdir()}
+    written = {file.name: file.read_bytes().decode() for file in folder.glob("*/*")}
     assert written == {"0.json": bodies[0], "1.json": "", "2.json": bodies[2]}
     assert tuples(market.read_catalog_files(store, str(folder))) == [(0, 1, "é", None, " x ")]
     assert tuples(store.read(tables.FEED_REJECTS), "response_id") == [(1,), (2,)]
 
 
+def test_files_count_at_any_depth_unless_their_folder_is_hidden(spark, store, tmp_path):
+    folder, body = tmp_path / "landing", '[{"id": "a"}]'
+    contents = {"1.json": body, "2.json": "", "a/b/3.json": body, "a/b/4.json": "", "c/5.json": ""}
+    contents |= {"_drafts/6.json": body, "_drafts/7.json": "", "a/notes.txt": ""}
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(content)
+    assert tuples(market.read_catalog_files(store, str(folder)), "response_id") == [(1,), (3,)]
+    assert tuples(store.read(tables.FEED_REJECTS), "response_id") == [(2,), (4,), (5,)]
+
+
 @pytest.mark.parametrize("run_id", [None, "nightly"])
 def test_a_stopped_refresh_is_completed_by_the_next(spark, store, monkeypatch, run_id):
     init_store(store)
