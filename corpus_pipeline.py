@@ -4,6 +4,8 @@ Each stage is a function of (spark, documents, corpus folder). Its result is wri
 read again for the next one. All stages but the last return the columns that they were given.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from basisbook.llm.line_dedup import remove_repeated_lines
 from basisbook.llm.minhash_dedup import drop_near_duplicates
 from basisbook.llm.mixing import repeat_copies
 from basisbook.llm.sentence_pieces import decode_pieces, encode_pieces
+from basisbook.sources.files import Folder
 from basisbook.sources.scratch import scratch_location, scratch_scope
 
 
@@ -79,6 +82,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """`run`, which keeps each stage's result in `output` and skips the stages that are there.
+
+    Every attempt at a stage writes a folder of its own. `<stage>.done` names the one that finished,
+    so a stopped attempt is never read. An `output` begun for another folder raises a `ValueError`.
+    """
+    docs = queries.read_table(spark, sf_dir, "documents")
+    results, corpus = Folder(spark, output), Folder(spark, sf_dir).uri
+    if not results.exists("corpus"):
+        results.publish_text("corpus", corpus)
+    if (begun_for := results.read_text("corpus")) != corpus:
+        raise ValueError(f"{output} holds the stages of {begun_for}, not of {corpus}")
+    for name, stage in STAGES:
+        marker = f"{name}.done"
+        if not results.exists(marker):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(results.locate(attempt))
+            results.publish_text(marker, attempt)
+        docs = spark.read.parquet(results.locate(results.read_text(marker)))
+    return docs
+
+
 def _set_aside(docs: DataFrame, *more: str) -> DataFrame:
     """What an operator reads, with the whole row as `document`, out of reach of what it adds."""
     return docs.select("doc_id", "text", *more, F.struct("*").alias("document"))
