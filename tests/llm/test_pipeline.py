@@ -57,5 +57,33 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, write_corpus, librar
     assert corpora.picked(results[4], "doc_id", "ids", "round_trips") == corpora.in_order(encoded)
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, write_corpus, monkeypatch):
+    location, started = write_corpus([(n, "text") for n in range(4)], []), []
+    output = f"{location}/output"
+
+    def resume(**conditions):
+        def keeping(name):
+            def stage(spark, docs, sf_dir):
+                started.append(name)
+                return docs.where(conditions[name])
+
+            return name, stage
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(keeping, conditions)])
+        return records(corpus_pipeline.run_resumably(spark, location, output))
+
+    with pytest.raises(Exception, match="stopped"):
+        resume(first="doc_id > 0", second="assert_true(doc_id < 3, 'stopped') IS NULL")
+    for _ in range(2):
+        found = resume(first="doc_id > 0", second="doc_id < 3")
+        assert corpora.picked(found, "doc_id") == [(1,), (2,)]
+    assert started == ["first", "second", "second"]
+
+    other = f"{location}/other"
+    corpora.documents_of(spark, [(9, "text")]).write.parquet(f"{other}/documents.parquet")
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run_resumably(spark, other, output)
+
+
 def test_no_documents(spark, write_corpus):
     assert records(corpus_pipeline.run(spark, write_corpus([], []))) == []
