@@ -68,14 +68,12 @@ def nearest_neighbours(
     truth = _true_neighbours(sample, points, k)
     hashes, probes = _fit(sample[:sample_queries], truth.toArrow(), count, tables, target_recall)
     audited = sample["id"][sample_queries:].to_pylist() or sample["id"].to_pylist()
-    audit = truth.where(F.col("query_id").isin(audited)).select("query_id", "id")
+    audit = truth.where(F.col("query_id").isin(audited))
 
     while True:
         search = partial(_search, k, math.ceil(count * tables / _SHARD_ENTRIES) or 1)
         found = search(_hashed(queries, hashes, probes), _hashed(points, hashes, 1))
-        hits = audit.join(found, ["query_id", "id"], "left")
-        recall = hits.agg(F.coalesce(F.try_divide(F.count("score"), F.count("*")), F.lit(1.0)))
-        if (recall := recall.first()[0]) >= min_recall:
+        if (recall := _recall(audit, found, k)) >= min_recall:
             break
         hashes = StableHashes(tables, hashes.projections, 2 * hashes.width)
 
@@ -99,6 +97,20 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & has_direction("vector"))
 
 
+def _recall(truth: DataFrame, found: DataFrame, k: int) -> float:
+    """The share of true neighbours that were found, or gave way to `k` that are at least as near.
+
+    Those can come from another vector of a repeated query id, and no search would undo that.
+    """
+    results = found.groupBy("query_id").agg(
+        F.collect_list("id").alias("ids"),
+        F.min(F.when(F.col("place") == k, F.col("score"))).alias("bar"),
+    )
+    is_hit = F.array_contains("ids", F.col("id")) | (F.col("bar") >= F.col("score"))
+    share = F.coalesce(F.try_divide(F.count_if(is_hit), F.count("*")), F.lit(1.0))
+    return truth.join(results, "query_id", "left").agg(share).first()[0]
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     """Each query's `k` best distinct ids, with their `place`."""
     distinct = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))

@@ -119,6 +119,15 @@ def test_odd_vectors_are_searched_as_documented(spark):
     assert [row[3] for row in found] == pytest.approx([0.5, 0.5, at_angle(170)[0], *[1] * 5])
 
 
+def test_the_audit_ends_when_a_query_id_has_more_vectors_than_the_sample(spark):
+    vectors = at_length_one(np.random.default_rng(20).normal(size=(260, 8)))
+    queries = corpora.embeddings_of(spark, [(-1, vector) for vector in vectors[200:]])
+    embeddings = corpora.embeddings_of(spark, enumerate(vectors[:200]))
+    found = tuples(nearest_neighbours(queries, embeddings, sample_queries=2), "rank", "vec_id")
+    best = np.argsort(-(vectors[200:] @ vectors[:200].T).max(axis=0))[:5]
+    assert found == [*enumerate(best.tolist(), 1)]
+
+
 def test_no_vectors(spark):
     nothing = corpora.embeddings_of(spark, [])
     assert records(near_duplicate_vectors(nothing)) == []
