@@ -10,7 +10,8 @@ Only groups are wanted, so documents that are already connected are never compar
 one vertex, and each vertex is first tried against the most central one that it meets. A node is
 then as large as its *outsiders*, those beyond its largest connected group. Where that group is a
 large family of near copies, which no branching would part, the outsiders are first compared with a
-random tile of it each. So a family is joined up in linear time.
+random tile of it each. So a family is joined up in linear time, and it meets the outsiders that
+remain once rather than in every tree.
 """
 
 import math
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basisbook.functions.frames import map_whole_groups, skew_tolerant, stack
+from basisbook.functions.frames import lookup_join, map_whole_groups, skew_tolerant, stack
 from basisbook.llm import shingles
 from basisbook.llm.common.arrays import expand, matrix_of, mix, place_in_run, unnest
 from basisbook.llm.common.frames import (
@@ -288,10 +289,37 @@ def _leaf_tiles(
             .join(suspects.select("vertex", "tokens"), "vertex")
         )
         members = save(map_batches(parents, partial(_descend, forest), _MEMBERS))
-    members = stack(*leaves).select("node", "vertex", "stored", "probing")
+    members = _pool_families(stack(*leaves)).select("node", "vertex", "stored", "probing")
     return save(_distinct_tiles(tile(members, ["node"], ["vertex"], _SMALL_NODE), TILE))
 
 
+def _pool_families(leaves: DataFrame) -> DataFrame:
+    """Move a family from its leaves to one node with all their outsiders, if that is less work.
+
+    A family is the main group of a leaf in most trees, beside much the same outsiders. Those also
+    stay in their leaves to meet each other, so every pair that shared a leaf is still compared.
+    """
+    is_outsider, family_size = F.col("probing"), F.col("main.count")
+    families = leaves.where(family_size > 1).withColumn("family", F.col("main.label"))
+    pools = families.groupBy("family", "vertex").agg(
+        F.bool_and(is_outsider).alias("probing"),
+        F.sum(F.when(is_outsider, family_size.cast("double"))).alias("meetings"),
+    )
+    in_pool = F.count_if(is_outsider).cast("double") * F.count_if(~is_outsider)
+    verdicts = pools.groupBy("family").agg((in_pool < F.sum("meetings")).alias("is_pooled"))
+    pooled, found = save_counted(verdicts.where("is_pooled"))
+    if not found:
+        return leaves
+
+    join = partial(lookup_join, keys=["family"], spread_by=["vertex"], dimension_rows=found)
+    has_company = is_outsider & (F.col("size") - family_size > 1)
+    return stack(
+        leaves.where(family_size == 1),
+        join(families, pooled, how="left").where(F.col("is_pooled").isNull() | has_company),
+        join(pools, pooled).withColumns({"node": F.xxhash64("family"), "stored": ~is_outsider}),
+    )
+
+
 def _distinct_tiles(members: DataFrame, parts: list[str]) -> DataFrame:
     """Each `tile` with its `members`, once: the same few sets tend to form a leaf of many trees."""
     return (

@@ -1,13 +1,14 @@
 import random
 import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
-from basisbook.llm import shingles
+from basisbook.llm import minhash_dedup, shingles
 from basisbook.llm.minhash_dedup import Forest, drop_near_duplicates, near_duplicate_groups
 from tests.llm import corpora
-from tests.support import records
+from tests.support import records, tuples
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -60,6 +61,31 @@ def test_families_chains_and_shared_passages(spark, any_group_limit):
     assert 20 < len(set(groups.values())) < 100
 
 
+def test_a_family_is_sent_once_and_every_pair_of_a_leaf_still_meets(spark):
+    family = [(0, range(start, start + 8), [50, 51 + start % 2]) for start in range(3)]
+    chain = [(20, range(20 + 2 * n, 22 + 2 * n), [60 + n]) for n in range(4)]
+    leaves = [*family, (0, range(10), [50]), *chain, (70, [70], [71, 72])]
+    rows, wanted = [], set()
+    for node, (label, group, outsiders) in enumerate(leaves):
+        members, main = [*group, *outsiders], (len(group), label)
+        rows += [(node, n, True, n in outsiders, len(members), main) for n in members]
+        wanted |= {frozenset([one, n]) for one in outsiders for n in members if n != one}
+    schema = "node long, vertex long, stored boolean, probing boolean, size long"
+    given = spark.createDataFrame(rows, f"{schema}, main struct<count: long, label: long>")
+
+    pooled = tuples(minhash_dedup._pool_families(given), "node", "vertex", "stored", "probing")
+    meeting = {
+        frozenset([one, other])
+        for node, one, _, is_probing in pooled
+        for other_node, other, is_stored, _ in pooled
+        if node == other_node and is_probing and is_stored
+    }
+    sent = Counter(vertex for _, vertex, _, _ in pooled)
+    assert wanted <= meeting
+    assert [sent[vertex] for vertex in range(10)] == [1] * 10
+    assert frozenset([60, 27]) not in meeting
+
+
 def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not():
     chance = random.Random(9)
     originals = [corpora.invented_words(chance, 44) for _ in range(1_000)]
