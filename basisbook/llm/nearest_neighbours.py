@@ -6,6 +6,9 @@ their exact cosine, so only the best few leave a task, and are merged over all t
 
 How fine the buckets can be and how many must be probed depends on the data. Both are fitted to the
 true neighbours of a bounded sample of queries, and as many other queries audit the result.
+
+No hash parts equal vectors, so they are merged first. A query then costs the same however many
+copies its neighbours have.
 """
 
 import math
@@ -63,7 +66,7 @@ def nearest_neighbours(
     if k < 1 or not 0 <= min_recall <= target_recall <= 1:
         raise ValueError("k must be positive, and min_recall at most target_recall and 1")
     queries, points = (_usable(rows, id_column, vector_column) for rows in (queries, embeddings))
-    count = points.count()
+    points, count = save_counted(_merge_copies(points, k))
     sample = sample_by_hash(queries, 2 * sample_queries, "id", "vector").toArrow()
     truth = _true_neighbours(sample, points, k)
     hashes, probes = _fit(sample[:sample_queries], truth.toArrow(), count, tables, target_recall)
@@ -97,6 +100,15 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & has_direction("vector"))
 
 
+def _merge_copies(points: DataFrame, k: int) -> DataFrame:
+    """Every distinct vector, under each id by which any query could be given it.
+
+    Equal vectors tie, and ties go to the smaller id. So those are its `k` smallest ids, and one
+    more for the queries that have one of them as their own.
+    """
+    return first_per_key(points.distinct(), ["vector"], ["id"], k + 1).drop("place")
+
+
 def _recall(truth: DataFrame, found: DataFrame, k: int) -> float:
     """The share of true neighbours that were found, or gave way to `k` that are at least as near.
 

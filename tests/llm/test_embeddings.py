@@ -119,6 +119,14 @@ def test_odd_vectors_are_searched_as_documented(spark):
     assert [row[3] for row in found] == pytest.approx([0.5, 0.5, at_angle(170)[0], *[1] * 5])
 
 
+def test_a_large_group_of_copies_gives_its_smallest_ids(spark):
+    rows = [(n, at_angle(0)) for n in range(3_000)] + [(3_000, at_angle(5)), (3_001, at_angle(6))]
+    embeddings = corpora.embeddings_of(spark, rows)
+    queries = embeddings.where("vec_id IN (2, 2999, 3000)")
+    found = tuples(nearest_neighbours(queries, embeddings), "query_id", "rank", "vec_id")
+    assert [row[2] for row in found] == [0, 1, 3, 4, 5] + [0, 1, 2, 3, 4] + [3_001, 0, 1, 2, 3]
+
+
 def test_the_audit_ends_when_a_query_id_has_more_vectors_than_the_sample(spark):
     vectors = at_length_one(np.random.default_rng(20).normal(size=(260, 8)))
     queries = corpora.embeddings_of(spark, [(-1, vector) for vector in vectors[200:]])
