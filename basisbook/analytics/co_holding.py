@@ -44,7 +44,7 @@ def coins_held_together(held: DataFrame, tile_symbols: int = TILE_SYMBOLS) -> Da
             F.ceil(F.col("width") / tile_symbols).alias("parts"),
         )
     )
-    pairs = _weighted_pairs(pairable)
+    pairs = materialize(_weighted_pairs(pairable))
     for side, other in ("ab", "ba"):
         facts = symbols.toDF(*[f"{name}_{side}" for name in symbols.columns])
         pairs = lookup_join(pairs, facts, [f"symbol_{side}"], spread_by=[f"symbol_{other}"])

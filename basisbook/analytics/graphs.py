@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import total
-from basisbook.functions.frames import lookup_join, skew_tolerant, stack
+from basisbook.functions.frames import lookup_join, never_broadcast, skew_tolerant, stack
 from basisbook.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _MAX_UNMERGED_LEVELS = 8
@@ -58,7 +58,7 @@ def shortest_routes(steps: DataFrame, targets: DataFrame) -> DataFrame:
             lookup_join(steps, arrivals, ["target"], spread_by=["source"], dimension_rows=size)
             .groupBy(F.col("source").alias("node"))
             .agg(F.lit(hops).alias("hops"), F.min("target").alias("next_node"))
-            .join(stack(*levels), "node", "left_anti")
+            .join(never_broadcast(stack(*levels)), "node", "left_anti")
         )
         levels.append(frontier)
         if len(levels) > _MAX_UNMERGED_LEVELS:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.analytics.graphs import page_rank, shortest_routes
+from basisbook.functions.frames import never_broadcast
 from basisbook.functions.text import CASH, symbol_of
 from basisbook.operators.legs import legs
 
@@ -27,7 +28,7 @@ def cash_out_routes(ledger: DataFrame) -> DataFrame:
         {"node": "symbol", "next_node": "next_symbol"}
     )
     symbols = legs(ledger).select(symbol_of("coin").alias("symbol")).distinct()
-    return symbols.join(routes, "symbol", "left")
+    return symbols.join(never_broadcast(routes), "symbol", "left")
 
 
 def currency_flow_rank(ledger: DataFrame) -> DataFrame:
