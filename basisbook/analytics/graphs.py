@@ -114,7 +114,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
             change=F.max(F.abs(1 - F.col("previous") / F.col("score"))),
         )
         stranded, change = measures["stranded"], measures["change"]
-    return nodes.join(scores.select("node", "score"), "node")
+    return nodes.join(never_broadcast(scores.select("node", "score")), "node")
 
 
 def _with_source(edges: DataFrame, nodes: DataFrame, node_count: int) -> DataFrame:

@@ -47,3 +47,9 @@ def test_a_lookup_copies_only_hot_keys_whatever_their_type(spark, traffic):
 def test_routes_broadcast_no_large_level(token_sales, traffic):
     assert traffic.run(swaps.cash_out_routes(token_sales)) == 201
     assert max(traffic.broadcasts, default=0) <= FEW
+
+
+def test_ranks_broadcast_no_large_table_of_scores(spark, traffic):
+    ring = [transaction("2024-01-01", (1, f"T{n}"), (1, f"T{(n + 1) % 99}"), n) for n in range(99)]
+    assert traffic.run(swaps.currency_flow_rank(frame(spark, tables.LEDGER, ring))) == 99
+    assert max(traffic.broadcasts, default=0) <= FEW
