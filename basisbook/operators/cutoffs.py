@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import product
-from basisbook.functions.frames import latest_per_key, lookup_join, stack
+from basisbook.functions.frames import latest_per_key, lookup_join, never_broadcast, stack
 from basisbook.functions.text import symbol_of
 from basisbook.functions.times import day_of, epoch_micros, floor_to, micros_in, month_number
 from basisbook.operators.holdings import BALANCE, is_held
@@ -40,7 +40,7 @@ def portfolio_at_requests(ledger: DataFrame, requests: DataFrame, prices: DataFr
     """The valued positions per account, day and coin, with the `request_id` that gave each."""
     requests = requests.where(F.col("cutoff").isNotNull())
     days, seen = materialize_measured(_request_days(requests), months=F.collect_set("month"))
-    stretches = _held_stretches(_relevant_movements(ledger, days, prices))
+    stretches = materialize(_held_stretches(_relevant_movements(ledger, days, prices)))
     visits = _on_request_days(stretches, days, seen["months"])
     visits = visits.withColumn("symbol", symbol_of("coin"))
     visits = materialize(visits.join(usable_prices(prices), ["symbol", "date"]))
@@ -95,13 +95,15 @@ def _overlaps(first: str, last: str) -> Column:
 
 def _on_request_days(stretches: DataFrame, days: DataFrame, months: list[int]) -> DataFrame:
     """Each stretch with the `_request_days` whose cutoffs it overlaps; those lie in `months`."""
+    ends = {"first_month": month_number("opened_at"), "last_month": month_number("closed_at")}
+    first, last = map(F.col, ends)
 
     def is_touched(month: Column) -> Column:
-        last = F.coalesce(month_number("closed_at"), month)
-        return month.between(month_number("opened_at"), last)
+        return month.between(first, F.coalesce(last, month))
 
-    touched = F.filter(F.lit(months).cast("array<int>"), is_touched)
-    monthly = stretches.withColumn("month", F.explode(touched))
+    several = F.filter(F.lit(months).cast("array<int>"), is_touched)
+    touched = F.when(first == last, F.array(first)).otherwise(several)
+    monthly = stretches.withColumns(ends).withColumn("month", F.explode(touched)).drop(*ends)
     joined = lookup_join(monthly, days, ["account_id", "month"], spread_by=["coin", "opened_at"])
     return joined.where(_overlaps("earliest", "latest")).drop("month", "earliest", "latest")
 
@@ -132,7 +134,7 @@ def _candidates_near_edges(stretches: DataFrame, requests: DataFrame) -> DataFra
     probes = stretches.select("*", F.inline(levels)).withColumn(
         "around", F.explode(F.array_distinct(edges))
     )
-    candidates = probes.join(last_of_bucket, ["account_id", "coarse", "around"])
+    candidates = probes.join(never_broadcast(last_of_bucket), ["account_id", "coarse", "around"])
     return candidates.select(*stretches.columns, "request_id", "cutoff")
 
 

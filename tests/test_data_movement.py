@@ -1,12 +1,16 @@
 """How many rows the jobs shuffle and broadcast once their tables count as large."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from basisbook.analytics import swaps
 from basisbook.functions import frames
+from basisbook.operators.cutoffs import portfolio_at_requests
 from basisbook.sources import tables
+from basisbook.sources.scratch import materialize
 from tests.support import frame, transaction
 from tests.traffic import Traffic
 
@@ -53,3 +57,15 @@ def test_ranks_broadcast_no_large_table_of_scores(spark, traffic):
     ring = [transaction("2024-01-01", (1, f"T{n}"), (1, f"T{(n + 1) % 99}"), n) for n in range(99)]
     assert traffic.run(swaps.currency_flow_rank(frame(spark, tables.LEDGER, ring))) == 99
     assert max(traffic.broadcasts, default=0) <= FEW
+
+
+def test_the_time_buckets_of_requests_are_not_broadcast(spark, traffic):
+    asked = [(n, 1, datetime(2024, 1, 1, 20) - timedelta(minutes=5 * n)) for n in range(200)]
+    bought = [transaction(datetime(2024, 1, 1, 12, n), got=(1, "AAA", 9)) for n in range(FEW)]
+    rows = portfolio_at_requests(
+        materialize(frame(spark, tables.LEDGER, bought)),
+        materialize(frame(spark, tables.VALUATION_REQUESTS, asked)),
+        materialize(frame(spark, tables.PRICE_HISTORY, [("aaa", "2024-01-01", 2)])),
+    )
+    assert traffic.run(rows) == 1
+    assert max(traffic.broadcasts) <= FEW
