@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from basisbook.analytics import swaps
 from basisbook.functions import frames
 from basisbook.operators.cutoffs import portfolio_at_requests
+from basisbook.operators.lots.oldest_first import oldest_first_pieces
+from basisbook.operators.lots.stock import lot_legs
+from basisbook.operators.lots.wash_sales import adjust_for_wash_sales
 from basisbook.sources import tables
 from basisbook.sources.scratch import materialize
 from tests.support import frame, transaction
@@ -69,3 +72,11 @@ def test_the_time_buckets_of_requests_are_not_broadcast(spark, traffic):
     )
     assert traffic.run(rows) == 1
     assert max(traffic.broadcasts) <= FEW
+
+
+def test_many_holdings_with_a_loss_are_not_broadcast(spark, traffic):
+    bought = [transaction("2024-01-01", (2, "AAA", 20), account=n) for n in range(100)]
+    sold = [transaction("2024-01-02", (5, "USD", 5), (1, "AAA"), account=n) for n in range(100)]
+    pieces = oldest_first_pieces(lot_legs(frame(spark, tables.LEDGER, bought + sold)))
+    assert traffic.run(adjust_for_wash_sales(pieces)) == 200
+    assert max(traffic.broadcasts, default=0) <= FEW
