@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import as_doubles, negate
-from basisbook.functions.frames import lookup_join, stack
+from basisbook.functions.frames import sift, stack, without_keys
 from basisbook.functions.text import symbol_of
+from basisbook.functions.times import month_number
 from basisbook.operators.calendar import ReportingWindow, accumulate, each_day
 from basisbook.operators.holdings import BALANCE, daily_movements, is_held
 from basisbook.operators.legs import POSITION
@@ -26,10 +27,8 @@ def position_changes(
     touches are recomputed, and old and new balances are compared exactly.
     """
     additions = daily_movements(added, window)
-    touched = additions.select(*POSITION).distinct()
-    history = lookup_join(
-        daily_movements(ledger, window), touched, POSITION, "left_semi", spread_by=["date"]
-    )
+    # A position that passes the sieve in vain has equal balances, and drops out with those below.
+    history, _ = sift(daily_movements(ledger, window), additions, *POSITION)
     # The old balance is the new one with the additions taken back.
     changes = stack(
         history.withColumns({f"old_{name}": F.col(name) for name in BALANCE}),
@@ -43,8 +42,8 @@ def position_changes(
         }
     )
     differing = spans.where(F.array(*BALANCE) != F.array(*_OLD_BALANCE))
-    days = each_day(as_doubles(differing), usable_prices(prices), window).where(is_priced())
-    return days.select(
+    days = each_day(as_doubles(differing), usable_prices(prices), window, gather_by=["account_id"])
+    return days.where(is_priced()).select(
         *PORTFOLIO.key,
         "quantity",
         (F.col("price") * F.col("quantity")).alias("value"),
@@ -59,11 +58,10 @@ def restated_totals(changes: DataFrame, portfolio: DataFrame) -> DataFrame:
 
     `portfolio` only supplies the unchanged rows, so it may be the table before or after them.
     """
-    restated_days = changes.select(*ACCOUNT_DAY).distinct()
-    unchanged = (
-        lookup_join(portfolio, restated_days, ACCOUNT_DAY, "left_semi", spread_by=["coin"])
-        .join(changes, list(PORTFOLIO.key), "left_anti")
-        .withColumns({"old_value": F.col("value"), "old_cost_basis": F.col("cost_basis")})
+    month = month_number("date")
+    nearby, _ = sift(portfolio, changes, "account_id", month)
+    unchanged = without_keys(nearby, changes, PORTFOLIO.key, [*POSITION, month]).withColumns(
+        {"old_value": F.col("value"), "old_cost_basis": F.col("cost_basis")}
     )
     return (
         stack(changes.withColumn("changed", F.lit(True)), unchanged)
@@ -75,4 +73,5 @@ def restated_totals(changes: DataFrame, portfolio: DataFrame) -> DataFrame:
             F.sum("old_cost_basis").alias("old_cost_basis"),
             F.sum("cost_basis").alias("new_cost_basis"),
         )
+        .where(F.col("changed_positions") > 0)
     )

@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 
 from basisbook.analytics import swaps
 from basisbook.functions import frames
+from basisbook.operators.calendar import ReportingWindow
 from basisbook.operators.cutoffs import portfolio_at_requests
 from basisbook.operators.lots.oldest_first import oldest_first_pieces
 from basisbook.operators.lots.stock import lot_legs
 from basisbook.operators.lots.wash_sales import adjust_for_wash_sales
+from basisbook.plans import portfolio
 from basisbook.sources import tables
 from basisbook.sources.scratch import materialize
-from tests.support import frame, transaction
+from tests.support import frame, transaction, tuples
 from tests.traffic import Traffic
 
 FEW = 20
 
+WINDOW = ReportingWindow.ending(datetime(2024, 12, 31, 12), days=300)
+ACCOUNTS, COINS = 3, 40
+ACCOUNT_DAYS = ACCOUNTS * (WINDOW.days - 1)
+POSITION_DAYS = ACCOUNT_DAYS * COINS
+
 
 @pytest.fixture
 def traffic(monkeypatch):
@@ -41,6 +48,27 @@ def token_sales(spark):
     return frame(spark, tables.LEDGER, sales)
 
 
+@pytest.fixture
+def savers(spark, store, configure):
+    """A store whose accounts hold one of every coin, at a price of 2 on all days but today."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 8)
+    days = [WINDOW.first_day + timedelta(n) for n in range(WINDOW.days)]
+    contents = {
+        tables.LEDGER: [
+            transaction(datetime(2023, 1, 1, 0, coin), (1, f"C{coin}", 5), account=account)
+            for account in range(ACCOUNTS)
+            for coin in range(COINS)
+        ],
+        tables.PRICE_HISTORY: [(f"c{coin}", day, 2) for coin in range(COINS) for day in days],
+        tables.MARKET_SNAPSHOT: [],
+    }
+    for spec, rows in contents.items():
+        store.table(spec).replace(frame(spark, spec, rows).coalesce(1))
+    return store
+
+
 def test_a_lookup_copies_only_hot_keys_whatever_their_type(spark, traffic):
     key = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).cast("int")
     facts = spark.range(4_000).select("id", key).toDF("account_id", "key")
@@ -80,3 +108,21 @@ def test_many_holdings_with_a_loss_are_not_broadcast(spark, traffic):
     pieces = oldest_first_pieces(lot_legs(frame(spark, tables.LEDGER, bought + sold)))
     assert traffic.run(adjust_for_wash_sales(pieces)) == 200
     assert max(traffic.broadcasts, default=0) <= FEW
+
+
+def test_restating_does_not_shuffle_the_untouched_positions(spark, savers, traffic):
+    portfolio.rebuild_positions(savers, WINDOW)
+    late = {"import_id": 1, "arrived_at": WINDOW.end, **transaction("2023-06-01", (1, "C0", 5))}
+    traffic.clear()
+    imports = frame(spark, tables.LEDGER_IMPORTS, [late])
+    report = portfolio.restate_after_imports(savers, imports, WINDOW)
+    assert traffic.run(report) == WINDOW.days - 1
+    assert sum(traffic.shuffles) < POSITION_DAYS / 5
+    assert set(tuples(report, "changed_positions", "old_value", "new_value")) == {(1, 80, 82)}
+    assert savers.read(tables.PORTFOLIO).count() == POSITION_DAYS
+
+
+def test_a_full_sieve_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_SIEVE_WORDS", 1)
+    odd = frames.without_keys(spark.range(2_000), spark.range(0, 2_000, 2), ["id"], ["id"])
+    assert tuples(odd) == [(n,) for n in range(1, 2_000, 2)]
