@@ -126,3 +126,11 @@ def test_a_full_sieve_loses_no_row(spark, monkeypatch):
     monkeypatch.setattr(frames, "_SIEVE_WORDS", 1)
     odd = frames.without_keys(spark.range(2_000), spark.range(0, 2_000, 2), ["id"], ["id"])
     assert tuples(odd) == [(n,) for n in range(1, 2_000, 2)]
+
+
+def test_the_value_series_shuffles_one_row_per_account_and_day(savers, traffic):
+    portfolio.rebuild_positions(savers, WINDOW)
+    traffic.clear()
+    portfolio.update_totals(savers, [tables.DAILY_VALUE])
+    assert sum(traffic.shuffles) == ACCOUNT_DAYS
+    assert tuples(savers.read(tables.DAILY_VALUE), "value") == [(80,)] * ACCOUNT_DAYS
