@@ -134,3 +134,14 @@ def test_the_value_series_shuffles_one_row_per_account_and_day(savers, traffic):
     portfolio.update_totals(savers, [tables.DAILY_VALUE])
     assert sum(traffic.shuffles) == ACCOUNT_DAYS
     assert tuples(savers.read(tables.DAILY_VALUE), "value") == [(80,)] * ACCOUNT_DAYS
+
+
+def test_the_cost_series_keeps_uncovered_days_without_shuffling_them(spark, savers, traffic):
+    closed = [(account, "2024-06-01", 7.0) for account in range(ACCOUNTS, ACCOUNTS + 2_000)]
+    series = savers.table(tables.DAILY_COST_BASIS)
+    series.replace(frame(spark, series.spec, [(0, "2024-06-01", 1.0), *closed]))
+    portfolio.rebuild_positions(savers, WINDOW)
+    traffic.clear()
+    portfolio.update_totals(savers, [series.spec])
+    assert max(traffic.shuffles) <= ACCOUNT_DAYS
+    assert tuples(series.read(), "cost_basis") == [(7,)] * 2_000 + [(200,)] * ACCOUNT_DAYS
