@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basisbook.analytics import swaps
 from basisbook.functions import frames
+from basisbook.operators import valuation
 from basisbook.operators.calendar import ReportingWindow
 from basisbook.operators.cutoffs import portfolio_at_requests
 from basisbook.operators.lots.oldest_first import oldest_first_pieces
@@ -145,3 +146,12 @@ def test_the_cost_series_keeps_uncovered_days_without_shuffling_them(spark, save
     portfolio.update_totals(savers, [series.spec])
     assert max(traffic.shuffles) <= ACCOUNT_DAYS
     assert tuples(series.read(), "cost_basis") == [(7,)] * 2_000 + [(200,)] * ACCOUNT_DAYS
+
+
+def test_counting_positions_beside_the_totals_shuffles_only_days(savers, traffic):
+    portfolio.build_portfolio(savers, WINDOW)
+    counts = valuation.daily_totals(savers.read(tables.PORTFOLIO)).drop("value", "cost_basis")
+    traffic.clear()
+    assert traffic.run(counts) == sum(traffic.shuffles) == ACCOUNT_DAYS
+    totals = portfolio.stored_totals(savers, counts.where("account_id = 1")).drop("date")
+    assert tuples(totals) == [(1, COINS, 80, 200)] * (WINDOW.days - 1)
