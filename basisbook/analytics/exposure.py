@@ -23,8 +23,8 @@ def portfolio_concentration(
     top_weight = F.max(value) / F.sum(value)
     squared_weights = F.sum(value * value) / (F.sum(value) * F.sum(value))
     return (
-        valued_days(spans, usable_prices(prices), window)
-        .groupBy(*ACCOUNT_DAY)
+        valued_days(spans, usable_prices(prices), window, gather_by=["account_id"])
+        .groupBy(*ACCOUNT_DAY, "month")
         .agg(
             F.count("*").alias("symbols"),
             F.sum(value).alias("value"),
@@ -33,6 +33,7 @@ def portfolio_concentration(
             # Equal weights make the two equal, and rounding must not lift one above the other.
             F.least(squared_weights, top_weight).alias("concentration"),
         )
+        .drop("month")
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from basisbook.analytics import swaps
+from basisbook.analytics import exposure, swaps
 from basisbook.functions import frames
 from basisbook.operators import valuation
 from basisbook.operators.calendar import ReportingWindow
@@ -70,6 +70,10 @@ def savers(spark, store, configure):
     return store
 
 
+def ledger_and_prices(store):
+    return store.read(tables.LEDGER), portfolio.stored_prices(store, WINDOW.today)
+
+
 def test_a_lookup_copies_only_hot_keys_whatever_their_type(spark, traffic):
     key = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).cast("int")
     facts = spark.range(4_000).select("id", key).toDF("account_id", "key")
@@ -155,3 +159,9 @@ def test_counting_positions_beside_the_totals_shuffles_only_days(savers, traffic
     assert traffic.run(counts) == sum(traffic.shuffles) == ACCOUNT_DAYS
     totals = portfolio.stored_totals(savers, counts.where("account_id = 1")).drop("date")
     assert tuples(totals) == [(1, COINS, 80, 200)] * (WINDOW.days - 1)
+
+
+def test_concentration_shuffles_months_rather_than_days(savers, traffic):
+    days = exposure.portfolio_concentration(*ledger_and_prices(savers), WINDOW)
+    assert traffic.run(days) == ACCOUNT_DAYS
+    assert sum(traffic.shuffles) < POSITION_DAYS / 12
