@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import compare_product, double, or_zero, product, ratio, total
-from basisbook.functions.frames import lookup_join
+from basisbook.functions.frames import lookup_join, stack
 from basisbook.functions.text import symbol_of
 from basisbook.functions.times import holding_term, instant
 from basisbook.operators.lots.stock import HOLDING
@@ -38,6 +38,18 @@ def open_lots(pieces: DataFrame) -> DataFrame:
     )
 
 
+def held_at(pieces: DataFrame, moment: datetime) -> DataFrame:
+    """What was left of each lot at `moment`, as pieces without an outflow.
+
+    Later legs never change an earlier match, so the legs up to then need no matching of their own.
+    """
+    outlasts = F.col("outflow").isNull() | (F.col("outflow.date") > instant(moment))
+    held = pieces.where((F.col("lot.date") <= instant(moment)) & outlasts)
+    is_whole = F.col("quantity") == F.col("lot.quantity")
+    rests = held.where(~is_whole).groupBy(*HOLDING, "lot").agg(F.sum("quantity").alias("quantity"))
+    return stack(held.where(is_whole), rests).withColumn("outflow", F.lit(None))
+
+
 def loss_candidates(pieces: DataFrame, snapshot: DataFrame, sold_at: datetime) -> DataFrame:
     """The open lots that would realize a loss if they were sold at the snapshot's prices."""
     lots = _still_held(pieces).withColumn("symbol", symbol_of("currency"))

@@ -1,5 +1,6 @@
 """The tables and reports for tax returns, all by first in, first out."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basisbook.functions.amounts import as_doubles
-from basisbook.functions.frames import lookup_join, stack
+from basisbook.functions.frames import lookup_join, sift, stack
 from basisbook.operators import valuation
 from basisbook.operators.holdings import up_to
 from basisbook.operators.lots import gains, tax_years
@@ -29,11 +30,7 @@ def matched_lots(store: Store) -> DataFrame:
 
 def rebuild_tax_tables(store: Store, now: datetime) -> None:
     """Replace `disposals`, `open_lots`, `loss_candidates` and `coin_summary`."""
-    pieces = materialize(matched_lots(store))
-    rebuild_disposals(store, pieces)
-    rebuild_open_lots(store, pieces)
-    rebuild_loss_candidates(store, now)
-    rebuild_coin_summary(store)
+    _store_tax_tables(store, materialize(matched_lots(store)), now)
 
 
 def rebuild_disposals(store: Store, pieces: DataFrame) -> None:
@@ -49,7 +46,8 @@ def rebuild_open_lots(store: Store, pieces: DataFrame) -> None:
 def rebuild_loss_candidates(store: Store, now: datetime) -> None:
     """Replace `loss_candidates` by the lots open at `now` that are worth less than they cost."""
     ledger, snapshot = store.read(tables.LEDGER), store.read(tables.MARKET_SNAPSHOT)
-    store.table(tables.LOSS_CANDIDATES).replace(_loss_candidates(ledger, snapshot, now))
+    pieces = materialize(oldest_first_pieces(lot_legs(up_to(ledger, now))).where("outflow IS NULL"))
+    store.table(tables.LOSS_CANDIDATES).replace(gains.loss_candidates(pieces, snapshot, now))
 
 
 def rebuild_coin_summary(store: Store) -> None:
@@ -66,31 +64,37 @@ def amend_tax_reports(
     Only the accounts that gained a transaction are matched again. Their old disposals are those of
     the ledger without the imported rows, so a restart at any point gives the same report.
     """
-    run_stages(store, {"tax-tables": lambda: rebuild_tax_tables(store, now)}, run_id)
-    added = materialize(import_ledger(store, imports).select(*tables.LEDGER.key))
+    first_ledger, first_pieces = store.read(tables.LEDGER), materialize(matched_lots(store))
+    run_stages(store, {"tax-tables": lambda: _store_tax_tables(store, first_pieces, now)}, run_id)
+    key = list(tables.LEDGER.key)
+    added = materialize(import_ledger(store, imports).select(key))
     accounts, count = materialize_counted(added.select("account_id").distinct())
 
-    def rows_of(spec: tables.TableSpec, how: str) -> DataFrame:
-        sizes = {"spread_by": spec.key, "dimension_rows": count}
-        return lookup_join(store.read(spec), accounts, ["account_id"], how, **sizes)
+    def by_account(rows: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
+        sizes = {"spread_by": spread_by, "dimension_rows": count}
+        return lookup_join(rows, accounts, ["account_id"], how, **sizes)
 
     def update(spec: tables.TableSpec, rows: DataFrame) -> None:
-        store.table(spec).replace(stack(rows_of(spec, "left_anti"), as_doubles(rows)))
+        kept = by_account(store.read(spec), "left_anti", spec.key)
+        store.table(spec).replace(stack(kept, as_doubles(rows)))
 
-    ledger = materialize(rows_of(tables.LEDGER, "left_semi"))
+    ledger = materialize(by_account(store.read(tables.LEDGER), "left_semi", key))
     snapshot = store.read(tables.MARKET_SNAPSHOT)
     pieces = materialize(oldest_first_pieces(lot_legs(ledger)))
     updates = {
         tables.DISPOSALS: gains.disposals(pieces),
         tables.OPEN_LOTS: gains.open_lots(pieces),
-        tables.LOSS_CANDIDATES: _loss_candidates(ledger, snapshot, now),
+        tables.LOSS_CANDIDATES: gains.loss_candidates(gains.held_at(pieces, now), snapshot, now),
         tables.COIN_SUMMARY: valuation.coin_summary(ledger, snapshot),
     }
     side_by_side(store.spark, *[partial(update, *change) for change in updates.items()])
 
-    old_ledger = ledger.join(added, list(tables.LEDGER.key), "left_anti")
-    old_lines = gains.disposals(oldest_first_pieces(lot_legs(old_ledger)))
-    return tax_years.amendments(old_lines, updates[tables.DISPOSALS])
+    if sift(first_ledger, added, *key)[0].join(added, key, "left_semi").count():
+        # An earlier run has imported some of the rows, so the first match included them.
+        old_pieces = oldest_first_pieces(lot_legs(ledger.join(added, key, "left_anti")))
+    else:
+        old_pieces = by_account(first_pieces, "left_semi", ["outflow.date"])
+    return tax_years.amendments(gains.disposals(old_pieces), updates[tables.DISPOSALS])
 
 
 def close_tax_years(store: Store, last_close: datetime, today: date) -> DataFrame:
@@ -123,5 +127,13 @@ def export_capital_gains(disposals: DataFrame, location: str) -> DataFrame:
     return write_section(gains.yearly_gains(lines), "totals", "append")
 
 
-def _loss_candidates(ledger: DataFrame, snapshot: DataFrame, now: datetime) -> DataFrame:
-    return gains.loss_candidates(oldest_first_pieces(lot_legs(up_to(ledger, now))), snapshot, now)
+def _store_tax_tables(store: Store, pieces: DataFrame, now: datetime) -> None:
+    snapshot = store.read(tables.MARKET_SNAPSHOT)
+    losses = gains.loss_candidates(gains.held_at(pieces, now), snapshot, now)
+    side_by_side(
+        store.spark,
+        partial(rebuild_disposals, store, pieces),
+        partial(rebuild_open_lots, store, pieces),
+        partial(store.table(tables.LOSS_CANDIDATES).replace, losses),
+        partial(rebuild_coin_summary, store),
+    )

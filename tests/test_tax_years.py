@@ -96,6 +96,22 @@ def test_a_late_purchase_amends_its_years_also_after_a_restart(spark, store, mon
         assert_same_rows(store.read(spec), rows)
 
 
+def test_amending_matches_the_ledger_once_before_and_once_after(spark, store, monkeypatch):
+    fill(store, [buy("2023-06-01", 4, 4_000), sell("2023-09-01", 1, 30), sell("2099-01-01", 2, 60)])
+    late = {"import_id": 1, "arrived_at": NOW, **buy("2022-01-01", 2, 4_000)}
+    matches, match = [], tax.oldest_first_pieces
+    monkeypatch.setattr(tax, "oldest_first_pieces", lambda legs: matches.append(1) or match(legs))
+    report = tax.amend_tax_reports(store, frame(spark, tables.LEDGER_IMPORTS, [late]), NOW)
+    assert tuples(report, "tax_year", "old_gain", "new_gain") == [
+        (2023, -970, -1_970),
+        (2099, -1_940, -2_940),
+    ]
+    # The sale that lies ahead has not yet taken anything from the two lots.
+    losses = store.read(tables.LOSS_CANDIDATES)
+    assert tuples(losses, "quantity_sold", "cost_basis") == [(1, 2_000), (4, 4_000)]
+    assert len(matches) == 2
+
+
 def carried(spark, rows):
     ledger = frame(spark, tables.LEDGER, rows)
     return origins.carry_basis(pieces_on_the_axis(lot_legs(ledger)), match_transfers(ledger))
