@@ -15,6 +15,8 @@ from basisbook.operators.lots.oldest_first import oldest_first_pieces
 from basisbook.operators.lots.stock import lot_legs
 from basisbook.operators.lots.wash_sales import adjust_for_wash_sales
 from basisbook.plans import portfolio
+from basisbook.queries.inputs import AS_OF, TODAY, WINDOW_DAYS
+from basisbook.queries.portfolio import daily_totals
 from basisbook.sources import tables
 from basisbook.sources.scratch import materialize
 from tests.support import frame, transaction, tuples
@@ -165,3 +167,15 @@ def test_concentration_shuffles_months_rather_than_days(savers, traffic):
     days = exposure.portfolio_concentration(*ledger_and_prices(savers), WINDOW)
     assert traffic.run(days) == ACCOUNT_DAYS
     assert sum(traffic.shuffles) < POSITION_DAYS / 12
+
+
+def test_one_shuffle_pairs_the_totals_and_puts_them_in_order(savers, traffic, configure):
+    configure(AS_OF, WINDOW.end)
+    configure(TODAY, WINDOW.today)
+    configure(WINDOW_DAYS, WINDOW.days)
+    totals = daily_totals(savers.spark, savers.folder.uri)
+    traffic.clear()
+    assert traffic.run(totals) == ACCOUNT_DAYS
+    assert traffic.shuffles == [2 * ACCOUNT_DAYS]
+    days = [row.date for row in totals.collect() if row.account_id == 1]
+    assert days == [WINDOW.first_day + timedelta(n) for n in range(WINDOW.days - 1)]
