@@ -179,3 +179,11 @@ def test_one_shuffle_pairs_the_totals_and_puts_them_in_order(savers, traffic, co
     assert traffic.shuffles == [2 * ACCOUNT_DAYS]
     days = [row.date for row in totals.collect() if row.account_id == 1]
     assert days == [WINDOW.first_day + timedelta(n) for n in range(WINDOW.days - 1)]
+
+
+def test_exposure_merges_spellings_without_a_shuffle(spark, savers, traffic):
+    holders = [transaction("2023-01-01", (1, "C0", 5), account=n) for n in range(3_000)]
+    _, prices = ledger_and_prices(savers)
+    days = exposure.daily_coin_exposure(frame(spark, tables.LEDGER, holders), prices, WINDOW)
+    assert tuples(days, "holders", "value") == [(3_000, 6_000)] * (WINDOW.days - 1)
+    assert sum(traffic.shuffles) < 3 * len(holders)
