@@ -187,3 +187,10 @@ def test_exposure_merges_spellings_without_a_shuffle(spark, savers, traffic):
     days = exposure.daily_coin_exposure(frame(spark, tables.LEDGER, holders), prices, WINDOW)
     assert tuples(days, "holders", "value") == [(3_000, 6_000)] * (WINDOW.days - 1)
     assert sum(traffic.shuffles) < 3 * len(holders)
+
+
+@pytest.mark.parametrize("partitions", [4, 32])
+def test_valuing_legs_shuffles_the_prices_about_once(savers, traffic, configure, partitions):
+    configure("spark.sql.shuffle.partitions", partitions)
+    assert traffic.run(valuation.value_legs(*ledger_and_prices(savers))) == ACCOUNTS * COINS
+    assert sum(traffic.shuffles) < 1.1 * COINS * WINDOW.days
