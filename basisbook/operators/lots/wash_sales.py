@@ -4,6 +4,7 @@ from collections import deque
 from collections.abc import Iterator
 from datetime import date, timedelta
 from decimal import Decimal, localcontext
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -20,7 +21,7 @@ from basisbook.operators.lots.gains import dollar_share
 from basisbook.operators.lots.stock import HOLDING
 from basisbook.operators.numbering import number_rows
 from basisbook.session import max_group_rows
-from basisbook.sources.scratch import materialize, materialize_measured, scratch_location
+from basisbook.sources.scratch import materialize, materialize_counted, scratch_location
 
 WASH_WINDOW = timedelta(days=30)
 
@@ -87,20 +88,26 @@ def adjust_for_wash_sales(pieces: DataFrame) -> DataFrame:
     plain = materialize(_unadjusted(pieces))
     is_sold = F.col("status") == SOLD
     is_loss = is_sold & (F.col("cost_basis") - F.col("proceeds") > _LEAST_LOSS)
-    first_loss = F.min(F.when(is_loss, F.col("date_acquired"))).alias("first_loss")
-    holdings = plain.groupBy(*HOLDING).agg(first_loss, F.count("*").alias("pieces")).dropna()
-    holdings, sizes = materialize_measured(holdings, rows=F.count("*"), largest=F.max("pieces"))
-    marked = lookup_join(
-        plain, holdings, HOLDING, "left", spread_by=["date_acquired"], dimension_rows=sizes["rows"]
-    )
+    first_loss = F.min(F.when(is_loss & F.col("account_id").isNotNull(), F.col("date_acquired")))
+    limit = max_group_rows(pieces.sparkSession)
+    holdings = plain.groupBy(*HOLDING).agg(first_loss.alias("first_loss"), F.count("*").alias("n"))
+    crowded, crowded_count = materialize_counted(holdings.where(F.col("n") > limit).drop("n"))
 
     # Nothing changes before a holding's first loss, so those pieces never leave the JVM.
-    limit = max_group_rows(pieces.sparkSession)
     may_change = (F.col("date_acquired") >= F.col("first_loss")).eqNullSafe(True)
-    is_small = F.col("pieces") <= limit
-    parts = [marked.where(~may_change), _walk(marked.where(may_change & is_small))]
-    if (sizes["largest"] or 0) > limit:
-        parts.append(_walk_in_slices(marked.where(may_change & ~is_small), limit))
+
+    def changing(marked: DataFrame) -> DataFrame:
+        return marked.where(may_change).select(*plain.columns, amount(0).alias("unreplaced"))
+
+    small, parts = plain, []
+    if crowded_count:
+        # Only these few are looked up; the others find their first loss in their own task.
+        join = partial(lookup_join, spread_by=["date_acquired"], dimension_rows=crowded_count)
+        small, large = join(plain, crowded, HOLDING, "left_anti"), join(plain, crowded, HOLDING)
+        parts += [large.where(~may_change), _walk_in_slices(changing(large), limit)]
+    of_holding = first_loss.over(Window.partitionBy(*HOLDING))
+    small = spread(small, *HOLDING).withColumn("first_loss", of_holding)
+    parts += [small.where(~may_change), _walk(changing(small))]
     gain = F.col("proceeds") - F.col("cost_basis") + F.col("disallowed_loss")
     return stack(*parts).select(
         *HOLDING,
@@ -119,7 +126,7 @@ def adjust_for_wash_sales(pieces: DataFrame) -> DataFrame:
 
 
 def _unadjusted(pieces: DataFrame) -> DataFrame:
-    """Each piece as one part. A part is a waiting loss while it has an `unreplaced` quantity."""
+    """Each piece as one part."""
     status = F.when(F.col("outflow").isNull(), OPEN).when(F.col("outflow.is_sale"), SOLD)
     return pieces.select(
         *HOLDING,
@@ -132,7 +139,6 @@ def _unadjusted(pieces: DataFrame) -> DataFrame:
         dollar_share("lot").alias("cost_basis"),
         F.lit(0.0).alias("basis_adjustment"),
         F.lit(0.0).alias("disallowed_loss"),
-        amount(0).alias("unreplaced"),
     )
 
 
@@ -147,6 +153,8 @@ def _walk_in_slices(pieces: DataFrame, limit: int) -> DataFrame:
     Whether a sale is a loss depends on all before it, so a holding's slices take turns. Each pass
     reads only its own slice of every such holding.
     """
+    if pieces.isEmpty():
+        return pieces
     spark, folder = pieces.sparkSession, scratch_location(pieces.sparkSession, "wash-sales")
     keyed = pieces.withColumns({"holding": F.struct(*HOLDING), "turn": _turn()})
     slice_number = F.floor((F.col("number") - 1) / limit).alias("slice")
@@ -157,19 +165,22 @@ def _walk_in_slices(pieces: DataFrame, limit: int) -> DataFrame:
     read, is_waiting = spark.read.schema(pieces.schema).parquet, F.col("unreplaced") > 0
     waiting = pieces.limit(0)
     for number in range(last + 1):
-        walked = _walk(stack(read(f"{folder}/pieces/slice={number}"), waiting))
+        walked = _walk(spread(stack(read(f"{folder}/pieces/slice={number}"), waiting), *HOLDING))
         walked.write.parquet(f"{folder}/parts/slice={number}")
         waiting = read(f"{folder}/parts/slice={number}").where(is_waiting)
     return stack(read(f"{folder}/parts").where(~is_waiting), waiting)
 
 
 def _walk(parts: DataFrame) -> DataFrame:
-    """Pass on the losses of each holding's pieces, after any that are waiting from earlier ones."""
+    """Pass on the losses of each holding's pieces, after any that are waiting from earlier ones.
+
+    The parts must have been `spread` by holding. A waiting loss has an `unreplaced` quantity.
+    """
     schema = parts.schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows = (row for batch in batches for row in _records(batch))
         holdings = groupby(rows, itemgetter(*HOLDING))
         adjusted = (part for _, holding in holdings for part in _pass_losses_on(holding))
         with localcontext(prec=AMOUNT.precision):
@@ -177,7 +188,17 @@ def _walk(parts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(batch, arrow_schema)
 
     order = [*HOLDING, F.col("unreplaced") > 0, _turn()]
-    return spread(parts, *HOLDING).sortWithinPartitions(order).mapInArrow(walk_partition, schema)
+    return parts.sortWithinPartitions(order).mapInArrow(walk_partition, schema)
+
+
+def _records(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch. Numpy converts dates and times many times faster than Arrow does."""
+    names = batch.schema.names
+    columns = [
+        column.to_numpy(zero_copy_only=False) if pa.types.is_temporal(column.type) else column
+        for column in batch.columns
+    ]
+    return (dict(zip(names, row)) for row in zip(*(column.tolist() for column in columns)))
 
 
 def _pass_losses_on(rows: Iterator[dict]) -> Iterator[dict]:

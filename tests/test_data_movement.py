@@ -17,6 +17,7 @@ from basisbook.operators.lots.wash_sales import adjust_for_wash_sales
 from basisbook.plans import portfolio
 from basisbook.queries.inputs import AS_OF, TODAY, WINDOW_DAYS
 from basisbook.queries.portfolio import daily_totals
+from basisbook.session import MAX_GROUP_ROWS
 from basisbook.sources import tables
 from basisbook.sources.scratch import materialize
 from tests.support import frame, transaction, tuples
@@ -194,3 +195,20 @@ def test_valuing_legs_shuffles_the_prices_about_once(savers, traffic, configure,
     configure("spark.sql.shuffle.partitions", partitions)
     assert traffic.run(valuation.value_legs(*ledger_and_prices(savers))) == ACCOUNTS * COINS
     assert sum(traffic.shuffles) < 1.1 * COINS * WINDOW.days
+
+
+@pytest.mark.parametrize(("proceeds", "washed"), [(4, 6), (15, 0)])
+def test_wash_sales_broadcast_only_crowded_holdings(
+    spark, traffic, configure, monkeypatch, proceeds, washed
+):
+    ledger = [transaction("2024-01-01", (1, "AAA", 10), account=n) for n in range(100)]
+    ledger += [transaction("2024-01-02", (5, "USD", 5), (1, "AAA"), n) for n in range(1, 100)]
+    ledger.append(transaction("2024-01-02", (proceeds, "USD", proceeds), (1, "AAA"), account=0))
+    ledger += [transaction(datetime(2024, 1, 3, n), (1, "AAA", 10), account=0) for n in range(FEW)]
+    pieces = materialize(oldest_first_pieces(lot_legs(frame(spark, tables.LEDGER, ledger))))
+    configure(MAX_GROUP_ROWS, 12)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 1_000)
+    traffic.clear()
+    parts = materialize(adjust_for_wash_sales(pieces))
+    assert max(traffic.broadcasts) <= FEW
+    assert tuples(parts, "basis_adjustment") == [(0,)] * (99 + FEW) + [(washed,)]
