@@ -212,3 +212,32 @@ def test_wash_sales_broadcast_only_crowded_holdings(
     parts = materialize(adjust_for_wash_sales(pieces))
     assert max(traffic.broadcasts) <= FEW
     assert tuples(parts, "basis_adjustment") == [(0,)] * (99 + FEW) + [(washed,)]
+
+
+def test_the_cost_series_shuffles_one_row_per_account_and_month(savers, traffic):
+    portfolio.rebuild_positions(savers, WINDOW)
+    traffic.clear()
+    portfolio.update_totals(savers, [tables.DAILY_COST_BASIS])
+    assert sum(traffic.shuffles) == ACCOUNTS * 10
+    assert tuples(savers.read(tables.DAILY_COST_BASIS), "cost_basis") == [(200,)] * ACCOUNT_DAYS
+
+
+def test_totals_by_month_equal_those_by_day(spark):
+    days = [None, "2023-12-31", "2024-01-01", "2024-01-31", "2024-02-29", "2024-12-31"]
+    positions = [
+        (account, day, coin, 1.0, float(n), None if n == 2 else n + 0.5)
+        for account in (None, 1, 2)
+        for n, day in enumerate(days)
+        for coin in "ABC"[: n + 1]
+    ]
+    rows = frame(spark, tables.PORTFOLIO, positions)
+    by_day, by_month = valuation.daily_totals(rows), valuation.daily_totals(rows, by_month=True)
+    assert by_month.dtypes == by_day.dtypes
+    assert sorted(by_month.collect(), key=str) == sorted(by_day.collect(), key=str)
+
+
+def test_keys_that_travel_together_are_still_told_apart(spark):
+    rows = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (1, None), (2, 1)], "a int, b int")
+    others = spark.createDataFrame([(1, 1), (1, 1), (1, None), (3, 1)], "a int, b int")
+    kept = frames.without_keys(rows, others, ["a", "b"], ["a"])
+    assert tuples(kept.fillna(0)) == [(1, 0), (1, 2), (1, 2), (2, 1)]
