@@ -44,7 +44,8 @@ def daily_coin_exposure(ledger: DataFrame, prices: DataFrame, window: ReportingW
     """
     per_account = add_up_spans(held_spans(ledger, window), _ACCOUNT_SYMBOL, BALANCE, window)
     per_symbol = add_up_spans(per_account, ["symbol"], BALANCE, window)
-    days = valued_days(per_symbol, usable_prices(prices), window, spread_by=["first_date"])
+    # A symbol is left with at most one span per day, however many accounts hold it.
+    days = valued_days(per_symbol, usable_prices(prices), window, spread_by=[])
     exposure = materialize(
         days.select(
             "symbol", "date", F.col("members").alias("holders"), "quantity", "value", "cost_basis"

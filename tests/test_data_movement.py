@@ -241,3 +241,10 @@ def test_keys_that_travel_together_are_still_told_apart(spark):
     others = spark.createDataFrame([(1, 1), (1, 1), (1, None), (3, 1)], "a int, b int")
     kept = frames.without_keys(rows, others, ["a", "b"], ["a"])
     assert tuples(kept.fillna(0)) == [(1, 0), (1, 2), (1, 2), (2, 1)]
+
+
+def test_exposure_makes_no_copies_of_the_prices(savers, traffic):
+    ledger, prices = ledger_and_prices(savers)
+    days = exposure.daily_coin_exposure(ledger, materialize(prices.coalesce(1)), WINDOW)
+    assert max(traffic.shuffles) <= ACCOUNTS * COINS
+    assert tuples(days, "holders", "value") == [(ACCOUNTS, 6)] * COINS * (WINDOW.days - 1)
