@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from basisbook.llm import queries, sql
+from tests.llm import corpora
 from tests.support import assert_same_rows, statement_result, tuples
 
 
@@ -30,3 +31,24 @@ def test_digests_are_those_of_the_library(spark, data_dir, library):
         digests = digest(",".join(map(str, ids))), digest(library.decode(ids))
         expected.append((row["doc_id"], len(ids), *digests))
     assert tuples(queries.piece_round_trip(spark, str(location))) == sorted(expected)
+
+
+def test_a_shared_passage_is_cut_by_its_bytes_however_many_words_it_has(spark, tmp_path):
+    # Made up for the test: two passages of 80 words, one of 399 bytes and one of 400.
+    short = " ".join(f"a{n:03}" for n in range(80))
+    long = " ".join(f"b{n:03}" for n in range(80)) + "."
+    texts = [f"({short})", f"[{short}]", f"({long})", f"[{long}]", "é", None]
+    corpora.documents_of(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def row(doc_id, n_bytes, n_removed, n_spans, kept):
+        return doc_id, n_bytes, n_removed, n_spans, hashlib.sha256(kept.encode()).hexdigest()
+
+    found = queries.repeated_strings(spark, str(tmp_path))
+    assert tuples(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == [
+        row(0, 401, 0, 0, texts[0]),
+        row(1, 401, 0, 0, texts[1]),
+        row(2, 402, 400, 1, "()"),
+        row(3, 402, 400, 1, "[]"),
+        row(4, 2, 0, 0, "é"),
+        row(5, 0, 0, 0, ""),
+    ]
